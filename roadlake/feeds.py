@@ -18,6 +18,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from roadlake.functions.clock import MINUTE
+
 TEXT = StringType()
 MEASURE = FloatType()
 COORDINATES = ArrayType(DoubleType())
@@ -68,13 +70,13 @@ class Feed:
         name: Names the stream in queries, and the lake table `<name>_data`.
         topic: The topic that carries the records.
         readings: The fields after the three common ones.
-        delay: How far event time may lag behind the newest record seen.
+        delay: How far event time may lag behind the newest record seen, in microseconds.
     """
 
     name: str
     topic: str
     readings: tuple[Field, ...]
-    delay: str = "2 minutes"
+    delay: int = 2 * MINUTE
 
     @property
     def table(self) -> str:

@@ -53,6 +53,11 @@ def label(text: ColumnLike) -> Column:
     return F.nullif(F.lower(F.trim(text)), F.lit(""))
 
 
+def salt(*columns: ColumnLike, count: int = 256) -> Column:
+    """A number below `count` that spreads rows evenly by the hash of `columns`."""
+    return F.pmod(F.xxhash64(*columns), F.lit(count))
+
+
 def name_uuid(name: ColumnLike) -> Column:
     """A version 3 UUID that depends only on `name`, so that a retry gives the same id."""
     return F.regexp_replace(F.md5(name), "^(.{8})(.{4}).(.{3}).(.{3})", "$1-$2-3$3-8$4-")

@@ -93,3 +93,9 @@ def segment_distance_km(place: Column, start: Column, end: Column) -> Column:
     along = F.try_divide(x * end_x + y * end_y, end_x * end_x + end_y * end_y)
     share = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
     return F.hypot(x - share * end_x, y - share * end_y)
+
+
+def line_string(places: Column) -> Column:
+    """An array of positions as a line in well-known text, which map tools read."""
+    pairs = F.transform(places, lambda place: F.format_string("%.6f %.6f", place["longitude"], place["latitude"]))
+    return F.concat(F.lit("LINESTRING ("), F.array_join(pairs, ", "), F.lit(")"))

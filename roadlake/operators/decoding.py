@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampType, VariantType
 
 from roadlake.feeds import TEXT, Feed, Field
-from roadlake.functions.clock import parse_iso
+from roadlake.functions.clock import interval, parse_iso
 from roadlake.functions.columns import ColumnLike, label
 from roadlake.functions.payloads import is_json_integer, is_object, parse_keys, payload_text
 from roadlake.operators.frames import flatten
@@ -59,9 +59,9 @@ def conform(messages: DataFrame, feed: Feed, keep: Sequence[ColumnLike] = (), so
     return with_event_time(decode(messages, feed.fields, keep, source_tz), feed.delay).alias(feed.name)
 
 
-def with_event_time(records: DataFrame, delay: str = "2 minutes", time: str = "timestamp") -> DataFrame:
+def with_event_time(records: DataFrame, delay: int, time: str = "timestamp") -> DataFrame:
     """Declare a stream's event time. This drops nothing unless a stateful step follows."""
-    return records.withWatermark(time, delay) if records.isStreaming else records
+    return records.withWatermark(time, interval(delay)) if records.isStreaming else records
 
 
 def stored_value(field: Field, sent: Sequence[Column], source_tz: str = "UTC") -> Column:

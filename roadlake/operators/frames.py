@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadlake.functions.columns import ColumnLike, all_of
 
@@ -20,6 +21,11 @@ def flatten(rows: DataFrame, record: ColumnLike, keep: Sequence[ColumnLike] = ()
     return rows.select(*keep, F.inline(F.array(record)))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null for a column that a frame lacks."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -1,22 +1,27 @@
-"""Turn the lake's location text back into coordinates."""
+"""Turn locations, as stored text or as sent arrays, into coordinates."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.functions.geo import number_pair, on_globe
+from roadlake.feeds import TEXT
+from roadlake.functions.geo import number_pair, on_globe, position
 from roadlake.operators.frames import flatten, require
 
 
 def parse_location(rows: DataFrame, location: str = "location") -> DataFrame:
-    """Add `latitude` and `longitude`; both are null unless the text is a valid `[lat, lon]` pair.
+    """Add `latitude` and `longitude`; both are null unless the location is a valid `[lat, lon]` pair.
 
-    Valid means a JSON array of exactly two numbers that lie on the globe. Nothing is repaired.
+    Valid means an array, or the JSON text of one, of exactly two numbers that lie on the globe.
+    Nothing is repaired, not even a swapped pair.
     """
+    if rows.schema[location].dataType == TEXT:
+        candidate = number_pair(location)
+    else:
+        candidate = F.when(F.array_size(location) == 2, position(F.get(location, 0), F.get(location, 1)))
     pair = F.col("_pair")
-    paired = rows.withColumn("_pair", number_pair(location))
-    return flatten(paired, F.when(on_globe(pair), pair), keep=rows.columns)
+    return flatten(rows.withColumn("_pair", candidate), F.when(on_globe(pair), pair), keep=rows.columns)
 
 
 def located(rows: DataFrame) -> DataFrame:

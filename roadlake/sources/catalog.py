@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from roadlake.operators.frames import stack
 from roadlake.sources import files
 from roadlake.sources.lake import Lake
+from roadlake.sources.scratch import materialize
 
 
 def crawl(lake: Lake, database: str) -> dict[str, str]:
@@ -33,12 +34,13 @@ def crawl(lake: Lake, database: str) -> dict[str, str]:
     return actions
 
 
-def row_counts(spark: SparkSession, database: str, tables: Sequence[str]) -> DataFrame:
-    """`table_name` and `table_rows` of each table, counted by name."""
-    return stack(
-        spark.table(_quoted(database, table)).select(F.lit(table).alias("table_name"), F.count("*").alias("table_rows"))
-        for table in tables
+def crawl_report(lake: Lake, database: str) -> DataFrame:
+    """Crawl, and return each table's `table_name`, `action` and `table_rows` as counted by name right afterwards."""
+    counted = (
+        _counted(lake.spark, database, table).select("table_name", F.lit(action).alias("action"), "table_rows")
+        for table, action in crawl(lake, database).items()
     )
+    return materialize(stack(counted))
 
 
 def describe(spark: SparkSession, database: str, tables: Sequence[str]) -> DataFrame:
@@ -51,7 +53,7 @@ def describe(spark: SparkSession, database: str, tables: Sequence[str]) -> DataF
             )
             for place, (name, data_type) in enumerate(spark.table(_quoted(database, table)).dtypes, start=1)
         ]
-        return row_counts(spark, database, [table]).select("table_name", F.inline(F.array(*columns)), "table_rows")
+        return _counted(spark, database, table).select("table_name", F.inline(F.array(*columns)), "table_rows")
 
     return stack(columns_of(table) for table in tables)
 
@@ -63,6 +65,10 @@ def preview(spark: SparkSession, database: str, table: str, rows: int = 10, orde
     return spark.sql(f"SELECT * FROM {_quoted(database, table)} {sorting} LIMIT {int(rows)}")
 
 
+def _counted(spark: SparkSession, database: str, table: str) -> DataFrame:
+    return spark.table(_quoted(database, table)).select(F.lit(table).alias("table_name"), F.count("*").alias("table_rows"))
+
+
 def _infer_schema(spark: SparkSession, location: str) -> StructType | None:
     try:
         return spark.read.option("mergeSchema", "true").parquet(location).schema

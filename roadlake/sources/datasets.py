@@ -39,3 +39,8 @@ def stream_parquet(
         # The file source takes only folders and patterns, so the file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     return spark.readStream.schema(schema).options(**(options or {})).parquet(path)
+
+
+def read_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every journey with the columns of its route, null if that is unknown."""
+    return read_table(spark, data_dir, "journeys").join(read_table(spark, data_dir, "routes"), "route_id", "left")

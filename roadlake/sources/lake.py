@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from roadlake.operators.frames import no_rows
 from roadlake.sources import files
 from roadlake.sources.scratch import new_folder
 from roadlake.sources.tables import VersionedTable
@@ -60,7 +61,7 @@ class Lake:
         if schema is None:
             return self.spark.read.parquet(location)
         if not files.has_entries(self.spark, location):
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(location).select(*schema.names)
 
 

@@ -6,6 +6,7 @@ so readers never see half a change and a job can stop at any point. A table has
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadlake.operators.frames import last_per_key
+from roadlake.operators.frames import last_per_key, no_rows
 from roadlake.sources import files
 from roadlake.sources.datasets import stream_parquet
 
@@ -53,13 +54,13 @@ class BatchTable:
         """The rows of one batch, or None if it is not committed."""
         return self.spark.read.parquet(self.folder(batch_id)) if self.has(batch_id) else None
 
-    def read(self, schema: StructType | str) -> DataFrame:
+    def read(self, schema: StructType) -> DataFrame:
         """All committed rows; none before the first batch."""
         if not files.has_entries(self.spark, self.path):
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path).drop(BATCH)
 
-    def stream(self, schema: StructType | str) -> DataFrame:
+    def stream(self, schema: StructType) -> DataFrame:
         """The batches as a stream, for a next stage to read."""
         files.make_folder(self.spark, self.path)
         return stream_parquet(self.spark, self.path, schema, {"recursiveFileLookup": "true"})
@@ -124,13 +125,13 @@ class KeyedTable:
         if (batch_id + 1) % self.compact_every == 0:
             self._copies.append(self.read(), batch_id)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        copied = max(self._copies.batch_ids(), default=-1)
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The current rows or, with `before`, the rows as that batch found them."""
+        copied = max((batch_id for batch_id in self._copies.batch_ids() if batch_id < before), default=-1)
         copy = self._copies.read_batch(copied)
-        folders = [self._changes.folder(batch_id) for batch_id in self._changes.batch_ids() if batch_id > copied]
+        folders = [self._changes.folder(number) for number in self._changes.batch_ids() if copied < number < before]
         if not folders:
-            return self.spark.createDataFrame([], self.schema) if copy is None else copy
+            return no_rows(self.spark, self.schema) if copy is None else copy
         changes = self.spark.read.option("basePath", self._changes.path).parquet(*folders)
         latest = last_per_key(changes, self.keys, [BATCH]) if len(folders) > 1 else changes
         current = latest.where(~F.col(REMOVED)).select(*self.schema.names)
