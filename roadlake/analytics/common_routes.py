@@ -51,7 +51,8 @@ def common_routes(vehicle: DataFrame, min_similarity: float = 0.6, min_trips: in
     line = F.sort_array(F.collect_list(F.struct("place", "latitude", "longitude")))
     tracks = simplify_trips(chosen, _TRACK_TOLERANCE).groupBy(*TRIP).agg(line_string(line).alias("track"))
     figures = ("route_id", "trips", "devices", "mean_km", "mean_minutes")
-    return routes.join(tracks, list(TRIP)).selectExpr(*figures, "device_id AS typical_device_id", "trip_no AS typical_trip_no", "track")
+    example = ("device_id AS typical_device_id", "trip_no AS typical_trip_no", "track")
+    return routes.join(tracks, list(TRIP)).selectExpr(*figures, *example)
 
 
 def trip_routes(vehicle: DataFrame, min_similarity: float = 0.6) -> DataFrame:
@@ -67,7 +68,8 @@ def _assign(trip_points: DataFrame, min_similarity: float) -> DataFrame:
     buckets = materialize(_buckets(paths))
     components = connected_components(_follow_typical(paths, buckets, min_similarity)).toDF("path", "component")
     typicality = buckets.select("path", "typicality").distinct()
-    routes = typicality.join(components, "path", "left").select("path", "typicality", F.coalesce("component", "path").alias("route_id"))
+    route_id = F.coalesce("component", "path").alias("route_id")
+    routes = typicality.join(components, "path", "left").select("path", "typicality", route_id)
     return spread_lookup(trips, routes, ["path"], salt(*TRIP))
 
 
@@ -91,7 +93,8 @@ def _trip_paths(trip_points: DataFrame) -> DataFrame:
     cells = visits.distinct().groupBy(*TRIP).agg(F.sort_array(F.collect_list("cell")).alias("cells"))
     is_clear = (F.col("driven_share") >= _MIN_DRIVEN_SHARE) & (F.array_size("cells") >= _MIN_CELLS)
     path = F.md5(F.concat_ws(",", "course", F.col("cells").cast("array<string>")))
-    return trips.join(cells, list(TRIP), "left").withColumns({"path": F.when(is_clear, path), "cells": F.when(is_clear, F.col("cells"))})
+    if_clear = {"path": F.when(is_clear, path), "cells": F.when(is_clear, F.col("cells"))}
+    return trips.join(cells, list(TRIP), "left").withColumns(if_clear)
 
 
 def _buckets(paths: DataFrame) -> DataFrame:
@@ -105,10 +108,13 @@ def _buckets(paths: DataFrame) -> DataFrame:
         quarter = F.floor(F.pmod(F.col("course") + band * 90 / _BANDS, F.lit(360)) / 90)
         return F.xxhash64(quarter, *(minimum(band * _HASHES_PER_BAND + row) for row in range(_HASHES_PER_BAND)))
 
-    entries = materialize(paths.select("path", "trips", F.explode(F.array(*map(bucket, range(_BANDS)))).alias("bucket")))
+    buckets = F.array(*map(bucket, range(_BANDS)))
+    entries = materialize(paths.select("path", "trips", F.explode(buckets).alias("bucket")))
     sizes = entries.groupBy("bucket").agg(F.sum("trips").alias("bucket_trips"))
     sized = spread_lookup(entries, sizes, ["bucket"], salt("path"), "inner")
-    per_path = sized.groupBy("path").agg(F.sum("bucket_trips").alias("typicality"), F.collect_list("bucket").alias("buckets"))
+    per_path = sized.groupBy("path").agg(
+        F.sum("bucket_trips").alias("typicality"), F.collect_list("bucket").alias("buckets")
+    )
     return per_path.select("path", "typicality", F.explode("buckets").alias("bucket"))
 
 

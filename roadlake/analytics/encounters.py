@@ -21,8 +21,8 @@ HORIZON = 30 * SECOND
 def close_points(vehicle: DataFrame, radius_km: float = RADIUS_KM, horizon: int = HORIZON) -> DataFrame:
     """Each pair of close points of two devices once: the earlier as `a`, and the devices in order."""
     track = materialize(points(vehicle))
-    pairs = nearby_pairs(track, track, radius_km, horizon)
-    once = pairs.where("a.device_id < b.device_id OR (a.device_id > b.device_id AND a.timestamp < b.timestamp)")
+    pairs = nearby_pairs(track, track, radius_km, horizon, different="device_id")
+    once = pairs.where("a.timestamp < b.timestamp OR a.device_id < b.device_id")
     devices = ("a.device_id", "b.device_id")
     return once.withColumns({"device_a": F.least(*devices), "device_b": F.greatest(*devices)})
 

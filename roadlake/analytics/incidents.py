@@ -57,17 +57,21 @@ def episodes(emergency: DataFrame) -> DataFrame:
     )
 
 
-def passers_by(emergency: DataFrame, vehicle: DataFrame, radius_km: float = 0.5, horizon: int = 5 * MINUTE) -> DataFrame:
+def passers_by(
+    emergency: DataFrame, vehicle: DataFrame, radius_km: float = 0.5, horizon: int = 5 * MINUTE
+) -> DataFrame:
     """Every report with the number of other devices that came within `radius_km` in the `horizon` after it."""
-    reported = reports(emergency)
-    pairs = nearby_pairs(reported, materialize(points(vehicle)), radius_km, horizon).where("a.device_id != b.device_id")
-    sightings = pairs.select(
-        "a.*", F.col("b.device_id").alias("other"), F.col("b.timestamp").alias("seen"), distance_km(F.col("a"), F.col("b")).alias("km")
-    )
+    reported, point = reports(emergency), F.col("b")
+    pairs = nearby_pairs(reported, materialize(points(vehicle)), radius_km, horizon, different="device_id")
+    sightings = pairs.select("a.*", point, distance_km(F.col("a"), point).alias("km"))
     return (
         stack([sightings, reported])
         .groupBy(*reported.columns)
-        .agg(F.count_distinct("other").alias("vehicles"), F.min("seen").alias("first_seen"), F.min("km").alias("nearest_km"))
+        .agg(
+            F.count_distinct(point["device_id"]).alias("vehicles"),
+            F.min(point["timestamp"]).alias("first_seen"),
+            F.min("km").alias("nearest_km"),
+        )
     )
 
 

@@ -15,6 +15,9 @@ from roadlake.operators.frames import require, stack
 from roadlake.operators.sequences import Ordering, runs
 from roadlake.operators.snapshots import referred_frame
 
+# A value of any column is compared in the one of these that holds it exactly.
+_VALUE_SLOTS = {"text": "string", "whole": "long", "real": "double"}
+
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, nulls, the exact number of different values and the longest text.
@@ -22,8 +25,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     Each table is scanned once, and equal values are counted before the shuffle.
     """
     cells = stack(_cells(name, rows) for name, rows in tables.items())
-    values = cells.groupBy("table_name", "column_name", "text", "whole", "real").agg(F.sum("rows").alias("rows"))
-    is_value = any_of(F.isnotnull(name) for name in ("text", "whole", "real"))
+    values = cells.groupBy("table_name", "column_name", *_VALUE_SLOTS).agg(F.sum("rows").alias("rows"))
+    is_value = any_of(F.isnotnull(name) for name in _VALUE_SLOTS)
     return values.groupBy("table_name", "column_name").agg(
         F.sum("rows").alias("total_rows"),
         F.sum(F.when(~is_value, F.col("rows"))).alias("null_rows"),
@@ -36,7 +39,7 @@ def _cells(table: str, rows: DataFrame) -> DataFrame:
     """One row per cell, plus a weightless null per column so that an empty table is listed too."""
 
     def cell(name: str, kind: str) -> Column:
-        slots = {"text": F.lit(None).cast("string"), "whole": F.lit(None).cast("long"), "real": F.lit(None).cast("double")}
+        slots = {slot: F.lit(None).cast(data_type) for slot, data_type in _VALUE_SLOTS.items()}
         if kind in ("float", "double"):
             slots["real"] = F.col(name).cast("double")
         elif kind in ("int", "bigint", "timestamp"):
@@ -55,7 +58,8 @@ def _cells(table: str, rows: DataFrame) -> DataFrame:
 def completeness(tables: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per device and UTC date: the ticks seen in any feed, in each feed and in all of them."""
     bits = {feed: 1 << place for place, feed in enumerate(tables)}
-    sightings = stack(require(rows, *TICK).select(*TICK, F.lit(bits[feed]).alias("feeds")) for feed, rows in tables.items())
+    marked = (rows.select(*TICK, F.lit(bits[feed]).alias("feeds")) for feed, rows in tables.items())
+    sightings = require(stack(marked), *TICK)
     ticks = sightings.groupBy(*TICK).agg(F.bit_or("feeds").alias("feeds"))
     return ticks.groupBy("device_id", utc_date("timestamp").alias("event_date")).agg(
         F.count("*").alias("ticks"),
@@ -69,9 +73,10 @@ def impossible_readings(tables: Mapping[Feed, DataFrame]) -> DataFrame:
 
     def finding(measure: str) -> Column:
         reading = finite(measure)
-        problem = F.when(reading.isNull(), "not_finite").when(reading < RANGES[measure][0], "too_low").otherwise("too_high")
+        low, _ = RANGES[measure]
+        why = F.when(reading.isNull(), "not_finite").when(reading < low, "too_low").otherwise("too_high")
         return F.struct(
-            F.lit(measure).alias("field"), reading.alias("reading"), F.when(~is_possible(measure), problem).alias("problem")
+            F.lit(measure).alias("field"), reading.alias("reading"), F.when(~is_possible(measure), why).alias("problem")
         )
 
     def audit(feed: Feed, rows: DataFrame) -> DataFrame:

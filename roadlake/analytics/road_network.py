@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.analytics.tracks import TICK_GAP, is_driven, points, trace_legs, with_legs
-from roadlake.functions.geo import distance_km, line_string, position
+from roadlake.functions.geo import AXES, distance_km, line_string, position
 from roadlake.operators.frames import stack
 from roadlake.operators.graphs import chains
 from roadlake.sources.scratch import materialize
@@ -19,7 +19,9 @@ from roadlake.sources.scratch import materialize
 _STUB_PASSES = 2
 
 
-def road_segments(vehicle: DataFrame, per_degree: int = 300, min_devices: int = 2, min_share: float = 0.08) -> DataFrame:
+def road_segments(
+    vehicle: DataFrame, per_degree: int = 300, min_devices: int = 2, min_share: float = 0.08
+) -> DataFrame:
     """One row per stretch of road between two junctions or dead ends.
 
     A row has the id, position and number of roads of the node at either end, the stretch's length,
@@ -34,7 +36,7 @@ def road_segments(vehicle: DataFrame, per_degree: int = 300, min_devices: int =
     """
     strides = trace_legs(with_legs(points(vehicle)).where(is_driven(TICK_GAP)), per_degree)
     one, other = _cell_id(F.col("start"), per_degree), _cell_id(F.col("end"), per_degree)
-    crossing = position(*(F.avg((F.col(f"start.{axis}") + F.col(f"end.{axis}")) / 2) for axis in ("latitude", "longitude")))
+    crossing = position(*(F.avg((F.col(f"start.{axis}") + F.col(f"end.{axis}")) / 2) for axis in AXES))
     moves = materialize(
         strides.where(one != other)
         .groupBy(F.least(one, other).alias("source"), F.greatest(one, other).alias("target"))
@@ -63,7 +65,7 @@ def _degrees(links: DataFrame) -> DataFrame:
 
 def _node_places(links: DataFrame) -> DataFrame:
     """Each cell's place on the road: the mean of the points at which traffic enters and leaves it."""
-    mean = position(*(F.sum(F.col(f"crossing.{axis}") * F.col("devices")) / F.sum("devices") for axis in ("latitude", "longitude")))
+    mean = position(*(F.sum(F.col(f"crossing.{axis}") * F.col("devices")) / F.sum("devices") for axis in AXES))
     return _both_ways(links).groupBy(F.col("source").alias("node")).agg(mean.alias("place"))
 
 
@@ -76,7 +78,8 @@ def _without_small_loops(links: DataFrame) -> DataFrame:
     steps = _both_ways(ranked).selectExpr("source AS at", "target AS next", "strength AS step_strength")
     walks, detours = ranked.select("source", "target", "strength", F.col("source").alias("at")), []
     for _ in range(3):
-        walks = walks.join(steps, "at").where("step_strength > strength").selectExpr("source", "target", "strength", "next AS at")
+        stronger = walks.join(steps, "at").where("step_strength > strength")
+        walks = stronger.selectExpr("source", "target", "strength", "next AS at")
         detours.append(walks.where("at = target"))
     return links.join(stack(detours[1:]), ["source", "target"], "left_anti")
 

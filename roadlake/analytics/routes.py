@@ -17,7 +17,9 @@ def travel_times(ticks: DataFrame, plans: DataFrame) -> DataFrame:
     under_way = planned_fixes(ticks, plans, "timestamp").where("timestamp >= start_time")
     travel = F.min(F.when(has_arrived(), whole_seconds("start_time", "timestamp")))
     journeys = materialize(under_way.groupBy("route_id", "route_name", "journey_id").agg(travel.alias("travel_s")))
-    counts = journeys.groupBy("route_id", "route_name").agg(F.count("*").alias("journeys"), F.count("travel_s").alias("arrived"))
+    counts = journeys.groupBy("route_id", "route_name").agg(
+        F.count("*").alias("journeys"), F.count("travel_s").alias("arrived")
+    )
     return counts.join(percentiles(journeys, ["route_id"], "travel_s", {"p50_s": 50, "p90_s": 90}), "route_id", "left")
 
 

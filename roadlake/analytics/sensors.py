@@ -34,7 +34,8 @@ def heading_errors(vehicle: DataFrame, min_km: float = 0.05, tolerance_deg: floa
     """Per device: its moves, how many ran more than `tolerance_deg` off the reported direction, and the mean error."""
     headed = fixes(vehicle, "direction").groupBy("device_id", *FIX).agg(F.min(heading("direction")).alias("heading"))
     moves = require(with_legs(headed), "heading").where((F.col("leg_us") <= TICK_GAP) & (F.col("leg_km") >= min_km))
-    errors = moves.select("device_id", angle_between(bearing(F.col("previous"), position()), F.col("heading")).alias("error"))
+    error = angle_between(bearing(F.col("previous"), position()), F.col("heading"))
+    errors = moves.select("device_id", error.alias("error"))
     return errors.groupBy("device_id").agg(
         F.count("*").alias("moves"),
         F.count_if(F.col("error") > tolerance_deg).alias("mismatches"),
@@ -140,12 +141,14 @@ def _weather_residuals(weather: DataFrame) -> DataFrame:
     placed = fixes(weather, *measures).groupBy("device_id", *grid_cell(AREA), slot("timestamp", HOUR).alias("hour"))
     visits = placed.agg(*(F.avg(possible(name)).alias(name) for name in measures))
     crowds = visits.groupBy(*CELL, "hour").agg(
-        *(F.struct(F.sum(name).alias("total"), F.count(name).alias("devices")).alias(f"all_{name}") for name in measures)
+        *(F.sum(name).alias(f"total_{name}") for name in measures),
+        *(F.count(name).alias(f"devices_{name}") for name in measures),
     )
 
     def error(name: str) -> Column:
-        own, crowd = F.col(name), F.col(f"all_{name}")
-        return (own - F.try_divide(crowd["total"] - own, crowd["devices"] - 1)).alias(name)
+        own = F.col(name)
+        return (own - F.try_divide(F.col(f"total_{name}") - own, F.col(f"devices_{name}") - 1)).alias(name)
 
     compared = spread_lookup(visits, crowds, [*CELL, "hour"], salt("device_id", count=32), "inner")
-    return compared.select("device_id", "hour", *map(error, measures)).unpivot(["device_id", "hour"], measures, "sensor", "error")
+    visit = ["device_id", "hour"]
+    return compared.select(*visit, *map(error, measures)).unpivot(visit, measures, "sensor", "error")

@@ -24,7 +24,8 @@ _RANK_ACCURACY = 1_000
 def daily_device_sketches(vehicle: DataFrame) -> DataFrame:
     """Per area and UTC date, a HyperLogLog `sketch` of the devices seen there."""
     sketch = F.hll_sketch_agg(F.xxhash64("device_id"), _REGISTER_BITS)
-    return fixes(vehicle).groupBy(*grid_cell(AREA), utc_date("timestamp").alias("event_date")).agg(sketch.alias("sketch"))
+    days = fixes(vehicle).groupBy(*grid_cell(AREA), utc_date("timestamp").alias("event_date"))
+    return days.agg(sketch.alias("sketch"))
 
 
 def devices_per_area(sketches: DataFrame) -> DataFrame:
@@ -47,7 +48,10 @@ def speed_quantiles(gps: DataFrame) -> DataFrame:
         require(gps, "timestamp")
         .where(is_possible("speed"))
         .groupBy(vehicle_type.alias("vehicle_type"), utc_hour("timestamp").alias("hour_of_day"))
-        .agg(F.count("*").alias("records"), *(quantiles[place].alias(f"p{percent}") for place, percent in enumerate(percents)))
+        .agg(
+            F.count("*").alias("records"),
+            *(quantiles[place].alias(f"p{percent}") for place, percent in enumerate(percents)),
+        )
     )
 
 

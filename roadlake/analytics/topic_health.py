@@ -125,7 +125,9 @@ def schema_drift(messages: DataFrame, tables: Mapping[Feed, DataFrame]) -> DataF
     )
     sent = flatten(texts, parsed, keep=texts.columns).select("topic", "broker_time", F.inline(fields))
     seen = sent.groupBy("topic", "field", "json_type").agg(
-        F.count("*").alias("messages"), F.min("broker_time").alias("first_seen"), F.max("broker_time").alias("last_seen")
+        F.count("*").alias("messages"),
+        F.min("broker_time").alias("first_seen"),
+        F.max("broker_time").alias("last_seen"),
     )
     stored = {f"{feed.topic} {name}": kind for feed, rows in tables.items() for name, kind in rows.dtypes}
     types = F.map_from_arrays(F.lit(list(stored)), F.lit(list(stored.values())))

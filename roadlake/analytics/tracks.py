@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadlake.feeds import TICK
 from roadlake.functions.clock import HOUR, MINUTE, elapsed
 from roadlake.functions.columns import floor_div
-from roadlake.functions.geo import distance_km, position
+from roadlake.functions.geo import AXES, distance_km, position
 from roadlake.functions.measures import TOP_SPEED_KPH, is_possible
 from roadlake.operators.frames import require
 from roadlake.operators.kalman import kalman_filter
@@ -53,7 +53,7 @@ def is_driven(gap: int) -> Column:
 def along_leg(share: Column) -> Column:
     """The position a `share` of the way from `previous` to the row's own, linear in degrees."""
     start = F.col("previous")
-    return position(*(start[axis] + (F.col(axis) - start[axis]) * share for axis in ("latitude", "longitude")))
+    return position(*(start[axis] + (F.col(axis) - start[axis]) * share for axis in AXES))
 
 
 def trace_legs(legs: DataFrame, per_degree: int) -> DataFrame:
@@ -61,7 +61,7 @@ def trace_legs(legs: DataFrame, per_degree: int) -> DataFrame:
 
     A leg across the date line is left out, since degrees would take it the long way round.
     """
-    extents = [F.abs(F.col(axis) - F.col(f"previous.{axis}")) for axis in ("latitude", "longitude")]
+    extents = [F.abs(F.col(axis) - F.col(f"previous.{axis}")) for axis in AXES]
     count, stride = F.col("_strides"), F.col("_stride")
     return (
         legs.where(extents[1] < 180)

@@ -22,8 +22,11 @@ _LINK = ["from_camera", "to_camera"]
 def congestion(vehicle: DataFrame, free_flow_percent: int = 85) -> DataFrame:
     """Per block and UTC hour of day: the mean speed, and its ratio to the block's free-flow speed."""
     distinct = fixes(vehicle.where(is_possible("speed")), "speed").distinct()
-    samples = distinct.select(*grid_cell(BLOCK), utc_hour("timestamp").alias("hour_of_day"), F.col("speed").cast("double"))
-    hourly = samples.groupBy(*CELL, "hour_of_day").agg(F.count("*").alias("samples"), F.avg("speed").alias("mean_speed"))
+    hour = utc_hour("timestamp").alias("hour_of_day")
+    samples = distinct.select(*grid_cell(BLOCK), hour, F.col("speed").cast("double"))
+    hourly = samples.groupBy(*CELL, "hour_of_day").agg(
+        F.count("*").alias("samples"), F.avg("speed").alias("mean_speed")
+    )
     free_flow = percentiles(samples, CELL, "speed", {"free_flow_speed": free_flow_percent})
     return hourly.join(free_flow, list(CELL)).withColumn("speed_ratio", F.try_divide("mean_speed", "free_flow_speed"))
 
@@ -32,7 +35,8 @@ def block_centrality(vehicle: DataFrame, iterations: int = 20) -> DataFrame:
     """Each block's PageRank `score`, where a move between blocks weighs as many devices as made it."""
     source, target = F.struct(*grid_cell(BLOCK, F.col("previous"))), F.struct(*grid_cell(BLOCK))
     moves = with_legs(points(vehicle)).where((F.col("leg_us") <= TICK_GAP) & (source != target))
-    edges = moves.groupBy(source.alias("source"), target.alias("target")).agg(F.count_distinct("device_id").alias("weight"))
+    weight = F.count_distinct("device_id").alias("weight")
+    edges = moves.groupBy(source.alias("source"), target.alias("target")).agg(weight)
     return page_rank(edges, iterations).select("node.*", "score")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from roadlake.functions.clock import MINUTE, elapsed, slot, whole_seconds
 from roadlake.functions.columns import floor_div
 from roadlake.functions.geo import AREA, distance_km, grid_cell
 from roadlake.functions.measures import STOPPED_BELOW_KPH
-from roadlake.operators.sequences import no_gap_over, runs
+from roadlake.operators.sequences import SLICE, no_gap_over, runs
 from roadlake.operators.simplify import simplify_lines
 
 TRIP = ("device_id", "trip_no")
@@ -28,34 +30,35 @@ def trips(vehicle: DataFrame, gap: int = TRIP_GAP) -> DataFrame:
 
 def with_trips(track: DataFrame, gap: int = TRIP_GAP) -> DataFrame:
     """Add to each distinct point its `trip_no` and its `place` in the trip, from 0."""
-    slots = _trip_slots(track, gap).select("device_id", "_slot", "trip_no", "_points_before")
-    in_slot = F.row_number().over(Window.partitionBy("device_id", "_slot").orderBy(*FIX))
-    numbered = track.withColumn("_slot", slot("timestamp", gap)).join(slots, ["device_id", "_slot"])
-    return numbered.select(*track.columns, "trip_no", (F.col("_points_before") + in_slot - 1).alias("place"))
+    ordering = replace(TRACK, width=gap)
+    sliced = ordering.sliced(track)
+    slices = _trip_slices(sliced, gap).select("device_id", SLICE, "trip_no", "_points_before")
+    place = F.col("_points_before") + F.row_number().over(ordering.within_slice) - 1
+    return sliced.join(slices, ["device_id", SLICE]).select(*track.columns, "trip_no", place.alias("place"))
 
 
-def _trip_slots(track: DataFrame, gap: int) -> DataFrame:
-    """One row per device and time slot, with its `first` and `last` fix and its trip.
+def _trip_slices(sliced: DataFrame, gap: int) -> DataFrame:
+    """One row per device and slice, with its `first` and `last` fix and its trip.
 
-    A slot is no longer than `gap`, so it lies within one trip and trips can be found from slots alone.
+    A slice is no longer than `gap`, so it lies within one trip and trips can be found from slices alone.
     """
     fix = F.struct(*FIX)
-    slots = track.groupBy("device_id", slot("timestamp", gap).alias("_slot")).agg(
+    slices = sliced.groupBy("device_id", SLICE).agg(
         F.min(fix).alias("first"), F.max(fix).alias("last"), F.count("*").alias("_points")
     )
-    in_order = Window.partitionBy("device_id").orderBy("_slot")
+    in_order = Window.partitionBy("device_id").orderBy(SLICE)
     pause = elapsed(F.lag("last.timestamp").over(in_order), "first.timestamp")
-    marked = slots.withColumns(
+    marked = slices.withColumns(
         {"_opens": F.coalesce(pause > gap, F.lit(True)), "_earlier": F.sum("_points").over(in_order) - F.col("_points")}
     )
-    at_trip_start = F.max(F.when(F.col("_opens"), F.col("_earlier"))).over(in_order)
-    return marked.withColumns({"trip_no": F.count_if("_opens").over(in_order), "_points_before": F.col("_earlier") - at_trip_start})
+    in_trip = F.col("_earlier") - F.max(F.when(F.col("_opens"), F.col("_earlier"))).over(in_order)
+    return marked.withColumns({"trip_no": F.count_if("_opens").over(in_order), "_points_before": in_trip})
 
 
 def origins_and_destinations(vehicle: DataFrame, per_degree: int = AREA) -> DataFrame:
     """Per pair of a trip's first and last grid cell: trips, devices and mean duration. Lone points do not count."""
-    slots = _trip_slots(fixes(vehicle), TRIP_GAP)
-    ends = slots.groupBy(*TRIP).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    slices = _trip_slices(fixes(vehicle).withColumn(SLICE, slot("timestamp", TRIP_GAP)), TRIP_GAP)
+    ends = slices.groupBy(*TRIP).agg(F.min("first").alias("first"), F.max("last").alias("last"))
     cells = [*grid_cell(per_degree, F.col("first"), "from_"), *grid_cell(per_degree, F.col("last"), "to_")]
     return (
         ends.where(F.col("first") != F.col("last"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.columns import ColumnLike, column, label
 
+AXES = ("latitude", "longitude")
 EARTH_RADIUS_KM = 6371.0
 KM_PER_DEGREE = 111.195
 

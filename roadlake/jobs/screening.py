@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from roadlake.feeds import FEEDS, Feed
 from roadlake.operators.frames import stack
 from roadlake.operators.validation import VALID, inspect, rejects, valid_records
+from roadlake.session import side_by_side
 from roadlake.sources.lake import Lake
 from roadlake.sources.scratch import materialize
 from roadlake.sources.topics import PARTITION
@@ -27,8 +27,7 @@ def screen(messages: DataFrame, lake: Lake, feeds: Sequence[Feed] = FEEDS) -> Da
         inspected = materialize(inspect(messages.where(F.col("topic") == feed.topic), feed))
         return lake.versioned(f"{feed.name}_valid").replace(valid_records(inspected)), rejects(inspected)
 
-    with ThreadPoolExecutor(len(feeds)) as pool:
-        accepted, refused = zip(*pool.map(split, feeds))
+    accepted, refused = zip(*side_by_side(lake.spark, split, feeds))
     quarantined = lake.versioned("rejected_messages").replace(stack(refused))
     verdicts = stack([quarantined, *(rows.withColumn("verdict", F.lit(VALID)) for rows in accepted)])
     return verdicts.select(*PARTITION, "msg_offset", "verdict", "payload")

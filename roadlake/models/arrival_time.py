@@ -39,7 +39,8 @@ def predict_remaining(ticks: DataFrame, plans: DataFrame, cutoff: datetime) -> D
     left = F.col("km_left")
     features = [left, left * F.col("pace_so_far"), left * F.col("pace_now")]
     predicted = regress(cases.where(is_past), cases.where(~is_past), features, "remaining_s", fallback=features[1])
-    return predicted.select("tick_id", "journey_id", "remaining_s", F.greatest("prediction", F.lit(0.0)).alias("predicted_s"))
+    never_negative = F.greatest("prediction", F.lit(0.0))
+    return predicted.select("tick_id", "journey_id", "remaining_s", never_negative.alias("predicted_s"))
 
 
 def _progress(ticks: DataFrame, plans: DataFrame) -> DataFrame:

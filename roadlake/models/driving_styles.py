@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame
@@ -12,6 +10,7 @@ from pyspark.sql import functions as F
 from roadlake.analytics.tracks import speed_readings
 from roadlake.functions.measures import STOPPED_BELOW_KPH
 from roadlake.models.training import vector
+from roadlake.session import side_by_side
 from roadlake.sources.scratch import materialize
 
 HABITS = ("mean_speed", "stddev_speed", "stopped_share")
@@ -26,7 +25,7 @@ def driving_styles(vehicle: DataFrame, styles: int = 4, min_readings: int = 20,
     speed = F.col("speed")
     figures = (F.avg(speed), F.stddev_pop(speed), F.avg((speed < STOPPED_BELOW_KPH).cast("int")))
     per_device = speed_readings(vehicle).groupBy("device_id")
-    habits = per_device.agg(F.count("*").alias("readings"), *(value.alias(name) for name, value in zip(HABITS, figures)))
+    habits = per_device.agg(F.count("*"), *figures).toDF("device_id", "readings", *HABITS)
     devices = materialize(habits.where(F.col("readings") >= min_readings).drop("readings"))
     if devices.isEmpty():
         return devices.withColumn("style", F.lit(0))
@@ -36,8 +35,8 @@ def driving_styles(vehicle: DataFrame, styles: int = 4, min_readings: int = 20,
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(raw).transform(raw)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=styles, seed=seed, tol=0.01, predictionCol="style").fit(scaled)
+        # Unlike the default solver, this one copes with fewer different devices than styles.
+        return KMeans(k=styles, seed=seed, tol=0.01, solver="row", predictionCol="style").fit(scaled)
 
-    with ThreadPoolExecutor(restarts) as pool:
-        best = min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
+    best = min(side_by_side(vehicle.sparkSession, fit, range(restarts)), key=lambda model: model.summary.trainingCost)
     return best.transform(scaled).select(*devices.columns, "style")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +22,8 @@ CONDITIONS = ("sunny", "cloudy", "rainy", "thunderstorm")
 def rate_severity(emergency: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from rated reports before `cutoff`; give each later distinct report a `predicted_severity` from 1 to 3.
 
-    The model is naive Bayes over the incident's type and the words of its whole description. Words
-    are hashed, so training is one aggregation and needs no vocabulary.
+    The model is a logistic regression over the incident's type and the hashed words of its whole
+    description. Reports use stock phrases, whose words naive Bayes would count as separate evidence.
     """
     words = F.regexp_extract_all(F.lower("description"), F.lit(r"[\p{L}\p{N}]+"), 0)
     terms = F.array_prepend(F.array_distinct(words), F.concat_ws(":", F.lit("type"), label("type")))
@@ -31,7 +31,10 @@ def rate_severity(emergency: DataFrame, cutoff: datetime) -> DataFrame:
     cases = materialize(described.select("id", *TICK, "severity", terms.alias("terms")))
     is_past = F.col("timestamp") < cutoff
     rated = cases.where(is_past & F.col("severity").between(1, len(SEVERITY.levels)))
-    stages = [HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 15), NaiveBayes(smoothing=0.01)]
+    stages = [
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14),
+        LogisticRegression(family="multinomial", regParam=0.003, standardization=False, maxIter=30, tol=1e-4),
+    ]
     predicted = classify(rated, cases.where(~is_past), stages, "severity", fallback="2")
     return predicted.select("id", *TICK, "severity", F.col("prediction").cast("int").alias("predicted_severity"))
 

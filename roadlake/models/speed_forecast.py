@@ -52,4 +52,5 @@ def _cases(vehicle: DataFrame) -> DataFrame:
 
 def _features() -> list[Column]:
     inputs = [F.lit(1.0), *map(F.col, _EARLIER), F.greatest(*_EARLIER)]
-    return [F.when(F.col("situation") == situation, value).otherwise(0.0) for situation in _SITUATIONS for value in inputs]
+    situations = [F.col("situation") == situation for situation in _SITUATIONS]
+    return [F.when(applies, value).otherwise(0.0) for applies in situations for value in inputs]

@@ -20,7 +20,9 @@ def vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
 
 
-def regress(training: DataFrame, cases: DataFrame, features: Sequence[Column], target: str, fallback: Column) -> DataFrame:
+def regress(
+    training: DataFrame, cases: DataFrame, features: Sequence[Column], target: str, fallback: Column
+) -> DataFrame:
     """`cases` with the `prediction` of a linear model of `target`, or `fallback` if there is nothing to learn from.
 
     The model is solved from sums gathered in one pass over the training rows.
@@ -45,4 +47,5 @@ def classify(
     classes = StringIndexer(inputCol=target, outputCol="_class", handleInvalid="keep").fit(training)
     *preparation, classifier = stages
     model = Pipeline(stages=[*preparation, classifier.setLabelCol("_class")]).fit(classes.transform(training))
-    return model.transform(cases).select(*cases.columns, F.lit(classes.labels)[F.col("prediction").cast("int")].alias("prediction"))
+    predicted = F.lit(classes.labels)[F.col("prediction").cast("int")]
+    return model.transform(cases).select(*cases.columns, predicted.alias("prediction"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.clock import elapsed
 from roadlake.functions.columns import salt
-from roadlake.functions.geo import distance_km, position
+from roadlake.functions.geo import AXES, distance_km, position
 from roadlake.operators.frames import spread_lookup, stack
 from roadlake.operators.graphs import connected_components
 from roadlake.operators.proximity import BOX, Grid, nearby_pairs, sharded_join
@@ -22,16 +22,16 @@ from roadlake.sources.scratch import materialize
 
 # A box's side as a share of the radius; its diagonal is then just under the radius.
 _SIDE = 0.7
-_AXES = ("timestamp", "latitude", "longitude")
+_EVENT = ("timestamp", *AXES)
 
 
 def with_clusters(events: DataFrame, radius_km: float, horizon: int, same: Sequence[str] = ()) -> DataFrame:
-    """Add a `cluster` number that events share if a chain of links joins them.
+    """Add a `cluster` label that events share if a chain of links joins them.
 
     Two events are linked if they agree in `same` and are at most `radius_km` and `horizon` apart.
     """
     keys = [*same, *BOX]
-    event = F.struct(*_AXES)
+    event = F.struct(*_EVENT)
     placed = materialize(Grid(radius_km * _SIDE, horizon).place(events, event))
     boxes = materialize(_summarise(placed, keys, horizon))
     spread = salt(*events.columns)
@@ -41,7 +41,8 @@ def with_clusters(events: DataFrame, radius_km: float, horizon: int, same: Seque
         return in_time & (distance_km(a, b) <= radius_km)
 
     a, b = F.col("a"), F.col("b")
-    within_reach = (elapsed("a.latest", "b.earliest") <= horizon) & (distance_km(a, b) <= radius_km + a["spread_km"] + b["spread_km"])
+    reach_km = radius_km + a["spread_km"] + b["spread_km"]
+    within_reach = (elapsed("a.latest", "b.earliest") <= horizon) & (distance_km(a, b) <= reach_km)
     proven = F.exists("a.outermost", lambda one: F.exists("b.outermost", lambda other: linked(one, other)))
     neighbours = materialize(
         nearby_pairs(boxes, boxes, 2 * radius_km, horizon, same)
@@ -53,9 +54,10 @@ def with_clusters(events: DataFrame, radius_km: float, horizon: int, same: Seque
     links = neighbours.where("proven").selectExpr("a.box AS source", "b.box AS target")
     components = connected_components(links)
 
-    doubtful = materialize(_still_apart(neighbours.where("NOT proven AND NOT (a.is_listed AND b.is_listed)"), components))
+    unsettled = neighbours.where("NOT proven AND NOT (a.is_listed AND b.is_listed)")
+    doubtful = materialize(_still_apart(unsettled, components))
     if not doubtful.isEmpty():
-        members = spread_lookup(placed, boxes.select(*keys, "box"), keys, spread, "inner").select("box", event.alias("event"))
+        members = placed.select(F.struct(*keys).alias("box"), event.alias("event"))
         ones, others = (_facing(members, doubtful, side, radius_km) for side in "ab")
         compared = sharded_join(ones, others, ["source", "target"], F.xxhash64("b"))
         found = compared.where(linked(a, b)).select("source", "target")
@@ -69,12 +71,14 @@ def with_clusters(events: DataFrame, radius_km: float, horizon: int, same: Seque
 def _summarise(placed: DataFrame, keys: list[str], horizon: int) -> DataFrame:
     """Each box as an event at its middle, with how far its events spread and the outermost of them."""
     extremes = [
-        pick(F.struct(F.col(axis).alias("by"), F.struct(*_AXES).alias("event")))["event"]
-        for axis in _AXES
+        pick(F.struct(F.col(axis).alias("by"), F.struct(*_EVENT).alias("event")))["event"]
+        for axis in _EVENT
         for pick in (F.min, F.max)
     ]
-    middle = position(*((F.min(axis) + F.max(axis)) / 2 for axis in ("latitude", "longitude")))
-    corners = [position(pick("latitude"), F.min("longitude")) for pick in (F.min, F.max)]
+    # A box can span the date line but not the prime meridian, so longitudes count from 0 to 360 here.
+    east = F.when(F.col("longitude") < 0, F.col("longitude") + 360).otherwise(F.col("longitude"))
+    middle = position(*((F.min(axis) + F.max(axis)) / 2 for axis in ("latitude", east)))
+    corners = [position(pick("latitude"), F.min(east)) for pick in (F.min, F.max)]
     outermost = F.array_distinct(F.array(*extremes))
     boxes = placed.groupBy(keys).agg(
         F.timestamp_micros(F.col("_slot") * horizon).alias("timestamp"),

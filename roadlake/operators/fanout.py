@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 
 from roadlake.feeds import FEEDS, MEASURE, TICK, Feed
 from roadlake.functions.columns import finite, name_uuid
+from roadlake.functions.geo import AXES
 from roadlake.operators.encoding import message
 
 DEFAULT_VEHICLE_TYPE = "private"
 
 # What each feed reports of a tick, after id, device and time.
-_PLACE = ("latitude", "longitude")
 _READINGS = {
-    "vehicle": (*_PLACE, "speed", "direction", "make", "model", "year", "fuel_type"),
+    "vehicle": (*AXES, "speed", "direction", "make", "model", "year", "fuel_type"),
     "gps": ("speed", "direction", "vehicle_type"),
-    "traffic": (*_PLACE, "camera_id"),
+    "traffic": (*AXES, "camera_id"),
     "weather": (
-        *_PLACE,
+        *AXES,
         "temperature_celsius",
         "humidity_percent",
         "condition",
@@ -28,7 +28,7 @@ _READINGS = {
         "wind_speed_kmh",
         "air_quality_index",
     ),
-    "emergency": (*_PLACE, "type", "severity", "status", "description"),
+    "emergency": (*AXES, "type", "severity", "status", "description"),
 }
 # The readings that a tick holds under another name, and those that are sent with one decimal.
 _TICK_COLUMNS = {("gps", "speed"): "gps_speed", ("emergency", "type"): "incident_type"}

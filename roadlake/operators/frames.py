@@ -26,6 +26,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that a frame reads, without running a job. An unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null for a column that a frame lacks."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

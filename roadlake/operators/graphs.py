@@ -110,7 +110,9 @@ def chains(links: DataFrame) -> DataFrame:
     chain by pointer jumping, which doubles the distance covered in every iteration.
     """
     arcs = stack([links.select("source", "target"), links.selectExpr("target AS source", "source AS target")])
-    ends = arcs.groupBy("source").agg(F.count("*").alias("degree"), F.min("target").alias("one"), F.max("target").alias("other"))
+    ends = arcs.groupBy("source").agg(
+        F.count("*").alias("degree"), F.min("target").alias("one"), F.max("target").alias("other")
+    )
     through = F.col("degree") == 2
     came_from = F.when(F.col("one") == F.col("target"), F.col("other")).otherwise(F.col("one"))
     arc = F.struct("source", "target")

@@ -17,8 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlake.functions.clock import SECOND, elapsed, slot
-from roadlake.operators.sequences import SLICE
+from roadlake.functions.clock import SECOND, elapsed
+from roadlake.operators.sequences import SLICE, Ordering
 from roadlake.sources.scratch import materialize
 
 # The task code travels with the job, so executors need not have this package installed.
@@ -44,9 +44,10 @@ def kalman_filter(
         return elapsed(since, until) / SECOND * drift_per_second
 
     # A slice is too short to hold a restart. Its first reading does not drift: the seam accounts for that.
-    sliced = series.withColumn(SLICE, slot("timestamp", restart_after))
-    before = F.lag("timestamp").over(Window.partitionBy(key, SLICE).orderBy("timestamp"))
-    timed = sliced.withColumns({"_opens": before.isNull(), "_drift": F.coalesce(drift(before, "timestamp"), F.lit(0.0))})
+    ordering = Ordering((key,), ("timestamp",), restart_after)
+    before = F.lag("timestamp").over(ordering.within_slice)
+    since_before = F.coalesce(drift(before, "timestamp"), F.lit(0.0))
+    timed = ordering.sliced(series).withColumns({"_opens": before.isNull(), "_drift": since_before})
     reading = (F.lit(1.0), F.lit(0.0), F.lit(0.0), F.col(value) / noise, F.lit(1 / noise))
     steps = timed.withColumns(dict(zip(_TERMS, _compose(_wait(F.col("_drift")), reading))))
     within = materialize(_scan(steps.drop("_drift"), [key, SLICE, "timestamp"]))

@@ -26,8 +26,10 @@ def percentiles(
     counts = require(rows, *keys, value).groupBy(*keys, value).agg(F.count("*").alias(FREQUENCY))
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
     ordering = Ordering(tuple(keys), ("_band", value), width=1)
-    ranked = running(counts.withColumn("_band", band), ordering, {"_rank": total(FREQUENCY)}, {"_rest": total(FREQUENCY)})
+    banded = counts.withColumn("_band", band)
+    ranked = running(banded, ordering, so_far={"_rank": total(FREQUENCY)}, from_here={"_rest": total(FREQUENCY)})
     rank = F.col("_rank")
     size = rank + F.col("_rest") - F.col(FREQUENCY)
-    picks = [F.min(F.when(rank * 100 >= size * percent, F.col(value))).alias(name) for name, percent in percents.items()]
+    reached = {name: rank * 100 >= size * percent for name, percent in percents.items()}
+    picks = [F.min(F.when(is_reached, F.col(value))).alias(name) for name, is_reached in reached.items()]
     return ranked.groupBy(*keys).agg(*picks, *also)

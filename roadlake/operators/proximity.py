@@ -82,36 +82,62 @@ def is_close(a: Column, b: Column, radius_km: float, horizon: int) -> Column:
 
 
 def nearby_pairs(
-    earlier: DataFrame, later: DataFrame, radius_km: float, horizon: int, same: Sequence[str] = ()
+    earlier: DataFrame,
+    later: DataFrame,
+    radius_km: float,
+    horizon: int,
+    same: Sequence[str] = (),
+    different: str | None = None,
 ) -> DataFrame:
     """Every pair of a row `a` of `earlier` and a row `b` of `later` for which `is_close` holds, once.
 
-    Both sides need `timestamp`, `latitude` and `longitude`, and must agree in the columns `same`.
-    `later` is read twice, so it should be a stored table.
+    Both sides need `timestamp`, `latitude` and `longitude`. They must agree in the columns `same`
+    and disagree in the column `different`. `later` is read twice, so it should be a stored table.
     """
     grid = Grid(2 * radius_km, horizon)
     a, b = F.col("a"), F.col("b")
     probes = grid.reach(earlier.select(*same, F.struct("*").alias("a")), a, radius_km)
     placed = grid.place(later.select(*same, F.struct("*").alias("b")), b)
-    neighbours = sharded_join(probes, placed, [*same, *BOX], F.xxhash64(b))
+    owners = (a[different], b[different]) if different else None
+    neighbours = sharded_join(probes, placed, [*same, *BOX], F.xxhash64(b), owners)
     return neighbours.where(is_close(a, b, radius_km, horizon)).select(a, b)
 
 
-def sharded_join(probes: DataFrame, placed: DataFrame, keys: list[str], spread: Column) -> DataFrame:
+def sharded_join(
+    probes: DataFrame, placed: DataFrame, keys: list[str], spread: Column, owners: tuple[Column, Column] | None = None
+) -> DataFrame:
     """An inner join on `keys` in which no task meets much more than `ROWS_PER_SHARD` placed rows of a key.
 
     The work of a crowded key grows with the square of its rows, which adaptive execution cannot
-    see in the sizes of the inputs. Such a key is cut into shards by `spread`, and each of its
-    probes visits every shard.
+    see in the sizes of the inputs. Such a key is cut into shards by `spread`, and its probes visit
+    them all. With `owners`, one non-null value per side, only rows of different owners are paired.
+    A key's busiest owner then has shards to itself that its own probes skip, so a device id that
+    fills a box is not compared with itself.
     """
-    shards = F.ceil(F.count("*") / ROWS_PER_SHARD).alias("_shards")
-    crowded = cut_lineage(placed.groupBy(keys).agg(shards).where("_shards > 1"))
-    crowded_keys = crowded.count()
-    if not crowded_keys:
-        return probes.join(placed.hint("merge"), keys)
-    if crowded_keys <= _BROADCAST_BOXES:
+    visitor, host = owners or (F.lit("probe"), F.lit("placed"))
+    crowded = cut_lineage(_crowded_keys(placed.select(*keys, host.alias("_owner")), keys))
+    crowded_count = crowded.count()
+    if not crowded_count:
+        return probes.join(placed.hint("merge"), keys).where(visitor != host)
+    if crowded_count <= _BROADCAST_BOXES:
         crowded = F.broadcast(crowded)
-    count = F.coalesce("_shards", F.lit(1))
-    placed = placed.join(crowded, keys, "left").withColumn("_shard", F.pmod(spread, count))
-    probes = probes.join(crowded, keys, "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), count - 1)))
-    return probes.drop("_shards").join(placed.drop("_shards").hint("merge"), [*keys, "_shard"]).drop("_shard")
+
+    busiest, own, common = F.col("_busiest"), F.col("_own_shards"), F.coalesce("_common_shards", F.lit(1))
+    home = F.when(host == busiest, common + F.pmod(spread, own)).otherwise(F.pmod(spread, common))
+    visits = F.when(visitor != busiest, common + own).otherwise(common)
+    hosts = placed.join(crowded, keys, "left").select(*placed.columns, home.alias("_shard"))
+    shards = F.explode(F.sequence(F.lit(0), visits - 1)).alias("_shard")
+    visitors = probes.join(crowded, keys, "left").where(visits > 0).select(*probes.columns, shards)
+    return visitors.join(hosts.hint("merge"), [*keys, "_shard"]).where(visitor != host).drop("_shard")
+
+
+def _crowded_keys(owned: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that overfill a shard, with their busiest owner and the shards that it and the others need."""
+    everyone, top = F.sum("count"), F.max(F.struct("count", "_owner"))
+    sizes = owned.groupBy(*keys, "_owner").count().groupBy(keys).agg(everyone.alias("rows"), top.alias("top"))
+    return sizes.where(F.col("rows") > ROWS_PER_SHARD).select(
+        *keys,
+        F.col("top._owner").alias("_busiest"),
+        F.ceil(F.col("top.count") / ROWS_PER_SHARD).alias("_own_shards"),
+        F.ceil((F.col("rows") - F.col("top.count")) / ROWS_PER_SHARD).alias("_common_shards"),
+    )

@@ -17,10 +17,12 @@ from pyspark.sql.types import TimestampType
 
 from roadlake.functions.clock import MINUTE, elapsed, slot
 from roadlake.functions.columns import ColumnLike, column, floor_div
+from roadlake.operators.frames import input_bytes
 from roadlake.sources.scratch import materialize
 
 SLICE = "_slice"
-SLICE_BY_RANGE = "spark.roadlake.sliceByRange"
+RANGE_SLICES_ABOVE = "spark.roadlake.rangeSlicesAboveBytes"
+_ONE_TASK_BYTES = 4 << 30
 
 PairFunction = Callable[[Column, Column], Column]
 
@@ -31,7 +33,7 @@ class Ordering:
 
     Attributes:
         keys: The columns that name a sequence.
-        order: The sort columns. The first is a timestamp or an integer.
+        order: The sort columns. The first is a timestamp, or an integer that few rows of a sequence share.
         width: How much of the first sort column one slice spans, in microseconds for a timestamp.
     """
 
@@ -40,17 +42,20 @@ class Ordering:
     width: int = 10 * MINUTE
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add `SLICE`, a number that never falls along a sequence.
+        """Add `SLICE`, a number that never falls along a sequence. No slice spans more than `width`.
 
-        Fixed widths cost nothing to compute. If most rows share both their key and their time,
-        set `spark.roadlake.sliceByRange`: slices then have equal row counts whatever the data,
-        at the price of one more shuffle and a written copy.
+        That bounds the rows of a slice of integers, but any number of rows can share a period of
+        time. So if the input is more than one task could sort, by default 4 GiB, periods are cut
+        further into ranges of equal row counts, at the price of one shuffle and a written copy.
         """
-        if rows.sparkSession.conf.get(SLICE_BY_RANGE, "false") == "true":
-            return materialize(rows.repartitionByRange(*self.keys, *self.order).withColumn(SLICE, F.spark_partition_id()))
         lead = self.order[0]
-        is_time = rows.schema[lead].dataType == TimestampType()
-        return rows.withColumn(SLICE, slot(lead, self.width) if is_time else floor_div(lead, self.width))
+        if rows.schema[lead].dataType != TimestampType():
+            return rows.withColumn(SLICE, floor_div(lead, self.width))
+        period = slot(lead, self.width)
+        if input_bytes(rows) <= int(rows.sparkSession.conf.get(RANGE_SLICES_ABOVE, str(_ONE_TASK_BYTES))):
+            return rows.withColumn(SLICE, period)
+        ranged = rows.repartitionByRange(*self.keys, *self.order)
+        return materialize(ranged.withColumn(SLICE, period + F.spark_partition_id()))
 
     @property
     def within_slice(self) -> WindowSpec:
@@ -118,7 +123,8 @@ def _with_neighbours(
         return {name: towards("_item", steps).over(window) for steps, name in enumerate(names, start=1)}
 
     local = ordering.within_slice
-    ends = {"_asks": towards(SLICE, len(names)).over(local).isNull(), "_gives": away(SLICE, len(names)).over(local).isNull()}
+    depth = len(names)
+    ends = {"_asks": towards(SLICE, depth).over(local).isNull(), "_gives": away(SLICE, depth).over(local).isNull()}
     marked = ordering.sliced(rows).withColumn("_item", F.struct(*columns)).withColumns({**neighbours(local), **ends})
     across = Window.partitionBy(*ordering.keys).orderBy(*ordering.order)
     at_seams = marked.where("_asks OR _gives").withColumns(neighbours(across)).where("_asks")
@@ -185,9 +191,11 @@ def runs(
     )
 
     # Within each slice, rows become pieces of runs.
-    local = Window.partitionBy(*ordering.keys, SLICE).orderBy(*(f"_order_{place}" for place in range(len(ordering.order))))
+    sort_columns = [f"_order_{place}" for place in range(len(ordering.order))]
+    local = Window.partitionBy(*ordering.keys, SLICE).orderBy(*sort_columns)
     before, current = F.col("_before"), F.col("_item")
-    linked = singles.withColumns({"_before": F.lag(current).over(local), "_ends_slice": F.lead(SLICE).over(local).isNull()})
+    ends_slice = F.lead(SLICE).over(local).isNull()
+    linked = singles.withColumns({"_before": F.lag(current).over(local), "_ends_slice": ends_slice})
     pieces = (
         _numbered(linked, local, before.isNotNull() & continues(before, current), "_piece")
         .groupBy(*ordering.keys, SLICE, "_piece")

@@ -1,7 +1,8 @@
 -- uses: track_points
 -- Every point with the one before it, the way between the two, and its trip.
 WITH pairs AS (
-    SELECT *, lag(timestamp) OVER track AS previous_time, lag(latitude) OVER track AS lat0, lag(longitude) OVER track AS lon0
+    SELECT *, lag(timestamp) OVER track AS previous_time, lag(latitude) OVER track AS lat0,
+        lag(longitude) OVER track AS lon0
     FROM track_points
     WINDOW track AS (PARTITION BY device_id ORDER BY timestamp, latitude, longitude)
 )

@@ -7,5 +7,6 @@ WITH pairs AS (
         abs(pair[1]) <= 90 AND abs(pair[2]) <= 180 AS is_valid
     FROM records
 )
-SELECT * EXCLUDE (kinds, pair, is_valid), if(is_valid, pair[1], NULL) AS latitude, if(is_valid, pair[2], NULL) AS longitude
+SELECT * EXCLUDE (kinds, pair, is_valid), if(is_valid, pair[1], NULL) AS latitude,
+    if(is_valid, pair[2], NULL) AS longitude
 FROM pairs

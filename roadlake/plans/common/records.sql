@@ -28,7 +28,8 @@ SELECT topic, replace(topic, '_topic', '') AS feed, msg_partition, msg_offset, b
     doc ->> 'status' AS status,
     doc ->> 'description' AS description,
     CASE WHEN json_type(doc, 'year') IN integers THEN TRY_CAST(doc ->> 'year' AS INTEGER) END AS year,
-    CASE WHEN json_type(doc, 'severity') IN integers THEN TRY_CAST(doc ->> 'severity' AS INTEGER) END AS severity_number,
+    CASE WHEN json_type(doc, 'severity') IN integers
+        THEN TRY_CAST(doc ->> 'severity' AS INTEGER) END AS severity_number,
     CASE WHEN severity_number BETWEEN 1 AND 3 THEN severity_number
         ELSE list_position(['low', 'medium', 'high'], lower(trim(doc ->> 'severity', ' '))) END AS severity,
     CASE WHEN json_type(doc, 'speed') IN numbers THEN (doc ->> 'speed')::DOUBLE END AS speed,

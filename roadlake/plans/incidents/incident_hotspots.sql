@@ -1,7 +1,8 @@
 -- uses: incident_reports
 WITH blocks AS (
     SELECT type, floor(latitude * 100)::INTEGER AS lat_cell, floor(longitude * 100)::INTEGER AS lon_cell,
-        count(*) AS reports, count(DISTINCT device_id) AS devices, count(DISTINCT timezone('UTC', timestamp)::DATE) AS days
+        count(*) AS reports, count(DISTINCT device_id) AS devices,
+        count(DISTINCT timezone('UTC', timestamp)::DATE) AS days
     FROM incident_reports
     GROUP BY ALL
 )

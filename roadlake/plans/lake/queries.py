@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.analytics.fleet import profile_history
+from roadlake.analytics.lake_quality import column_profile
 from roadlake.feeds import EMERGENCY, FEEDS, GPS, LOCATION, VEHICLE, Feed
 from roadlake.jobs.maintenance import backfill, compact_by_day, merge_backlog
 from roadlake.operators.correlation import correlate
 from roadlake.operators.frames import stack
 from roadlake.operators.locations import parse_location
+from roadlake.session import side_by_side
 from roadlake.sources import catalog
 from roadlake.sources.datasets import read_feeds, read_table
 from roadlake.sources.lake import scratch_lake
@@ -24,8 +25,7 @@ from roadlake.streaming.landing import land_feeds
 def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five tables into a lake, crawl it, and list every column as the catalog knows it."""
     lake, database = scratch_lake(spark), _new_database()
-    for feed, rows in read_feeds(spark, data_dir).items():
-        lake.append(feed.table, rows)
+    side_by_side(spark, lambda feed: lake.append(feed.table, read_table(spark, data_dir, feed.table)), FEEDS)
     return catalog.describe(spark, database, list(catalog.crawl(lake, database)))
 
 
@@ -39,10 +39,19 @@ def sql_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.preview(spark, database, VEHICLE.table, order_by=list(order))
 
 
+def multi_feed_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole way in one run: land the five topics without loss, register the tables and profile their columns."""
+    lake, database = scratch_lake(spark), _new_database()
+    landed = {feed.table: rows for feed, rows in land_feeds(retained_log(data_dir), lake, lossless=True).items()}
+    registered = {table: spark.table(f"{database}.{table}") for table in catalog.crawl(lake, database)}
+    return column_profile(landed | registered)
+
+
 def location_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored location text with its coordinates, which are null for a bad pair."""
     tables = read_feeds(spark, data_dir, [feed for feed in FEEDS if LOCATION in feed.fields])
-    return parse_location(stack(rows.select(F.lit(feed.name).alias("feed"), "id", "location") for feed, rows in tables.items()))
+    texts = stack(rows.select(F.lit(feed.name).alias("feed"), "id", "location") for feed, rows in tables.items())
+    return parse_location(texts)
 
 
 def feed_correlate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +86,7 @@ def lake_compact_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         days = compact_by_day(read_table(spark, data_dir, feed.table), lake.versioned(feed.table))
         return days.select(F.lit(feed.name).alias("feed"), "*")
 
-    with ThreadPoolExecutor(len(FEEDS)) as pool:
-        return stack(pool.map(compact, FEEDS))
+    return stack(side_by_side(spark, compact, FEEDS))
 
 
 def vehicle_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:

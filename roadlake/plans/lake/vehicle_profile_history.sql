@@ -1,5 +1,6 @@
 WITH profiles AS (
-    SELECT device_id, timestamp, min(struct_pack(make, model, year, fuel_type := lower(trim(fuel_type, ' ')))) AS profile
+    SELECT device_id, timestamp,
+        min(struct_pack(make, model, year, fuel_type := lower(trim(fuel_type, ' ')))) AS profile
     FROM vehicle_data
     WHERE COLUMNS(['device_id', 'timestamp', 'make', 'model', 'year']) IS NOT NULL AND trim(fuel_type, ' ') != ''
     GROUP BY ALL

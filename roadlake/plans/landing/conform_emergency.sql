@@ -1,2 +1,3 @@
 -- uses: records
-SELECT id, device_id, timestamp, type, location, severity, status, description FROM records WHERE topic = 'emergency_topic'
+SELECT id, device_id, timestamp, type, location, severity, status, description
+FROM records WHERE topic = 'emergency_topic'

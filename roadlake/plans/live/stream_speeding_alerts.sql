@@ -10,7 +10,8 @@ numbered AS (
     FROM marked
     WHERE speed > 80
 )
-SELECT device_id, first(id ORDER BY timestamp, id) AS first_id, min(timestamp) AS started_at, max(timestamp) AS ended_at,
+SELECT device_id, first(id ORDER BY timestamp, id) AS first_id, min(timestamp) AS started_at,
+    max(timestamp) AS ended_at,
     count(*) AS records, max(speed) AS max_speed
 FROM numbered
 GROUP BY device_id, run

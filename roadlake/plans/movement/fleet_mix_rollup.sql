@@ -1,5 +1,6 @@
 WITH labelled AS (
-    SELECT device_id, coalesce(nullif(lower(trim(COLUMNS(['fuel_type', 'make', 'model']), ' ')), ''), 'unknown') AS "\0",
+    SELECT device_id,
+        coalesce(nullif(lower(trim(COLUMNS(['fuel_type', 'make', 'model']), ' ')), ''), 'unknown') AS "\0",
         CASE WHEN speed BETWEEN 0 AND 250 THEN speed::DOUBLE END AS speed
     FROM (SELECT DISTINCT * FROM vehicle_data WHERE device_id IS NOT NULL)
 )

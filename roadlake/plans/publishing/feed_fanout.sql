@@ -15,5 +15,6 @@ SELECT tick_id, feed, id, device_id, timestamp, latitude, longitude,
     round(precipitation_mm, 1) AS precipitation_mm, round(wind_speed_kmh, 1) AS wind_speed_kmh, air_quality_index
 FROM wide WHERE feed = 'weather'
 UNION ALL BY NAME
-SELECT tick_id, feed, id, device_id, timestamp, latitude, longitude, incident_type AS type, severity, status, description
+SELECT tick_id, feed, id, device_id, timestamp, latitude, longitude, incident_type AS type, severity, status,
+    description
 FROM wide WHERE feed = 'emergency'

@@ -26,7 +26,8 @@ def reading_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Camera records whose image is gone, and images that no record refers to."""
-    return lake_quality.snapshot_links(read_table(spark, data_dir, TRAFFIC.table), read_table(spark, data_dir, "camera_frames"))
+    traffic, frames = (read_table(spark, data_dir, name) for name in (TRAFFIC.table, "camera_frames"))
+    return lake_quality.snapshot_links(traffic, frames)
 
 
 def frozen_camera_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,3 @@
 -- uses: placed_records
-SELECT topic, msg_partition, msg_offset, id, location, latitude, longitude FROM placed_records WHERE topic = 'vehicle_topic'
+SELECT topic, msg_partition, msg_offset, id, location, latitude, longitude
+FROM placed_records WHERE topic = 'vehicle_topic'

@@ -2,7 +2,8 @@
 WITH sent AS (
     SELECT feed, id, count(*) AS topic_copies
     FROM records
-    WHERE id IS NOT NULL AND topic IN ('vehicle_topic', 'gps_topic', 'traffic_topic', 'weather_topic', 'emergency_topic')
+    WHERE id IS NOT NULL
+        AND topic IN ('vehicle_topic', 'gps_topic', 'traffic_topic', 'weather_topic', 'emergency_topic')
     GROUP BY ALL
 )
 SELECT sent.*, coalesce(copies, 0) AS lake_copies,

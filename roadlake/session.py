@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -36,3 +42,13 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
+    """Do `work` for each of a few items at once, so that their Spark jobs share the cluster.
+
+    The jobs keep the caller's job group and tags, and can be cancelled by them.
+    """
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [task.result() for task in started]

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadlake.operators.frames import stack
+from roadlake.operators.frames import no_rows, stack
 from roadlake.sources import files
 from roadlake.sources.lake import Lake
 from roadlake.sources.scratch import materialize
+from roadlake.sources.tables import KEY, current_rows_sql
+
+_REPORT = StructType().add("table_name", "string").add("action", "string").add("table_rows", "long")
 
 
 def crawl(lake: Lake, database: str) -> dict[str, str]:
@@ -20,7 +23,8 @@ def crawl(lake: Lake, database: str) -> dict[str, str]:
 
     Schemas are inferred from the files. Crawling again picks up new tables, rows, columns,
     partitions and versions, and never touches a data file. A folder without data is left for a
-    later crawl. Returns 'created' or 'refreshed' for each table.
+    later crawl, and a keyed table becomes a view of its current rows. Returns 'created' or
+    'refreshed' for each table.
     """
     spark = lake.spark
     home = files.qualified(spark, f"{lake.root}/catalog").replace("'", "\\'")
@@ -29,8 +33,14 @@ def crawl(lake: Lake, database: str) -> dict[str, str]:
     for table in lake.tables():
         location = files.qualified(spark, lake.versioned(table).location())
         schema = _infer_schema(spark, location)
-        if schema is not None:
-            actions[table] = _register(spark, _quoted(database, table), location, schema)
+        if schema is None:
+            continue
+        name = _quoted(database, table)
+        actions[table] = "refreshed" if spark.catalog.tableExists(name) else "created"
+        if KEY in schema.names:
+            spark.sql(f"CREATE OR REPLACE VIEW {name} AS {current_rows_sql(spark, location)}")
+        else:
+            _register(spark, name, location, schema)
     return actions
 
 
@@ -40,7 +50,7 @@ def crawl_report(lake: Lake, database: str) -> DataFrame:
         _counted(lake.spark, database, table).select("table_name", F.lit(action).alias("action"), "table_rows")
         for table, action in crawl(lake, database).items()
     )
-    return materialize(stack(counted))
+    return materialize(stack([no_rows(lake.spark, _REPORT), *counted]))
 
 
 def describe(spark: SparkSession, database: str, tables: Sequence[str]) -> DataFrame:
@@ -66,7 +76,8 @@ def preview(spark: SparkSession, database: str, table: str, rows: int = 10, orde
 
 
 def _counted(spark: SparkSession, database: str, table: str) -> DataFrame:
-    return spark.table(_quoted(database, table)).select(F.lit(table).alias("table_name"), F.count("*").alias("table_rows"))
+    rows = spark.table(_quoted(database, table))
+    return rows.select(F.lit(table).alias("table_name"), F.count("*").alias("table_rows"))
 
 
 def _infer_schema(spark: SparkSession, location: str) -> StructType | None:
@@ -78,10 +89,9 @@ def _infer_schema(spark: SparkSession, location: str) -> StructType | None:
         raise
 
 
-def _register(spark: SparkSession, name: str, location: str, schema: StructType) -> str:
-    known = spark.catalog.tableExists(name)
+def _register(spark: SparkSession, name: str, location: str, schema: StructType) -> None:
     description = f"Lake table at {location}"
-    if known:
+    if spark.catalog.tableExists(name):
         entry = spark.catalog.getTable(name)
         if entry.tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
@@ -89,11 +99,10 @@ def _register(spark: SparkSession, name: str, location: str, schema: StructType)
             # Dropping an external table removes only its entry in the catalog.
             spark.sql(f"DROP TABLE {name}")
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, location, "parquet", schema, description)
+        spark.catalog.createTable(name, location, "parquet", description=description, mergeSchema="true")
     if files.subfolders(spark, location, "*=*"):
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
-    return "refreshed" if known else "created"
 
 
 def _quoted(*parts: str) -> str:

@@ -56,15 +56,15 @@ def subfolders(spark: SparkSession, path: str, pattern: str = "[!_.]*") -> list[
     return sorted(entry.getPath().getName() for entry in system.globStatus(target) or () if entry.isDirectory())
 
 
-def publish_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write rows as a new Parquet folder that appears whole or not at all.
+def publish_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = (), inside: str = "") -> None:
+    """Write rows as Parquet to a new folder, or to its subfolder `inside`, that appears whole or not at all.
 
     They are written under a hidden name and then renamed, so a stop midway leaves nothing that a
     reader can see. Like a streaming checkpoint, this needs a file system with atomic renames.
     """
     spark = rows.sparkSession
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(draft)
+    rows.write.partitionBy(*partition_by).parquet(f"{draft}/{inside}")
     system, target = _resolve(spark, path)
     if system.exists(target) or not system.rename(_resolve(spark, draft)[1], target):
         raise OSError(f"could not publish {path}; is another job writing the same table?")

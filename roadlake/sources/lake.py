@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 from roadlake.operators.frames import no_rows
 from roadlake.sources import files
 from roadlake.sources.scratch import new_folder
-from roadlake.sources.tables import VersionedTable
+from roadlake.sources.tables import KEY, KeyedTable, VersionedTable, current_rows_sql
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,10 @@ class Lake:
         """A table that batch jobs replace as a whole."""
         return VersionedTable(self.spark, self.data(table))
 
+    def keyed(self, table: str, keys: Sequence[str], schema: StructType) -> KeyedTable:
+        """A table in which a stream inserts, replaces and removes rows by key."""
+        return KeyedTable(self.spark, self.data(table), keys, schema)
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table from a batch job."""
         if files.exists(self.spark, f"{self.data(table)}/_spark_metadata") or self.versioned(table).version():
@@ -59,7 +64,8 @@ class Lake:
         """
         location = self.versioned(table).location()
         if schema is None:
-            return self.spark.read.parquet(location)
+            stored = self.spark.read.parquet(location)
+            return self.spark.sql(current_rows_sql(self.spark, location)) if KEY in stored.columns else stored
         if not files.has_entries(self.spark, location):
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(location).select(*schema.names)

@@ -6,7 +6,6 @@ so readers never see half a change and a job can stop at any point. A table has
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadlake.operators.frames import last_per_key, no_rows
+from roadlake.operators.frames import no_rows
 from roadlake.sources import files
 from roadlake.sources.datasets import stream_parquet
 
 BATCH = "batch"
+KEY = "_key"
 REMOVED = "_removed"
 
 
@@ -86,12 +86,16 @@ class VersionedTable:
         """The current version."""
         return self.spark.read.parquet(self.location())
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Publish `rows`, which may derive from the current version, as the next; return it as stored."""
+    def next_location(self) -> str:
+        """The folder that the next version goes to."""
         version = self.version()
         if not version and files.has_entries(self.spark, self.path):
             raise ValueError(f"{self.path} holds an appended table, which a version would hide; write to a new folder")
-        folder = f"{self.path}/version-{version + 1}"
+        return f"{self.path}/version-{version + 1}"
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Publish `rows`, which may derive from the current version, as the next; return it as stored."""
+        folder = self.next_location()
         files.publish_folder(rows, folder, partition_by)
         return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
@@ -101,7 +105,7 @@ class KeyedTable:
     """A table with one row per key, kept current by a stream.
 
     A batch writes only the rows it changes, so its cost does not grow with the table. Reading lays
-    the recent changes over the last full copy, which is renewed every `compact_every` batches.
+    those over the last full copy. Every `compact_every` batches, a fresh copy starts a new version.
     """
 
     spark: SparkSession
@@ -110,29 +114,42 @@ class KeyedTable:
     schema: StructType
     compact_every: int = 50
 
-    @property
-    def _changes(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.path}/changes")
-
-    @property
-    def _copies(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.path}/copies")
-
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace `rows`, at most one per key. A row with a true `REMOVED` deletes its key."""
+        versions = VersionedTable(self.spark, self.path)
+        batches = BatchTable(self.spark, versions.location())
+        committed = batches.batch_ids()
+        if committed and committed[-1] >= batch_id:
+            return
+        changes = self._as_changes(rows)
+        if 0 < len(committed) < self.compact_every:
+            batches.append(changes, batch_id)
+        else:
+            untouched = self._as_changes(self.read()).join(changes, KEY, "left_anti")
+            copy = changes.where(~F.col(REMOVED)).unionByName(untouched)
+            files.publish_folder(copy, versions.next_location(), inside=f"{BATCH}={batch_id}")
+
+    def read(self) -> DataFrame:
+        """The current rows; none before the first batch."""
+        versions = VersionedTable(self.spark, self.path)
+        if not versions.version():
+            return no_rows(self.spark, self.schema)
+        return self.spark.sql(current_rows_sql(self.spark, versions.location()))
+
+    def _as_changes(self, rows: DataFrame) -> DataFrame:
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-        self._changes.append(rows.select(*self.schema.names, removed.alias(REMOVED)), batch_id)
-        if (batch_id + 1) % self.compact_every == 0:
-            self._copies.append(self.read(), batch_id)
-
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The current rows or, with `before`, the rows as that batch found them."""
-        copied = max((batch_id for batch_id in self._copies.batch_ids() if batch_id < before), default=-1)
-        copy = self._copies.read_batch(copied)
-        folders = [self._changes.folder(number) for number in self._changes.batch_ids() if copied < number < before]
-        if not folders:
-            return no_rows(self.spark, self.schema) if copy is None else copy
-        changes = self.spark.read.option("basePath", self._changes.path).parquet(*folders)
-        latest = last_per_key(changes, self.keys, [BATCH]) if len(folders) > 1 else changes
-        current = latest.where(~F.col(REMOVED)).select(*self.schema.names)
-        return current if copy is None else current.unionByName(copy.join(changes, list(self.keys), "left_anti"))
+        return rows.select(F.struct(*self.keys).alias(KEY), *self.schema.names, removed.alias(REMOVED))
+
+
+def current_rows_sql(spark: SparkSession, location: str) -> str:
+    """The statement that reads a version of a `KeyedTable`. It is SQL so that the catalog can keep it as a view."""
+    copy = BatchTable(spark, location).batch_ids()[0]
+    return f"""
+        WITH stored AS (SELECT * FROM parquet.`{location.replace("`", "``")}`),
+        changed AS (SELECT max_by(struct(*), {BATCH}) AS latest FROM stored WHERE {BATCH} > {copy} GROUP BY {KEY})
+        SELECT * EXCEPT ({KEY}, {REMOVED}, {BATCH}) FROM (
+            SELECT * FROM stored ANTI JOIN changed ON {KEY} = latest.{KEY} WHERE {BATCH} = {copy}
+            UNION ALL
+            SELECT latest.* FROM changed WHERE NOT latest.{REMOVED}
+        )
+    """

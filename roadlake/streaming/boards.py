@@ -18,7 +18,7 @@ from roadlake.operators.frames import first_per_key, last_per_key, no_rows, requ
 from roadlake.operators.journeys import first_arrivals
 from roadlake.operators.locations import located
 from roadlake.sources.lake import Lake
-from roadlake.sources.tables import REMOVED, KeyedTable
+from roadlake.sources.tables import REMOVED
 from roadlake.sources.topics import ARRIVAL, Broker
 from roadlake.streaming.flows import Flow, run
 
@@ -56,11 +56,11 @@ def open_incidents(broker: Broker, lake: Lake, every: str | None = None) -> Data
 def arrivals(ticks: DataFrame, plans: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
     """Keep each journey's first arrival in `arrivals` as its ticks stream in; an earlier tick corrects it."""
     no_ticks = no_rows(lake.spark, ticks.schema)
-    table = KeyedTable(lake.spark, lake.data("arrivals"), ["journey_id"], first_arrivals(no_ticks, plans).schema)
+    table = lake.keyed("arrivals", ["journey_id"], first_arrivals(no_ticks, plans).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         found = first_arrivals(batch, plans)
-        announced = table.read(before=batch_id).join(found, "journey_id", "left_semi")
+        announced = table.read().join(found, "journey_id", "left_semi")
         table.upsert(first_per_key(stack([found, announced]), ["journey_id"], ["arrived_at", "tick_id"]), batch_id)
 
     fixes = ticks.select("tick_id", "journey_id", "timestamp", "latitude", "longitude")
@@ -70,6 +70,6 @@ def arrivals(ticks: DataFrame, plans: DataFrame, lake: Lake, every: str | None =
 
 def _keep_current(winners: DataFrame, lake: Lake, name: str, keys: Sequence[str], every: str | None) -> DataFrame:
     """Store the updates of a streaming aggregate in a keyed table, and return the table."""
-    table = KeyedTable(lake.spark, lake.data(name), keys, winners.drop(REMOVED).schema)
+    table = lake.keyed(name, keys, winners.drop(REMOVED).schema)
     run([Flow(winners, table.path, lake.checkpoint(name), table.upsert, mode="update")], every=every)
     return table.read()

@@ -120,4 +120,5 @@ def _validated_flow(inspected: DataFrame, lake: Lake, feed: Feed, forget_ids_aft
         table.append(records.select(*(field.name for field in feed.fields)), batch_id)
         quarantine.append(rejects(batch).drop("topic"), batch_id)
 
-    return Flow(announce_new_ids(inspected, forget_ids_after, is_valid), table.path, lake.checkpoint(feed.table), handle)
+    announced = announce_new_ids(inspected, forget_ids_after, is_valid)
+    return Flow(announced, table.path, lake.checkpoint(feed.table), handle)

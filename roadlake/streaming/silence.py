@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from roadlake.functions.clock import MINUTE, slot
 from roadlake.operators.frames import require, stack
 from roadlake.sources.lake import Lake
-from roadlake.sources.tables import REMOVED, BatchTable, KeyedTable
+from roadlake.sources.tables import REMOVED, BatchTable
 from roadlake.sources.topics import Broker
 from roadlake.streaming.flows import Flow, run
 
@@ -23,7 +23,7 @@ def silent_senders(broker: Broker, lake: Lake, every: str | None = None, after:
     message, and gets its `heard_again` when the sender returns. The wall clock plays no part, nor
     does the order of batches: a message from inside a recorded silence shortens, splits or removes it.
     """
-    silences = KeyedTable(lake.spark, lake.data("silences"), ["sender", "last_heard"], _SILENCES)
+    silences = lake.keyed("silences", ["sender", "last_heard"], _SILENCES)
     lifetimes = BatchTable(lake.spark, lake.staging("sender_lifetimes"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -36,7 +36,7 @@ def silent_senders(broker: Broker, lake: Lake, every: str | None = None, after:
         if earliest is None:
             return
         can_change = F.isnull("heard_again") | (F.unix_micros("heard_again") > earliest)
-        in_doubt = silences.read(before=batch_id).where(can_change)
+        in_doubt = silences.read().where(can_change)
         # No silence fits inside a slot, so a slot's first and last message stand for all of them.
         heard = _span(messages, slot("start", after))
         found = _silences(require(stack([heard, _known_edges(known, in_doubt)]), "sender"), now, after)
@@ -59,7 +59,8 @@ def _known_edges(lifetimes: DataFrame, silences: DataFrame) -> DataFrame:
         marks = rows.selectExpr("sender", f"stack(2, {begins}, 1, {ends}, -1) AS (start, turn)")
         return marks.withColumn("end", F.col("start"))
 
-    return stack([edges(lifetimes, "start", "end"), edges(require(silences, "heard_again"), "heard_again", "last_heard")])
+    ended = require(silences, "heard_again")
+    return stack([edges(lifetimes, "start", "end"), edges(ended, "heard_again", "last_heard")])
 
 
 def _silences(spans: DataFrame, now: int, after: int) -> DataFrame:

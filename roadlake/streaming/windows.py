@@ -13,7 +13,6 @@ from roadlake.functions.measures import STOPPED_BELOW_KPH, is_possible, possible
 from roadlake.operators.correlation import correlate
 from roadlake.operators.locations import located
 from roadlake.sources.lake import Lake
-from roadlake.sources.tables import KeyedTable
 from roadlake.sources.topics import Broker
 from roadlake.streaming.live import LiveJob, LiveSettings, is_record
 
@@ -27,7 +26,8 @@ def correlated_ticks(broker: Broker, lake: Lake, settings: LiveSettings = LiveSe
     speed = Field("speed", MEASURE)
     fields = {VEHICLE: [speed], GPS: [speed], WEATHER: [Field("condition")]}
     joined = correlate({feed: job.records(feed, wanted).where(is_record()) for feed, wanted in fields.items()}, "left")
-    ticks = joined.select(*TICK, "vehicle_id", "gps_id", "weather_id", "vehicle_speed", "gps_speed", "weather_condition")
+    readings = [f"{feed.name}_{field.name}" for feed, wanted in fields.items() for field in wanted]
+    ticks = joined.select(*TICK, *(f"{feed.name}_id" for feed in fields), *readings)
     job.run(ticks)
     return lake.read(job.table, ticks.schema)
 
@@ -51,7 +51,7 @@ def speed_windows(
         )
         .transform(_by_window_start)
     )
-    table = KeyedTable(lake.spark, lake.data(job.table), ["window_start", *CELL], figures.schema)
+    table = lake.keyed(job.table, ["window_start", *CELL], figures.schema)
     job.run(figures, table.upsert, mode="update")
     return table.read()
 
