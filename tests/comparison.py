@@ -1,4 +1,4 @@
-"""Compare a Spark result with the result of a DuckDB statement."""
+"""Compare a Spark result with the result of a DuckDB statement, and look at its plan."""
 
 from __future__ import annotations
 
@@ -22,12 +22,17 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; floats may differ in their last digits."""
     found = actual.toArrow()
-    assert _layout(found) == _layout(expected)
-    assert found.num_rows == expected.num_rows
+    assert _layout(found) == _layout(expected), f"{_layout(found)} != {_layout(expected)}"
+    assert found.num_rows == expected.num_rows, f"{found.num_rows} rows instead of {expected.num_rows}"
     for one, other in zip(_sorted_rows(found), _sorted_rows(expected)):
         assert all(map(_same_value, one, other)), f"{one} != {other}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text that `explain("formatted")` prints."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):
