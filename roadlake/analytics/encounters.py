@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadlake.analytics.tracks import points
 from roadlake.functions.clock import MINUTE, SECOND, slot
 from roadlake.functions.columns import salt
-from roadlake.functions.geo import distance_km
+from roadlake.functions.geo import arc_km
 from roadlake.operators.frames import spread_lookup
 from roadlake.operators.graphs import connected_components
 from roadlake.operators.proximity import nearby_pairs
@@ -37,7 +37,7 @@ def encounters(vehicle: DataFrame, radius_km: float = RADIUS_KM, horizon: int =
             F.count("*").alias("encounters"),
             F.min(time).alias("first_time"),
             F.max(time).alias("last_time"),
-            F.min(distance_km(F.col("a"), F.col("b"))).alias("min_km"),
+            arc_km(F.min("chord")).alias("min_km"),
         )
     )
 

@@ -9,7 +9,7 @@ from roadlake.analytics.tracks import fixes, points
 from roadlake.feeds import TICK
 from roadlake.functions.clock import MINUTE, utc_date, whole_seconds
 from roadlake.functions.columns import label
-from roadlake.functions.geo import BLOCK, CELL, distance_km, grid_cell
+from roadlake.functions.geo import BLOCK, CELL, arc_km, grid_cell
 from roadlake.operators.asof import join_nearest
 from roadlake.operators.clustering import with_clusters
 from roadlake.operators.frames import first_per_key, require, stack
@@ -61,16 +61,16 @@ def passers_by(
     emergency: DataFrame, vehicle: DataFrame, radius_km: float = 0.5, horizon: int = 5 * MINUTE
 ) -> DataFrame:
     """Every report with the number of other devices that came within `radius_km` in the `horizon` after it."""
-    reported, point = reports(emergency), F.col("b")
+    reported = reports(emergency)
     pairs = nearby_pairs(reported, materialize(points(vehicle)), radius_km, horizon, different="device_id")
-    sightings = pairs.select("a.*", point, distance_km(F.col("a"), point).alias("km"))
+    sightings = pairs.selectExpr("a.*", "b.device_id AS other", "b.timestamp AS seen", "chord")
     return (
         stack([sightings, reported])
         .groupBy(*reported.columns)
         .agg(
-            F.count_distinct(point["device_id"]).alias("vehicles"),
-            F.min(point["timestamp"]).alias("first_seen"),
-            F.min("km").alias("nearest_km"),
+            F.count_distinct("other").alias("vehicles"),
+            F.min("seen").alias("first_seen"),
+            arc_km(F.min("chord")).alias("nearest_km"),
         )
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadlake.analytics.tracks import FIX, TICK_GAP, fixes, is_driven, leg_speed, points, with_legs
 from roadlake.feeds import TICK
 from roadlake.functions.clock import DAY, HOUR, slot
-from roadlake.functions.columns import salt
+from roadlake.functions.columns import ColumnLike, floor_div, look_up, salt
 from roadlake.functions.geo import AREA, CELL, angle_between, bearing, grid_cell, heading, position
 from roadlake.functions.measures import is_possible, possible
 from roadlake.operators.frames import require, spread_lookup, stack
@@ -67,19 +67,20 @@ def fault_scores(
 ) -> DataFrame:
     """Score each device's sensors for bias and drift, and give each a `status`.
 
-    What a weather sensor should read is learnt from the other devices in its area and hour. Speeds
-    differ between vehicles, so there it is the middle one of the device's two speeds and the speed
-    that its positions imply. Each hour gives one error. `bias` is their median and `drift_per_day`
-    their trend. The scores say by how many times the sensor type's usual scatter the bias, or the
-    change over the observed period, exceeds its own uncertainty.
+    A reading is in error only as far as it lies outside two independent opinions, so one faulty
+    neighbour cannot put the blame on it. For weather those are the other devices in its area and
+    hour, and what is usual in the region at that time of day. For a speed they are the device's
+    other speed and the one that its positions imply.
 
-    `status` is 'biased' or 'drifting' from a score of `threshold`, 'unknown' with fewer than
-    `min_hours` to compare, and otherwise 'ok'.
+    Each hour gives one error. `bias` is their median and `drift_per_day` their trend. The scores
+    say by how many times the sensor type's usual scatter the bias, or the change over the observed
+    period, exceeds its own uncertainty. `status` is 'biased' or 'drifting' from a score of
+    `threshold`, 'unknown' with fewer than `min_hours` to compare, and otherwise 'ok'. A drift takes
+    twice as many hours to score.
     """
     residuals = stack([_weather_residuals(weather), _speed_residuals(vehicle, gps)])
     hourly = materialize(residuals.groupBy("device_id", "sensor", "hour").agg(F.avg("error").alias("error")))
-    floors = F.map_from_arrays(F.lit(list(NOISE_FLOORS)), F.lit(list(NOISE_FLOORS.values())))
-    scatter = F.greatest(_median(F.abs("error")) * _SIGMA_PER_MAD, floors[F.col("sensor")])
+    scatter = F.greatest(_median(F.abs("error")) * _SIGMA_PER_MAD, look_up(NOISE_FLOORS, "sensor"))
     usual = hourly.groupBy("sensor").agg(scatter.alias("scatter"))
 
     error = F.col("error")
@@ -98,7 +99,8 @@ def fault_scores(
     noise = F.greatest(F.sqrt(F.abs(F.try_divide(unexplained * hours, hours - 2))), scatter)
     bias_doubt = 2 * _MEDIAN_ERROR * F.try_divide(F.greatest(F.sqrt("error_variance"), scatter), F.sqrt(hours))
     slope_doubt = 3 * F.try_divide(noise, F.sqrt(hours * F.col("day_variance")))
-    excess = {"bias_score": F.abs("bias") - bias_doubt, "drift_score": (F.abs(slope) - slope_doubt) * F.col("days")}
+    change = F.when(hours >= 2 * min_hours, (F.abs(slope) - slope_doubt) * F.col("days"))
+    excess = {"bias_score": F.abs("bias") - bias_doubt, "drift_score": change}
     status = (
         F.when(hours < min_hours, "unknown")
         .when(F.greatest(*excess) < threshold, "ok")
@@ -115,6 +117,12 @@ def _median(value: Column) -> Column:
     return F.percentile_approx(value, 0.5)
 
 
+def _middle(*three: ColumnLike) -> Column:
+    """The middle one of three values; null if any is."""
+    ordered = F.sort_array(F.array(*three))
+    return F.when(ordered[0].isNotNull(), ordered[1])
+
+
 def _speeds_per_tick(vehicle: DataFrame, gps: DataFrame, *more: DataFrame) -> DataFrame:
     """The ticks at which every source has a speed, side by side. One aggregation replaces the joins."""
     sensors = [
@@ -128,7 +136,7 @@ def _speeds_per_tick(vehicle: DataFrame, gps: DataFrame, *more: DataFrame) -> Da
 
 def _speed_residuals(vehicle: DataFrame, gps: DataFrame) -> DataFrame:
     implied = with_legs(points(vehicle)).where(is_driven(TICK_GAP)).select(*TICK, leg_speed().alias("track_speed"))
-    middle = F.sort_array(F.array(*_SPEEDS, "track_speed"))[1]
+    middle = _middle(*_SPEEDS, "track_speed")
     errors = _speeds_per_tick(vehicle, gps, implied).select(
         "device_id", slot("timestamp", HOUR).alias("hour"), *((F.col(name) - middle).alias(name) for name in _SPEEDS)
     )
@@ -136,19 +144,18 @@ def _speed_residuals(vehicle: DataFrame, gps: DataFrame) -> DataFrame:
 
 
 def _weather_residuals(weather: DataFrame) -> DataFrame:
-    """Each device's mean per area and hour, less the mean of the other devices there; null if it was alone."""
+    """The error of each device's mean per area, hour and sensor; null if no other device was there."""
     measures = [name for name in NOISE_FLOORS if name not in _SPEEDS]
     placed = fixes(weather, *measures).groupBy("device_id", *grid_cell(AREA), slot("timestamp", HOUR).alias("hour"))
-    visits = placed.agg(*(F.avg(possible(name)).alias(name) for name in measures))
-    crowds = visits.groupBy(*CELL, "hour").agg(
-        *(F.sum(name).alias(f"total_{name}") for name in measures),
-        *(F.count(name).alias(f"devices_{name}") for name in measures),
-    )
-
-    def error(name: str) -> Column:
-        own = F.col(name)
-        return (own - F.try_divide(F.col(f"total_{name}") - own, F.col(f"devices_{name}") - 1)).alias(name)
-
-    compared = spread_lookup(visits, crowds, [*CELL, "hour"], salt("device_id", count=32), "inner")
-    visit = ["device_id", "hour"]
-    return compared.select(*visit, *map(error, measures)).unpivot(visit, measures, "sensor", "error")
+    means = placed.agg(*(F.avg(possible(name)).alias(name) for name in measures))
+    values = require(means.unpivot(["device_id", *CELL, "hour"], measures, "sensor", "value"), "value")
+    # A climate is one sensor in a region of one degree at one time of day.
+    climate = F.struct("sensor", *(floor_div(name, AREA).alias(name) for name in CELL), F.pmod("hour", F.lit(24)))
+    visits = materialize(values.withColumn("climate", climate))
+
+    crowd, own = [*CELL, "hour", "climate"], F.col("value")
+    crowds = visits.groupBy(crowd).agg(F.sum(own).alias("total"), F.count("*").alias("devices"))
+    climates = visits.groupBy("climate").agg(_median(own).alias("usual"))
+    compared = spread_lookup(visits, crowds.join(climates, "climate"), crowd, salt("device_id", count=32), "inner")
+    others = F.try_divide(F.col("total") - own, F.col("devices") - 1)
+    return compared.select("device_id", "hour", "sensor", (own - _middle(own, others, "usual")).alias("error"))

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from roadlake.feeds import EVENT_TIME, HEADER, ID, TEXT, Feed
 from roadlake.functions.clock import HOUR, MINUTE, SECOND, elapsed, slot_start
-from roadlake.functions.columns import any_of
+from roadlake.functions.columns import any_of, look_up
 from roadlake.functions.payloads import is_object, json_type, parse_entries, payload_text
 from roadlake.operators.decoding import decode, parse_objects
-from roadlake.operators.frames import flatten, require, stack
+from roadlake.operators.frames import require, stack
 from roadlake.operators.lag import LOG, with_lag
 from roadlake.operators.percentiles import FREQUENCY, percentiles
 from roadlake.operators.sequences import with_previous
@@ -112,26 +112,22 @@ def schema_drift(messages: DataFrame, tables: Mapping[Feed, DataFrame]) -> DataF
     """Per topic, top-level key and JSON type: how often it was sent, and its type in the lake.
 
     A null `stored_type` marks a field that the feed's table has no column for. Only the tables'
-    schemas are read.
+    schemas are read. Messages are first counted by their shape, which most of them share.
     """
     text, entries = F.col("text"), F.col("entries")
     texts = messages.select("topic", "broker_time", payload_text().alias("text"))
-    parsed = F.struct(F.when(is_object(text), parse_entries(text, "variant")).alias("entries"))
-    fields = F.transform(
-        F.array_distinct(F.map_keys(entries)),
-        lambda key: F.struct(
-            key.alias("field"), json_type(entries[key], parse_entries(text, "string")[key]).alias("json_type")
-        ),
+    values = F.when(is_object(text), parse_entries(text, "variant"))
+    types = F.transform_values(values, lambda key, value: json_type(value, parse_entries(text, "string")[key]))
+    shapes = texts.groupBy("topic", F.map_entries(types).alias("entries")).agg(
+        F.count("*").alias("messages"), F.min("broker_time").alias("first"), F.max("broker_time").alias("last")
     )
-    sent = flatten(texts, parsed, keep=texts.columns).select("topic", "broker_time", F.inline(fields))
-    seen = sent.groupBy("topic", "field", "json_type").agg(
-        F.count("*").alias("messages"),
-        F.min("broker_time").alias("first_seen"),
-        F.max("broker_time").alias("last_seen"),
+    once_per_key = F.filter(entries, lambda entry, place: F.array_position(entries["key"], entry["key"]) == place + 1)
+    fields = shapes.select("*", F.inline(once_per_key).alias("field", "json_type"))
+    seen = fields.groupBy("topic", "field", "json_type").agg(
+        F.sum("messages").alias("messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen")
     )
     stored = {f"{feed.topic} {name}": kind for feed, rows in tables.items() for name, kind in rows.dtypes}
-    types = F.map_from_arrays(F.lit(list(stored)), F.lit(list(stored.values())))
-    return seen.withColumn("stored_type", F.try_element_at(types, F.concat_ws(" ", "topic", "field")))
+    return seen.withColumn("stored_type", look_up(stored, F.concat_ws(" ", "topic", "field")))
 
 
 def reconcile(messages: DataFrame, tables: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -139,9 +135,9 @@ def reconcile(messages: DataFrame, tables: Mapping[Feed, DataFrame]) -> DataFram
 
     Both sides are counted in one aggregation; there is no join.
     """
-    names = F.map_from_arrays(F.lit([feed.topic for feed in tables]), F.lit([feed.name for feed in tables]))
-    subscribed = messages.where(F.col("topic").isin([feed.topic for feed in tables]))
-    sent = decode(subscribed, [ID], keep=[names[F.col("topic")].alias("feed"), F.lit(True).alias("in_topic")])
+    names = {feed.topic: feed.name for feed in tables}
+    subscribed = messages.where(F.col("topic").isin(*names))
+    sent = decode(subscribed, [ID], keep=[look_up(names, "topic").alias("feed"), F.lit(True).alias("in_topic")])
     landed = [rows.select(F.lit(feed.name).alias("feed"), "id") for feed, rows in tables.items()]
     topic_copies, lake_copies = F.count("in_topic"), F.count("*") - F.count("in_topic")
     state = F.when(lake_copies == 0, "missing").when(lake_copies == 1, "landed").otherwise("repeated")

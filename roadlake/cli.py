@@ -11,8 +11,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from roadlake.feeds import FEEDS, Feed
-from roadlake.jobs.maintenance import compact_by_day
-from roadlake.jobs.publishing import ImageStore, publish_ticks
+from roadlake.jobs.maintenance import backfill, compact_by_day, merge_backlog
+from roadlake.jobs.publishing import ImageStore, publish_ticks, republish
 from roadlake.plans.registry import all_queries
 from roadlake.session import build_session
 from roadlake.sources import catalog
@@ -77,11 +77,33 @@ def _publish(args: Namespace) -> None:
     publish_ticks(ticks, read_plans(lake.spark, args.data), frames, _broker(args), store, args.feeds)
 
 
+def _republish(args: Namespace) -> None:
+    """Send the landed rows to the feeds' topics again."""
+    lake = _lake(args)
+    republish({feed: lake.records(feed) for feed in args.feeds}, _broker(args))
+
+
+def _merge(args: Namespace) -> None:
+    """Merge each feed's table and topic into `<table>_merged`, with the last version of each record."""
+    lake, broker = _lake(args), _broker(args)
+    for feed in args.feeds:
+        merged = lake.versioned(f"{feed.table}_merged")
+        merge_backlog(lake.records(feed), broker.read(lake.spark, feed.topic), feed, merged)
+
+
+def _backfill(args: Namespace) -> None:
+    """Rewrite each feed's table as `<table>_repaired`, with missing values restored from its topic."""
+    lake, broker = _lake(args), _broker(args)
+    for feed in args.feeds:
+        repaired, columns = lake.versioned(f"{feed.table}_repaired"), [field.name for field in feed.readings]
+        backfill(lake.records(feed), broker.read(lake.spark, feed.topic), feed, repaired, columns)
+
+
 def _compact(args: Namespace) -> None:
     """Rewrite each feed's table as `<table>_by_day`, without empty and repeated rows."""
     lake = _lake(args)
     for feed in args.feeds:
-        compact_by_day(lake.read(feed.table), lake.versioned(f"{feed.table}_by_day"))
+        compact_by_day(lake.records(feed), lake.versioned(f"{feed.table}_by_day"))
 
 
 def _crawl(args: Namespace) -> None:
@@ -136,6 +158,8 @@ def _parser() -> ArgumentParser:
     publish.add_argument("--images", required=True, help="the folder for image objects")
     publish.add_argument("--image-url", required=True, help="the address under which that folder is served")
 
+    for command in (_republish, _merge, _backfill):
+        add(command, _broker_options, _lake_options, _feed_options)
     add(_compact, _lake_options, _feed_options)
     add(_crawl, _lake_options, _catalog_options, _output_options)
     add(_sql, _lake_options, _catalog_options, _output_options).add_argument("statement")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -53,6 +53,11 @@ def label(text: ColumnLike) -> Column:
     return F.nullif(F.lower(F.trim(text)), F.lit(""))
 
 
+def look_up(table: Mapping[str, object], key: ColumnLike) -> Column:
+    """The entry of a small fixed table, or null if it has none for `key`."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), column(key))
+
+
 def salt(*columns: ColumnLike, count: int = 256) -> Column:
     """A number below `count` that spreads rows evenly by the hash of `columns`."""
     return F.pmod(F.xxhash64(*columns), F.lit(count))

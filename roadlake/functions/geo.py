@@ -52,6 +52,17 @@ def distance_km(a: Column, b: Column) -> Column:
     return F.asin(F.sqrt(F.least(haversine, one))) * (2 * EARTH_RADIUS_KM)
 
 
+def unit_vector(place: Column) -> list[Column]:
+    """A position as x, y and z on a sphere of radius 1, where nearness takes no trigonometry to test."""
+    north, east = F.radians(place["latitude"]), F.radians(place["longitude"])
+    return [F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)]
+
+
+def arc_km(chord: Column) -> Column:
+    """The great-circle distance between two unit vectors that are `chord` apart in a straight line."""
+    return F.asin(chord / 2) * (2 * EARTH_RADIUS_KM)
+
+
 def bearing(a: Column, b: Column) -> Column:
     """The initial great-circle course from `a` to `b`, in degrees clockwise from north."""
     start, end = F.radians(a["latitude"]), F.radians(b["latitude"])

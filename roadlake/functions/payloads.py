@@ -13,12 +13,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType
 
-from roadlake.functions.columns import ColumnLike, any_of, column
+from roadlake.functions.columns import ColumnLike, any_of, column, look_up
 
 _END = "__end_of_payload__"
 _ERROR = "__parse_error__"
 _SPACE = r"[ \t\r\n]*+"
 _OTHER_VALUE = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.eE+-]*+)\z)'
+# The JSON types by how the Spark type of a variant begins. Any other is a number.
+_JSON_TYPES = {"VOI": "null", "STR": "string", "BIG": "integer", "BOO": "boolean", "ARR": "array", "OBJ": "object"}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -97,14 +99,6 @@ def json_type(value: Column, spelling: Column) -> Column:
 
     `spelling` is the same value as text. It is looked at only for numbers beyond 64 bits.
     """
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), "null")
-        .when(kind == "STRING", "string")
-        .when(kind == "BIGINT", "integer")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.startswith("OBJECT"), "object")
-        .when((F.abs(value.try_cast("double")) >= 2.0**63) & spelling.rlike(r"\A-?\d+\z"), "integer")
-        .otherwise("number")
-    )
+    plain = look_up(_JSON_TYPES, F.substring(F.schema_of_variant(value), 1, 3))
+    is_long_integer = (F.abs(value.try_cast("double")) >= 2.0**63) & spelling.rlike(r"\A-?\d+\z")
+    return F.coalesce(plain, F.when(value.isNull(), "null").when(is_long_integer, "integer").otherwise("number"))

@@ -22,7 +22,7 @@ _PACE_RANGE = (25.0, 400.0)
 _LONGEST_WAY = 1.2
 
 
-def predict_remaining(ticks: DataFrame, plans: DataFrame, cutoff: datetime) -> DataFrame:
+def predict_remaining(ticks: DataFrame, plans: DataFrame, cutoff: datetime, model_path: str | None = None) -> DataFrame:
     """Learn from the journeys that start before `cutoff`; give the others' ticks `remaining_s` and `predicted_s`.
 
     A linear model weighs three estimates: the distance left, the time it takes at the journey's
@@ -37,8 +37,9 @@ def predict_remaining(ticks: DataFrame, plans: DataFrame, cutoff: datetime) -> D
     )
     is_past = F.col("start_time") < cutoff
     left = F.col("km_left")
-    features = [left, left * F.col("pace_so_far"), left * F.col("pace_now")]
-    predicted = regress(cases.where(is_past), cases.where(~is_past), features, "remaining_s", fallback=features[1])
+    at_same_pace = left * F.col("pace_so_far")
+    features = [left, at_same_pace, left * F.col("pace_now")]
+    predicted = regress(cases.where(is_past), cases.where(~is_past), features, "remaining_s", at_same_pace, model_path)
     never_negative = F.greatest("prediction", F.lit(0.0))
     return predicted.select("tick_id", "journey_id", "remaining_s", never_negative.alias("predicted_s"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +17,14 @@ from roadlake.operators.frames import require
 from roadlake.sources.scratch import materialize
 
 CONDITIONS = ("sunny", "cloudy", "rainy", "thunderstorm")
+# A word in a smaller share of the training reports says too little to get a weight.
+_LEAST_WORD_SHARE = 0.005
 
 
-def rate_severity(emergency: DataFrame, cutoff: datetime) -> DataFrame:
+def rate_severity(emergency: DataFrame, cutoff: datetime, model_path: str | None = None) -> DataFrame:
     """Learn from rated reports before `cutoff`; give each later distinct report a `predicted_severity` from 1 to 3.
 
-    The model is a logistic regression over the incident's type and the hashed words of its whole
+    The model is a logistic regression over the incident's type and the words of its whole
     description. Reports use stock phrases, whose words naive Bayes would count as separate evidence.
     """
     words = F.regexp_extract_all(F.lower("description"), F.lit(r"[\p{L}\p{N}]+"), 0)
@@ -30,16 +32,17 @@ def rate_severity(emergency: DataFrame, cutoff: datetime) -> DataFrame:
     described = require(emergency, "timestamp", "description").distinct()
     cases = materialize(described.select("id", *TICK, "severity", terms.alias("terms")))
     is_past = F.col("timestamp") < cutoff
-    rated = cases.where(is_past & F.col("severity").between(1, len(SEVERITY.levels)))
+    levels = [str(level) for level, _ in enumerate(SEVERITY.levels, start=1)]
+    rated = cases.where(is_past & F.col("severity").between(1, len(levels)))
     stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14),
-        LogisticRegression(family="multinomial", regParam=0.003, standardization=False, maxIter=30, tol=1e-4),
+        CountVectorizer(inputCol="terms", outputCol="features", minDF=_LEAST_WORD_SHARE, vocabSize=1 << 14),
+        LogisticRegression(family="multinomial", regParam=0.03, maxIter=30, tol=1e-4),
     ]
-    predicted = classify(rated, cases.where(~is_past), stages, "severity", fallback="2")
+    predicted = classify(rated, cases.where(~is_past), stages, "severity", levels, model_path)
     return predicted.select("id", *TICK, "severity", F.col("prediction").cast("int").alias("predicted_severity"))
 
 
-def name_conditions(weather: DataFrame, cutoff: datetime) -> DataFrame:
+def name_conditions(weather: DataFrame, cutoff: datetime, model_path: str | None = None) -> DataFrame:
     """Learn from labelled weather before `cutoff`; give each later distinct record a `predicted_label`.
 
     The model is a decision tree over the five measures. A missing or impossible value is put below
@@ -52,5 +55,6 @@ def name_conditions(weather: DataFrame, cutoff: datetime) -> DataFrame:
     cases = cases.withColumn("features", vector([F.col(name) for name in measures]))
     is_past = F.col("timestamp") < cutoff
     tree = DecisionTreeClassifier(maxDepth=7, minInstancesPerNode=10, seed=1)
-    predicted = classify(require(cases.where(is_past), "label"), cases.where(~is_past), [tree], "label", CONDITIONS[0])
+    labelled = require(cases.where(is_past), "label")
+    predicted = classify(labelled, cases.where(~is_past), [tree], "label", CONDITIONS, model_path)
     return predicted.select("id", *TICK, "label", F.col("prediction").alias("predicted_label"))

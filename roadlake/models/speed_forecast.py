@@ -22,15 +22,15 @@ _SHORTEST_TICK = 29 * SECOND
 _SITUATIONS = ("shared", "standing", "starting", "cruising")
 
 
-def forecast_speeds(vehicle: DataFrame, cutoff: datetime) -> DataFrame:
+def forecast_speeds(vehicle: DataFrame, cutoff: datetime, model_path: str | None = None) -> DataFrame:
     """Learn from the readings before `cutoff` and give each later one its `predicted_speed`.
 
     Only readings that directly follow another count, and a prediction sees only earlier readings.
     The model is a linear autoregression with its own weights for each driving situation.
     """
     cases = materialize(_cases(vehicle))
-    is_past = F.col("timestamp") < cutoff
-    predicted = regress(cases.where(is_past), cases.where(~is_past), _features(), "speed", fallback=F.col("previous"))
+    is_past, unchanged = F.col("timestamp") < cutoff, F.col("previous")
+    predicted = regress(cases.where(is_past), cases.where(~is_past), _features(), "speed", unchanged, model_path)
     return predicted.select(*TICK, "speed", clamp("prediction", *RANGES["speed"]).alias("predicted_speed"))
 
 

@@ -1,16 +1,22 @@
-"""The steps that the supervised models share."""
+"""The steps that the supervised models share.
+
+Given a `model_path`, a model is trained once and saved there. Later runs load it and only predict,
+so they need no training rows. To retrain, name a new path.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline, Transformer
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlake.sources import files
+
 # Just enough ridge penalty to keep the normal equations solvable when features coincide.
 _RIDGE = 1e-3
 
@@ -21,31 +27,51 @@ def vector(features: Sequence[Column]) -> Column:
 
 
 def regress(
-    training: DataFrame, cases: DataFrame, features: Sequence[Column], target: str, fallback: Column
+    training: DataFrame,
+    cases: DataFrame,
+    features: Sequence[Column],
+    target: str,
+    fallback: Column,
+    model_path: str | None = None,
 ) -> DataFrame:
     """`cases` with the `prediction` of a linear model of `target`, or `fallback` if there is nothing to learn from.
 
     The model is solved from sums gathered in one pass over the training rows.
     """
-    if training.isEmpty():
-        return cases.withColumn("prediction", fallback)
     estimator = LinearRegression(labelCol=target, regParam=_RIDGE, solver="normal")
-    model = estimator.fit(training.select(target, vector(features).alias("features")))
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray()))
-    return cases.withColumn("prediction", sum(terms, F.lit(model.intercept)))
+    model = _fit_or_load([estimator], training.select(target, vector(features).alias("features")), model_path)
+    if model is None:
+        return cases.withColumn("prediction", fallback)
+    return model.transform(cases.withColumn("features", vector(features))).drop("features")
 
 
 def classify(
-    training: DataFrame, cases: DataFrame, stages: Sequence[Estimator | Transformer], target: str, fallback: str
+    training: DataFrame,
+    cases: DataFrame,
+    stages: Sequence[Estimator | Transformer],
+    target: str,
+    classes: Sequence[str],
+    model_path: str | None = None,
 ) -> DataFrame:
-    """`cases` with the `prediction` of a classifier as text, or `fallback` if there is nothing to learn from.
+    """`cases` with one of `classes` as their `prediction`: the first if there is nothing to learn from.
 
-    The last of `stages` is the classifier. It only ever predicts a `target` seen in training.
+    The last of `stages` is the classifier. Every training row's `target` must be one of `classes`.
     """
-    if training.isEmpty():
-        return cases.withColumn("prediction", F.lit(fallback))
-    classes = StringIndexer(inputCol=target, outputCol="_class", handleInvalid="keep").fit(training)
     *preparation, classifier = stages
-    model = Pipeline(stages=[*preparation, classifier.setLabelCol("_class")]).fit(classes.transform(training))
-    predicted = F.lit(classes.labels)[F.col("prediction").cast("int")]
+    indexed = StringIndexerModel.from_labels(list(classes), target, "_class").transform(training)
+    model = _fit_or_load([*preparation, classifier.setLabelCol("_class")], indexed, model_path)
+    if model is None:
+        return cases.withColumn("prediction", F.lit(classes[0]))
+    predicted = F.lit(list(classes))[F.col("prediction").cast("int")]
     return model.transform(cases).select(*cases.columns, predicted.alias("prediction"))
+
+
+def _fit_or_load(stages: list[Estimator | Transformer], training: DataFrame, path: str | None) -> PipelineModel | None:
+    if path and files.exists(training.sparkSession, path):
+        return PipelineModel.load(path)
+    if training.isEmpty():
+        return None
+    model = Pipeline(stages=stages).fit(training)
+    if path:
+        model.save(path)
+    return model

@@ -31,8 +31,7 @@ def with_clusters(events: DataFrame, radius_km: float, horizon: int, same: Seque
     Two events are linked if they agree in `same` and are at most `radius_km` and `horizon` apart.
     """
     keys = [*same, *BOX]
-    event = F.struct(*_EVENT)
-    placed = materialize(Grid(radius_km * _SIDE, horizon).place(events, event))
+    placed = materialize(Grid(radius_km * _SIDE, horizon).place(events))
     boxes = materialize(_summarise(placed, keys, horizon))
     spread = salt(*events.columns)
 
@@ -44,8 +43,9 @@ def with_clusters(events: DataFrame, radius_km: float, horizon: int, same: Seque
     reach_km = radius_km + a["spread_km"] + b["spread_km"]
     within_reach = (elapsed("a.latest", "b.earliest") <= horizon) & (distance_km(a, b) <= reach_km)
     proven = F.exists("a.outermost", lambda one: F.exists("b.outermost", lambda other: linked(one, other)))
+    middles = boxes.drop(*BOX)
     neighbours = materialize(
-        nearby_pairs(boxes, boxes, 2 * radius_km, horizon, same)
+        nearby_pairs(middles, middles, 2 * radius_km, horizon, same)
         .where("a.timestamp < b.timestamp OR a.box < b.box")
         .where(within_reach)
         .withColumn("proven", proven)
@@ -57,10 +57,9 @@ def with_clusters(events: DataFrame, radius_km: float, horizon: int, same: Seque
     unsettled = neighbours.where("NOT proven AND NOT (a.is_listed AND b.is_listed)")
     doubtful = materialize(_still_apart(unsettled, components))
     if not doubtful.isEmpty():
-        members = placed.select(F.struct(*keys).alias("box"), event.alias("event"))
+        members = placed.select(F.struct(*keys).alias("box"), F.struct(*_EVENT).alias("event"))
         ones, others = (_facing(members, doubtful, side, radius_km) for side in "ab")
-        compared = sharded_join(ones, others, ["source", "target"], F.xxhash64("b"))
-        found = compared.where(linked(a, b)).select("source", "target")
+        found = sharded_join(ones, others, ["source", "target"], linked(a, b)).select("source", "target")
         components = connected_components(stack([components.toDF("source", "target"), found]))
 
     clusters = boxes.join(components, F.col("box") == F.col("node"), "left")

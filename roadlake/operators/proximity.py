@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.clock import elapsed, slot
-from roadlake.functions.geo import EARTH_RADIUS_KM, distance_km
+from roadlake.functions.geo import EARTH_RADIUS_KM, position, unit_vector
 from roadlake.sources.scratch import cut_lineage
 
 BOX = ["_band", "_column", "_slot"]
@@ -43,22 +43,22 @@ class Grid:
         widest_at = F.least(F.abs(band), F.abs(band + 1)) * self._height
         return F.greatest(F.ceil(F.cos(F.radians(widest_at)) * (360 / self._height)), F.lit(1))
 
-    def place(self, rows: DataFrame, event: Column) -> DataFrame:
-        """Add the `BOX` that holds `event`, a struct with a position and a `timestamp`."""
-        band = self._band(event["latitude"])
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add the `BOX` that holds each row's `timestamp`, `latitude` and `longitude`."""
+        band = self._band(F.col("latitude"))
         count = self._columns_in(band)
-        across = F.pmod(F.floor(event["longitude"] / 360 * count), count)
-        return rows.withColumns(dict(zip(BOX, (band, across, slot(event["timestamp"], self.duration)))))
+        across = F.pmod(F.floor(F.col("longitude") / 360 * count), count)
+        return rows.withColumns(dict(zip(BOX, (band, across, slot("timestamp", self.duration)))))
 
-    def reach(self, rows: DataFrame, event: Column, radius_km: float) -> DataFrame:
+    def reach(self, rows: DataFrame, radius_km: float) -> DataFrame:
         """One copy of each row per `BOX` that can hold something within `radius_km` and `duration` after it."""
         angle = radius_km / EARTH_RADIUS_KM * _SLACK
-        latitude, longitude = event["latitude"], event["longitude"]
+        latitude, longitude = F.col("latitude"), F.col("longitude")
         bands = F.sequence(self._band(latitude - math.degrees(angle)), self._band(latitude + math.degrees(angle)))
         banded = rows.withColumn("_span", _longitude_span(latitude, angle)).withColumn("_band", F.explode(bands))
         count, span = F.col("_count"), F.col("_span")
         west, east = F.floor((longitude - span) / 360 * count), F.floor((longitude + span) / 360 * count)
-        now = slot(event["timestamp"], self.duration)
+        now = slot("timestamp", self.duration)
         return (
             banded.withColumn("_count", self._columns_in(F.col("_band")))
             .withColumn("_column", F.explode(F.sequence(west, F.least(east, west + count - 1))))
@@ -74,13 +74,6 @@ def _longitude_span(latitude: Column, angle: float) -> Column:
     return F.when(clear_of_pole, F.degrees(F.asin(share))).otherwise(180.0)
 
 
-def is_close(a: Column, b: Column, radius_km: float, horizon: int) -> Column:
-    """Whether event `b` is from 0 to `horizon` after event `a` and within `radius_km` of it."""
-    reach = math.degrees(radius_km / EARTH_RADIUS_KM) * _SLACK
-    in_time = elapsed(a["timestamp"], b["timestamp"]).between(0, horizon)
-    return in_time & (F.abs(a["latitude"] - b["latitude"]) <= reach) & (distance_km(a, b) <= radius_km)
-
-
 def nearby_pairs(
     earlier: DataFrame,
     later: DataFrame,
@@ -89,46 +82,61 @@ def nearby_pairs(
     same: Sequence[str] = (),
     different: str | None = None,
 ) -> DataFrame:
-    """Every pair of a row `a` of `earlier` and a row `b` of `later` for which `is_close` holds, once.
+    """Every row `a` of `earlier` with each row `b` of `later` within `radius_km` and 0 to `horizon` after it.
 
     Both sides need `timestamp`, `latitude` and `longitude`. They must agree in the columns `same`
     and disagree in the column `different`. `later` is read twice, so it should be a stored table.
+    A pair comes once, with a `chord` that grows with its distance and that `arc_km` turns into it.
     """
-    grid = Grid(2 * radius_km, horizon)
-    a, b = F.col("a"), F.col("b")
-    probes = grid.reach(earlier.select(*same, F.struct("*").alias("a")), a, radius_km)
-    placed = grid.place(later.select(*same, F.struct("*").alias("b")), b)
-    owners = (a[different], b[different]) if different else None
-    neighbours = sharded_join(probes, placed, [*same, *BOX], F.xxhash64(b), owners)
-    return neighbours.where(is_close(a, b, radius_km, horizon)).select(a, b)
+    grid, keys = Grid(2 * radius_km, horizon), [*same, *BOX]
+    vector = dict(zip(("_x", "_y", "_z"), unit_vector(position())))
+
+    # Candidates far outnumber rows, so they are tested on plain columns with arithmetic alone.
+    def named(boxed: DataFrame, side: str, columns: list[str]) -> DataFrame:
+        return boxed.select(*keys, *(F.col(name).alias(f"{side}_{name}") for name in (*columns, *vector)))
+
+    def row(side: str, columns: list[str]) -> Column:
+        return F.struct(*(F.col(f"{side}_{name}").alias(name) for name in columns)).alias(side)
+
+    probes = named(grid.reach(earlier.withColumns(vector), radius_km), "a", earlier.columns)
+    placed = named(grid.place(later.withColumns(vector)), "b", later.columns)
+    owners = (F.col(f"a_{different}"), F.col(f"b_{different}")) if different else None
+    x, y, z = (F.col(f"a_{axis}") - F.col(f"b_{axis}") for axis in vector)
+    chord = F.sqrt(x * x + y * y + z * z)
+    in_time = elapsed("a_timestamp", "b_timestamp").between(0, horizon)
+    is_close = in_time & (chord <= 2 * math.sin(radius_km / EARTH_RADIUS_KM / 2))
+    pairs = sharded_join(probes, placed, keys, is_close, owners)
+    return pairs.select(row("a", earlier.columns), row("b", later.columns), chord.alias("chord"))
 
 
 def sharded_join(
-    probes: DataFrame, placed: DataFrame, keys: list[str], spread: Column, owners: tuple[Column, Column] | None = None
+    probes: DataFrame, placed: DataFrame, keys: list[str], test: Column, owners: tuple[Column, Column] | None = None
 ) -> DataFrame:
-    """An inner join on `keys` in which no task meets much more than `ROWS_PER_SHARD` placed rows of a key.
+    """An inner join on `keys` and `test` in which no task meets much more than `ROWS_PER_SHARD` placed rows of a key.
 
     The work of a crowded key grows with the square of its rows, which adaptive execution cannot
-    see in the sizes of the inputs. Such a key is cut into shards by `spread`, and its probes visit
+    see in the sizes of the inputs. Such a key's placed rows are cut into shards, and its probes visit
     them all. With `owners`, one non-null value per side, only rows of different owners are paired.
     A key's busiest owner then has shards to itself that its own probes skip, so a device id that
     fills a box is not compared with itself.
     """
     visitor, host = owners or (F.lit("probe"), F.lit("placed"))
+    is_pair = test & (visitor != host)
     crowded = cut_lineage(_crowded_keys(placed.select(*keys, host.alias("_owner")), keys))
     crowded_count = crowded.count()
     if not crowded_count:
-        return probes.join(placed.hint("merge"), keys).where(visitor != host)
+        return probes.join(placed.hint("merge"), keys).where(is_pair)
     if crowded_count <= _BROADCAST_BOXES:
         crowded = F.broadcast(crowded)
 
     busiest, own, common = F.col("_busiest"), F.col("_own_shards"), F.coalesce("_common_shards", F.lit(1))
+    spread = F.xxhash64(*placed.columns)
     home = F.when(host == busiest, common + F.pmod(spread, own)).otherwise(F.pmod(spread, common))
     visits = F.when(visitor != busiest, common + own).otherwise(common)
     hosts = placed.join(crowded, keys, "left").select(*placed.columns, home.alias("_shard"))
     shards = F.explode(F.sequence(F.lit(0), visits - 1)).alias("_shard")
     visitors = probes.join(crowded, keys, "left").where(visits > 0).select(*probes.columns, shards)
-    return visitors.join(hosts.hint("merge"), [*keys, "_shard"]).where(visitor != host).drop("_shard")
+    return visitors.join(hosts.hint("merge"), [*keys, "_shard"]).where(is_pair).drop("_shard")
 
 
 def _crowded_keys(owned: DataFrame, keys: list[str]) -> DataFrame:

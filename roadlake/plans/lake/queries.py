@@ -67,15 +67,16 @@ def feed_correlate_left(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_merge_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the GPS topic into the GPS table, leaving one row per record and what the merge did to it."""
     table = scratch_lake(spark).versioned(GPS.table)
-    table.replace(read_table(spark, data_dir, GPS.table))
-    return merge_backlog(table, retained_log(data_dir).read(spark, GPS.topic), GPS, prefer=["timestamp", "speed"])
+    target = table.replace(read_table(spark, data_dir, GPS.table))
+    backlog = retained_log(data_dir).read(spark, GPS.topic)
+    return merge_backlog(target, backlog, GPS, table, prefer=["timestamp", "speed"])
 
 
 def backfill_lost_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident table with missing severity, status and description restored from the topic."""
     rows, messages = read_table(spark, data_dir, EMERGENCY.table), retained_log(data_dir).read(spark, EMERGENCY.topic)
     repaired = scratch_lake(spark).versioned(EMERGENCY.table)
-    return backfill(rows, messages, EMERGENCY, ["severity", "status", "description"], repaired)
+    return backfill(rows, messages, EMERGENCY, repaired, ["severity", "status", "description"])
 
 
 def lake_compact_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from roadlake.feeds import Feed
 from roadlake.operators.frames import no_rows
 from roadlake.sources import files
 from roadlake.sources.scratch import new_folder
@@ -70,6 +71,10 @@ class Lake:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(location).select(*schema.names)
 
+    def records(self, feed: Feed) -> DataFrame:
+        """A feed's landed rows with exactly its fields, null in those that the table's layout lacks."""
+        return self.read(feed.table, StructType([StructField(field.name, field.stored) for field in feed.fields]))
+
 
 def scratch_lake(spark: SparkSession) -> Lake:
     """A new, empty lake in the shared working folder."""

@@ -18,6 +18,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlake.session import default_settings
 from roadlake.sources.datasets import stream_parquet, table_path
 from roadlake.sources.scratch import materialize
 
@@ -139,7 +140,9 @@ class FolderBroker(Broker):
             "broker_time": F.current_timestamp(),
         }
         stamped = messages.withColumns(stamps).select(*MESSAGE_COLUMNS)
-        stamped.write.mode("append").partitionBy("topic").parquet(self.path)
+        # With a file open per topic, a task need not sort its messages by topic first.
+        with default_settings(messages.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
+            stamped.write.mode("append").partitionBy("topic").parquet(self.path)
 
 
 def _subscribe(messages: DataFrame, topics: tuple[str, ...]) -> DataFrame:

@@ -1,9 +1,10 @@
 """Keep the first message of each record id, deterministically.
 
-`dropDuplicates` keeps an arbitrary copy when several share a micro-batch, and copies can differ.
-So it is used here only to learn which ids are new, and the batch then picks their first message
-by arrival. The state holds ids and nothing else. Copies of a record share their key and thus their
-partition, so a later batch never brings an earlier copy.
+`dropDuplicates` keeps an arbitrary copy when several share a micro-batch, and copies can differ. It
+also sends every copy of an id to one task. So the stream only counts the copies of each id, which
+Spark does before the shuffle, and the state holds no records. An id is new if all its copies so far
+are in the present batch, which then picks the first by arrival. Copies share their key and thus
+their partition, so a later batch never brings an earlier one.
 """
 
 from __future__ import annotations
@@ -15,28 +16,31 @@ from roadlake.functions.clock import interval
 from roadlake.operators.frames import stack
 from roadlake.sources.topics import ARRIVAL
 
-NEW_ID = "_new_id"
+COPIES = "_copies"
 
 
-def announce_new_ids(records: DataFrame, forget_after: int | None = None, among: Column | None = None) -> DataFrame:
-    """The stream of records, plus a row with only `NEW_ID` for each id that it has not seen before.
+def with_id_counts(records: DataFrame, forget_after: int | None = None, among: Column | None = None) -> DataFrame:
+    """The stream of records, plus rows with only an `id` and its `COPIES` so far. Run it in update mode.
 
-    Only records that satisfy `among` count. Ids are remembered for good, or, to bound the state,
-    until broker time has moved on by `forget_after`.
+    Only records that satisfy `among` count. Ids are remembered for good or, to bound the state,
+    until broker time has moved on by `forget_after`. A count cannot expire that way, so in that
+    case only an id's first copy is counted.
     """
-    ids = (records if among is None else records.where(among)).select(F.col("id").alias(NEW_ID), "broker_time")
+    ids = (records if among is None else records.where(among)).select("id", "broker_time")
     if forget_after is None:
-        new = ids.select(NEW_ID).dropDuplicates()
+        counts = ids.groupBy("id").agg(F.count("*").alias(COPIES))
     else:
-        new = ids.withWatermark("broker_time", interval(forget_after)).dropDuplicatesWithinWatermark([NEW_ID])
-    return stack([records, new.select(NEW_ID)])
+        new = ids.withWatermark("broker_time", interval(forget_after)).dropDuplicatesWithinWatermark(["id"])
+        counts = new.select("id", F.lit(1).alias(COPIES))
+    return stack([records, counts])
 
 
 def first_of_new_ids(batch: DataFrame) -> DataFrame:
-    """From a micro-batch of `announce_new_ids`, the first record by arrival of each new id."""
-    columns = [name for name in batch.columns if name != NEW_ID]
-    record = F.struct(*ARRIVAL, *(name for name in columns if name not in ARRIVAL))
-    per_id = batch.groupBy(F.coalesce(NEW_ID, "id")).agg(
-        F.min(F.when(F.isnull(NEW_ID), record)).alias("first"), F.count(NEW_ID).alias("announced")
+    """From a micro-batch of `with_id_counts`, the first record by arrival of each new id."""
+    columns = [name for name in batch.columns if name != COPIES]
+    record = F.struct(*ARRIVAL, *(name for name in columns if name not in ("id", *ARRIVAL)))
+    is_record = F.isnull(COPIES)
+    per_id = batch.groupBy("id").agg(
+        F.min(F.when(is_record, record)).alias("first"), (F.max(COPIES) <= F.count_if(is_record)).alias("is_new")
     )
-    return per_id.where("announced > 0").select("first.*").select(*columns)
+    return per_id.where("is_new").select("id", "first.*").select(*columns)

@@ -20,6 +20,10 @@ _POLL_SECONDS = 0.5
 _STATE = "spark.sql.streaming.stateStore"
 
 
+class FreshCheckpointError(ValueError):
+    """A stream was to start from nothing, but its output already holds data."""
+
+
 @dataclass(frozen=True)
 class Flow:
     """One streaming query, described but not yet started.
@@ -57,7 +61,7 @@ class Flow:
         if files.has_entries(spark, f"{self.checkpoint}/offsets"):
             return
         if files.has_entries(spark, self.output) or files.has_entries(spark, f"{self.output}/_spark_metadata"):
-            raise ValueError(
+            raise FreshCheckpointError(
                 f"{self.output} already holds data but {self.checkpoint} is a fresh checkpoint; "
                 "restore the checkpoint or write to a new table"
             )
@@ -123,4 +127,7 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+        # Saves a read before every write of state, and a join then opens one store rather than four.
+        f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+        "spark.sql.streaming.join.stateFormatVersion": "3",
     }

@@ -18,7 +18,7 @@ from roadlake.operators.validation import VALID, inspect, rejects
 from roadlake.sources.lake import Lake
 from roadlake.sources.tables import BatchTable
 from roadlake.sources.topics import Broker
-from roadlake.streaming.dedupe import NEW_ID, announce_new_ids, first_of_new_ids
+from roadlake.streaming.dedupe import COPIES, first_of_new_ids, with_id_counts
 from roadlake.streaming.flows import Flow, run
 
 _QUARANTINE_SCHEMA = (
@@ -99,10 +99,7 @@ def land_validated(
     """
     inspected = {feed: inspect(broker.stream(lake.spark, feed.topic), feed, source_tz) for feed in feeds}
     run([_validated_flow(rows, lake, feed, forget_ids_after) for feed, rows in inspected.items()], every=every)
-    return {
-        feed: lake.read(feed.table, rows.select(*(field.name for field in feed.fields)).schema)
-        for feed, rows in inspected.items()
-    }
+    return {feed: lake.records(feed) for feed in feeds}
 
 
 def read_quarantine(lake: Lake) -> DataFrame:
@@ -116,9 +113,9 @@ def _validated_flow(inspected: DataFrame, lake: Lake, feed: Feed, forget_ids_aft
     is_valid = F.col("verdict") == VALID
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = first_of_new_ids(batch.where(is_valid | F.isnotnull(NEW_ID)).drop("topic", "verdict", "payload"))
+        records = first_of_new_ids(batch.where(is_valid | F.isnotnull(COPIES)).drop("topic", "verdict", "payload"))
         table.append(records.select(*(field.name for field in feed.fields)), batch_id)
         quarantine.append(rejects(batch).drop("topic"), batch_id)
 
-    announced = announce_new_ids(inspected, forget_ids_after, is_valid)
-    return Flow(announced, table.path, lake.checkpoint(feed.table), handle)
+    counted = with_id_counts(inspected, forget_ids_after, is_valid)
+    return Flow(counted, table.path, lake.checkpoint(feed.table), handle, mode="update")

@@ -21,7 +21,7 @@ from roadlake.operators.frames import require
 from roadlake.sources.lake import Lake
 from roadlake.sources.tables import BatchTable
 from roadlake.sources.topics import ARRIVAL, Broker
-from roadlake.streaming.dedupe import announce_new_ids, first_of_new_ids
+from roadlake.streaming.dedupe import first_of_new_ids, with_id_counts
 from roadlake.streaming.flows import BatchHandler, Flow, run
 
 END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
@@ -90,8 +90,8 @@ class LiveJob:
                 raise RuntimeError(f"{self.table} was drained, but {feed.topic} has new messages")
             staged.append(prepare(first_of_new_ids(batch).drop(*ARRIVAL)), batch_id)
 
-        announced = announce_new_ids(timely, self.settings.forget_ids_after)
-        self._cleaning.append(Flow(announced, staged.path, self.lake.checkpoint(name), handle))
+        counted = with_id_counts(timely, self.settings.forget_ids_after)
+        self._cleaning.append(Flow(counted, staged.path, self.lake.checkpoint(name), handle, mode="update"))
         schema = prepare(timely.drop(*ARRIVAL)).schema
         return with_event_time(staged.stream(schema), self.settings.patience(feed))
 

@@ -7,8 +7,10 @@ from uuid import uuid4
 import pytest
 
 from roadlake.cli import main
+from roadlake.feeds import WEATHER
 from roadlake.plans.definitions import sql_definitions
 from roadlake.plans.registry import all_queries
+from roadlake.sources.topics import FolderBroker
 from tests.builders import at, message, record, tuples
 from tests.comparison import assert_same_table, run_sql
 
@@ -39,6 +41,19 @@ def test_a_feed_can_come_from_another_topic_and_zone(log, lake):
     assert tuples(lake.read("positions_archive"), "payload") == [("no JSON",)]
 
 
+def test_a_lake_in_the_basic_layout_is_repaired_merged_and_republished(spark, log, lake, tmp_path):
+    log.send(message(WEATHER.topic, record("a", wind_speed_kmh=5)))
+    places = ["--lake", lake.root, "--feeds", "weather", "--topics"]
+    main(["land", *places, str(log.folder), "--by-day"])
+    log.send(message(WEATHER.topic, record("b", wind_speed_kmh=7)))
+    main(["backfill", *places, str(log.folder)])
+    main(["merge", *places, str(log.folder)])
+    main(["republish", *places, str(tmp_path / "again")])
+    assert tuples(lake.read("weather_data_repaired"), "id", "wind_speed_kph") == [("a", 5)]
+    assert sorted(tuples(lake.read("weather_data_merged"), "id", "action")) == [("a", "updated"), ("b", "inserted")]
+    assert tuples(FolderBroker(str(tmp_path / "again")).read(spark), "topic", "msg_key") == [(WEATHER.topic, b"a")]
+
+
 def test_a_ready_made_query_writes_its_result(spark, samples, tmp_path):
     main(["query", "delivery_summary", "--data", str(samples / "sf0.001"), "--output", str(tmp_path / "result")])
     expected = run_sql(samples / "sf0.001", sql_definitions()["delivery_summary"])

@@ -67,10 +67,11 @@ def test_each_common_route_gets_the_track_of_one_of_its_trips(vehicle):
 
 def test_planted_sensor_faults_are_flagged_and_sound_sensors_are_not(spark):
     rng, weather, vehicle, gps = random.Random(2), [], [], []
-    for device in ("hot", "fading", "in mph", *(f"sound-{n}" for n in range(17))):
+    for device in ("hot", "beside hot", "fading", "in mph", *(f"sound-{n}" for n in range(17))):
+        longitude = 1.51 if "hot" in device else 1.01
         for hour in range(0, 96, 4):
             for tick in range(5):
-                time, place = at(3600 * hour + 60 * tick), f"[{1.01 + tick * 0.009},1.01]"
+                time, place = at(3600 * hour + 60 * tick), f"[{1.01 + tick * 0.009},{longitude}]"
                 temperature = 25 + 5 * math.sin(hour / 4) + rng.gauss(0, 0.3) + (6 if device == "hot" else 0)
                 humidity = 60 + rng.gauss(0, 1) + ((48 - hour) / 2 if device == "fading" else 0)
                 weather.append((device, time, place, rng.choice([temperature] * 20 + [-127]), humidity, 0, None, 50))

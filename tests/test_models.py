@@ -64,10 +64,11 @@ def test_a_classifier_beats_the_commonest_label(spark, data_dir, query, target,
     assert right > max(Counter(true for true, _ in labelled).values())
 
 
-def test_a_classifier_that_saw_one_label_predicts_it(spark):
+def test_a_saved_classifier_that_saw_one_label_predicts_it_without_training_rows(spark, tmp_path):
     columns = "id string, device_id string, timestamp timestamp, type string, severity int, description string"
     reports = frame(spark, columns, [("old", "u", at(0), "fire", 3, "smoke"), ("new", "u", at(9), None, None, "")])
-    assert tuples(rate_severity(reports, at(5)), "id", "predicted_severity") == [("new", 3)]
+    for rows in (reports, reports.where("id = 'new'")):
+        assert tuples(rate_severity(rows, at(5), str(tmp_path / "model")), "id", "predicted_severity") == [("new", 3)]
 
 
 def test_four_driving_styles_explain_most_of_the_variance(spark, data_dir):
