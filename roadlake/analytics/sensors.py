@@ -148,13 +148,13 @@ def _weather_residuals(weather: DataFrame) -> DataFrame:
     measures = [name for name in NOISE_FLOORS if name not in _SPEEDS]
     placed = fixes(weather, *measures).groupBy("device_id", *grid_cell(AREA), slot("timestamp", HOUR).alias("hour"))
     means = placed.agg(*(F.avg(possible(name)).alias(name) for name in measures))
-    values = require(means.unpivot(["device_id", *CELL, "hour"], measures, "sensor", "value"), "value")
+    values = means.unpivot(["device_id", *CELL, "hour"], measures, "sensor", "value")
     # A climate is one sensor in a region of one degree at one time of day.
     climate = F.struct("sensor", *(floor_div(name, AREA).alias(name) for name in CELL), F.pmod("hour", F.lit(24)))
     visits = materialize(values.withColumn("climate", climate))
 
     crowd, own = [*CELL, "hour", "climate"], F.col("value")
-    crowds = visits.groupBy(crowd).agg(F.sum(own).alias("total"), F.count("*").alias("devices"))
+    crowds = visits.groupBy(crowd).agg(F.sum(own).alias("total"), F.count(own).alias("devices"))
     climates = visits.groupBy("climate").agg(_median(own).alias("usual"))
     compared = spread_lookup(visits, crowds.join(climates, "climate"), crowd, salt("device_id", count=32), "inner")
     others = F.try_divide(F.col("total") - own, F.col("devices") - 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from roadlake.feeds import FEEDS, Feed
 from roadlake.jobs.maintenance import backfill, compact_by_day, merge_backlog
 from roadlake.jobs.publishing import ImageStore, publish_ticks, republish
+from roadlake.jobs.salvage import salvage
 from roadlake.plans.registry import all_queries
 from roadlake.session import build_session
 from roadlake.sources import catalog
@@ -20,7 +22,7 @@ from roadlake.sources.datasets import read_plans, read_table
 from roadlake.sources.lake import Lake
 from roadlake.sources.topics import Broker, FolderBroker, KafkaBroker
 from roadlake.streaming import boards, silence, speeding, windows
-from roadlake.streaming.landing import archive_topic, land_feeds, land_validated
+from roadlake.streaming.landing import archive_topic, land_feeds, land_validated, read_quarantine
 from roadlake.streaming.live import LiveSettings
 
 # The live jobs by the table that each keeps. Those in event time hold results back until they are final.
@@ -41,6 +43,8 @@ _BOARD_JOBS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand that the arguments name."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("roadlake").setLevel(logging.INFO)
     args.command(args)
 
 
@@ -55,6 +59,14 @@ def _validate(args: Namespace) -> None:
     land_validated(_broker(args), _lake(args), args.feeds, every=args.every, source_tz=args.source_tz)
 
 
+def _salvage(args: Namespace) -> None:
+    """Recover what can be read of the quarantined messages into `<table>_salvaged`."""
+    lake = _lake(args)
+    for feed in args.feeds:
+        recovered = lake.versioned(f"{feed.table}_salvaged")
+        salvage(read_quarantine(lake), lake.records(feed), feed, recovered, args.source_tz)
+
+
 def _replay(args: Namespace) -> None:
     """Archive a topic's payloads as text, from a point in time."""
     archive_topic(_broker(args), _lake(args), args.topic, args.since, args.every)
@@ -145,6 +157,7 @@ def _parser() -> ArgumentParser:
     land.add_argument("--lossless", action="store_true", help="keep every sent field")
     land.add_argument("--by-day", action="store_true", help="partition the tables by event date")
     add(_validate, *streaming, _feed_options, _zone_options)
+    add(_salvage, _lake_options, _feed_options, _zone_options)
 
     replay = add(_replay, *streaming)
     replay.add_argument("topic")

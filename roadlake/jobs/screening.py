@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +16,10 @@ from roadlake.sources.scratch import materialize
 from roadlake.sources.topics import PARTITION
 
 
-def screen(messages: DataFrame, lake: Lake, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Replace the tables `<feed>_valid` and `rejected_messages`, and return every message's verdict.
+def screen(messages: DataFrame, lake: Lake, feeds: Sequence[Feed] = FEEDS) -> tuple[dict[Feed, DataFrame], DataFrame]:
+    """Replace the tables `<feed>_valid` and `rejected_messages`, and return them.
 
     Each payload is parsed once. Messages of other topics are ignored and resent ones are kept.
-    The result has the place in the log, `verdict` and, for a reject, its original bytes as `payload`.
     """
 
     def split(feed: Feed) -> tuple[DataFrame, DataFrame]:
@@ -28,6 +27,10 @@ def screen(messages: DataFrame, lake: Lake, feeds: Sequence[Feed] = FEEDS) -> Da
         return lake.versioned(f"{feed.name}_valid").replace(valid_records(inspected)), rejects(inspected)
 
     accepted, refused = zip(*side_by_side(lake.spark, split, feeds))
-    quarantined = lake.versioned("rejected_messages").replace(stack(refused))
-    verdicts = stack([quarantined, *(rows.withColumn("verdict", F.lit(VALID)) for rows in accepted)])
-    return verdicts.select(*PARTITION, "msg_offset", "verdict", "payload")
+    return dict(zip(feeds, accepted)), lake.versioned("rejected_messages").replace(stack(refused))
+
+
+def verdicts(accepted: Mapping[Feed, DataFrame], rejected: DataFrame) -> DataFrame:
+    """From the tables of `screen`, each message's place in the log, `verdict` and, for a reject, `payload`."""
+    judged = stack([rejected, *(rows.withColumn("verdict", F.lit(VALID)) for rows in accepted.values())])
+    return judged.select(*PARTITION, "msg_offset", "verdict", "payload")

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType
 
 from roadlake.feeds import EMERGENCY, FEEDS, GPS, TICK, TRAFFIC, VEHICLE, WEATHER, Feed, Field
-from roadlake.jobs.screening import screen
+from roadlake.jobs.salvage import salvage
+from roadlake.jobs.screening import screen, verdicts
 from roadlake.operators.decoding import conform
 from roadlake.operators.frames import stack
+from roadlake.session import side_by_side
 from roadlake.sources.lake import scratch_lake
 from roadlake.sources.topics import retained_log
 from roadlake.streaming.landing import archive_topic, land_feeds, land_validated
@@ -69,7 +71,19 @@ def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the five topics into typed records and quarantined rejects; one verdict per message."""
-    return screen(retained_log(data_dir).read(spark), scratch_lake(spark), FEEDS)
+    return verdicts(*screen(retained_log(data_dir).read(spark), scratch_lake(spark)))
+
+
+def quarantine_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that validation rejected for a slip of form, such as quoted numbers, read again leniently."""
+    lake = scratch_lake(spark)
+    accepted, rejected = screen(retained_log(data_dir).read(spark), lake)
+
+    def recover(feed: Feed) -> tuple[Feed, DataFrame]:
+        return feed, salvage(rejected, accepted[feed], feed, lake.versioned(f"{feed.table}_salvaged"))
+
+    records = _by_feed(dict(side_by_side(spark, recover, FEEDS)))
+    return records.select("feed", "id", *TICK, "verdict", "speed", "year", "wind_speed_kph", "severity")
 
 
 def conform_weather(spark: SparkSession, data_dir: str) -> DataFrame:

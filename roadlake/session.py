@@ -22,6 +22,8 @@ SETTINGS = {
     # Unlike the default INT96, microsecond timestamps carry statistics that scans can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting each expression's line of Python takes several calls to the JVM, in every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

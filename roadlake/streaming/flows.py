@@ -49,7 +49,8 @@ class Flow:
         """Process what has arrived and stop or, given an interval such as "10 seconds", keep going."""
         spark = self.rows.sparkSession
         self._check_folders(spark)
-        writer = self.rows.writeStream.outputMode(self.mode).option("checkpointLocation", self.checkpoint)
+        writer = self.rows.writeStream.queryName(self.output).outputMode(self.mode)
+        writer = writer.option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with default_settings(spark, _stream_settings(spark)):
             if self.handle is None:
@@ -99,22 +100,23 @@ def publish_stream(messages: DataFrame, broker: Broker, checkpoint: str, every:
 
 
 def _await(queries: Sequence[StreamingQuery], until: Callable[[list[bool]], bool]) -> None:
-    reported: set[tuple[str, int]] = set()
+    reported = {query.name: -1 for query in queries}
     while True:
         ended = [query.awaitTermination(_POLL_SECONDS) for query in queries]
         for query in queries:
-            _report_dropped_rows(query, reported)
+            _report_progress(query, reported)
         if until(ended):
             return
 
 
-def _report_dropped_rows(query: StreamingQuery, reported: set[tuple[str, int]]) -> None:
-    """Spark drops rows behind the watermark without a word; say so, once per batch."""
+def _report_progress(query: StreamingQuery, reported: dict[str, int]) -> None:
+    """Log each batch once, and warn of rows behind the watermark, which Spark drops without a word."""
     for progress in query.recentProgress:
-        dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-        if dropped and (query.id, progress.batchId) not in reported:
-            reported.add((query.id, progress.batchId))
-            _log.warning("query %s dropped %d rows of batch %d as too late", query.id, dropped, progress.batchId)
+        if progress.numInputRows and progress.batchId > reported[query.name]:
+            batch_id = reported[query.name] = progress.batchId
+            _log.info("%s: batch %d read %d rows", query.name, batch_id, progress.numInputRows)
+            if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+                _log.warning("%s: batch %d dropped %d rows as too late", query.name, batch_id, dropped)
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:

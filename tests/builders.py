@@ -100,6 +100,14 @@ def great_circle_km(a: Sequence[float], b: Sequence[float]) -> float:
     return 2 * 6371 * math.asin(min(math.dist(unit_vector(*a), unit_vector(*b)) / 2, 1))
 
 
+def forget_last_commit(checkpoint: str) -> None:
+    """Leave a checkpoint as if the job had died after writing its last batch but before noting so."""
+    commits = Path(checkpoint) / "commits"
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 class Log:
     """A folder of topics that a test fills one file at a time. Its `broker` reads one file per batch."""
 

@@ -12,14 +12,19 @@ from roadlake.session import build_session
 from roadlake.sources.lake import Lake
 from tests.builders import Log
 
+# Thousands of tiny jobs run faster without the optimising compiler.
+_SHORT_JOB_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms3g"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A small session whose zone is not UTC and whose Arrow batches are tiny, to expose reliance on either."""
     settings = {
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.extraJavaOptions": _SHORT_JOB_OPTIONS,
         "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "3",

@@ -7,7 +7,7 @@ from uuid import uuid4
 import pytest
 
 from roadlake.cli import main
-from roadlake.feeds import WEATHER
+from roadlake.feeds import VEHICLE, WEATHER
 from roadlake.plans.definitions import sql_definitions
 from roadlake.plans.registry import all_queries
 from roadlake.sources.topics import FolderBroker
@@ -41,6 +41,18 @@ def test_a_feed_can_come_from_another_topic_and_zone(log, lake):
     assert tuples(lake.read("positions_archive"), "payload") == [("no JSON",)]
 
 
+def test_slips_of_form_are_salvaged_from_the_quarantine(log, lake):
+    shouted = {key.upper(): value for key, value in record("shouted", speed=1).items()}
+    quoted = record("quoted", speed="2.5", year=2020.0, location="[1,2]")
+    garbled = record("garbled", speed="NaN", year=2020.5, location="no fix")
+    others = [record("quoted", speed="9"), record("resent", speed="1"), record("resent"), record(timestamp="soon"), "{"]
+    log.send(*(message(VEHICLE.topic, payload) for payload in (shouted, quoted, garbled, *others)))
+    main(["validate", "--topics", str(log.folder), "--lake", lake.root, "--feeds", "vehicle"])
+    main(["salvage", "--lake", lake.root, "--feeds", "vehicle"])
+    found = tuples(lake.read("vehicle_data_salvaged").orderBy("id"), "id", "speed", "year", "location")
+    assert found == [("garbled", None, None, None), ("quoted", 2.5, 2020, "[1,2]"), ("shouted", 1, None, None)]
+
+
 def test_a_lake_in_the_basic_layout_is_repaired_merged_and_republished(spark, log, lake, tmp_path):
     log.send(message(WEATHER.topic, record("a", wind_speed_kmh=5)))
     places = ["--lake", lake.root, "--feeds", "weather", "--topics"]

@@ -6,7 +6,6 @@ import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,7 +18,7 @@ from roadlake.sources.catalog import crawl
 from roadlake.streaming.flows import run
 from roadlake.streaming.landing import archive_topic, land_feeds, land_validated, read_quarantine, table_flow
 from roadlake.streaming.lateness import land_in_time
-from tests.builders import at, bag, message, record, tuples
+from tests.builders import at, bag, forget_last_commit, message, record, tuples
 
 
 def gps(record_id, seconds=0, arrives=0, partition=0, **fields):
@@ -30,14 +29,6 @@ def ids(rows):
     return Counter(record_id for (record_id,) in tuples(rows, "id"))
 
 
-def forget_last_commit(checkpoint):
-    """Leave a checkpoint as if the job had died after writing its last batch but before noting so."""
-    commits = Path(checkpoint) / "commits"
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 def test_every_message_lands_once_across_restarts_and_a_crash(log, lake):
     log.send(gps("a", 3600), gps("a", 3600), message(VEHICLE.topic, record("other")))
     assert ids(land_feeds(log.broker, lake, [GPS])[GPS]) == {"a": 2}
