@@ -23,7 +23,7 @@ def congestion(vehicle: DataFrame, free_flow_percent: int = 85) -> DataFrame:
     """Per block and UTC hour of day: the mean speed, and its ratio to the block's free-flow speed."""
     distinct = fixes(vehicle.where(is_possible("speed")), "speed").distinct()
     hour = utc_hour("timestamp").alias("hour_of_day")
-    samples = distinct.select(*grid_cell(BLOCK), hour, F.col("speed").cast("double"))
+    samples = materialize(distinct.select(*grid_cell(BLOCK), hour, F.col("speed").cast("double")))
     hourly = samples.groupBy(*CELL, "hour_of_day").agg(
         F.count("*").alias("samples"), F.avg("speed").alias("mean_speed")
     )

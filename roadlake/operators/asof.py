@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.clock import elapsed
-from roadlake.operators.frames import stack
+from roadlake.operators.frames import last_per_key, stack
 from roadlake.operators.sequences import Ordering, highest, lowest, running
 
 
@@ -22,7 +22,7 @@ def join_latest(rows: DataFrame, observations: DataFrame, keys: Sequence[str], m
     Both sides need non-null `keys` and `timestamp`. `match` is a struct of the observation's time
     and other columns, or null. Of observations at the same time, the greatest such struct wins.
     """
-    carried = _carry(rows, observations, keys, look_ahead=False)
+    carried = _carry(rows, last_per_key(observations, [*keys, "timestamp"], []), keys, look_ahead=False)
     age = elapsed("_before.timestamp", "timestamp")
     return carried.select(*rows.columns, F.when(age <= max_age, F.col("_before")).alias("match"))
 

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from roadlake.functions.columns import ColumnLike, all_of
 
+_BROADCAST_BYTES = 8 << 20
+
 
 def flatten(rows: DataFrame, record: ColumnLike, keep: Sequence[ColumnLike] = ()) -> DataFrame:
     """Lift the fields of a struct to top-level columns, after the columns in `keep`.
@@ -32,6 +34,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Have a stored table broadcast in a join if its files take at most 8 MiB; a larger one is shuffled."""
+    return F.broadcast(stored) if input_bytes(stored) <= _BROADCAST_BYTES else stored
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null for a column that a frame lacks."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -126,14 +126,13 @@ def chains(links: DataFrame) -> DataFrame:
     while not state.where("moved").isEmpty():
         offered = F.col("start").withField("place", F.col("start.place") + span)
         behind = state.select(F.col("arc").alias("back"), F.col("back").alias("further"), offered.alias("offered"))
-        state = cut_lineage(
-            state.join(behind, "back", "left").select(
-                "arc",
-                F.col("further").alias("back"),
-                F.least("start", "offered").alias("start"),
-                F.coalesce(F.col("offered") < F.col("start"), F.lit(False)).alias("moved"),
-            )
+        jumped = state.join(behind, "back").select(
+            "arc",
+            F.col("further").alias("back"),
+            F.least("start", "offered").alias("start"),
+            (F.col("offered") < F.col("start")).alias("moved"),
         )
+        state = cut_lineage(stack([jumped, state.where(F.isnull("back")).withColumn("moved", F.lit(False))]))
         span *= 2
 
     # Every chain has been walked from both ends; keep the walk that starts with the lesser link.

@@ -18,7 +18,7 @@ from roadlake.sources.scratch import materialize
 
 DEFAULT_PLANNED_STEPS = 100
 STEPS = Ordering(("journey_id",), ("step_no",), width=10_000)
-_TICKS_PER_SALT = 10_000
+_TICKS_PER_SALT = 1_000
 _AXES = {"latitude": "lat", "longitude": "lon"}
 
 

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.clock import elapsed, slot
 from roadlake.functions.geo import EARTH_RADIUS_KM, position, unit_vector
-from roadlake.sources.scratch import cut_lineage
+from roadlake.operators.frames import broadcast_if_small
+from roadlake.sources.scratch import materialize
 
 BOX = ["_band", "_column", "_slot"]
 ROWS_PER_SHARD = 2_000
-_BROADCAST_BOXES = 500_000
 # Widens every reach a little, so that rounding cannot hide a pair at exactly the limit.
 _SLACK = 1 + 1e-9
 
@@ -122,12 +122,9 @@ def sharded_join(
     """
     visitor, host = owners or (F.lit("probe"), F.lit("placed"))
     is_pair = test & (visitor != host)
-    crowded = cut_lineage(_crowded_keys(placed.select(*keys, host.alias("_owner")), keys))
-    crowded_count = crowded.count()
-    if not crowded_count:
+    crowded = broadcast_if_small(materialize(_crowded_keys(placed.select(*keys, host.alias("_owner")), keys)))
+    if crowded.isEmpty():
         return probes.join(placed.hint("merge"), keys).where(is_pair)
-    if crowded_count <= _BROADCAST_BOXES:
-        crowded = F.broadcast(crowded)
 
     busiest, own, common = F.col("_busiest"), F.col("_own_shards"), F.coalesce("_common_shards", F.lit(1))
     spread = F.xxhash64(*placed.columns)

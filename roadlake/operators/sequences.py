@@ -17,7 +17,7 @@ from pyspark.sql.types import TimestampType
 
 from roadlake.functions.clock import MINUTE, elapsed, slot
 from roadlake.functions.columns import ColumnLike, column, floor_div
-from roadlake.operators.frames import input_bytes
+from roadlake.operators.frames import input_bytes, require
 from roadlake.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -48,6 +48,11 @@ class Ordering:
         time. So if the input is more than one task could sort, by default 4 GiB, periods are cut
         further into ranges of equal row counts, at the price of one shuffle and a written copy.
         """
+        # A join on the slices would infer this filter for only one of its sides. Stated here, it
+        # leaves both sides' plans equal, so that Spark computes a shuffled input once for the two.
+        return require(self._with_slice(rows), *self.keys, SLICE)
+
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
         lead = self.order[0]
         if rows.schema[lead].dataType != TimestampType():
             return rows.withColumn(SLICE, floor_div(lead, self.width))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from roadlake.feeds import FEEDS, Feed
+from roadlake.operators.frames import broadcast_if_small
 from roadlake.sources import files
 
 
@@ -43,4 +44,5 @@ def stream_parquet(
 
 def read_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every journey with the columns of its route, null if that is unknown."""
-    return read_table(spark, data_dir, "journeys").join(read_table(spark, data_dir, "routes"), "route_id", "left")
+    routes = broadcast_if_small(read_table(spark, data_dir, "routes"))
+    return read_table(spark, data_dir, "journeys").join(routes, "route_id", "left")

@@ -18,6 +18,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlake.operators.frames import broadcast_if_small
 from roadlake.session import default_settings
 from roadlake.sources.datasets import stream_parquet, table_path
 from roadlake.sources.scratch import materialize
@@ -125,7 +126,8 @@ class FolderBroker(Broker):
         offset = F.col("msg_offset")
         start = F.coalesce(F.min(F.when(F.col("broker_time") >= since, offset)), F.max(offset) + 1)
         starts = materialize(self.read(spark, *topics).groupBy(*PARTITION).agg(start.alias("start")))
-        return messages.join(starts, list(PARTITION), "left").where(offset >= F.coalesce("start", offset)).drop("start")
+        marked = messages.join(broadcast_if_small(starts), list(PARTITION), "left")
+        return marked.where(offset >= F.coalesce("start", offset)).drop("start")
 
     def publish(self, messages: DataFrame) -> None:
         """Append one file per task and topic.

@@ -62,6 +62,13 @@ def test_nothing_is_broadcast_or_gathered_in_one_task(plan_of, name):
     assert not re.search("Broadcast|SinglePartition", plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["event_clock", "ingest_delay_profile", "position_jumps", "track_simplify"])
+def test_rows_and_slice_summaries_share_one_scan_of_the_input(spark, data_dir, name):
+    result = all_queries()[name](spark, data_dir)
+    result.toArrow()
+    assert "ReusedExchange" in physical_plan(result)
+
+
 def test_filters_reach_the_scan(spark, data_dir, plan_of):
     assert "EqualTo(topic,weather_topic)" in plan_of("conform_weather")
     assert "LessThanOrEqual(speed,250.0)" in plan_of("stop_detection")
