@@ -18,7 +18,8 @@ def correlate(records: Mapping[Feed, DataFrame], how: str = "inner") -> DataFram
 
     With `how="left"`, every record of the first feed stays, even one without device or time.
     Streams must have a watermark on `timestamp`. All joins share one partitioning, and since time
-    is part of the key, a busy device does not skew it.
+    is part of the key, a busy device does not skew it. Should one tick hold much of a table, as
+    after a mass clock reset, adaptive execution splits it under the session's recommended settings.
     """
     first, *others = [_prefixed(rows, feed.name) for feed, rows in records.items()]
     joined = reduce(lambda wide, other: wide.join(other, list(TICK), how), others, require(first, *TICK))

@@ -6,14 +6,18 @@ one iteration. Only counts and sums leave the executors.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.columns import salt
-from roadlake.operators.frames import spread_lookup, stack
+from roadlake.operators.frames import input_bytes, spread_lookup, stack
 from roadlake.sources.scratch import cut_lineage, materialize
 
 _HOPS_PER_CHECKPOINT = 4
+_EDGE_BYTES_PER_TASK = 16 << 20
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -66,15 +70,27 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     flows = materialize(stack([flows, nodes.selectExpr("node", "node AS target", "0D AS share")]))
     count = nodes.count()
     scores = nodes.withColumn("score", F.lit(1 / max(count, 1)))
-    for _ in range(iterations if count else 0):
-        sent = scores.join(flows, "node").groupBy(F.col("target").alias("node"))
-        received = cut_lineage(sent.agg((F.sum(F.col("score") * F.col("share")) * damping).alias("score")))
-        # Whatever did not travel along an edge is shared evenly.
-        remainder = 1 - received.agg(F.sum("score")).first()[0]
-        scores = received.withColumn("score", F.col("score") + remainder / count)
+    with _kept_partitioned(flows, "node") as flows:
+        for _ in range(iterations if count else 0):
+            sent = scores.join(flows, "node").groupBy(F.col("target").alias("node"))
+            received = cut_lineage(sent.agg((F.sum(F.col("score") * F.col("share")) * damping).alias("score")))
+            # Whatever did not travel along an edge is shared evenly.
+            remainder = 1 - received.agg(F.sum("score")).first()[0]
+            scores = received.withColumn("score", F.col("score") + remainder / count)
     return scores
 
 
+@contextmanager
+def _kept_partitioned(edges: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Stored edges, shuffled and sorted by their join key once rather than in every iteration."""
+    partitions = 1 + input_bytes(edges) // _EDGE_BYTES_PER_TASK
+    kept = edges.repartition(partitions, key).sortWithinPartitions(key).persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def cheapest_paths(edges: DataFrame, budget: int) -> DataFrame:
     """`source`, `target`, least `cost` and fewest `hops` at that cost, for all pairs within `budget`.
 

@@ -9,16 +9,38 @@ their partition, so a later batch never brings an earlier one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.clock import interval
 from roadlake.operators.frames import stack
+from roadlake.sources.tables import BatchTable
 from roadlake.sources.topics import ARRIVAL
+from roadlake.streaming.flows import Flow, save_state
 
 COPIES = "_copies"
 
 
+def first_copies_flow(
+    records: DataFrame,
+    table: BatchTable,
+    checkpoint: str,
+    forget_after: int | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Flow:
+    """The flow that passes the first record of each id through `prepare` and appends it to `table`."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if table.has(batch_id):
+            save_state(batch)
+        else:
+            table.append(prepare(first_of_new_ids(batch)), batch_id)
+
+    return Flow(with_id_counts(records, forget_after), table.path, checkpoint, handle, mode="update", reads_once=True)
+
+
 def with_id_counts(records: DataFrame, forget_after: int | None = None, among: Column | None = None) -> DataFrame:
     """The stream of records, plus rows with only an `id` and its `COPIES` so far. Run it in update mode.
 

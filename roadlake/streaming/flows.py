@@ -36,6 +36,7 @@ class Flow:
             the rows are appended to `output` as Parquet, exactly once.
         mode: The output mode.
         partition_by: Columns to partition appended Parquet by.
+        reads_once: Promises that `handle` computes every batch exactly once, which spares caching it.
     """
 
     rows: DataFrame
@@ -44,6 +45,7 @@ class Flow:
     handle: BatchHandler | None = None
     mode: str = "append"
     partition_by: Sequence[str] = ()
+    reads_once: bool = False
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop or, given an interval such as "10 seconds", keep going."""
@@ -55,7 +57,7 @@ class Flow:
         with default_settings(spark, _stream_settings(spark)):
             if self.handle is None:
                 return writer.format("parquet").partitionBy(*self.partition_by).start(self.output)
-            return writer.foreachBatch(self._handle_once).start()
+            return writer.foreachBatch(self.handle if self.reads_once else self._handle_cached).start()
 
     def _check_folders(self, spark: SparkSession) -> None:
         """Output is numbered by batch, so a fresh checkpoint would have its first batches silently skipped."""
@@ -67,16 +69,21 @@ class Flow:
                 "restore the checkpoint or write to a new table"
             )
 
-    def _handle_once(self, batch: DataFrame, batch_id: int) -> None:
+    def _handle_cached(self, batch: DataFrame, batch_id: int) -> None:
         """Compute the batch exactly once, so that state is committed however often the handler reads it."""
         batch.persist()
         try:
-            batch.write.format("noop").mode("append").save()
+            save_state(batch)
             self.handle(batch, batch_id)
         finally:
             batch.unpersist()
 
 
+def save_state(batch: DataFrame) -> None:
+    """Compute a micro-batch and discard its rows. A stream's state is only saved by computing them."""
+    batch.write.format("noop").mode("append").save()
+
+
 def run(*stages: Sequence[Flow], every: str | None = None) -> None:
     """Run a job whose stages each read what the one before wrote. The flows of a stage run at once.
 

@@ -16,7 +16,7 @@ from roadlake.operators.lag import HIGH_WATER, with_lag
 from roadlake.sources.lake import Lake
 from roadlake.sources.tables import BatchTable
 from roadlake.sources.topics import ARRIVAL, PARTITION, Broker
-from roadlake.streaming.dedupe import first_of_new_ids, with_id_counts
+from roadlake.streaming.dedupe import first_copies_flow
 from roadlake.streaming.flows import Flow, run
 
 
@@ -41,14 +41,10 @@ def land_in_time(
         seen = times if earlier is None else stack([times, earlier])
         marks.append(seen.groupBy(*PARTITION).agg(F.max(HIGH_WATER).alias(HIGH_WATER)), batch_id)
 
-    def drop_repeats(batch: DataFrame, batch_id: int) -> None:
-        table.append(first_of_new_ids(batch), batch_id)
-
     records = require(decode(broker.stream(spark, feed.topic), feed.fields, ["topic", *ARRIVAL]), "id", "timestamp")
-    survivors = with_id_counts(in_time.stream(records.schema), forget_ids_after)
     run(
         [Flow(records, in_time.path, lake.checkpoint(f"{feed.table}_in_time"), drop_late)],
-        [Flow(survivors, table.path, lake.checkpoint(feed.table), drop_repeats, mode="update")],
+        [first_copies_flow(in_time.stream(records.schema), table, lake.checkpoint(feed.table), forget_ids_after)],
         every=every,
     )
     return table.read(records.schema)

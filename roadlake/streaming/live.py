@@ -21,7 +21,7 @@ from roadlake.operators.frames import require
 from roadlake.sources.lake import Lake
 from roadlake.sources.tables import BatchTable
 from roadlake.sources.topics import ARRIVAL, Broker
-from roadlake.streaming.dedupe import first_of_new_ids, with_id_counts
+from roadlake.streaming.dedupe import first_copies_flow
 from roadlake.streaming.flows import BatchHandler, Flow, run
 
 END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
@@ -85,13 +85,13 @@ class LiveJob:
         decoded = decode(self.broker.stream(self.lake.spark, feed.topic), [*HEADER, *fields], keep=ARRIVAL)
         timely = require(decoded, "id", "device_id").where(F.abs(elapsed("timestamp", "broker_time")) <= feed.delay)
 
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            if staged.has(_LAST_BATCH) and not batch.isEmpty():
+        def admit(firsts: DataFrame) -> DataFrame:
+            if staged.has(_LAST_BATCH) and not firsts.isEmpty():
                 raise RuntimeError(f"{self.table} was drained, but {feed.topic} has new messages")
-            staged.append(prepare(first_of_new_ids(batch).drop(*ARRIVAL)), batch_id)
+            return prepare(firsts.drop(*ARRIVAL))
 
-        counted = with_id_counts(timely, self.settings.forget_ids_after)
-        self._cleaning.append(Flow(counted, staged.path, self.lake.checkpoint(name), handle, mode="update"))
+        checkpoint = self.lake.checkpoint(name)
+        self._cleaning.append(first_copies_flow(timely, staged, checkpoint, self.settings.forget_ids_after, admit))
         schema = prepare(timely.drop(*ARRIVAL)).schema
         return with_event_time(staged.stream(schema), self.settings.patience(feed))
 

@@ -28,7 +28,7 @@ def silent_senders(broker: Broker, lake: Lake, every: str | None = None, after:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         messages = batch.selectExpr("sender", "broker_time AS start", "broker_time AS end")
-        known = lifetimes.read_batch(batch_id - 1) or messages.limit(0)
+        known = lifetimes.read_batch(batch_id - 1) if batch_id else messages.limit(0)
         # Messages without a sender move the clock too, so they have a lifetime of their own.
         lifetimes.append(_span(stack([messages, known])), batch_id)
         times = stack([messages, known.drop("start")])

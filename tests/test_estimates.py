@@ -63,6 +63,17 @@ def test_speed_quantiles_are_near_their_ranks(spark, data_dir):
     assert not groups
 
 
+def test_speed_quantiles_of_a_group_far_larger_than_its_summary(spark):
+    gps = spark.range(300_000).selectExpr(
+        "elt(int(id % 3) + 1, ' Private', '', NULL) AS vehicle_type",
+        "timestamp_seconds(id % 3600) AS timestamp",
+        "float(if(id < 250000, id * 7919 % 250000 / 1000, 655.35)) AS speed",
+    )
+    [(kind, hour, count, *quantiles)] = tuples(sketches.speed_quantiles(gps))
+    assert (kind, hour, count) == ("private", 0, 250_000)
+    assert quantiles == pytest.approx([125, 212.5, 247.5], abs=0.005 * 250)
+
+
 def assert_heavy_senders(found, messages):
     exact, totals = bag(messages.where("sender IS NOT NULL"), "topic", "sender"), Counter()
     for (topic, _), count in exact.items():

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from roadlake.functions.measures import RANGES
+from roadlake.models.arrival_time import predict_remaining
 from roadlake.models.driving_styles import HABITS, driving_styles
-from roadlake.models.missing_labels import CONDITIONS, rate_severity
+from roadlake.models.missing_labels import CONDITIONS, name_conditions, rate_severity
 from roadlake.models.speed_forecast import forecast_speeds
 from roadlake.plans.learning import queries
 from tests.builders import at, frame, tuples
 from tests.odd_tables import write_with_odd_rows
 
 READINGS = "device_id string, timestamp timestamp, speed float"
+HEADER = "id string, device_id string, timestamp timestamp"
+REPORTS = f"{HEADER}, type string, severity int, description string"
 
 
 @pytest.fixture(scope="module")
@@ -65,8 +70,7 @@ def test_a_classifier_beats_the_commonest_label(spark, data_dir, query, target,
 
 
 def test_a_saved_classifier_that_saw_one_label_predicts_it_without_training_rows(spark, tmp_path):
-    columns = "id string, device_id string, timestamp timestamp, type string, severity int, description string"
-    reports = frame(spark, columns, [("old", "u", at(0), "fire", 3, "smoke"), ("new", "u", at(9), None, None, "")])
+    reports = frame(spark, REPORTS, [("old", "u", at(0), "fire", 3, "smoke"), ("new", "u", at(9), None, None, "")])
     for rows in (reports, reports.where("id = 'new'")):
         assert tuples(rate_severity(rows, at(5), str(tmp_path / "model")), "id", "predicted_severity") == [("new", 3)]
 
@@ -82,3 +86,68 @@ def test_four_driving_styles_explain_most_of_the_variance(spark, data_dir):
 def test_devices_that_drive_alike_share_a_style(spark):
     rows = [(device, at(n), n) for device, count in {"a": 20, "b": 20, "too few": 19}.items() for n in range(count)]
     assert sorted(tuples(driving_styles(frame(spark, READINGS, rows)), "device_id", "style")) == [("a", 0), ("b", 0)]
+
+
+def test_planted_driving_styles_are_told_apart(spark):
+    rng = random.Random(1)
+    styles = {"slow": [20, 22], "fast": [100, 102], "erratic": [20, 100], "stopping": [0, 0, 30]}
+    rows = [
+        (f"{name}-{n}", at(tick), speed and speed + rng.random())
+        for name, speeds in styles.items()
+        for n in range(10)
+        for tick, speed in enumerate([*speeds * 12, None, math.nan, 655.35])
+    ]
+    found = tuples(driving_styles(frame(spark, READINGS, [*rows, *rows[::7], (None, None, 5)])), "device_id", "style")
+    assert sorted(style for _, style in {(device.split("-")[0], style) for device, style in found}) == [0, 1, 2, 3]
+
+
+def test_only_readings_that_directly_follow_another_are_forecast(spark):
+    speeds = [(0, 10), (120, 20), (120, 30), (120, 999), (150, math.nan), (240.5, 40), (270, None), (300, 50)]
+    rows = [*(("unit", at(seconds), speed) for seconds, speed in speeds), ("other", at(1), 5), (None, at(2), 5)]
+    forecast = forecast_speeds(frame(spark, READINGS, rows * 2), at(0)).orderBy("timestamp")
+    assert tuples(forecast) == [("unit", at(120), 30, 10), ("unit", at(300), 50, 40)]
+
+
+def test_steady_journeys_get_their_remaining_time(spark):
+    plans, ticks, expected = [], [], {}
+    for journey in range(12):
+        start, step = 10_000 * journey, 50 + 10 * (journey % 5)
+        plans.append((journey, at(start), 0, 0, 0.2, 0))
+        # Logging starts early and runs on past the destination, which the twentieth step reaches.
+        ticks += [(100 * journey + n, journey, at(start + step * n), n / 100, 0, 4003 / step) for n in range(-2, 25)]
+        ticks += [(100 * journey + 50, journey, at(start), 999, 0, 1), (100 * journey + 51, journey, None, 1, 0, None)]
+        expected |= {100 * journey + n: step * (20 - n) for n in range(20) if journey >= 8}
+    route = "origin_lat double, origin_lon double, dest_lat double, dest_lon double"
+    fix = "timestamp timestamp, latitude double, longitude double, speed double"
+    logged = frame(spark, f"tick_id long, journey_id long, {fix}", ticks + ticks[::5])
+    planned = frame(spark, f"journey_id long, start_time timestamp, {route}", plans)
+    cases = predict_remaining(logged, planned, at(80_000))
+    assert sorted(tuples(cases, "tick_id", "remaining_s")) == sorted(expected.items())
+    assert dict(tuples(cases, "tick_id", "predicted_s")) == pytest.approx(expected, abs=5)
+
+
+def test_severity_is_learnt_from_words_at_the_end_of_a_long_description(spark):
+    endings = {1: "nobody hurt", 2: "ONE LANE shut", 3: "人 trapped"}
+    reports = [
+        (f"{n}-{level}", None, at(n), "Accident", level, f"{'as reported, ' * (n % 3 * 900)}\n{ending}")
+        for n in range(30)
+        for level, ending in endings.items()
+    ]
+    odd = [("untold", "u", at(25), "", 1, None), ("untimed", "u", None, "", 1, "x"), ("nine", "u", at(0), "", 9, "x")]
+    rated = rate_severity(frame(spark, REPORTS, reports * 2 + odd), at(20))
+    assert sorted(tuples(rated, "id", "predicted_severity")) == [(row[0], row[4]) for row in reports[60:]]
+
+
+def test_conditions_are_learnt_despite_missing_and_impossible_measures(spark):
+    rng = random.Random(2)
+    typical = {" Sunny": (40, 0), "CLOUDY": (80, 0), "Rainy ": (80, 5), "Thunderstorm": (80, 30)}
+    rows = [
+        (f"{n}", "u", at(n), name, rng.choice([25, -127, None]), humidity, rain + rng.random(), None, math.nan)
+        for n in range(60)
+        for name, (humidity, rain) in typical.items()
+    ]
+    measures = ", ".join(f"{name} float" for name in RANGES if name != "speed")
+    weather = frame(spark, f"{HEADER}, condition string, {measures}", [*rows, ("blank", None, at(99), "hail")])
+    named = Counter(tuples(name_conditions(weather, at(50)), "label", "predicted_label"))
+    assert [named.pop((name, name)) for name in CONDITIONS] == [10] * 4
+    assert [(label, guess in CONDITIONS) for label, guess in named] == [(None, True)]

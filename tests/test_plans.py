@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadlake.analytics.weather import heavy_rain
-from roadlake.feeds import VEHICLE
+from roadlake.feeds import GPS, VEHICLE, WEATHER
+from roadlake.operators.correlation import correlate
 from roadlake.operators.decoding import ingest
 from roadlake.plans.registry import all_queries
 from roadlake.sources.datasets import read_table
@@ -69,6 +71,20 @@ def test_rows_and_slice_summaries_share_one_scan_of_the_input(spark, data_dir, n
     assert "ReusedExchange" in physical_plan(result)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_tick_that_holds_half_of_a_feed_is_split_in_every_join(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "20")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    ticks = session.range(20_000).selectExpr("'unit' device_id", "timestamp_seconds(id) timestamp", "md5(hex(id)) id")
+    reset = ticks.withColumn("timestamp", F.least("timestamp", F.timestamp_seconds(F.lit(10_000))))
+    wide = correlate({VEHICLE: reset, GPS: ticks, WEATHER: ticks}, how)
+    assert wide.toArrow().num_rows == 20_000
+    assert len(re.findall(r"\(\d+\) SortMergeJoin\(skew=true\)", physical_plan(wide))) == 2
+
+
 def test_filters_reach_the_scan(spark, data_dir, plan_of):
     assert "EqualTo(topic,weather_topic)" in plan_of("conform_weather")
     assert "LessThanOrEqual(speed,250.0)" in plan_of("stop_detection")
