@@ -19,6 +19,7 @@ from roadlake.operators.frames import require, stack
 from roadlake.operators.lag import LOG, with_lag
 from roadlake.operators.percentiles import FREQUENCY, percentiles
 from roadlake.operators.sequences import with_previous
+from roadlake.session import default_settings
 from roadlake.sources.scratch import materialize
 from roadlake.sources.topics import PARTITION
 
@@ -118,9 +119,11 @@ def schema_drift(messages: DataFrame, tables: Mapping[Feed, DataFrame]) -> DataF
     texts = messages.select("topic", "broker_time", payload_text().alias("text"))
     values = F.when(is_object(text), parse_entries(text, "variant"))
     types = F.transform_values(values, lambda key, value: json_type(value, parse_entries(text, "string")[key]))
-    shapes = texts.groupBy("topic", F.map_entries(types).alias("entries")).agg(
+    counted = texts.groupBy("topic", F.map_entries(types).alias("entries")).agg(
         F.count("*").alias("messages"), F.min("broker_time").alias("first"), F.max("broker_time").alias("last")
     )
+    with default_settings(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        shapes = materialize(counted)
     once_per_key = F.filter(entries, lambda entry, place: F.array_position(entries["key"], entry["key"]) == place + 1)
     fields = shapes.select("*", F.inline(once_per_key).alias("field", "json_type"))
     seen = fields.groupBy("topic", "field", "json_type").agg(

@@ -76,7 +76,8 @@ def has_non_string(text: Column, parsed: Column, keys: Sequence[str]) -> Column:
     doubtful = any_of(parsed[key].rlike(_OTHER_VALUE) for key in keys)
     entries = F.map_entries(parse_entries(text, "variant"))
     found = F.exists(entries, lambda e: e["key"].isin(*keys) & ~F.schema_of_variant(e["value"]).isin("STRING", "VOID"))
-    return F.when(doubtful, found).otherwise(False)
+    # Variants refuse a nested object that repeats a key; that is no string either.
+    return F.when(doubtful, F.coalesce(found, F.lit(True))).otherwise(False)
 
 
 def is_json_string(value: Column) -> Column:

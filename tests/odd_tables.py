@@ -50,6 +50,7 @@ _ODD_PAYLOADS = (
     '{"id": "a"}{"id": "b"}',
     "{'id': 'a'}",
     b'{"id": "\xff"}',
+    '{"id": "a", "device_id": {"twice": 1, "twice": 2}}',
     {"ID": "upper case"},
     record("odd-1", speed="12", year=2020.5, severity=2.5, alarm="true", pressure_kpa=[1, "2"]),
     record("odd-2", 1, speed=90, year=2**31, severity=" HIGH ", location=[1.5, None], pressure_kpa=[1, None]),

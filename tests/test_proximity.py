@@ -49,6 +49,13 @@ def test_every_close_pair_is_found_once(spark, monkeypatch, rows_per_shard, diff
     assert bag(found.selectExpr("a.n AS one", "b.n AS other")) == expected
 
 
+def test_an_owner_that_fills_a_box_is_not_compared_with_itself(spark):
+    crowd = spark.range(200_001).selectExpr(
+        "id = 0 AS owner", "timestamp_micros(id) AS timestamp", "id / 2e8 AS latitude", "0.001D AS longitude"
+    )
+    assert proximity.nearby_pairs(crowd, crowd, RADIUS_KM, HORIZON_S * SECOND, different="owner").count() == 200_000
+
+
 def found_clusters(spark, events):
     members = defaultdict(set)
     clustered = with_clusters(frame(spark, COLUMNS, events), RADIUS_KM, HORIZON_S * SECOND, same=["owner"])
