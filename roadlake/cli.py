@@ -12,6 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from roadlake.feeds import FEEDS, Feed
+from roadlake.functions.clock import HOUR
 from roadlake.jobs.maintenance import backfill, compact_by_day, merge_backlog
 from roadlake.jobs.publishing import ImageStore, publish_ticks, republish
 from roadlake.jobs.salvage import salvage
@@ -56,7 +57,8 @@ def _land(args: Namespace) -> None:
 
 def _validate(args: Namespace) -> None:
     """Land each valid record once, with all its fields, and quarantine the other messages."""
-    land_validated(_broker(args), _lake(args), args.feeds, every=args.every, source_tz=args.source_tz)
+    options = {"every": args.every, "forget_ids_after": args.forget_ids_after, "source_tz": args.source_tz}
+    land_validated(_broker(args), _lake(args), args.feeds, **options)
 
 
 def _salvage(args: Namespace) -> None:
@@ -77,7 +79,8 @@ def _live(args: Namespace) -> None:
     if args.table in _BOARD_JOBS:
         table = _BOARD_JOBS[args.table](_broker(args), _lake(args), args.every)
     else:
-        table = _EVENT_TIME_JOBS[args.table](_broker(args), _lake(args), LiveSettings(args.every, args.drain))
+        settings = LiveSettings(args.every, args.drain, forget_ids_after=args.forget_ids_after)
+        table = _EVENT_TIME_JOBS[args.table](_broker(args), _lake(args), settings)
     _deliver(table, args)
 
 
@@ -156,14 +159,14 @@ def _parser() -> ArgumentParser:
     land = add(_land, *streaming, _feed_options, _zone_options)
     land.add_argument("--lossless", action="store_true", help="keep every sent field")
     land.add_argument("--by-day", action="store_true", help="partition the tables by event date")
-    add(_validate, *streaming, _feed_options, _zone_options)
+    add(_validate, *streaming, _feed_options, _zone_options, _state_options)
     add(_salvage, _lake_options, _feed_options, _zone_options)
 
     replay = add(_replay, *streaming)
     replay.add_argument("topic")
     replay.add_argument("--since", type=_instant, help="ISO-8601 broker time; UTC unless it has an offset")
 
-    live = add(_live, *streaming, _output_options)
+    live = add(_live, *streaming, _state_options, _output_options)
     live.add_argument("table", choices=[*_EVENT_TIME_JOBS, *_BOARD_JOBS])
     live.add_argument("--drain", action="store_true", help="the topics have ended: emit what is still open")
 
@@ -197,6 +200,11 @@ def _trigger_options(parser: ArgumentParser) -> None:
     parser.add_argument("--every", help='keep running at an interval such as "10 seconds"; by default, catch up')
 
 
+def _state_options(parser: ArgumentParser) -> None:
+    memory = "how long record ids are remembered to drop repeats; by default for good"
+    parser.add_argument("--forget-ids-after", type=_hours, metavar="HOURS", help=memory)
+
+
 def _feed_options(parser: ArgumentParser) -> None:
     parser.add_argument("--feeds", type=_feed, nargs="+", default=FEEDS, metavar="FEED[=TOPIC]", help="default: all")
 
@@ -232,6 +240,10 @@ def _option(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _hours(text: str) -> int:
+    return int(float(text) * HOUR)
+
+
 def _instant(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=UTC)

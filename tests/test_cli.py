@@ -7,7 +7,7 @@ from uuid import uuid4
 import pytest
 
 from roadlake.cli import main
-from roadlake.feeds import VEHICLE, WEATHER
+from roadlake.feeds import GPS, VEHICLE, WEATHER
 from roadlake.plans.definitions import sql_definitions
 from roadlake.plans.registry import all_queries
 from roadlake.sources.topics import FolderBroker
@@ -66,6 +66,16 @@ def test_a_lake_in_the_basic_layout_is_repaired_merged_and_republished(spark, lo
     assert tuples(FolderBroker(str(tmp_path / "again")).read(spark), "topic", "msg_key") == [(WEATHER.topic, b"a")]
 
 
+def test_ids_count_again_once_they_are_forgotten_and_progress_is_logged(log, lake, caplog):
+    for name, seconds in [("a", 0), ("a", 60), ("b", 10 * 3600), ("c", 11 * 3600), ("a", 12 * 3600)]:
+        log.send(message(GPS.topic, record(name, seconds), seconds))
+    places = ["--topics", str(log.folder), "--lake", lake.root, "--option", "maxFilesPerTrigger=1"]
+    main(["live", "driving_sessions", *places, "--drain", "--forget-ids-after", "1"])
+    sessions = sorted(tuples(lake.read("driving_sessions"), "started_at", "records"))
+    assert sessions == [(at(hour * 3600), 1) for hour in (0, 10, 11, 12)]
+    assert "driving_sessions: batch 0 read" in caplog.text
+
+
 def test_a_ready_made_query_writes_its_result(spark, samples, tmp_path):
     main(["query", "delivery_summary", "--data", str(samples / "sf0.001"), "--output", str(tmp_path / "result")])
     expected = run_sql(samples / "sf0.001", sql_definitions()["delivery_summary"])
