@@ -78,3 +78,10 @@ def spread_lookup(
     salted = facts.withColumn("_salt", F.xxhash64(spread))
     copies = salted.select(*keys, "_salt").distinct().join(details, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def stored_lookup(facts: DataFrame, stored: DataFrame, keys: Sequence[str], spread: Column) -> DataFrame:
+    """A left `spread_lookup` in a stored table, which is broadcast instead if its files take at most 8 MiB."""
+    if input_bytes(stored) <= _BROADCAST_BYTES:
+        return facts.join(F.broadcast(stored), list(keys), "left")
+    return spread_lookup(facts, stored, keys, spread)

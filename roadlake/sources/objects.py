@@ -39,7 +39,7 @@ def write_objects(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _write_batches(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    system, root = _open_folder(folder)
+    system, root = open_folder(folder)
 
     def put(name: str, content: bytes) -> tuple[int, str]:
         path = f"{root}/{quote(name, safe='')}"
@@ -59,7 +59,7 @@ def _write_batches(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[p
             yield described.append_column("sha256", pa.array(digests, pa.string()))
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a Hadoop URI."""
     scheme, _, rest = folder.partition(":")
     if scheme == "file":

@@ -136,6 +136,8 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+        # Each open store would otherwise reserve megabytes of disk that it may never fill.
+        f"{_STATE}.rocksdb.allowFAllocate": "false",
         # Saves a read before every write of state, and a join then opens one store rather than four.
         f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.streaming.join.stateFormatVersion": "3",
