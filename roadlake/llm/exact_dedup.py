@@ -44,10 +44,10 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def _stored_at(docs: DataFrame) -> str | None:
     """The Parquet file or folder of which `docs` is a plain read, which can be streamed where it lies."""
-    paths = [unquote(path) for path in docs.inputFiles()]
-    if paths and paths[0].endswith(".parquet"):
-        for path in (paths[0], paths[0].rpartition("/")[0]):
-            if docs.sameSemantics(docs.sparkSession.read.schema(docs.schema).parquet(path)):
+    paths = sorted(docs.inputFiles())
+    if paths and paths[0].endswith(".parquet") and docs._jdf.queryExecution().analyzed().children().isEmpty():
+        for path in map(unquote, (paths[0], paths[0].rpartition("/")[0])):
+            if sorted(docs.sparkSession.read.schema(docs.schema).parquet(path).inputFiles()) == paths:
                 return path
     return None
 
