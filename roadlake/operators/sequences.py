@@ -17,12 +17,13 @@ from pyspark.sql.types import TimestampType
 
 from roadlake.functions.clock import MINUTE, elapsed, slot
 from roadlake.functions.columns import ColumnLike, column, floor_div
-from roadlake.operators.frames import input_bytes, require
-from roadlake.sources.scratch import materialize
+from roadlake.operators.frames import require
 
 SLICE = "_slice"
-RANGE_SLICES_ABOVE = "spark.roadlake.rangeSlicesAboveBytes"
-_ONE_TASK_BYTES = 4 << 30
+SLICE_ROWS = "spark.roadlake.sliceRows"
+_SLICE_ROWS = 10_000
+_CUT_BITS = 9
+_MOST_CUTS = 200_000
 
 PairFunction = Callable[[Column, Column], Column]
 
@@ -44,9 +45,9 @@ class Ordering:
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add `SLICE`, a number that never falls along a sequence. No slice spans more than `width`.
 
-        That bounds the rows of a slice of integers, but any number of rows can share a period of
-        time. So if the input is more than one task could sort, by default 4 GiB, periods are cut
-        further into ranges of equal row counts, at the price of one shuffle and a written copy.
+        That bounds the rows of a slice of integers, but any number of rows can share a period of time.
+        So a sample counts the rows of each period, and an overfull one is cut at the sampled rows, into
+        slices of about `spark.roadlake.sliceRows` rows or into as many as are allowed. Ties stay together.
         """
         # A join on the slices would infer this filter for only one of its sides. Stated here, it
         # leaves both sides' plans equal, so that Spark computes a shuffled input once for the two.
@@ -56,11 +57,32 @@ class Ordering:
         lead = self.order[0]
         if rows.schema[lead].dataType != TimestampType():
             return rows.withColumn(SLICE, floor_div(lead, self.width))
-        period = slot(lead, self.width)
-        if input_bytes(rows) <= int(rows.sparkSession.conf.get(RANGE_SLICES_ABOVE, str(_ONE_TASK_BYTES))):
-            return rows.withColumn(SLICE, period)
-        ranged = rows.repartitionByRange(*self.keys, *self.order)
-        return materialize(ranged.withColumn(SLICE, period + F.spark_partition_id()))
+        periods = rows.withColumn(SLICE, slot(lead, self.width) * (1 << _CUT_BITS))
+        cuts = self._cuts(periods)
+        if cuts is None:
+            return periods
+
+        def narrow(passed: Column, step: Column) -> Column:
+            return F.when(F.get("_cuts", passed + step - 1) <= F.struct(*self.order), passed + step).otherwise(passed)
+
+        cuts_passed = F.aggregate(F.lit([1 << bit for bit in reversed(range(_CUT_BITS))]), F.lit(0), narrow)
+        part = F.when(F.isnull("_cuts"), 0).otherwise(cuts_passed)
+        marked = periods.join(F.broadcast(cuts), [*self.keys, SLICE], "left")
+        return marked.select(*rows.columns, (F.col(SLICE) + part).alias(SLICE))
+
+    def _cuts(self, periods: DataFrame) -> DataFrame | None:
+        """The sorted `_cuts` of each overfull period, if there is one. All together are at most `_MOST_CUTS`."""
+        spark, period = periods.sparkSession, [*self.keys, SLICE]
+        draw = F.xxhash64(*self.keys, *self.order)
+        sample = periods.where(draw % int(spark.conf.get(SLICE_ROWS, str(_SLICE_ROWS))) == 0)
+        marks = sample.select(*period, F.struct(*self.order).alias("_cut"), draw.alias("_draw")).distinct()
+        by_draw = Window.partitionBy(period).orderBy("_draw")
+        ranked = marks.withColumn("_rank", F.row_number().over(by_draw)).where(F.col("_rank") < 1 << _CUT_BITS)
+        # Even a small period can have one sampled row by chance.
+        chosen = ranked.where("_rank > 1").orderBy("_draw").limit(_MOST_CUTS).select(*period, "_cut").toArrow()
+        if not chosen.num_rows:
+            return None
+        return spark.createDataFrame(chosen).groupBy(period).agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
 
     @property
     def within_slice(self) -> WindowSpec:

@@ -17,8 +17,8 @@ from roadlake.operators.frames import spread_lookup
 from roadlake.operators.kalman import kalman_filter
 from roadlake.operators.percentiles import percentiles
 from roadlake.operators.sequences import (
-    RANGE_SLICES_ABOVE,
     SLICE,
+    SLICE_ROWS,
     Ordering,
     highest,
     lowest,
@@ -54,12 +54,12 @@ def as_frame(spark, series):
     return frame(spark, COLUMNS, random.Random(0).sample(rows, len(rows)))
 
 
-@pytest.fixture(params=["small input", "large input"])
+@pytest.fixture(params=["whole periods", "overfull periods"])
 def session(spark, request):
-    """A session that treats its input as small, or as so large that slices are cut by range."""
+    """A session in which no period has too many rows for one slice, or nearly all do."""
     fresh = spark.newSession()
-    if request.param == "large input":
-        fresh.conf.set(RANGE_SLICES_ABOVE, "0")
+    if request.param == "overfull periods":
+        fresh.conf.set(SLICE_ROWS, "2")
         fresh.conf.set("spark.sql.shuffle.partitions", "9")
         fresh.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
         fresh.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -130,13 +130,15 @@ def test_the_parallel_kalman_filter_equals_the_sequential_one(session):
     assert not found
 
 
-def test_a_large_input_is_spread_even_if_all_rows_share_key_and_time(spark):
-    fresh = spark.newSession()
-    fresh.conf.set(RANGE_SLICES_ABOVE, "1000")
-    fresh.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = fresh.range(3000).select("id", F.lit("hot").alias("key"), F.lit(at(0)).alias("timestamp"))
-    sizes = bag(Ordering(("key",), ("timestamp", "id")).sliced(rows), SLICE)
-    assert len(sizes) == 3 and max(sizes.values()) < 1500
+def test_an_overfull_period_is_cut_even_if_all_its_rows_share_key_and_time(spark):
+    rows = spark.range(400_000).selectExpr("id", "if(id % 2 = 0, -1, id % 1000) AS key").withColumn("timestamp", F.lit(at(0)))
+    slices = Ordering(("key",), ("timestamp", "id")).sliced(rows).groupBy("key", SLICE)
+    spans = tuples(slices.agg(F.min("id"), F.max("id"), F.count("*")).orderBy("key", SLICE))
+    hot = [span[2:] for span in spans if span[0] == -1]
+    # The sample may take the odd small period for an overfull one, which does no harm.
+    assert len(spans) - len(hot) == pytest.approx(500, rel=0.01)
+    assert len(hot) > 10 and max(size for *_, size in hot) < 200_000 / 3
+    assert all(one[1] < other[0] for one, other in pairwise(hot))
 
 
 def test_as_of_joins_pick_the_latest_and_the_nearest_observation(session):
