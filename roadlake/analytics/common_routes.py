@@ -37,7 +37,7 @@ def common_routes(vehicle: DataFrame, min_similarity: float = 0.6, min_trips: in
     `min_similarity` is the share of cells, by the Jaccard measure, that makes two paths the same.
     """
     trip_points = materialize(with_trips(points(vehicle)))
-    assigned = require(_assign(trip_points, min_similarity), "route_id")
+    assigned = require(_assign(trip_points, min_similarity, min_trips), "route_id")
     typical = F.max(F.struct("typicality", *TRIP))
     routes = assigned.groupBy("route_id").agg(
         F.count("*").alias("trips"),
@@ -46,7 +46,7 @@ def common_routes(vehicle: DataFrame, min_similarity: float = 0.6, min_trips: in
         (F.avg(elapsed("started_at", "ended_at")) / MINUTE).alias("mean_minutes"),
         *(typical[name].alias(name) for name in TRIP),
     )
-    routes = materialize(routes.where(F.col("trips") >= min_trips))
+    routes = materialize(routes)
     chosen = spread_lookup(trip_points, routes.select(*TRIP), TRIP, F.floor(F.col("place") / _POINTS_PER_SALT), "inner")
     line = F.sort_array(F.collect_list(F.struct("place", "latitude", "longitude")))
     tracks = simplify_trips(chosen, _TRACK_TOLERANCE).groupBy(*TRIP).agg(line_string(line).alias("track"))
@@ -55,13 +55,13 @@ def common_routes(vehicle: DataFrame, min_similarity: float = 0.6, min_trips: in
     return routes.join(tracks, list(TRIP)).selectExpr(*figures, *example)
 
 
-def trip_routes(vehicle: DataFrame, min_similarity: float = 0.6) -> DataFrame:
-    """Every trip with its `route_id`, which is null if the trip has no clear path."""
-    assigned = _assign(materialize(with_trips(points(vehicle))), min_similarity)
+def trip_routes(vehicle: DataFrame, min_similarity: float = 0.6, min_trips: int = 2) -> DataFrame:
+    """Every trip with the `route_id` that `common_routes` lists, or null if it follows none of those."""
+    assigned = _assign(materialize(with_trips(points(vehicle))), min_similarity, min_trips)
     return assigned.select(*TRIP, "started_at", "ended_at", "distance_km", "route_id")
 
 
-def _assign(trip_points: DataFrame, min_similarity: float) -> DataFrame:
+def _assign(trip_points: DataFrame, min_similarity: float, min_trips: int) -> DataFrame:
     trips = materialize(_trip_paths(trip_points))
     alike = require(trips, "path").groupBy("path", "cells", "course")
     paths = materialize(alike.agg(F.count("*").alias("trips")))
@@ -69,13 +69,16 @@ def _assign(trip_points: DataFrame, min_similarity: float) -> DataFrame:
     components = connected_components(_follow_typical(paths, buckets, min_similarity)).toDF("path", "component")
     typicality = buckets.select("path", "typicality").distinct()
     route_id = F.coalesce("component", "path").alias("route_id")
-    routes = typicality.join(components, "path", "left").select("path", "typicality", route_id)
+    routes = paths.join(typicality, "path").join(components, "path", "left")
+    routes = materialize(routes.select("path", "typicality", "trips", route_id))
+    common = routes.groupBy("route_id").agg(F.sum("trips").alias("trips")).where(F.col("trips") >= min_trips)
+    routes = spread_lookup(routes.drop("trips"), common.drop("trips"), ["route_id"], salt("path"), "inner")
     return spread_lookup(trips, routes, ["path"], salt(*TRIP))
 
 
 def _trip_paths(trip_points: DataFrame) -> DataFrame:
     """Per trip its times and length and, if it has a clear path, its `cells`, `course` and `path` id."""
-    legs = with_legs(trip_points).withColumn("driven", (F.col("place") > 0) & is_driven(TRIP_GAP))
+    legs = materialize(with_legs(trip_points).withColumn("driven", (F.col("place") > 0) & is_driven(TRIP_GAP)))
     driven = F.col("driven")
     first = F.min(F.when(driven, F.col("previous")))
     last = F.max(F.when(driven, F.struct("timestamp", "latitude", "longitude")))
@@ -86,12 +89,14 @@ def _trip_paths(trip_points: DataFrame) -> DataFrame:
         F.try_divide(F.count_if(driven), F.max("place")).alias("driven_share"),
         F.floor(bearing(first, last)).alias("course"),
     )
-    visits = trace_legs(legs.where(driven), _CELLS_PER_DEGREE).select(
+    steady = trips.where(F.col("driven_share") >= _MIN_DRIVEN_SHARE).select(*TRIP)
+    steady_legs = spread_lookup(legs.where(driven), steady, TRIP, F.floor(F.col("place") / _POINTS_PER_SALT), "inner")
+    visits = trace_legs(steady_legs, _CELLS_PER_DEGREE).select(
         *TRIP, F.xxhash64(*grid_cell(_CELLS_PER_DEGREE, F.col("end"))).alias("cell")
     )
     # The distinct cells of a trip are bounded by the area driven, however many points it has.
     cells = visits.distinct().groupBy(*TRIP).agg(F.sort_array(F.collect_list("cell")).alias("cells"))
-    is_clear = (F.col("driven_share") >= _MIN_DRIVEN_SHARE) & (F.array_size("cells") >= _MIN_CELLS)
+    is_clear = F.array_size("cells") >= _MIN_CELLS
     path = F.md5(F.concat_ws(",", "course", F.col("cells").cast("array<string>")))
     if_clear = {"path": F.when(is_clear, path), "cells": F.when(is_clear, F.col("cells"))}
     return trips.join(cells, list(TRIP), "left").withColumns(if_clear)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.analytics.tracks import TICK_GAP, is_driven, points, trace_legs, with_legs
-from roadlake.functions.geo import AXES, distance_km, line_string, position
+from roadlake.functions.geo import distance_km, line_string, mean_position
 from roadlake.operators.frames import stack
 from roadlake.operators.graphs import chains
 from roadlake.sources.scratch import materialize
@@ -31,19 +31,21 @@ def road_segments(
         vehicle: The landed vehicle table.
         per_degree: Grid cells per degree. Roads closer together than a cell merge.
         min_devices: How many devices must have driven a link.
-        min_share: The same as a share of what the typically driven link carries. This keeps
-            one-off detours from adding up to roads as the fleet grows.
+        min_share: The same as a share of the busiest link at the quieter of its two ends. This keeps
+            shortcuts beside a busy road from counting as roads, whatever the traffic elsewhere.
     """
     strides = trace_legs(with_legs(points(vehicle)).where(is_driven(TICK_GAP)), per_degree)
     one, other = _cell_id(F.col("start"), per_degree), _cell_id(F.col("end"), per_degree)
-    crossing = position(*(F.avg((F.col(f"start.{axis}") + F.col(f"end.{axis}")) / 2) for axis in AXES))
+    crossing = mean_position(F.col("middle"))
     moves = materialize(
         strides.where(one != other)
         .groupBy(F.least(one, other).alias("source"), F.greatest(one, other).alias("target"))
         .agg(F.count_distinct("device_id").alias("devices"), crossing.alias("crossing"))
     )
-    typical = moves.agg(F.try_divide(F.sum(F.pow("devices", 2)), F.sum("devices"))).first()[0] or 0
-    busy = moves.where(F.col("devices") >= max(min_devices, min_share * typical))
+    peaks = _both_ways(moves).groupBy("source").agg(F.max("devices"))
+    beside = moves.join(peaks.toDF("source", "one"), "source").join(peaks.toDF("target", "other"), "target")
+    enough = F.greatest(F.lit(min_devices), F.least("one", "other") * min_share)
+    busy = materialize(beside.where(F.col("devices") >= enough).select(*moves.columns))
     links = materialize(_without_small_loops(busy))
     for _ in range(_STUB_PASSES):
         links = materialize(_without_stubs(links))
@@ -65,7 +67,7 @@ def _degrees(links: DataFrame) -> DataFrame:
 
 def _node_places(links: DataFrame) -> DataFrame:
     """Each cell's place on the road: the mean of the points at which traffic enters and leaves it."""
-    mean = position(*(F.sum(F.col(f"crossing.{axis}") * F.col("devices")) / F.sum("devices") for axis in AXES))
+    mean = mean_position(F.col("crossing"), F.col("devices"))
     return _both_ways(links).groupBy(F.col("source").alias("node")).agg(mean.alias("place"))
 
 

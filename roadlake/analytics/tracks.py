@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadlake.feeds import TICK
 from roadlake.functions.clock import HOUR, MINUTE, elapsed
 from roadlake.functions.columns import floor_div
-from roadlake.functions.geo import AXES, distance_km, position
+from roadlake.functions.geo import AXES, distance_km, position, wrapped
 from roadlake.functions.measures import TOP_SPEED_KPH, is_possible
 from roadlake.operators.frames import require
 from roadlake.operators.kalman import kalman_filter
@@ -57,18 +57,23 @@ def along_leg(share: Column) -> Column:
 
 
 def trace_legs(legs: DataFrame, per_degree: int) -> DataFrame:
-    """Cut each leg into strides of at most half a grid cell, each from a position `start` to an `end`.
+    """Cut each leg into strides of at most half a grid cell, each with the positions `start`, `middle` and `end`.
 
-    A leg across the date line is left out, since degrees would take it the long way round.
+    A leg across the date line takes the short way.
     """
-    extents = [F.abs(F.col(axis) - F.col(f"previous.{axis}")) for axis in AXES]
-    count, stride = F.col("_strides"), F.col("_stride")
+    north, east, count = F.col("_north"), F.col("_east"), F.col("_strides")
+    extents = {"_north": F.expr("latitude - previous.latitude"), "_east": wrapped(F.expr("longitude - previous.longitude"))}
+
+    def before_end(strides: float) -> Column:
+        share = (F.col("_stride") - strides) / count
+        return position(F.col("previous.latitude") + north * share, wrapped(F.col("previous.longitude") + east * share))
+
     return (
-        legs.where(extents[1] < 180)
-        .withColumn("_strides", F.floor(F.greatest(*extents) * (2 * per_degree)) + 1)
+        legs.withColumns(extents)
+        .withColumn("_strides", F.floor(F.greatest(F.abs(north), F.abs(east)) * (2 * per_degree)) + 1)
         .withColumn("_stride", F.explode(F.sequence(F.lit(1), count)))
-        .withColumns({"start": along_leg((stride - 1) / count), "end": along_leg(stride / count)})
-        .drop("_strides", "_stride")
+        .withColumns({"start": before_end(1), "middle": before_end(0.5), "end": before_end(0)})
+        .drop("_strides", "_stride", *extents)
     )
 
 

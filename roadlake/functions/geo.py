@@ -41,6 +41,18 @@ def on_globe(place: Column) -> Column:
     return place["latitude"].between(-90, 90) & place["longitude"].between(-180, 180)
 
 
+def wrapped(longitude: Column) -> Column:
+    """A longitude, or a difference of two, brought within ±180 by at most one full turn."""
+    return longitude - F.rint(longitude / 360) * 360
+
+
+def mean_position(place: Column, weight: Column | float = 1.0) -> Column:
+    """The aggregate mean of positions that lie close together, even on both sides of the date line."""
+    east = F.radians(place["longitude"])
+    latitude = F.sum(place["latitude"] * weight) / F.sum(F.lit(weight))
+    return position(latitude, F.degrees(F.atan2(F.sum(F.sin(east) * weight), F.sum(F.cos(east) * weight))))
+
+
 def distance_km(a: Column, b: Column) -> Column:
     """The great-circle distance between two positions, by the haversine formula."""
     north = F.sin(F.radians(b["latitude"] - a["latitude"]) / 2)

@@ -12,7 +12,7 @@ from roadlake.analytics.common_routes import common_routes, trip_routes
 from roadlake.analytics.road_network import road_segments
 from roadlake.analytics.sensors import NOISE_FLOORS, fault_scores
 from roadlake.functions.geo import AXES
-from tests.builders import at, frame, great_circle_km, records, tracks, tuples
+from tests.builders import at, bag, frame, great_circle_km, records, tracks, tuples
 
 WEST, JUNCTION, EAST, NORTH = (1.0017, 1.0017), (1.0117, 1.0617), (1.0017, 1.1217), (1.0817, 1.0717)
 WAYS = {"east": (WEST, JUNCTION, EAST), "back": (EAST, JUNCTION, WEST), "north": (WEST, JUNCTION, NORTH)}
@@ -49,8 +49,18 @@ def test_three_roads_meet_at_the_planted_junction(vehicle):
         assert segment["centre_line"].startswith("LINESTRING (")
 
 
+def test_a_quiet_road_across_the_date_line_is_found_beside_a_busy_one(spark):
+    rng = random.Random(3)
+    busy = [fix for n in range(100) for fix in drive(f"busy-{n}", (WEST, EAST), rng)]
+    quiet = [fix for n in range(5) for fix in drive(f"quiet-{n}", ((-16.8017, 179.97), (-16.8017, 180.03)), rng)]
+    quiet = [(*fix, (longitude + 180) % 360 - 180) for *fix, longitude in quiet]
+    lengths = sorted(length for (length,) in tuples(road_segments(tracks(spark, busy + quiet)), "length_km"))
+    assert lengths == pytest.approx([6.4, 13.3], abs=0.6)
+
+
 def test_trips_are_grouped_by_way_and_direction(vehicle):
-    assigned = {(trip["device_id"].split("-")[0], trip["route_id"]) for trip in records(trip_routes(vehicle))}
+    trips = records(trip_routes(vehicle, min_trips=1))
+    assigned = {(trip["device_id"].split("-")[0], trip["route_id"]) for trip in trips}
     assert sorted(way for way, _ in assigned) == sorted([*WAYS, "lone", "stray"])
     assert len({route for _, route in assigned}) == 5 and ("lone", None) in assigned
 
@@ -58,6 +68,7 @@ def test_trips_are_grouped_by_way_and_direction(vehicle):
 def test_each_common_route_gets_the_track_of_one_of_its_trips(vehicle):
     routes = {route["typical_device_id"].split("-")[0]: route for route in records(common_routes(vehicle))}
     assert {name: route["trips"] for name, route in routes.items()} == dict.fromkeys(WAYS, 8)
+    assert bag(trip_routes(vehicle), "route_id") == {(None,): 2} | {(each["route_id"],): 8 for each in routes.values()}
     for name, route in routes.items():
         vertices = route["track"].removeprefix("LINESTRING (").removesuffix(")").split(", ")
         line = [tuple(map(float, reversed(vertex.split()))) for vertex in vertices]
