@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from roadlake.analytics.tracks import FIX, TIMELINE, TRACK, TRIP_GAP, fixes, points, speed_readings
 from roadlake.functions.clock import MINUTE, elapsed, slot, whole_seconds
-from roadlake.functions.columns import floor_div
 from roadlake.functions.geo import AREA, distance_km, grid_cell
 from roadlake.functions.measures import STOPPED_BELOW_KPH
 from roadlake.operators.sequences import SLICE, no_gap_over, runs
@@ -92,10 +91,5 @@ def simplify(vehicle: DataFrame, tolerance: float = 0.0005) -> DataFrame:
 
 
 def simplify_trips(trip_points: DataFrame, tolerance: float, piece_size: int = 50_000) -> DataFrame:
-    """Thin the result of `with_trips` by Douglas-Peucker.
-
-    A shared device id can make a single trip of any length, so trips are simplified in pieces of
-    `piece_size` points. The tolerance holds regardless; each seam keeps two more points.
-    """
-    pieces = trip_points.withColumn("_piece", floor_div("place", piece_size))
-    return simplify_lines(pieces, [*TRIP, "_piece"], ["place"], tolerance).drop("_piece")
+    """Thin the result of `with_trips` by Douglas-Peucker. A shared device id can make a trip of any length."""
+    return simplify_lines(trip_points, TRIP, tolerance, piece_size)

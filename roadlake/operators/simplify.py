@@ -5,24 +5,72 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlake.functions.columns import clamp, floor_div
+from roadlake.operators.frames import stack
+from roadlake.sources.scratch import materialize
+
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_VERTEX = ("place", "latitude", "longitude")
+# Past this depth a stretch is cut in the middle, since a spiral would lose only one vertex to each cut.
+_DEEPEST_EXACT_CUT = 24
+
 
-def simplify_lines(vertices: DataFrame, line: Sequence[str], order: Sequence[str], tolerance: float) -> DataFrame:
+def simplify_lines(vertices: DataFrame, line: Sequence[str], tolerance: float, piece_size: int = 50_000) -> DataFrame:
     """The vertices that Douglas-Peucker keeps of each line, with degrees taken as plane coordinates.
 
-    A task holds one Arrow batch and one line at a time, so the caller must bound a line's length.
+    `place` numbers a line's vertices from 0. A task gets at most `piece_size` of one line. A longer
+    line first takes the method's own steps as aggregations: it is cut at its farthest vertex until
+    every piece fits or is straight.
     """
-    opens = F.row_number().over(Window.partitionBy(*line).orderBy(*order)) == 1
-    marked = vertices.withColumn("_opens", opens).sortWithinPartitions(*line, *order)
+    vertices = materialize(vertices.withColumn("_lot", floor_div("place", piece_size)))
+    if vertices.where("_lot > 0").isEmpty():
+        return _simplify_pieces(vertices.drop("_lot"), line, tolerance)
+
+    def within(stretches: DataFrame) -> DataFrame:
+        lots = F.sequence(floor_div("_a.place", piece_size), floor_div("_b.place", piece_size))
+        inside = vertices.join(stretches.withColumn("_lot", F.explode(lots)), [*line, "_lot"])
+        return inside.where(F.col("place").between(F.col("_a.place"), F.col("_b.place")))
+
+    vertex, is_long = F.struct(*_VERTEX), F.col("_b.place") - F.col("_a.place") >= piece_size
+    off_centre = F.abs(2 * F.col("place") - F.col("_a.place") - F.col("_b.place"))
+    stretches, pieces = vertices.groupBy(*line).agg(F.min(vertex).alias("_a"), F.max(vertex).alias("_b")), []
+    for depth in count():
+        pieces.append(stretches.where(~is_long))
+        if stretches.where(is_long).isEmpty():
+            break
+        measured = within(stretches.where(is_long)).withColumn("_distance", _distance_from_chord())
+        merit = F.struct("_distance", -off_centre) if depth < _DEEPEST_EXACT_CUT else -off_centre
+        cuts = measured.groupBy(*line, "_a", "_b")
+        cuts = materialize(cuts.agg((F.max("_distance") > tolerance).alias("bent"), F.max_by(vertex, merit).alias("cut")))
+        pieces.append(cuts.where("NOT bent").drop("bent", "cut"))
+        stretches = cuts.where("bent").selectExpr(*line, "stack(2, _a, cut, cut, _b) AS (_a, _b)")
+    needed = within(materialize(stack(pieces))).where(~is_long | F.col("place").isin(F.col("_a.place"), F.col("_b.place")))
+    columns = [name for name in vertices.columns if name != "_lot"]
+    kept = _simplify_pieces(needed.select(*columns, F.col("_a.place").alias("_piece")), [*line, "_piece"], tolerance)
+    return kept.drop("_piece").distinct()
+
+
+def _distance_from_chord() -> Column:
+    """How far the row's vertex is from the segment between `_a` and `_b`."""
+    y, x = (F.col(axis) - F.col(f"_a.{axis}") for axis in _VERTEX[1:])
+    rise, run = (F.col(f"_b.{axis}") - F.col(f"_a.{axis}") for axis in _VERTEX[1:])
+    along = clamp(F.try_divide(x * run + y * rise, run * run + rise * rise), 0, 1)
+    return F.hypot(x - along * run, y - along * rise)
+
+
+def _simplify_pieces(vertices: DataFrame, piece: Sequence[str], tolerance: float) -> DataFrame:
+    opens = F.row_number().over(Window.partitionBy(*piece).orderBy("place")) == 1
+    marked = vertices.withColumn("_opens", opens).sortWithinPartitions(*piece, "place")
     return marked.mapInArrow(partial(_simplify_batches, tolerance=tolerance), marked.schema).drop("_opens")
 
 

@@ -137,4 +137,10 @@ def test_a_trip_that_is_simplified_in_pieces_keeps_its_shape(spark):
     thinned = simplify_trips(with_trips(points(tracks(spark, winding))), TOLERANCE, piece_size=300)
     kept = bag(thinned, "device_id", "timestamp", "latitude", "longitude")
     assert_keeps_shape([winding], kept)
-    assert len(kept) <= 1.25 * douglas_peucker_size(winding)
+    assert len(kept) == douglas_peucker_size(winding)
+
+
+def test_a_long_straight_trip_keeps_only_its_ends(spark):
+    columns = ("'unit' device_id", "1 trip_no", "id place", "id / 1e5 latitude", "id / 2e5 longitude")
+    thinned = simplify_trips(spark.range(120_000).selectExpr(*columns), TOLERANCE)
+    assert sorted(tuples(thinned, "place")) == [(0,), (119_999,)]
