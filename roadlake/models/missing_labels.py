@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +17,18 @@ from roadlake.operators.frames import require
 from roadlake.sources.scratch import materialize
 
 CONDITIONS = ("sunny", "cloudy", "rainy", "thunderstorm")
-# A word in a smaller share of the training reports says too little to get a weight.
-_LEAST_WORD_SHARE = 0.005
+# The ridge penalty on the summed loss. It stays as reports grow, so a word earns its weight by its own count.
+_WORD_PENALTY = 4.0
 
 
-def rate_severity(emergency: DataFrame, cutoff: datetime, model_path: str | None = None) -> DataFrame:
+def rate_severity(
+    emergency: DataFrame, cutoff: datetime, model_path: str | None = None, word_buckets: int = 1 << 15
+) -> DataFrame:
     """Learn from rated reports before `cutoff`; give each later distinct report a `predicted_severity` from 1 to 3.
 
     The model is a logistic regression over the incident's type and the words of its whole
     description. Reports use stock phrases, whose words naive Bayes would count as separate evidence.
+    Every word counts, however rare: all are hashed into `word_buckets` features.
     """
     words = F.regexp_extract_all(F.lower("description"), F.lit(r"[\p{L}\p{N}]+"), 0)
     terms = F.array_prepend(F.array_distinct(words), F.concat_ws(":", F.lit("type"), label("type")))
@@ -34,9 +37,10 @@ def rate_severity(emergency: DataFrame, cutoff: datetime, model_path: str | None
     is_past = F.col("timestamp") < cutoff
     levels = [str(level) for level, _ in enumerate(SEVERITY.levels, start=1)]
     rated = cases.where(is_past & F.col("severity").between(1, len(levels)))
+    penalty = _WORD_PENALTY / max(rated.count(), 1)
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", minDF=_LEAST_WORD_SHARE, vocabSize=1 << 14),
-        LogisticRegression(family="multinomial", regParam=0.03, maxIter=30, tol=1e-4),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=word_buckets, binary=True),
+        LogisticRegression(family="multinomial", regParam=penalty, standardization=False, maxIter=50, tol=1e-5),
     ]
     predicted = classify(rated, cases.where(~is_past), stages, "severity", levels, model_path)
     return predicted.select("id", *TICK, "severity", F.col("prediction").cast("int").alias("predicted_severity"))

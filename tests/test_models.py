@@ -138,6 +138,14 @@ def test_severity_is_learnt_from_words_at_the_end_of_a_long_description(spark):
     assert sorted(tuples(rated, "id", "predicted_severity")) == [(row[0], row[4]) for row in reports[60:]]
 
 
+def test_a_telling_word_is_learnt_however_rare(spark):
+    usual = [(f"{n}", "u", at(0), "Accident", 1 + n % 2, f"car {['scraped', 'towed'][n % 2]}") for n in range(29_970)]
+    rare = [(f"rare-{n}", "u", at(0), "Accident", 3, "car scraped, tanker") for n in range(30)]
+    asked = [(text, "u", at(9), "Accident", None, text) for text in ("car scraped", "tanker scraped car")]
+    rated = rate_severity(frame(spark, REPORTS, usual + rare + asked), at(5))
+    assert dict(tuples(rated, "id", "predicted_severity")) == {"car scraped": 1, "tanker scraped car": 3}
+
+
 def test_conditions_are_learnt_despite_missing_and_impossible_measures(spark):
     rng = random.Random(2)
     typical = {" Sunny": (40, 0), "CLOUDY": (80, 0), "Rainy ": (80, 5), "Thunderstorm": (80, 30)}
