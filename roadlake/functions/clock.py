@@ -12,8 +12,9 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_ISO_LOCAL = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
-_ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_USUAL_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?\z"
+# Date, hour and minute with or without separators; then second, fraction and offset, if they are given.
+_ANY_TIME = r"\A(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
 
 
 def parse_iso(text: ColumnLike, zone: str = "UTC") -> Column:
@@ -21,11 +22,11 @@ def parse_iso(text: ColumnLike, zone: str = "UTC") -> Column:
 
     A plain cast is too lenient for event times: it would accept "2025" or "12:30".
     """
-    text = column(text)
-    has_seconds = F.substring(text, 17, 1) == ":"
-    full = F.when(has_seconds, text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
-    zoned = F.when(text.rlike(rf"{_ISO_LOCAL}\z"), F.concat(full, F.lit("Z" if zone == "UTC" else f" {zone}")))
-    return zoned.when(text.rlike(rf"{_ISO_LOCAL}{_ISO_OFFSET}\z"), full).try_cast("timestamp")
+    text, suffix = column(text), "Z" if zone == "UTC" else f" {zone}"
+    spelt_out = F.replace(F.regexp_replace(text, _ANY_TIME, r"$1-$2-$3T$4:$5:$6.$7\0$8"), F.lit(":."), F.lit(":00."))
+    zoned = F.when(text.rlike(_USUAL_TIME), F.concat(text, F.lit(suffix)))
+    zoned = zoned.when(text.rlike(_ANY_TIME), F.regexp_replace(spelt_out, r"\.\d+\z", f"$0{suffix}"))
+    return zoned.try_cast("timestamp")
 
 
 def interval(duration: int) -> str:

@@ -2,20 +2,22 @@
 
 `from_json` stops at the end of the first value and ignores whatever follows, so it would take
 `{"id": 1} garbage` for a record. To tell without a second parse, one more key is slipped in
-before the payload's last brace: the parser only reaches it if that brace closes the object.
+before the payload's last brace: the parser only reaches it if that brace closes the object. The key
+is random and is never stored, so a sender cannot forge it.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType, VariantType
 
 from roadlake.functions.columns import ColumnLike, any_of, column, look_up
 
-_END = "__end_of_payload__"
+_END = f"end_{secrets.token_hex(8)}"
 _ERROR = "__parse_error__"
 _SPACE = r"[ \t\r\n]*+"
 _OTHER_VALUE = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.eE+-]*+)\z)'
@@ -74,10 +76,13 @@ def has_non_string(text: Column, parsed: Column, keys: Sequence[str]) -> Column:
     Only a payload in which such a text could be the spelling of another value is read again.
     """
     doubtful = any_of(parsed[key].rlike(_OTHER_VALUE) for key in keys)
-    entries = F.map_entries(parse_entries(text, "variant"))
-    found = F.exists(entries, lambda e: e["key"].isin(*keys) & ~F.schema_of_variant(e["value"]).isin("STRING", "VOID"))
-    # Variants refuse a nested object that repeats a key; that is no string either.
-    return F.when(doubtful, F.coalesce(found, F.lit(True))).otherwise(False)
+    variants = F.from_json(text, StructType([StructField(key, VariantType()) for key in keys]), _STRICT)
+
+    def holds_other(sent: Column) -> Column:
+        """A variant is null for a nested object that repeats a key, which is no string either."""
+        return any_of(parsed[key].isNotNull() & ~is_json_string(sent[key]).eqNullSafe(True) for key in keys)
+
+    return F.when(doubtful, F.exists(F.array(variants), holds_other)).otherwise(False)
 
 
 def is_json_string(value: Column) -> Column:
