@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,22 +12,72 @@ from roadlake.feeds import TICK, Feed
 from roadlake.functions.columns import any_of
 from roadlake.operators.frames import require, stack
 
+# A tick counts as hot if a sample holds this many of its rows. The list of hot ticks is broadcast.
+_SAMPLED_PER_PART = 10
+_MOST_HOT_TICKS = 10_000
+_MOST_PARTS = 1_024
 
-def correlate(records: Mapping[Feed, DataFrame], how: str = "inner") -> DataFrame:
+
+def correlate(
+    records: Mapping[Feed, DataFrame], how: str = "inner", distinct: bool = False, rows_per_part: int = 2_000
+) -> DataFrame:
     """One row per combination of records that share device and time; other columns become `<feed>_<column>`.
 
-    With `how="left"`, every record of the first feed stays, even one without device or time.
-    Streams must have a watermark on `timestamp`. All joins share one partitioning, and since time
-    is part of the key, a busy device does not skew it. Should one tick hold much of a table, as
-    after a mass clock reset, adaptive execution splits it under the session's recommended settings.
+    With `how="left"`, every record of the first feed stays, even one without device or time. With
+    `distinct`, exact repeats count once. Streams must have a watermark on `timestamp`.
+
+    Each feed is shuffled once, by tick, and since time is part of that, a busy device does not skew
+    it. A tick of which a table has more than about `rows_per_part` rows, as after a mass clock reset,
+    is found by a sample and joined in parts.
     """
-    first, *others = [_prefixed(rows, feed.name) for feed, rows in records.items()]
-    joined = reduce(lambda wide, other: wide.join(other, list(TICK), how), others, require(first, *TICK))
-    if how == "inner":
-        return joined
-    # Records without a key match nothing, and in the join they would all crowd into one task.
-    return stack([joined, first.where(any_of(F.isnull(name) for name in TICK))])
+    feeds = [_prefixed(rows, feed.name) for feed, rows in records.items()]
+    keyed, results = [require(rows, *TICK) for rows in feeds], []
+
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.distinct() if distinct else rows
+
+    hot = None if feeds[0].isStreaming else _hot_ticks(keyed, rows_per_part, distinct)
+    if hot is not None:
+        results.append(_join_in_parts([once(rows.join(hot, list(TICK))) for rows in keyed], how))
+        keyed = [rows.join(hot, list(TICK), "left_anti") for rows in keyed]
+    joined = _join([rows.repartition(*TICK).distinct() for rows in keyed] if distinct else keyed, TICK, how)
+    if how == "left":
+        # Records without a key match nothing, and in the join they would all crowd into one task.
+        results.append(once(feeds[0].where(any_of(F.isnull(name) for name in TICK))))
+    return stack([joined, *results]).select(*joined.columns)
 
 
 def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:
     return rows.select(*TICK, *(F.col(name).alias(f"{prefix}_{name}") for name in rows.columns if name not in TICK))
+
+
+def _join(feeds: Sequence[DataFrame], keys: Sequence[str], how: str) -> DataFrame:
+    return reduce(lambda wide, other: wide.join(other, list(keys), how), feeds)
+
+
+def _hot_ticks(feeds: Sequence[DataFrame], rows_per_part: int, distinct: bool) -> DataFrame | None:
+    """The hottest ticks, if any, each with the number of the feed to `_split` and into how many `_parts`."""
+    tagged = stack(rows.selectExpr(*TICK, f"{n} AS feed", "xxhash64(*) AS content") for n, rows in enumerate(feeds))
+    sample = tagged.sample(min(_SAMPLED_PER_PART / rows_per_part, 1.0), seed=0).groupBy(*TICK, "feed")
+    if sample.count().where(F.col("count") >= _SAMPLED_PER_PART).isEmpty():
+        return None
+    joining = F.count_distinct("content") if distinct else F.count("*")
+    counts = sample.agg(F.count("*").alias("rows"), joining.alias("joining"))
+    parts = F.least(F.ceil(F.max("joining") / _SAMPLED_PER_PART), F.lit(_MOST_PARTS))
+    ticks = counts.groupBy(*TICK).agg(
+        F.max("rows").alias("rows"), F.max_by("feed", "joining").alias("_split"), parts.alias("_parts")
+    )
+    hottest = ticks.where(F.col("rows") >= _SAMPLED_PER_PART).orderBy(F.desc("rows")).limit(_MOST_HOT_TICKS)
+    return F.broadcast(tagged.sparkSession.createDataFrame(hottest.drop("rows").toArrow()))
+
+
+def _join_in_parts(feeds: Sequence[DataFrame], how: str) -> DataFrame:
+    """A row of the split feed goes to one part of its tick, and a row of another feed to every part."""
+    dealt = []
+    for number, rows in enumerate(feeds):
+        is_split, parts = F.col("_split") == number, F.col("_parts")
+        own_parts = F.when(is_split, F.array(F.pmod(F.xxhash64("*"), parts))).otherwise(F.sequence(F.lit(0), parts - 1))
+        marked = rows.select("*", is_split.alias(f"_is_split_{number}"), F.explode(own_parts).alias("_part"))
+        dealt.append(marked.drop("_split", "_parts"))
+    # A left join would also return the copies in a part that got no row of the split feed.
+    return _join(dealt, [*TICK, "_part"], how).where(any_of(F.col(f"_is_split_{n}") for n in range(len(feeds))))

@@ -6,7 +6,7 @@ journey in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.clock import SECOND, shifted
@@ -27,15 +27,16 @@ def with_destination(plans: DataFrame) -> DataFrame:
     return require(plans, "dest_lat", "dest_lon")
 
 
-def has_arrived() -> Column:
-    """Whether a row's position is at or beyond its plan's destination on both axes, seen from the origin.
+def has_arrived(place: Column | None = None) -> Column:
+    """Whether `place`, or else the row's position, is at or beyond its plan's destination on both axes.
 
-    An axis on which origin and destination are equal always passes.
+    Beyond is as seen from the origin. An axis on which origin and destination are equal always passes.
     """
 
     def passes(axis: str, short: str) -> Column:
         origin, goal = F.col(f"origin_{short}"), F.col(f"dest_{short}")
-        return (goal == origin) | F.when(goal > origin, F.col(axis) >= goal).otherwise(F.col(axis) <= goal)
+        value = F.col(axis) if place is None else place[axis]
+        return (goal == origin) | F.when(goal > origin, value >= goal).otherwise(value <= goal)
 
     return all_of(passes(axis, short) for axis, short in _AXES.items())
 
@@ -47,14 +48,14 @@ def attach_to_ticks(ticks: DataFrame, details: DataFrame, how: str = "inner") ->
 
 def planned_fixes(ticks: DataFrame, plans: DataFrame, *columns: str) -> DataFrame:
     """The distinct ticks that have valid coordinates and a destination, each with its plan."""
-    fixes = require(ticks, "journey_id").where(on_globe(position()))
-    distinct = fixes.select("tick_id", "journey_id", "latitude", "longitude", *columns).distinct()
+    distinct = _placed(ticks).select("tick_id", "journey_id", *_AXES, *columns).distinct()
     return attach_to_ticks(distinct, with_destination(plans))
 
 
 def first_arrivals(ticks: DataFrame, plans: DataFrame) -> DataFrame:
     """One row per journey that arrives: its device and route, and its first arrived tick by time and id."""
-    arrived = planned_fixes(require(ticks, "timestamp"), plans, "timestamp").where(has_arrived())
+    fixes = _placed(require(ticks, "timestamp")).select("tick_id", "journey_id", "timestamp", *_AXES)
+    arrived = attach_to_ticks(fixes, with_destination(plans)).where(has_arrived())
     first = F.min(F.struct("timestamp", "tick_id"))
     return arrived.groupBy("journey_id", "device_id", "route_id").agg(
         first["tick_id"].alias("tick_id"), first["timestamp"].alias("arrived_at")
@@ -65,11 +66,24 @@ def until_arrival(ticks: DataFrame, plans: DataFrame) -> DataFrame:
     """The distinct, timed ticks that come strictly before their journey's first arrival.
 
     Later ticks go even if the vehicle turns back. A journey that never arrives keeps them all.
+
+    Ticks travel in lots of a journey's neighbouring ids, so a lot is bounded and repeats go before the
+    shuffle. The table is scanned twice: for positions, to find the arrivals, and then for whole rows.
     """
-    ends = first_arrivals(ticks, plans).select("journey_id", "arrived_at", F.col("tick_id").alias("arrival_tick"))
-    marked = attach_to_ticks(require(ticks, "timestamp").distinct(), ends, "left")
-    earlier = "timestamp < arrived_at OR (timestamp = arrived_at AND tick_id < arrival_tick)"
-    return marked.where(f"arrived_at IS NULL OR {earlier}").select(*ticks.columns)
+    by_lot, order = ["journey_id", "_lot"], ("timestamp", "tick_id")
+    timed = require(ticks, "timestamp").withColumn("_lot", floor_div("tick_id", _TICKS_PER_SALT))
+    fixes = materialize(timed.groupBy(by_lot).agg(F.collect_set(F.struct(*order, *_AXES)).alias("fixes")))
+    planned = fixes.join(fixes.select(by_lot).join(with_destination(plans), "journey_id"), by_lot)
+    own_first = F.array_min(F.filter("fixes", lambda fix: on_globe(fix) & has_arrived(fix))).dropFields(*_AXES)
+    ends = planned.select(*by_lot, own_first.alias("_end"))
+    ends = ends.withColumn("_end", F.min("_end").over(Window.partitionBy("journey_id")))
+    lots = timed.groupBy(by_lot).agg(F.collect_set(F.struct(*ticks.columns)).alias("_ticks"))
+    marked = lots.join(ends, by_lot, "left").select("_end", F.inline("_ticks"))
+    return marked.where(F.isnull("_end") | (F.struct(*order) < F.col("_end"))).drop("_end")
+
+
+def _placed(ticks: DataFrame) -> DataFrame:
+    return require(ticks, "journey_id").where(on_globe(position()))
 
 
 def accumulate_time(steps: DataFrame, journeys: DataFrame) -> DataFrame:

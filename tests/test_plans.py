@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from roadlake.analytics.tracks import points
+from roadlake.analytics.trips import with_trips
 from roadlake.analytics.weather import heavy_rain
 from roadlake.feeds import GPS, VEHICLE, WEATHER
+from roadlake.operators import journeys
 from roadlake.operators.correlation import correlate
 from roadlake.operators.decoding import ingest
 from roadlake.plans.registry import all_queries
 from roadlake.sources.datasets import read_table
+from roadlake.sources.scratch import materialize
 from roadlake.sources.topics import retained_log
+from tests.builders import bag
 from tests.comparison import physical_plan
 
 
@@ -64,25 +70,50 @@ def test_nothing_is_broadcast_or_gathered_in_one_task(plan_of, name):
     assert not re.search("Broadcast|SinglePartition", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["event_clock", "ingest_delay_profile", "position_jumps", "track_simplify"])
+@pytest.mark.parametrize("name", ["event_clock", "ingest_delay_profile", "position_jumps"])
 def test_rows_and_slice_summaries_share_one_scan_of_the_input(spark, data_dir, name):
     result = all_queries()[name](spark, data_dir)
     result.toArrow()
     assert "ReusedExchange" in physical_plan(result)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_tick_that_holds_half_of_a_feed_is_split_in_every_join(spark, how):
+def test_trips_are_numbered_from_one_scan_of_the_input(spark, data_dir):
+    result = with_trips(points(read_table(spark, data_dir, VEHICLE.table)))
+    result.toArrow()
+    assert "ReusedExchange" in physical_plan(result)
+
+
+@pytest.mark.parametrize(("name", "shuffles"), [("feed_correlate", 5), ("feed_correlate_left", 6)])
+def test_each_feed_is_shuffled_once_to_drop_repeats_and_to_join(plan_of, name, shuffles):
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(name))) == shuffles
+
+
+@pytest.mark.parametrize(("how", "distinct"), [("inner", False), ("left", False), ("left", True)])
+def test_hot_ticks_are_split_without_the_help_of_adaptive_execution(spark, how, distinct):
     session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "20")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
-    ticks = session.range(20_000).selectExpr("'unit' device_id", "timestamp_seconds(id) timestamp", "md5(hex(id)) id")
-    reset = ticks.withColumn("timestamp", F.least("timestamp", F.timestamp_seconds(F.lit(10_000))))
-    wide = correlate({VEHICLE: reset, GPS: ticks, WEATHER: ticks}, how)
-    assert wide.toArrow().num_rows == 20_000
-    assert len(re.findall(r"\(\d+\) SortMergeJoin\(skew=true\)", physical_plan(wide))) == 2
+
+    def feed(second: str):
+        return session.range(20_000).selectExpr("'unit' device_id", f"timestamp_seconds({second}) timestamp", "id")
+
+    # Half of the vehicle rows share their last tick, and half of the GPS rows their first.
+    vehicle, gps, weather = feed("least(id, 10000)"), feed("greatest(id - 9999, 0)"), feed("id").where("id != 5")
+    wide = correlate({VEHICLE: vehicle, GPS: gps.union(gps), WEATHER: weather}, how, distinct, rows_per_part=500)
+    found = bag(wide.withColumn("task", F.spark_partition_id()), "vehicle_id", "gps_id", "weather_id", "task")
+    expected = [(0, n, 0) for n in range(10_000)] + [(n, 19_999, 10_000) for n in range(10_000, 20_000)]
+    expected += [(n, n + 9999, None if n == 5 else n) for n in range(1, 10_000) if n != 5 or how == "left"]
+    assert Counter(row[:3] for row in found.elements()) == Counter(expected * (1 if distinct else 2))
+    assert max(Counter(row[3] for row in found.elements()).values()) < found.total() / 6
+
+
+def test_ticks_are_scanned_once_for_arrivals_and_once_in_full(spark, data_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(journeys, "materialize", lambda rows: plans.append(physical_plan(rows)) or materialize(rows))
+    plans.append(physical_plan(all_queries()["journey_until_arrival"](spark, data_dir)))
+    assert [plan.count("ticks.parquet") for plan in plans] == [1, 1]
+    assert "description" not in plans[0]
 
 
 def test_filters_reach_the_scan(spark, data_dir, plan_of):
