@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from roadlake.analytics.consumer_lag import consumer_lag
 from roadlake.feeds import FEEDS, Feed
 from roadlake.functions.clock import HOUR
 from roadlake.jobs.maintenance import backfill, compact_by_day, merge_backlog
@@ -18,13 +19,16 @@ from roadlake.jobs.publishing import ImageStore, publish_ticks, republish
 from roadlake.jobs.salvage import salvage
 from roadlake.plans.registry import all_queries
 from roadlake.session import build_session
+from roadlake.site import Site
 from roadlake.sources import catalog
 from roadlake.sources.datasets import read_plans, read_table
 from roadlake.sources.lake import Lake
 from roadlake.sources.topics import Broker, FolderBroker, KafkaBroker
 from roadlake.streaming import boards, silence, speeding, windows
 from roadlake.streaming.landing import archive_topic, land_feeds, land_validated, read_quarantine
+from roadlake.streaming.lateness import land_feeds_in_time
 from roadlake.streaming.live import LiveSettings
+from roadlake.streaming.timely import land_timely
 
 # The live jobs by the table that each keeps. Those in event time hold results back until they are final.
 _EVENT_TIME_JOBS = {
@@ -37,7 +41,8 @@ _EVENT_TIME_JOBS = {
 _BOARD_JOBS = {
     "device_states": boards.device_states,
     "open_incidents": boards.open_incidents,
-    "silences": silence.silent_senders,
+    "silences": lambda broker, lake, every, _: silence.silent_senders(broker, lake, every),
+    "last_seen": lambda _, lake, every, feeds: boards.last_seen(lake, every, feeds),
 }
 
 
@@ -51,22 +56,36 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _land(args: Namespace) -> None:
     """Append every message of the feeds' topics to the lake."""
-    options = {"every": args.every, "lossless": args.lossless, "by_day": args.by_day, "source_tz": args.source_tz}
-    land_feeds(_broker(args), _lake(args), args.feeds, **options)
+    land_feeds(_broker(args), _lake(args), _feeds(args), every=args.every, lossless=args.lossless, by_day=args.by_day)
 
 
 def _validate(args: Namespace) -> None:
     """Land each valid record once, with all its fields, and quarantine the other messages."""
-    options = {"every": args.every, "forget_ids_after": args.forget_ids_after, "source_tz": args.source_tz}
-    land_validated(_broker(args), _lake(args), args.feeds, **options)
+    land_validated(_broker(args), _lake(args), _feeds(args), **_intake_settings(args))
+
+
+def _drop_late(args: Namespace) -> None:
+    """Land each record once, unless it is more than its feed's delay behind the newest of its partition."""
+    land_feeds_in_time(_broker(args), _lake(args), _feeds(args), **_intake_settings(args))
+
+
+def _land_timely(args: Namespace) -> None:
+    """Land each record of all five feeds once if it is close to broker time, and account for every hour."""
+    site = Site(args.lake, {feed.name: feed.topic for feed in args.feeds}, args.source_tz)
+    _deliver(land_timely(build_session(), _broker(args), site, **_intake_settings(args)), args)
+
+
+def _lag(args: Namespace) -> None:
+    """Show how far landing is behind each partition."""
+    _deliver(consumer_lag(_broker(args), _lake(args), _feeds(args)), args)
 
 
 def _salvage(args: Namespace) -> None:
     """Recover what can be read of the quarantined messages into `<table>_salvaged`."""
     lake = _lake(args)
-    for feed in args.feeds:
+    for feed in _feeds(args):
         recovered = lake.versioned(f"{feed.table}_salvaged")
-        salvage(read_quarantine(lake), lake.records(feed), feed, recovered, args.source_tz)
+        salvage(read_quarantine(lake), lake.records(feed), feed, recovered)
 
 
 def _replay(args: Namespace) -> None:
@@ -77,9 +96,9 @@ def _replay(args: Namespace) -> None:
 def _live(args: Namespace) -> None:
     """Keep a live table up to date from the topics."""
     if args.table in _BOARD_JOBS:
-        table = _BOARD_JOBS[args.table](_broker(args), _lake(args), args.every)
+        table = _BOARD_JOBS[args.table](_broker(args), _lake(args), args.every, _feeds(args))
     else:
-        settings = LiveSettings(args.every, args.drain, forget_ids_after=args.forget_ids_after)
+        settings = LiveSettings(**_intake_settings(args), feeds=_feeds(args))
         table = _EVENT_TIME_JOBS[args.table](_broker(args), _lake(args), settings)
     _deliver(table, args)
 
@@ -88,20 +107,20 @@ def _publish(args: Namespace) -> None:
     """Store the images of a data folder's ticks and publish the ticks to the feeds' topics."""
     lake = _lake(args)
     ticks, frames = (read_table(lake.spark, args.data, name) for name in ("ticks", "camera_frames"))
-    store = ImageStore(args.images, args.image_url, lake.versioned("snapshot_manifest"))
-    publish_ticks(ticks, read_plans(lake.spark, args.data), frames, _broker(args), store, args.feeds)
+    store = ImageStore(args.images, args.image_url, lake, args.images_shared)
+    publish_ticks(ticks, read_plans(lake.spark, args.data), frames, _broker(args), store, _feeds(args), args.partitions)
 
 
 def _republish(args: Namespace) -> None:
     """Send the landed rows to the feeds' topics again."""
     lake = _lake(args)
-    republish({feed: lake.records(feed) for feed in args.feeds}, _broker(args))
+    republish({feed: lake.records(feed) for feed in _feeds(args)}, _broker(args))
 
 
 def _merge(args: Namespace) -> None:
     """Merge each feed's table and topic into `<table>_merged`, with the last version of each record."""
     lake, broker = _lake(args), _broker(args)
-    for feed in args.feeds:
+    for feed in _feeds(args):
         merged = lake.versioned(f"{feed.table}_merged")
         merge_backlog(lake.records(feed), broker.read(lake.spark, feed.topic), feed, merged)
 
@@ -109,7 +128,7 @@ def _merge(args: Namespace) -> None:
 def _backfill(args: Namespace) -> None:
     """Rewrite each feed's table as `<table>_repaired`, with missing values restored from its topic."""
     lake, broker = _lake(args), _broker(args)
-    for feed in args.feeds:
+    for feed in _feeds(args):
         repaired, columns = lake.versioned(f"{feed.table}_repaired"), [field.name for field in feed.readings]
         backfill(lake.records(feed), broker.read(lake.spark, feed.topic), feed, repaired, columns)
 
@@ -117,7 +136,7 @@ def _backfill(args: Namespace) -> None:
 def _compact(args: Namespace) -> None:
     """Rewrite each feed's table as `<table>_by_day`, without empty and repeated rows."""
     lake = _lake(args)
-    for feed in args.feeds:
+    for feed in _feeds(args):
         compact_by_day(lake.records(feed), lake.versioned(f"{feed.table}_by_day"))
 
 
@@ -149,30 +168,34 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable[[Namespace], None], *groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
-        sub = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
+        name = command.__name__.lstrip("_").replace("_", "-")
+        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         for add_group in groups:
             add_group(sub)
         return sub
 
     streaming = (_broker_options, _lake_options, _trigger_options)
-    land = add(_land, *streaming, _feed_options, _zone_options)
+    land = add(_land, *streaming, _feed_options)
     land.add_argument("--lossless", action="store_true", help="keep every sent field")
     land.add_argument("--by-day", action="store_true", help="partition the tables by event date")
-    add(_validate, *streaming, _feed_options, _zone_options, _state_options)
-    add(_salvage, _lake_options, _feed_options, _zone_options)
+    for command in (_validate, _drop_late):
+        add(command, *streaming, _feed_options, _state_options)
+    add(_land_timely, *streaming, _feed_options, _state_options, _output_options)
+    add(_lag, _broker_options, _lake_options, _feed_options, _output_options)
+    add(_salvage, _lake_options, _feed_options)
 
     replay = add(_replay, *streaming)
     replay.add_argument("topic")
     replay.add_argument("--since", type=_instant, help="ISO-8601 broker time; UTC unless it has an offset")
 
-    live = add(_live, *streaming, _state_options, _output_options)
+    live = add(_live, *streaming, _feed_options, _state_options, _output_options)
     live.add_argument("table", choices=[*_EVENT_TIME_JOBS, *_BOARD_JOBS])
-    live.add_argument("--drain", action="store_true", help="the topics have ended: emit what is still open")
 
     publish = add(_publish, _data_options, _broker_options, _lake_options, _feed_options)
     publish.add_argument("--images", required=True, help="the folder for image objects")
     publish.add_argument("--image-url", required=True, help="the address under which that folder is served")
+    publish.add_argument("--images-shared", action="store_true", help="a local folder is mounted on every machine")
 
     for command in (_republish, _merge, _backfill):
         add(command, _broker_options, _lake_options, _feed_options)
@@ -190,6 +213,8 @@ def _broker_options(parser: ArgumentParser) -> None:
     where.add_argument("--topics", metavar="PATH", help="topics kept as Parquet")
     limits = "a source or sink option, such as maxOffsetsPerTrigger=1000000; may be repeated"
     parser.add_argument("--option", type=_option, action="append", default=[], metavar="KEY=VALUE", help=limits)
+    parser.add_argument("--partitions", type=int, default=0, help="how many partitions each topic has")
+    parser.add_argument("--in-order", action="store_true", help="new Parquet files never bring older messages")
 
 
 def _lake_options(parser: ArgumentParser) -> None:
@@ -203,13 +228,11 @@ def _trigger_options(parser: ArgumentParser) -> None:
 def _state_options(parser: ArgumentParser) -> None:
     memory = "how long record ids are remembered to drop repeats; by default for good"
     parser.add_argument("--forget-ids-after", type=_hours, metavar="HOURS", help=memory)
+    parser.add_argument("--drain", action="store_true", help="the topics have ended: emit what is still open")
 
 
 def _feed_options(parser: ArgumentParser) -> None:
     parser.add_argument("--feeds", type=_feed, nargs="+", default=FEEDS, metavar="FEED[=TOPIC]", help="default: all")
-
-
-def _zone_options(parser: ArgumentParser) -> None:
     parser.add_argument("--source-tz", default="UTC", help="the zone of event times that have no offset")
 
 
@@ -251,7 +274,17 @@ def _instant(text: str) -> datetime:
 
 def _broker(args: Namespace) -> Broker:
     options = dict(args.option)
-    return KafkaBroker(args.kafka, options) if args.kafka else FolderBroker(args.topics, options)
+    if args.kafka:
+        return KafkaBroker(args.kafka, options)
+    return FolderBroker(args.topics, options, args.in_order, args.partitions)
+
+
+def _feeds(args: Namespace) -> list[Feed]:
+    return [replace(feed, source_tz=args.source_tz) for feed in args.feeds]
+
+
+def _intake_settings(args: Namespace) -> dict[str, object]:
+    return {"every": args.every, "drain": args.drain, "forget_ids_after": args.forget_ids_after}
 
 
 def _lake(args: Namespace) -> Lake:

@@ -6,6 +6,7 @@ consumer cannot drift apart. A new feed is a new `Feed` value; no job has to cha
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
@@ -71,12 +72,14 @@ class Feed:
         topic: The topic that carries the records.
         readings: The fields after the three common ones.
         delay: How far event time may lag behind the newest record seen, in microseconds.
+        source_tz: The zone of event times that carry no offset.
     """
 
     name: str
     topic: str
     readings: tuple[Field, ...]
     delay: int = 2 * MINUTE
+    source_tz: str = "UTC"
 
     @property
     def table(self) -> str:
@@ -135,3 +138,8 @@ EMERGENCY = Feed(
 )
 
 FEEDS = (VEHICLE, GPS, TRAFFIC, WEATHER, EMERGENCY)
+
+
+def declared(feeds: Iterable[Feed], usual: Feed) -> Feed:
+    """The feed that takes the place of a built-in one among `feeds`, or else that one itself."""
+    return next((feed for feed in feeds if feed.name == usual.name), usual)

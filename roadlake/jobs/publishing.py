@@ -7,38 +7,58 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadlake.feeds import FEEDS, Feed
+from roadlake.functions.columns import salt
 from roadlake.operators.encoding import encode
 from roadlake.operators.fanout import tick_messages
 from roadlake.operators.frames import require, stack
 from roadlake.operators.journeys import until_arrival
 from roadlake.operators.snapshots import resolve_snapshots, snapshot_url
+from roadlake.sources.lake import Lake
 from roadlake.sources.objects import write_objects
 from roadlake.sources.scratch import materialize
-from roadlake.sources.tables import VersionedTable
+from roadlake.sources.tables import KeyedTable
 from roadlake.sources.topics import Broker
 
+_MANIFEST = "frame_id string, source string, object_name string, snapshot string, size_bytes long, sha256 string"
+
 
 @dataclass(frozen=True)
 class ImageStore:
-    """Where images go, the address under which they are served, and the table that lists them."""
+    """Where images go, the address under which they are served, and the lake whose table lists them.
+
+    `is_shared` declares that a local `folder` is mounted on every machine of the cluster.
+    """
 
     folder: str
     base_url: str
-    manifest: VersionedTable
+    lake: Lake
+    is_shared: bool = False
 
+    @property
+    def manifest(self) -> KeyedTable:
+        """The table `snapshot_manifest`, with a row for every frame that was ever stored."""
+        return self.lake.keyed("snapshot_manifest", ["frame_id"], StructType.fromDDL(_MANIFEST), grows=True)
 
-def store_snapshots(frames: DataFrame, store: ImageStore) -> DataFrame:
-    """Write one image object per frame, and return the run's manifest once all are stored.
 
-    The manifest has `frame_id`, `source`, `object_name`, `snapshot`, and the `size_bytes` and
-    `sha256` of what was read back. The last two are null for a placeholder, which is no evidence.
+def store_snapshots(frames: DataFrame, store: ImageStore, read_back: bool = True) -> DataFrame:
+    """Write one image object per frame, list them in the manifest once all are stored, and return that.
+
+    The manifest has `frame_id`, `source`, `object_name`, `snapshot`, and the object's `size_bytes`
+    and `sha256`. The last two are null for a placeholder, which is no evidence.
     """
-    written = write_objects(resolve_snapshots(frames, store.base_url), store.folder)
+    _store(frames, store, read_back)
+    return store.manifest.read()
+
+
+def _store(frames: DataFrame, store: ImageStore, read_back: bool) -> None:
+    written = write_objects(resolve_snapshots(frames, store.base_url), store.folder, read_back, store.is_shared)
     is_real = F.col("source") != "placeholder"
     evidence = {name: F.when(is_real, F.col(name)) for name in ("size_bytes", "sha256")}
-    return store.manifest.replace(written.withColumns(evidence))
+    manifest = store.manifest
+    manifest.upsert(written.withColumns(evidence), manifest.changes.next_batch())
 
 
 def publish_ticks(
@@ -48,8 +68,9 @@ def publish_ticks(
     broker: Broker,
     store: ImageStore,
     feeds: Sequence[Feed] = FEEDS,
+    partitions: int | None = None,
 ) -> None:
-    """Publish each tick before its journey's arrival as one message per feed.
+    """Publish each tick before its journey's arrival as one message per feed, in time order.
 
     Ticks without device or time are dropped. A tick's image is its least frame. All images are
     stored before the first message goes out, so no consumer meets a dead link, and none is stored
@@ -58,8 +79,19 @@ def publish_ticks(
     chosen = require(frames, "tick_id").groupBy("tick_id").agg(F.min("frame_id").alias("frame_id"))
     on_the_way = until_arrival(require(ticks, "device_id"), plans)
     outgoing = materialize(on_the_way.join(chosen, "tick_id", "left"))
-    store_snapshots(frames.join(require(outgoing, "frame_id"), "frame_id", "left_semi"), store)
-    broker.publish(tick_messages(outgoing.withColumn("snapshot", snapshot_url(store.base_url)), feeds))
+    _store(frames.join(require(outgoing, "frame_id"), "frame_id", "left_semi"), store, read_back=False)
+    send_ticks(outgoing.withColumn("snapshot", snapshot_url(store.base_url)), broker, feeds, partitions)
+
+
+def send_ticks(ticks: DataFrame, broker: Broker, feeds: Sequence[Feed] = FEEDS, partitions: int | None = None) -> None:
+    """Send ticks to the feeds' topics so that time never falls within a partition, and no consumer finds one late.
+
+    They are spread evenly over `partitions`, by default as many as all of the topics have.
+    """
+    partitions = partitions or min(broker.partition_count(ticks.sparkSession, feed.topic) for feed in feeds)
+    dealt = ticks.withColumn("msg_partition", salt("tick_id", count=partitions).cast("int"))
+    in_order = dealt.repartitionById(partitions, "msg_partition").sortWithinPartitions("timestamp", "tick_id")
+    broker.publish(tick_messages(in_order, feeds, keep=["msg_partition"]))
 
 
 def republish(tables: Mapping[Feed, DataFrame], broker: Broker) -> None:

@@ -20,9 +20,7 @@ from roadlake.sources.tables import VersionedTable
 from roadlake.sources.topics import ARRIVAL
 
 
-def salvage(
-    rejected: DataFrame, landed: DataFrame, feed: Feed, table: VersionedTable, source_tz: str = "UTC"
-) -> DataFrame:
+def salvage(rejected: DataFrame, landed: DataFrame, feed: Feed, table: VersionedTable) -> DataFrame:
     """Publish to `table` the records that a lenient reading finds among a feed's rejects; return them.
 
     The case of keys and the quoting of values are ignored, and a field that still cannot be read is
@@ -34,7 +32,7 @@ def salvage(
     entries = F.map_entries(parse_entries(payload_text("payload"), "string"))
     opened = objects.select(*origin, entries.alias("entries"))
     texts = flatten(opened, F.struct(*(_text_of(field, F.col("entries")) for field in feed.fields)), keep=origin)
-    typed = texts.select(*origin, *(_leniently(field, source_tz).alias(field.name) for field in feed.fields))
+    typed = texts.select(*origin, *(_leniently(field, feed.source_tz).alias(field.name) for field in feed.fields))
     found = first_per_key(require(typed, "id", *TICK), ["id"], ARRIVAL)
     return table.replace(found.join(require(landed, "id").select("id").distinct(), "id", "left_anti"))
 

@@ -45,18 +45,18 @@ def decode(
     return flatten(parse_objects(messages, types), F.struct(*values), keep)
 
 
-def ingest(messages: DataFrame, feed: Feed, keep: Sequence[ColumnLike] = (), source_tz: str = "UTC") -> DataFrame:
+def ingest(messages: DataFrame, feed: Feed, keep: Sequence[ColumnLike] = ()) -> DataFrame:
     """Type a feed in its basic table layout, with event time declared and named after the feed.
 
     The basic layout knows no aliases, labels or extra fields, so it loses `wind_speed_kmh`,
     severities sent as words, and an incident's status and description. `conform` keeps them.
     """
-    return with_event_time(decode(messages, feed.basic_fields, keep, source_tz), feed.delay).alias(feed.name)
+    return with_event_time(decode(messages, feed.basic_fields, keep, feed.source_tz), feed.delay).alias(feed.name)
 
 
-def conform(messages: DataFrame, feed: Feed, keep: Sequence[ColumnLike] = (), source_tz: str = "UTC") -> DataFrame:
+def conform(messages: DataFrame, feed: Feed, keep: Sequence[ColumnLike] = ()) -> DataFrame:
     """Like `ingest`, but with every field that producers send, under whichever name or spelling."""
-    return with_event_time(decode(messages, feed.fields, keep, source_tz), feed.delay).alias(feed.name)
+    return with_event_time(decode(messages, feed.fields, keep, feed.source_tz), feed.delay).alias(feed.name)
 
 
 def with_event_time(records: DataFrame, delay: int, time: str = "timestamp") -> DataFrame:

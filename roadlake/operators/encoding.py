@@ -11,15 +11,19 @@ from roadlake.feeds import LOCATION, Feed
 from roadlake.functions.columns import finite
 from roadlake.operators.locations import parse_location
 
-# Times travel as UTC with microseconds and no zone; null fields are written out.
+# Times travel as UTC with microseconds; null fields are written out.
 WIRE_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC", "ignoreNullFields": "false"}
 
 
-def message(topic: str, record: Mapping[str, Column]) -> Column:
-    """A record, given as its JSON keys and values, as a struct that a broker can publish."""
-    value = F.to_json(F.struct(*(field.alias(key) for key, field in record.items())), WIRE_FORMAT)
+def message(feed: Feed, record: Mapping[str, Column]) -> Column:
+    """A record, given as its JSON keys and values, as a struct that a broker can publish.
+
+    Its time names no zone unless the feed's readers would otherwise take it for a local one.
+    """
+    zoned = {} if feed.source_tz == "UTC" else {"timestampFormat": f"{WIRE_FORMAT['timestampFormat']}X"}
+    value = F.to_json(F.struct(*(field.alias(key) for key, field in record.items())), WIRE_FORMAT | zoned)
     return F.struct(
-        F.lit(topic).alias("topic"),
+        F.lit(feed.topic).alias("topic"),
         record["device_id"].alias("sender"),
         record["id"].cast("binary").alias("msg_key"),
         value.cast("binary").alias("msg_value"),
@@ -37,4 +41,4 @@ def encode(rows: DataFrame, feed: Feed) -> DataFrame:
     if LOCATION in feed.fields:
         rows = parse_location(rows)
         record["location"] = F.when(F.isnotnull("latitude"), F.array("latitude", "longitude"))
-    return rows.select(message(feed.topic, record).alias("message")).select("message.*")
+    return rows.select(message(feed, record).alias("message")).select("message.*")

@@ -71,8 +71,8 @@ def fan_out(ticks: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     return ticks.select("tick_id", F.inline(F.array(*rows)))
 
 
-def tick_messages(ticks: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """One message per tick and feed. Ticks carry their image's URL in `snapshot`."""
+def tick_messages(ticks: DataFrame, feeds: Sequence[Feed] = FEEDS, keep: Sequence[str] = ()) -> DataFrame:
+    """One message per tick and feed, after the columns in `keep`. Ticks carry their image's URL in `snapshot`."""
 
     def on_wire(feed: Feed) -> Column:
         record = feed_record(feed)
@@ -83,6 +83,6 @@ def tick_messages(ticks: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
                 record["snapshot"] = F.col("snapshot")
             elif field.stored == MEASURE:
                 record |= {key: finite(record[key]) for key in field.keys if key in record}
-        return message(feed.topic, record)
+        return message(feed, record)
 
-    return ticks.select(F.inline(F.array(*(on_wire(feed) for feed in feeds))))
+    return ticks.select(*keep, F.inline(F.array(*(on_wire(feed) for feed in feeds))))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,17 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
+@contextmanager
+def cached(rows: DataFrame, wanted: bool = True) -> Iterator[DataFrame]:
+    """Have rows computed only once within the block."""
+    is_own = wanted and not rows.is_cached
+    try:
+        yield rows.persist() if is_own else rows
+    finally:
+        if is_own:
+            rows.unpersist()
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything that a frame reads, without running a job. An unknown size counts as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.clock import elapsed
@@ -10,14 +10,13 @@ from roadlake.operators.sequences import Ordering, highest, running
 from roadlake.sources.topics import PARTITION
 
 LOG = Ordering(PARTITION, ("msg_offset",), width=50_000)
-HIGH_WATER = "high_water"
 
 
-def with_lag(records: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def with_lag(records: DataFrame, high_water: Column | None = None) -> DataFrame:
     """Add `lag`: microseconds behind the newest `timestamp` at a lower offset of the partition, or 0.
 
-    `earlier` gives each partition's `HIGH_WATER` from before these records, if there were any.
+    `high_water` gives the newest time of a record's partition from before these records, if there were any.
     """
-    scanned = running(records, LOG, {"_newest": highest("timestamp")}, details=earlier)
-    newest = F.col("_newest") if earlier is None else F.greatest("_newest", HIGH_WATER)
+    scanned = running(records, LOG, {"_newest": highest("timestamp")})
+    newest = F.col("_newest") if high_water is None else F.greatest("_newest", high_water)
     return scanned.select(*records.columns, elapsed("timestamp", newest).alias("lag"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.functions.columns import ColumnLike
+from roadlake.functions.columns import ColumnLike, column
 
 # A baseline JPEG of one grey (128, 128, 128) pixel, segment by segment.
 PLACEHOLDER = bytes.fromhex(
@@ -27,8 +27,14 @@ def bucket_url(bucket: str, region: str) -> str:
 
 
 def object_name(frame_id: ColumnLike = "frame_id") -> Column:
-    """The name under which a frame's image is stored."""
-    return F.concat(F.lit("traffic_"), frame_id, F.lit(".jpg"))
+    """The name under which a frame's image is stored, listed and served.
+
+    An id with a character that means something in a path or an address is percent-encoded, with `~`
+    for `%`, so that the name needs no further escaping anywhere.
+    """
+    escaped = F.translate(F.replace(F.url_encode(frame_id), F.lit("+"), F.lit("%20")), "%", "~")
+    safe = F.when(column(frame_id).rlike(r"[/\\?#%+~\p{Cntrl}]"), escaped).otherwise(column(frame_id))
+    return F.concat(F.lit("traffic_"), safe, F.lit(".jpg"))
 
 
 def snapshot_url(base_url: str, frame_id: ColumnLike = "frame_id") -> Column:
@@ -38,7 +44,8 @@ def snapshot_url(base_url: str, frame_id: ColumnLike = "frame_id") -> Column:
 
 def referred_frame(snapshot: ColumnLike = "snapshot") -> Column:
     """The frame that an address points at, or null if it is not the address of a frame's image."""
-    return F.nullif(F.regexp_extract(snapshot, r"/traffic_([^/]+)\.jpg\z", 1), F.lit(""))
+    name = F.nullif(F.regexp_extract(snapshot, r"/traffic_([^/]+)\.jpg\z", 1), F.lit(""))
+    return F.coalesce(F.when(column(snapshot).contains("~"), F.try_url_decode(F.translate(name, "~", "%"))), name)
 
 
 def resolve_snapshots(frames: DataFrame, base_url: str) -> DataFrame:

@@ -24,7 +24,7 @@ VALID = "valid"
 ORIGIN = ("topic", *ARRIVAL)
 
 
-def inspect(messages: DataFrame, feed: Feed, source_tz: str = "UTC") -> DataFrame:
+def inspect(messages: DataFrame, feed: Feed) -> DataFrame:
     """One row per message: its place in the log, `verdict`, `payload` and the feed's typed fields.
 
     The verdict is the first that fits:
@@ -40,7 +40,7 @@ def inspect(messages: DataFrame, feed: Feed, source_tz: str = "UTC") -> DataFram
     types = {key: parsed_type(field, as_sent=True) for field in feed.fields for key in field.keys}
     record = F.col("record")
     values = [
-        stored_value(field, [_sent_value(field, record[key]) for key in field.keys], source_tz)
+        stored_value(field, [_sent_value(field, record[key]) for key in field.keys], feed.source_tz)
         for field in feed.fields
     ]
     typed = parse_objects(messages, types).select(*ORIGIN, "msg_value", record, *values)
@@ -71,9 +71,9 @@ def rejects(inspected: DataFrame) -> DataFrame:
     return inspected.where(F.col("verdict") != VALID).select(*ORIGIN, "verdict", "payload")
 
 
-def validate(messages: DataFrame, feed: Feed, source_tz: str = "UTC") -> tuple[DataFrame, DataFrame]:
+def validate(messages: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
     """Split a feed's messages into valid records and rejects; together they are the input."""
-    inspected = inspect(messages, feed, source_tz)
+    inspected = inspect(messages, feed)
     return valid_records(inspected), rejects(inspected)
 
 

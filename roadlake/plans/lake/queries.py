@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,14 +22,14 @@ from roadlake.streaming.landing import land_feeds
 
 def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five tables into a lake, crawl it, and list every column as the catalog knows it."""
-    lake, database = scratch_lake(spark), _new_database()
+    lake, database = scratch_lake(spark), catalog.new_database()
     side_by_side(spark, lambda feed: lake.append(feed.table, read_table(spark, data_dir, feed.table)), FEEDS)
     return catalog.describe(spark, database, list(catalog.crawl(lake, database)))
 
 
 def sql_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """From topic to answer: land the vehicle feed, register it, and select its ten earliest rows by name."""
-    lake, database = scratch_lake(spark), _new_database()
+    lake, database = scratch_lake(spark), catalog.new_database()
     landed = land_feeds(retained_log(data_dir), lake, [VEHICLE])[VEHICLE]
     if VEHICLE.table not in catalog.crawl(lake, database):
         return landed
@@ -41,7 +39,7 @@ def sql_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_feed_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole way in one run: land the five topics without loss, register the tables and profile their columns."""
-    lake, database = scratch_lake(spark), _new_database()
+    lake, database = scratch_lake(spark), catalog.new_database()
     landed = {feed.table: rows for feed, rows in land_feeds(retained_log(data_dir), lake, lossless=True).items()}
     registered = {table: spark.table(f"{database}.{table}") for table in catalog.crawl(lake, database)}
     return column_profile(landed | registered)
@@ -56,12 +54,12 @@ def location_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_correlate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row for each tick that all five feeds reported; exact repeats count once."""
-    return correlate(_distinct_feeds(spark, data_dir))
+    return correlate(read_feeds(spark, data_dir), distinct=True)
 
 
 def feed_correlate_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct vehicle record with whatever the other feeds reported for its tick."""
-    return correlate(_distinct_feeds(spark, data_dir), "left")
+    return correlate(read_feeds(spark, data_dir), "left", distinct=True)
 
 
 def lake_merge_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,11 +92,3 @@ def vehicle_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the history of which vehicle each device was fitted in, and when."""
     history = profile_history(read_table(spark, data_dir, VEHICLE.table))
     return scratch_lake(spark).versioned("vehicle_profile_history").replace(history)
-
-
-def _distinct_feeds(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
-    return {feed: rows.distinct() for feed, rows in read_feeds(spark, data_dir).items()}
-
-
-def _new_database() -> str:
-    return f"roadlake_{uuid4().hex}"

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlake.feeds import TICK
 from roadlake.functions.clock import parse_iso
 from roadlake.jobs.publishing import ImageStore, publish_ticks, republish, store_snapshots
+from roadlake.jobs.round_trip import deliver_ticks
 from roadlake.operators.fanout import fan_out
-from roadlake.operators.frames import flatten
+from roadlake.operators.frames import flatten, stack
+from roadlake.site import Site
+from roadlake.sources.catalog import new_database
 from roadlake.sources.datasets import read_feeds, read_plans, read_table
 from roadlake.sources.lake import scratch_lake
 from roadlake.sources.scratch import new_folder
@@ -28,6 +32,15 @@ def publish_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return timed.selectExpr("topic", "msg_key", "device_id", "timestamp", *_COORDINATES, "snapshot")
 
 
+def ticks_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the ticks in time order, land them under the lateness rule and read the tables by name."""
+    broker, site = FolderBroker(new_folder(spark, "topics"), in_order=True), Site(new_folder(spark, "lake"))
+    ticks, partitions = read_table(spark, data_dir, "ticks"), max(spark.sparkContext.defaultParallelism, 2)
+    deliveries = deliver_ticks(ticks, read_plans(spark, data_dir), broker, site, partitions, new_database())
+    records = stack(delivery.table.withColumn("feed", F.lit(feed)) for feed, delivery in deliveries.items())
+    return records.select("feed", "id", *TICK, "msg_partition", "msg_offset")
+
+
 def snapshot_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every camera frame as an image object and return the manifest."""
     return store_snapshots(read_table(spark, data_dir, "camera_frames"), _new_image_store(spark))
@@ -48,7 +61,7 @@ def lake_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_image_store(spark: SparkSession) -> ImageStore:
     lake = scratch_lake(spark)
-    return ImageStore(f"{lake.root}/images", IMAGE_URL, lake.versioned("snapshot_manifest"))
+    return ImageStore(f"{lake.root}/images", IMAGE_URL, lake)
 
 
 def _opened(messages: DataFrame, fields: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,37 +14,55 @@ from roadlake.operators.frames import no_rows, stack
 from roadlake.sources import files
 from roadlake.sources.lake import Lake
 from roadlake.sources.scratch import materialize
-from roadlake.sources.tables import KEY, current_rows_sql
+from roadlake.sources.tables import COMMIT_LOG, KEY, committed_rows_sql, current_rows_sql
 
 _REPORT = StructType().add("table_name", "string").add("action", "string").add("table_rows", "long")
 
 
 def crawl(lake: Lake, database: str) -> dict[str, str]:
-    """Register every folder under `data/` in place, as an external table of the folder's name.
+    """Register every folder under `data/` in place under the folder's name, and the rejects as `quarantine`.
 
-    Schemas are inferred from the files. Crawling again picks up new tables, rows, columns,
-    partitions and versions, and never touches a data file. A folder without data is left for a
-    later crawl, and a keyed table becomes a view of its current rows. Returns 'created' or
-    'refreshed' for each table.
+    Schemas are inferred from the files. A table that a stream writes becomes a view, which shows
+    whatever is committed when it is queried. Any other becomes an external table, and crawling again
+    picks up its new rows, columns, partitions and versions. No data file is ever touched. A folder
+    without data is left for a later crawl. Returns 'created' or 'refreshed' for each table.
     """
     spark = lake.spark
     home = files.qualified(spark, f"{lake.root}/catalog").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION '{home}'")
     actions = {}
-    for table in lake.tables():
-        location = files.qualified(spark, lake.versioned(table).location())
-        schema = _infer_schema(spark, location)
-        if schema is None:
+
+    def entry(name: str) -> str:
+        actions[name] = "refreshed" if spark.catalog.tableExists(_quoted(database, name)) else "created"
+        return _quoted(database, name)
+
+    for name in lake.tables():
+        folder = lake.versioned(name).location()
+        schema = folder and _infer_schema(spark, folder)
+        if not schema:
             continue
-        name = _quoted(database, table)
-        actions[table] = "refreshed" if spark.catalog.tableExists(name) else "created"
-        if KEY in schema.names:
-            spark.sql(f"CREATE OR REPLACE VIEW {name} AS {current_rows_sql(spark, location)}")
+        location = files.qualified(spark, folder)
+        if files.exists(spark, f"{location}/{COMMIT_LOG}"):
+            rows_sql = current_rows_sql if KEY in schema.names else committed_rows_sql
+            spark.sql(f"CREATE OR REPLACE VIEW {entry(name)} AS {rows_sql(location)}")
         else:
-            _register(spark, name, location, schema)
+            _register(spark, entry(name), location, schema)
+    if rejects := lake.quarantined():
+        parts = (committed_rows_sql(files.qualified(spark, each.path)) for each in rejects)
+        spark.sql(f"CREATE OR REPLACE VIEW {entry('quarantine')} AS {' UNION ALL '.join(parts)}")
     return actions
 
 
+def by_name(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """A registered table, by name."""
+    return spark.table(_quoted(database, name))
+
+
+def new_database() -> str:
+    """A name for a database that no other run uses."""
+    return f"roadlake_{uuid4().hex}"
+
+
 def crawl_report(lake: Lake, database: str) -> DataFrame:
     """Crawl, and return each table's `table_name`, `action` and `table_rows` as counted by name right afterwards."""
     counted = (
@@ -61,7 +80,7 @@ def describe(spark: SparkSession, database: str, tables: Sequence[str]) -> DataF
             F.struct(
                 F.lit(name).alias("column_name"), F.lit(place).alias("ordinal"), F.lit(data_type).alias("data_type")
             )
-            for place, (name, data_type) in enumerate(spark.table(_quoted(database, table)).dtypes, start=1)
+            for place, (name, data_type) in enumerate(by_name(spark, database, table).dtypes, start=1)
         ]
         return _counted(spark, database, table).select("table_name", F.inline(F.array(*columns)), "table_rows")
 
@@ -76,7 +95,7 @@ def preview(spark: SparkSession, database: str, table: str, rows: int = 10, orde
 
 
 def _counted(spark: SparkSession, database: str, table: str) -> DataFrame:
-    rows = spark.table(_quoted(database, table))
+    rows = by_name(spark, database, table)
     return rows.select(F.lit(table).alias("table_name"), F.count("*").alias("table_rows"))
 
 

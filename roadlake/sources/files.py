@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from uuid import uuid4
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -56,15 +55,21 @@ def subfolders(spark: SparkSession, path: str, pattern: str = "[!_.]*") -> list[
     return sorted(entry.getPath().getName() for entry in system.globStatus(target) or () if entry.isDirectory())
 
 
-def publish_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = (), inside: str = "") -> None:
-    """Write rows as Parquet to a new folder, or to its subfolder `inside`, that appears whole or not at all.
+def names(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """The names of the files and folders in `path` that match a glob."""
+    system, target = _resolve(spark, f"{path}/{pattern}")
+    return [entry.getPath().getName() for entry in system.globStatus(target) or ()]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
+    system, target = _resolve(spark, path)
+    with closing(system.create(target)) as sink:
+        sink.write(text.encode())
+
 
-    They are written under a hidden name and then renamed, so a stop midway leaves nothing that a
-    reader can see. Like a streaming checkpoint, this needs a file system with atomic renames.
-    """
-    spark = rows.sparkSession
-    draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(f"{draft}/{inside}")
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
     system, target = _resolve(spark, path)
-    if system.exists(target) or not system.rename(_resolve(spark, draft)[1], target):
-        raise OSError(f"could not publish {path}; is another job writing the same table?")
+    with closing(system.open(target)) as source:
+        return bytes(source.readAllBytes()).decode()

@@ -12,7 +12,7 @@ from roadlake.feeds import Feed
 from roadlake.operators.frames import no_rows
 from roadlake.sources import files
 from roadlake.sources.scratch import new_folder
-from roadlake.sources.tables import KEY, KeyedTable, VersionedTable, current_rows_sql
+from roadlake.sources.tables import BATCH, COMMIT_LOG, KEY, BatchTable, KeyedTable, VersionedTable, current_rows_sql
 
 
 @dataclass(frozen=True)
@@ -34,10 +34,14 @@ class Lake:
         """The folder of an intermediate table that only its own job reads."""
         return f"{self.root}/staging/{name}"
 
-    @property
-    def quarantine(self) -> str:
-        """The folder of the rejected messages of all topics."""
-        return f"{self.root}/quarantine"
+    def quarantine(self, topic: str) -> BatchTable:
+        """The table of a topic's rejected messages."""
+        return self.batches(f"{self.root}/quarantine/{topic}")
+
+    def quarantined(self) -> list[BatchTable]:
+        """The tables of rejected messages that have a committed batch."""
+        tables = map(self.quarantine, files.subfolders(self.spark, f"{self.root}/quarantine"))
+        return [table for table in tables if files.has_entries(self.spark, f"{table.path}/{COMMIT_LOG}")]
 
     def tables(self) -> list[str]:
         """The names of the folders under `data/`."""
@@ -47,13 +51,17 @@ class Lake:
         """A table that batch jobs replace as a whole."""
         return VersionedTable(self.spark, self.data(table))
 
-    def keyed(self, table: str, keys: Sequence[str], schema: StructType) -> KeyedTable:
-        """A table in which a stream inserts, replaces and removes rows by key."""
-        return KeyedTable(self.spark, self.data(table), keys, schema)
+    def batches(self, path: str, partition_by: Sequence[str] = ()) -> BatchTable:
+        """The table in one of the lake's folders that a stream's handler appends to."""
+        return BatchTable(self.spark, path, partition_by)
+
+    def keyed(self, table: str, keys: Sequence[str], schema: StructType, grows: bool = False) -> KeyedTable:
+        """A table in which rows are inserted, replaced and removed by key."""
+        return KeyedTable(self.batches(self.data(table), [BATCH]), keys, schema, grows=grows)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table from a batch job."""
-        if files.exists(self.spark, f"{self.data(table)}/_spark_metadata") or self.versioned(table).version():
+        if files.exists(self.spark, f"{self.data(table)}/{COMMIT_LOG}") or self.versioned(table).version():
             raise ValueError(f"{table} is written by a stream or in versions; readers would not see appended rows")
         rows.write.mode("append").parquet(self.data(table))
 
@@ -63,11 +71,11 @@ class Lake:
         The table is read by its folder, so Spark follows the stream's commit log and skips files
         left by a crash. A `*.parquet` pattern would read those too.
         """
-        location = self.versioned(table).location()
         if schema is None:
-            stored = self.spark.read.parquet(location)
-            return self.spark.sql(current_rows_sql(self.spark, location)) if KEY in stored.columns else stored
-        if not files.has_entries(self.spark, location):
+            stored = self.versioned(table).read()
+            return self.spark.sql(current_rows_sql(self.data(table))) if KEY in stored.columns else stored
+        location = self.versioned(table).location()
+        if not (location and files.has_entries(self.spark, location)):
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(location).select(*schema.names)
 

@@ -7,7 +7,6 @@ import sys
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from roadlake.sources import files
+from roadlake.sources.scratch import reaches_all_executors
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,33 +23,37 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _UPLOADS_PER_TASK = 16
 
 
-def write_objects(rows: DataFrame, folder: str) -> DataFrame:
+def write_objects(rows: DataFrame, folder: str, read_back: bool = True, is_shared: bool = False) -> DataFrame:
     """Write each row's `content` to `folder` under its `object_name`, straight from the executors.
 
-    In the result, `content` gives way to the `size_bytes` and `sha256` of the object as read back.
-    The writing happens when the result is computed, so store that once. A retried task or a rerun
-    writes the same names again and leaves nothing else behind. Names are percent-encoded, so that
-    none can reach outside the folder.
+    In the result, `content` gives way to the `size_bytes` and `sha256` of the object, which with
+    `read_back` is fetched again and compared. The writing happens when the result is computed, so
+    store that once. A retried task or a rerun writes the same names again and leaves nothing else
+    behind. On a cluster, a local folder is refused unless it `is_shared` by all machines.
     """
     spark = rows.sparkSession
+    if not (is_shared or reaches_all_executors(spark, folder)):
+        raise ValueError(f"{folder} would be another folder on every executor, unless it is declared to be shared")
     files.make_folder(spark, folder)
     kept = [field for field in rows.schema if field.name != "content"]
     schema = StructType([*kept, StructField("size_bytes", LongType()), StructField("sha256", StringType())])
-    return rows.mapInArrow(partial(_write_batches, folder=files.qualified(spark, folder)), schema)
+    return rows.mapInArrow(partial(_write_batches, folder=files.qualified(spark, folder), read_back=read_back), schema)
 
 
-def _write_batches(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _write_batches(batches: Iterator[pa.RecordBatch], folder: str, read_back: bool) -> Iterator[pa.RecordBatch]:
     system, root = open_folder(folder)
 
     def put(name: str, content: bytes) -> tuple[int, str]:
-        path = f"{root}/{quote(name, safe='')}"
+        if "/" in name:
+            raise ValueError(f"the name {name!r} could reach outside {folder}")
+        path = f"{root}/{name}"
         with system.open_output_stream(path, compression=None, metadata={"Content-Type": "image/jpeg"}) as sink:
             sink.write(content)
-        with system.open_input_stream(path, compression=None) as source:
-            stored = source.read()
-        if stored != content:
-            raise OSError(f"{path} does not hold what was written")
-        return len(stored), hashlib.sha256(stored).hexdigest()
+        if read_back:
+            with system.open_input_stream(path, compression=None) as source:
+                if source.read() != content:
+                    raise OSError(f"{path} does not hold what was written")
+        return len(content), hashlib.sha256(content).hexdigest()
 
     # An object store answers slowly but in parallel, so each task keeps several uploads going.
     with ThreadPoolExecutor(1 if system.type_name == "local" else _UPLOADS_PER_TASK) as pool:

@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlake.sources import files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -24,6 +26,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def reaches_all_executors(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is sure to mean the same place on every executor. On a cluster, a `file:` path is not."""
+    uri = files.qualified(spark, path)
+    if not uri.startswith("file:") or spark.sparkContext.master.startswith("local"):
+        return True
+    named = spark.conf.get(CHECKPOINT_DIR, None)
+    return bool(named) and uri.startswith(f"{files.qualified(spark, named)}/")
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"

@@ -1,7 +1,8 @@
-"""Three ways to change a plain Parquet table safely: append a batch, replace it, upsert by key.
+"""Three ways to change a Parquet table safely: append a batch, replace it, upsert by key.
 
-Each change is one new numbered folder that appears atomically. Nothing is overwritten or removed,
-so readers never see half a change and a job can stop at any point. A table has one writer.
+A change first writes data files under new names and then one small file that commits them. No folder
+is renamed and nothing is overwritten or removed, so this holds on an object store too: readers never
+see half a change, and a job can stop at any point. A table has one writer.
 """
 
 from __future__ import annotations
@@ -13,142 +14,177 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadlake.operators.frames import no_rows
+from roadlake.operators.frames import no_rows, stack
 from roadlake.sources import files
 from roadlake.sources.datasets import stream_parquet
 
+COMMIT_LOG = "_spark_metadata"
 BATCH = "batch"
 KEY = "_key"
 REMOVED = "_removed"
-
-
-def _numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    return sorted(int(name.removeprefix(prefix)) for name in files.subfolders(spark, path, f"{prefix}[0-9]*"))
+_COMMITTED = "_COMMITTED"
+_COPY = "_copy"
+_LIST_OF_COPIES = -1
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """An append-only table with a folder `batch=<n>` per micro-batch; a replayed batch is skipped."""
+    """An append-only table for a micro-batch handler to write, exactly as a Parquet stream would.
+
+    Spark's own file sink commits each batch with an entry in the table's log, and every read of the
+    folder follows that log. Batches are numbered from 0 without gaps, and a replayed one is skipped.
+    """
 
     spark: SparkSession
     path: str
+    partition_by: Sequence[str] = ()
 
-    def folder(self, batch_id: int) -> str:
-        """Where a batch's rows lie."""
-        return f"{self.path}/{BATCH}={batch_id}"
-
-    def batch_ids(self) -> list[int]:
-        """The committed batches, in order."""
-        return _numbers(self.spark, self.path, f"{BATCH}=")
+    def next_batch(self) -> int:
+        """The number after that of the last committed batch."""
+        entries = files.names(self.spark, f"{self.path}/{COMMIT_LOG}", "[0-9]*")
+        return 1 + max((int(name.removesuffix(".compact")) for name in entries), default=-1)
 
     def has(self, batch_id: int) -> bool:
-        """Whether a batch is committed."""
-        return files.exists(self.spark, self.folder(batch_id))
+        """Whether a recent batch is committed."""
+        return any(files.exists(self.spark, f"{self.path}/{COMMIT_LOG}/{batch_id}{end}") for end in ("", ".compact"))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Commit a batch, unless an earlier attempt did."""
-        if not self.has(batch_id):
-            files.publish_folder(rows, self.folder(batch_id))
-
-    def read_batch(self, batch_id: int) -> DataFrame | None:
-        """The rows of one batch, or None if it is not committed."""
-        return self.spark.read.parquet(self.folder(batch_id)) if self.has(batch_id) else None
+        jvm = self.spark._jvm
+        execution = jvm.org.apache.spark.sql.execution
+        layout = jvm.PythonUtils.toSeq(list(self.partition_by)), jvm.PythonUtils.toScalaMap({})
+        parquet = execution.datasources.parquet.ParquetFileFormat()
+        sink = execution.streaming.sinks.FileStreamSink(rows.sparkSession._jsparkSession, self.path, parquet, *layout)
+        sink.addBatch(batch_id, rows._jdf)
 
     def read(self, schema: StructType) -> DataFrame:
         """All committed rows; none before the first batch."""
-        if not files.has_entries(self.spark, self.path):
+        if not files.has_entries(self.spark, f"{self.path}/{COMMIT_LOG}"):
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path).drop(BATCH)
+        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
     def stream(self, schema: StructType) -> DataFrame:
-        """The batches as a stream, for a next stage to read."""
-        files.make_folder(self.spark, self.path)
-        return stream_parquet(self.spark, self.path, schema, {"recursiveFileLookup": "true"})
+        """Whole batches as a stream, for a next stage. It finds them by number in the log, without listing data."""
+        files.make_folder(self.spark, f"{self.path}/{COMMIT_LOG}")
+        return stream_parquet(self.spark, self.path, schema)
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table that is replaced as a whole. The folder `version-<n>` with the highest number counts."""
+    """A table that is replaced as a whole. Of its folders `version-<n>`, the last committed one counts."""
 
     spark: SparkSession
     path: str
 
     def version(self) -> int:
         """The current version, 0 before the first."""
-        return max(_numbers(self.spark, self.path, "version-"), default=0)
+        committed = (n for n in self._begun() if files.exists(self.spark, f"{self.path}/version-{n}/{_COMMITTED}"))
+        return next(committed, 0)
 
-    def location(self) -> str:
-        """The current version's folder. A table without versions is its own folder."""
-        version = self.version()
-        return f"{self.path}/version-{version}" if version else self.path
+    def location(self) -> str | None:
+        """The current version's folder, or None if none was finished. A table without versions is its own folder."""
+        if not self._begun():
+            return self.path
+        return f"{self.path}/version-{version}" if (version := self.version()) else None
 
     def read(self) -> DataFrame:
         """The current version."""
-        return self.spark.read.parquet(self.location())
-
-    def next_location(self) -> str:
-        """The folder that the next version goes to."""
-        version = self.version()
-        if not version and files.has_entries(self.spark, self.path):
-            raise ValueError(f"{self.path} holds an appended table, which a version would hide; write to a new folder")
-        return f"{self.path}/version-{version + 1}"
+        if (location := self.location()) is None:
+            raise FileNotFoundError(f"no version of {self.path} is committed")
+        return self.spark.read.parquet(location)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish `rows`, which may derive from the current version, as the next; return it as stored."""
-        folder = self.next_location()
-        files.publish_folder(rows, folder, partition_by)
+        begun = self._begun()
+        if not begun and files.has_entries(self.spark, self.path):
+            raise ValueError(f"{self.path} holds an appended table, which a version would hide; write to a new folder")
+        folder = f"{self.path}/version-{max(begun, default=0) + 1}"
+        rows.write.partitionBy(*partition_by).parquet(folder)
+        files.write_text(self.spark, f"{folder}/{_COMMITTED}", "")
         return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
+    def _begun(self) -> list[int]:
+        folders = files.subfolders(self.spark, self.path, "version-[0-9]*")
+        return sorted((int(name.removeprefix("version-")) for name in folders), reverse=True)
+
+
+@dataclass(frozen=True)
+class Handover:
+    """What each micro-batch leaves for the next. A replayed batch finds the same as at first."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def leave(self, rows: DataFrame, batch_id: int) -> None:
+        """Store what batch `batch_id` hands on."""
+        self._table(batch_id).replace(rows.select(*self.schema.names))
+
+    def left_for(self, batch_id: int) -> DataFrame:
+        """What the batch before handed on; nothing for the first."""
+        if not batch_id:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._table(batch_id - 1).location())
+
+    def _table(self, batch_id: int) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}/{BATCH}-{batch_id}")
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, kept current by a stream.
+    """A table with one row per key, kept as batches of `changes` in folders `batch=<n>`.
 
     A batch writes only the rows it changes, so its cost does not grow with the table. Reading lays
-    those over the last full copy. Every `compact_every` batches, a fresh copy starts a new version.
+    those over the last full copy. A fresh copy is written every `compact_every` batches or, if the
+    table `grows` without end, at intervals that double, which keeps the mean cost of a batch level.
     """
 
-    spark: SparkSession
-    path: str
+    changes: BatchTable
     keys: Sequence[str]
     schema: StructType
     compact_every: int = 50
+    grows: bool = False
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace `rows`, at most one per key. A row with a true `REMOVED` deletes its key."""
-        versions = VersionedTable(self.spark, self.path)
-        batches = BatchTable(self.spark, versions.location())
-        committed = batches.batch_ids()
-        if committed and committed[-1] >= batch_id:
-            return
-        changes = self._as_changes(rows)
-        if 0 < len(committed) < self.compact_every:
-            batches.append(changes, batch_id)
-        else:
-            untouched = self._as_changes(self.read()).join(changes, KEY, "left_anti")
-            copy = changes.where(~F.col(REMOVED)).unionByName(untouched)
-            files.publish_folder(copy, versions.next_location(), inside=f"{BATCH}={batch_id}")
+        stored = self._as_changes(rows)
+        period, place = divmod(batch_id, self.compact_every)
+        is_copy = place == 0 and (period.bit_count() <= 1 or not self.grows)
+        if is_copy and batch_id:
+            stored = stored.unionByName(self._as_changes(self.read()).join(stored, KEY, "left_anti"))
+        stored = stored.withColumns({BATCH: F.lit(batch_id), _COPY: F.lit(None).cast("int")})
+        if is_copy:
+            entry = rows.sparkSession.sql(f"SELECT {_LIST_OF_COPIES} AS {BATCH}, {batch_id} AS {_COPY}")
+            stored = stack([stored.where(~F.col(REMOVED)), entry])
+        self.changes.append(stored, batch_id)
 
     def read(self) -> DataFrame:
         """The current rows; none before the first batch."""
-        versions = VersionedTable(self.spark, self.path)
-        if not versions.version():
-            return no_rows(self.spark, self.schema)
-        return self.spark.sql(current_rows_sql(self.spark, versions.location()))
+        spark, path = self.changes.spark, self.changes.path
+        if not files.has_entries(spark, f"{path}/{COMMIT_LOG}"):
+            return no_rows(spark, self.schema)
+        return spark.sql(current_rows_sql(path))
 
     def _as_changes(self, rows: DataFrame) -> DataFrame:
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
         return rows.select(F.struct(*self.keys).alias(KEY), *self.schema.names, removed.alias(REMOVED))
 
 
-def current_rows_sql(spark: SparkSession, location: str) -> str:
-    """The statement that reads a version of a `KeyedTable`. It is SQL so that the catalog can keep it as a view."""
-    copy = BatchTable(spark, location).batch_ids()[0]
+def committed_rows_sql(path: str) -> str:
+    """The statement that reads a `BatchTable` or a stream's Parquet output as it is when the statement runs."""
+    return f"SELECT * FROM parquet.`{path.replace('`', '``')}`"
+
+
+def current_rows_sql(path: str) -> str:
+    """The same for a `KeyedTable`. It looks the last copy up itself, and skips the folders before it."""
     return f"""
-        WITH stored AS (SELECT * FROM parquet.`{location.replace("`", "``")}`),
-        changed AS (SELECT max_by(struct(*), {BATCH}) AS latest FROM stored WHERE {BATCH} > {copy} GROUP BY {KEY})
-        SELECT * EXCEPT ({KEY}, {REMOVED}, {BATCH}) FROM (
-            SELECT * FROM stored ANTI JOIN changed ON {KEY} = latest.{KEY} WHERE {BATCH} = {copy}
+        WITH stored AS ({committed_rows_sql(path)}),
+        copy AS (SELECT max({_COPY}) FROM stored WHERE {BATCH} = {_LIST_OF_COPIES}),
+        changed AS (
+            SELECT max_by(struct(*), {BATCH}) AS latest FROM stored WHERE {BATCH} > (TABLE copy) GROUP BY {KEY}
+        )
+        SELECT * EXCEPT ({KEY}, {REMOVED}, {_COPY}, {BATCH}) FROM (
+            SELECT * FROM stored ANTI JOIN changed ON {KEY} = latest.{KEY} WHERE {BATCH} = (TABLE copy)
             UNION ALL
             SELECT latest.* FROM changed WHERE NOT latest.{REMOVED}
         )

@@ -4,22 +4,29 @@ Both give the same columns, so every job runs on either:
 
     topic, msg_partition, msg_offset, broker_time, sender, msg_key, msg_value
 
-Messages to publish have `topic`, `sender`, `msg_key` and `msg_value`.
+Messages to publish have `topic`, `sender`, `msg_key` and `msg_value`. They may name their `msg_partition`;
+then all of a partition must be in one task, and they are appended in the order they have there.
 """
 
 from __future__ import annotations
 
+import json
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlake.functions.columns import ColumnLike, look_up
 from roadlake.operators.frames import broadcast_if_small
 from roadlake.session import default_settings
+from roadlake.sources import files
 from roadlake.sources.datasets import stream_parquet, table_path
 from roadlake.sources.scratch import materialize
 
@@ -33,6 +40,20 @@ _FILE_SCHEMA = (
     "msg_partition int, msg_offset bigint, broker_time timestamp, sender string, "
     "msg_key binary, msg_value binary, topic string"
 )
+# Later than any broker time, in microseconds.
+NEVER = 2**63 - 1
+
+
+class Position(NamedTuple):
+    """How far a partition has been read: the greatest offset, broker time and event time, in microseconds."""
+
+    offset: int
+    broker_time: int
+    event_time: int | None = None
+
+    def merged(self, other: Position) -> Position:
+        """The position after reading both."""
+        return Position(*(max((value for value in pair if value is not None), default=None) for pair in zip(self, other)))
 
 
 class Broker(ABC):
@@ -53,11 +74,28 @@ class Broker(ABC):
     def publish(self, messages: DataFrame) -> None:
         """Append messages to their topics, at least once. A failed write raises."""
 
+    @abstractmethod
+    def partition_count(self, spark: SparkSession, topic: str) -> int:
+        """How many partitions a topic has for messages to be published to."""
+
+    @abstractmethod
+    def oldest_unread(self, spark: SparkSession, topic: str, positions: Mapping[int, Position]) -> int:
+        """A broker time before which a stream that has come to `positions` has read every message of a topic.
+
+        It is `NEVER` if all messages that are still to come are newer than those read.
+        """
+
+    @abstractmethod
+    def covered_offsets(self, spark: SparkSession, topic: str, checkpoint: str, batch_id: int) -> DataFrame:
+        """Topic, partition and last offset of what a stream's checkpoint has read up to and including a batch."""
+
 
 @dataclass(frozen=True)
 class KafkaBroker(Broker):
     """A Kafka cluster. Needs the `spark-sql-kafka-0-10` package on the class path.
 
+    Topics should stamp messages with `LogAppendTime`, so that broker time never falls within a partition.
+
     Attributes:
         servers: The bootstrap servers, as `host:port,host:port`.
         options: Further connector options, such as `maxOffsetsPerTrigger`, `minPartitions` or
@@ -78,6 +116,31 @@ class KafkaBroker(Broker):
         options = {"kafka.bootstrap.servers": self.servers, **self.options}
         to_kafka(messages).write.format("kafka").options(**options).save()
 
+    def partition_count(self, spark: SparkSession, topic: str) -> int:
+        with closing(self.consumer(spark)) as consumer:
+            return len(consumer.partitionsFor(topic))
+
+    def oldest_unread(self, spark: SparkSession, topic: str, positions: Mapping[int, Position]) -> int:
+        """That of the slowest partition with a backlog. One without has nothing older than the present."""
+        with closing(self.consumer(spark)) as consumer:
+            topic_partition = spark._jvm.org.apache.kafka.common.TopicPartition
+            partitions = [topic_partition(topic, each.partition()) for each in consumer.partitionsFor(topic)]
+            starts, ends = consumer.beginningOffsets(partitions), consumer.endOffsets(partitions)
+        reached = ((each, positions.get(each.partition(), Position(-1, -NEVER))) for each in partitions)
+        return min((at.broker_time for each, at in reached if ends[each] > max(starts[each], at.offset + 1)), default=NEVER)
+
+    def covered_offsets(self, spark: SparkSession, topic: str, checkpoint: str, batch_id: int) -> DataFrame:
+        ends = json.loads(files.read_text(spark, f"{checkpoint}/offsets/{batch_id}").splitlines()[-1]).get(topic, {})
+        rows = [(topic, int(partition), end - 1) for partition, end in ends.items() if end]
+        return spark.createDataFrame(rows, "topic string, msg_partition int, msg_offset long")
+
+    def consumer(self, spark: SparkSession) -> JavaObject:
+        """A client of the connector's own Kafka library, to ask the cluster about partitions."""
+        given = {key.removeprefix("kafka."): value for key, value in self.options.items() if key.startswith("kafka.")}
+        kafka = spark._jvm.org.apache.kafka
+        as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+        return kafka.clients.consumer.KafkaConsumer({"bootstrap.servers": self.servers, **given}, as_bytes, as_bytes)
+
     def source_options(self, *topics: str, since: datetime | None = None) -> dict[str, str]:
         """The connector options that subscribe to `topics`."""
         options = {"kafka.bootstrap.servers": self.servers, "includeHeaders": "true"}
@@ -100,7 +163,9 @@ def from_kafka(records: DataFrame) -> DataFrame:
 def to_kafka(messages: DataFrame) -> DataFrame:
     """Messages as the rows that the Kafka connector writes."""
     header = F.struct(F.lit("sender").alias("key"), F.col("sender").cast("binary").alias("value"))
-    return messages.select("topic", "msg_key", "msg_value", F.array(header)).toDF("topic", "key", "value", "headers")
+    names = {"topic": "topic", "msg_key": "key", "msg_value": "value", "msg_partition": "partition"}
+    given = (F.col(own).alias(name) for own, name in names.items() if own in messages.columns)
+    return messages.select(*given, F.array(header).alias("headers"))
 
 
 @dataclass(frozen=True)
@@ -110,11 +175,19 @@ class FolderBroker(Broker):
     Attributes:
         path: The folder, or a single file for reading only.
         options: File source options, such as `maxFilesPerTrigger`. Files are taken in the order
-            in which they were written, so that must be the order of the log.
+            in which they were written, so that must be the order of each partition.
+        in_order: Promises that a new file never brings a message older than those in the folder.
+            Otherwise the files of one partition may come long after those of another, as when
+            each is copied on its own. Jobs that depend on order then wait for the slowest
+            partition until they are drained.
+        partitions: How many partitions each topic has, if known. Without `in_order`, jobs then
+            wait even for a partition that has no file yet.
     """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
+    in_order: bool = False
+    partitions: int = 0
 
     def read(self, spark: SparkSession, *topics: str) -> DataFrame:
         return _subscribe(spark.read.schema(_FILE_SCHEMA).parquet(self.path), topics)
@@ -132,12 +205,12 @@ class FolderBroker(Broker):
     def publish(self, messages: DataFrame) -> None:
         """Append one file per task and topic.
 
-        Each task is a partition. Its offsets count up from the time of the call in nanoseconds,
-        so they rise from one call to the next without a look at what the folder holds.
+        Unless the messages name theirs, each task is a partition. Offsets count up from the time of the
+        call in nanoseconds, so they rise from one call to the next without a look at what the folder holds.
         """
         place_in_task = F.monotonically_increasing_id() % (1 << 33)
         stamps = {
-            "msg_partition": F.spark_partition_id(),
+            "msg_partition": F.col("msg_partition") if "msg_partition" in messages.columns else F.spark_partition_id(),
             "msg_offset": place_in_task + time.time_ns(),
             "broker_time": F.current_timestamp(),
         }
@@ -146,6 +219,34 @@ class FolderBroker(Broker):
         with default_settings(messages.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
             stamped.write.mode("append").partitionBy("topic").parquet(self.path)
 
+    def partition_count(self, spark: SparkSession, topic: str) -> int:
+        return self.partitions or spark.sparkContext.defaultParallelism
+
+    def oldest_unread(self, spark: SparkSession, topic: str, positions: Mapping[int, Position]) -> int:
+        oldest = NEVER
+        if not self.in_order:
+            known = positions.keys() | range(self.partitions)
+            oldest = min((positions[n].broker_time + 1 if n in positions else -NEVER for n in known), default=NEVER)
+        # Without a limit on its size, a batch leaves no file of the folder unread.
+        if positions and any(option.lower().endswith("pertrigger") for option in self.options):
+            read_to = look_up({str(n): at.offset for n, at in positions.items()}, F.col("msg_partition").cast("string"))
+            unread = self.read(spark, topic).where(F.coalesce(F.col("msg_offset") > read_to, F.lit(True)))
+            oldest = unread.agg(F.least(F.unix_micros(F.min("broker_time")), F.lit(oldest))).first()[0]
+        return oldest
+
+    def covered_offsets(self, spark: SparkSession, topic: str, checkpoint: str, batch_id: int) -> DataFrame:
+        log = spark.read.schema("path string, batchId long").json(f"{checkpoint}/sources/0")
+        taken = log.where(F.col("batchId") <= batch_id).select(_file_name("path"))
+        stored = spark.read.schema(_FILE_SCHEMA).parquet(self.path).where(F.col("topic") == topic)
+        last = F.max("msg_offset").alias("msg_offset")
+        per_file = stored.select(_file_name("_metadata.file_path"), "*").groupBy("file", *PARTITION).agg(last)
+        return per_file.join(taken, "file", "left_semi").groupBy(*PARTITION).agg(last)
+
+
+def _file_name(uri: ColumnLike) -> Column:
+    """Spark writes one slash or three after the scheme of the same file."""
+    return F.regexp_replace(uri, ":/+", ":/").alias("file")
+
 
 def _subscribe(messages: DataFrame, topics: tuple[str, ...]) -> DataFrame:
     chosen = messages.where(F.col("topic").isin(*topics)) if topics else messages
@@ -154,4 +255,4 @@ def _subscribe(messages: DataFrame, topics: tuple[str, ...]) -> DataFrame:
 
 def retained_log(data_dir: str) -> FolderBroker:
     """The broker's retained messages in a data folder, its table `topic_messages`."""
-    return FolderBroker(table_path(data_dir, "topic_messages"))
+    return FolderBroker(table_path(data_dir, "topic_messages"), in_order=True)

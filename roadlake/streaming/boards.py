@@ -10,36 +10,52 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from roadlake.feeds import COORDINATES, DEVICE, EMERGENCY, EVENT_TIME, MEASURE, SEVERITY, TICK, VEHICLE, Field
+from pyspark.sql.types import StructType
+
+from roadlake.feeds import (
+    COORDINATES,
+    DEVICE,
+    EMERGENCY,
+    EVENT_TIME,
+    FEEDS,
+    MEASURE,
+    SEVERITY,
+    TICK,
+    VEHICLE,
+    Feed,
+    Field,
+    declared,
+)
 from roadlake.functions.columns import label
 from roadlake.operators.decoding import decode
 from roadlake.operators.frames import first_per_key, last_per_key, no_rows, require, stack
 from roadlake.operators.journeys import first_arrivals
 from roadlake.operators.locations import located
+from roadlake.operators.validation import VALID
 from roadlake.sources.lake import Lake
-from roadlake.sources.tables import REMOVED
+from roadlake.sources.tables import REMOVED, BatchTable
 from roadlake.sources.topics import ARRIVAL, Broker
 from roadlake.streaming.flows import Flow, run
+from roadlake.streaming.intake import released
 
 
-def device_states(broker: Broker, lake: Lake, every: str | None = None) -> DataFrame:
+def device_states(broker: Broker, lake: Lake, every: str | None = None, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Keep each device's newest valid position, with speed and direction as sent, in `device_states`."""
     fields = [DEVICE, EVENT_TIME, Field("location", COORDINATES), Field("speed", MEASURE), Field("direction")]
-    fixes = located(require(decode(broker.stream(lake.spark, VEHICLE.topic), fields, keep=ARRIVAL), *TICK))
+    fixes = located(require(_sent(broker, lake, declared(feeds, VEHICLE), fields), *TICK))
     newest = last_per_key(fixes, ["device_id"], ["timestamp", *ARRIVAL])
     states = newest.select(*TICK, "latitude", "longitude", "speed", "direction")
     return _keep_current(states, lake, "device_states", ["device_id"], every)
 
 
-def open_incidents(broker: Broker, lake: Lake, every: str | None = None) -> DataFrame:
+def open_incidents(broker: Broker, lake: Lake, every: str | None = None, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Keep in `open_incidents` each device and incident type whose newest report says it is active.
 
     A resolved incident leaves the board but stays in the stream's state, so that an older
     'active' report that arrives late cannot reopen it.
     """
     fields = [DEVICE, EVENT_TIME, Field("type"), Field("status"), SEVERITY, Field("description")]
-    sent = decode(broker.stream(lake.spark, EMERGENCY.topic), fields, keep=ARRIVAL)
+    sent = _sent(broker, lake, declared(feeds, EMERGENCY), fields)
     labelled = sent.withColumns({"type": label("type"), "status": label("status")})
     reports = require(labelled, *TICK, "type").where(F.col("status").isin("active", "resolved"))
     board = last_per_key(reports, ["device_id", "type"], ["timestamp", *ARRIVAL]).select(
@@ -53,23 +69,45 @@ def open_incidents(broker: Broker, lake: Lake, every: str | None = None) -> Data
     return _keep_current(board, lake, "open_incidents", ["device_id", "type"], every)
 
 
+def last_seen(lake: Lake, every: str | None = None, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Keep in `last_seen` each device's greatest event time among the messages that `land_validated` found valid."""
+    schema = StructType.fromDDL("verdict string, device_id string, timestamp timestamp")
+    valid = stack(released(lake, feed.table).stream(schema) for feed in feeds).where(F.col("verdict") == VALID)
+    newest = valid.groupBy("device_id").agg(F.max("timestamp").alias("last_time"))
+    return _keep_current(newest, lake, "last_seen", ["device_id"], every)
+
+
 def arrivals(ticks: DataFrame, plans: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
-    """Keep each journey's first arrival in `arrivals` as its ticks stream in; an earlier tick corrects it."""
-    no_ticks = no_rows(lake.spark, ticks.schema)
-    table = lake.keyed("arrivals", ["journey_id"], first_arrivals(no_ticks, plans).schema)
+    """Keep each journey's first arrival in `arrivals` as its ticks stream in; an earlier tick corrects it.
+
+    Each batch's own first arrivals go on to a streaming minimum, so no batch reads earlier announcements.
+    """
+    found = BatchTable(lake.spark, lake.staging("arrivals_by_batch"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        found = first_arrivals(batch, plans)
-        announced = table.read().join(found, "journey_id", "left_semi")
-        table.upsert(first_per_key(stack([found, announced]), ["journey_id"], ["arrived_at", "tick_id"]), batch_id)
+    def find(batch: DataFrame, batch_id: int) -> None:
+        found.append(first_arrivals(batch, plans), batch_id)
 
     fixes = ticks.select("tick_id", "journey_id", "timestamp", "latitude", "longitude")
-    run([Flow(fixes, table.path, lake.checkpoint("arrivals"), handle)], every=every)
-    return table.read()
+    finding = Flow(fixes, found.path, lake.checkpoint("arrivals_by_batch"), find)
+    candidates = found.stream(first_arrivals(no_rows(lake.spark, fixes.schema), plans).schema)
+    firsts = first_per_key(candidates, ["journey_id"], ["arrived_at", "tick_id"])
+    return _keep_current(firsts, lake, "arrivals", ["journey_id"], every, after=[finding], grows=True)
+
+
+def _sent(broker: Broker, lake: Lake, feed: Feed, fields: Sequence[Field]) -> DataFrame:
+    return decode(broker.stream(lake.spark, feed.topic), fields, ARRIVAL, feed.source_tz)
 
 
-def _keep_current(winners: DataFrame, lake: Lake, name: str, keys: Sequence[str], every: str | None) -> DataFrame:
+def _keep_current(
+    winners: DataFrame,
+    lake: Lake,
+    name: str,
+    keys: Sequence[str],
+    every: str | None,
+    after: Sequence[Flow] = (),
+    grows: bool = False,
+) -> DataFrame:
     """Store the updates of a streaming aggregate in a keyed table, and return the table."""
-    table = lake.keyed(name, keys, winners.drop(REMOVED).schema)
-    run([Flow(winners, table.path, lake.checkpoint(name), table.upsert, mode="update")], every=every)
+    table = lake.keyed(name, keys, winners.drop(REMOVED).schema, grows)
+    run(after, [Flow(winners, lake.data(name), lake.checkpoint(name), table.upsert, mode="update")], every=every)
     return table.read()

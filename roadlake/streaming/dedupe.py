@@ -1,68 +1,91 @@
-"""Keep the first message of each record id, deterministically.
+"""Keep the first valid message of each record id, deterministically.
 
 `dropDuplicates` keeps an arbitrary copy when several share a micro-batch, and copies can differ. It
-also sends every copy of an id to one task. So the stream only counts the copies of each id, which
-Spark does before the shuffle, and the state holds no records. An id is new if all its copies so far
-are in the present batch, which then picks the first by arrival. Copies share their key and thus
-their partition, so a later batch never brings an earlier one.
+also sends every copy of an id to one task. So the state only holds the intake step in which each id
+first came, which Spark reduces before the shuffle. An id is new if that step is in the present batch,
+which then picks the first copy by arrival. A later step never brings an earlier one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.functions.clock import interval
-from roadlake.operators.frames import stack
+from roadlake.functions.clock import interval, slot
+from roadlake.operators.frames import cached, stack
+from roadlake.operators.validation import VALID
 from roadlake.sources.tables import BatchTable
 from roadlake.sources.topics import ARRIVAL
-from roadlake.streaming.flows import Flow, save_state
+from roadlake.streaming.flows import Flow, run, save_state
+from roadlake.streaming.intake import CLOCK, STEP, Intake
 
-COPIES = "_copies"
+_FIRST_STEP = "_first_step"
+_ERA = "_era"
 
 
-def first_copies_flow(
-    records: DataFrame,
-    table: BatchTable,
-    checkpoint: str,
-    forget_after: int | None = None,
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> Flow:
-    """The flow that passes the first record of each id through `prepare` and appends it to `table`."""
+@dataclass(frozen=True)
+class FirstCopies:
+    """The two stages that lead from a topic to a table with one record per id.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            save_state(batch)
+    Attributes:
+        prepare: Makes the table's rows from the first copies.
+        forget_after: For how long in broker time an id is remembered at least. By default for good.
+        account: Gets each batch's rows, its first copies and its number, to write a further table.
+    """
+
+    intake: Intake
+    table: BatchTable
+    prepare: Callable[[DataFrame], DataFrame]
+    forget_after: int | None = None
+    account: Callable[[DataFrame, DataFrame, int], None] | None = None
+
+    def flow(self) -> Flow:
+        """The second stage. Its stream has the released rows and, apart from them, the state of their ids."""
+        rows = self.intake.stream()
+        ids, first_step = rows.where(F.col("verdict") == VALID), F.min(STEP).alias(_FIRST_STEP)
+        if (memory := self.forget_after) is None:
+            both = stack([rows, ids.groupBy("id").agg(first_step)]).withColumn(_ERA, F.lit(0))
         else:
-            table.append(prepare(first_of_new_ids(batch)), batch_id)
+            # A record is held against the copies of its own era and of the era before.
+            two_eras = F.window(CLOCK, interval(2 * memory), interval(memory))
+            state = ids.withWatermark(CLOCK, interval(0)).groupBy("id", two_eras).agg(first_step)
+            state = state.select("id", _FIRST_STEP, (slot("window.start", memory) + 1).alias(_ERA))
+            both = stack([rows.withColumn(_ERA, slot(CLOCK, memory)), state])
+        checkpoint = self.intake.lake.checkpoint(self.intake.name)
+        return Flow(both, self.table.path, checkpoint, self._handle, "update", reads_once=True)
 
-    return Flow(with_id_counts(records, forget_after), table.path, checkpoint, handle, mode="update", reads_once=True)
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        firsts = _first_of_new_ids(batch)
+        with cached(batch, self.account is not None):
+            if self.table.has(batch_id):
+                save_state(batch)
+            self.table.append(self.prepare(firsts), batch_id)
+            if self.account:
+                self.account(batch.where(F.isnull(_FIRST_STEP)), firsts, batch_id)
 
 
-def with_id_counts(records: DataFrame, forget_after: int | None = None, among: Column | None = None) -> DataFrame:
-    """The stream of records, plus rows with only an `id` and its `COPIES` so far. Run it in update mode.
+def run_first_copies(
+    feeds: Sequence[FirstCopies], *later: Sequence[Flow], every: str | None = None, drain: bool = False
+) -> None:
+    """Run both stages of each feed, and the `later` stages of the job. `drain` releases all that is held back."""
+    intakes, firsts = [feed.intake.flow() for feed in feeds], [feed.flow() for feed in feeds]
+    if not drain:
+        return run(intakes, firsts, *later, every=every)
+    if every:
+        raise ValueError("a job that keeps running cannot be drained")
+    run(intakes)
+    for feed in feeds:
+        feed.intake.drain()
+    run(firsts, *later)
 
-    Only records that satisfy `among` count. Ids are remembered for good or, to bound the state,
-    until broker time has moved on by `forget_after`. A count cannot expire that way, so in that
-    case only an id's first copy is counted.
-    """
-    ids = (records if among is None else records.where(among)).select("id", "broker_time")
-    if forget_after is None:
-        counts = ids.groupBy("id").agg(F.count("*").alias(COPIES))
-    else:
-        new = ids.withWatermark("broker_time", interval(forget_after)).dropDuplicatesWithinWatermark(["id"])
-        counts = new.select("id", F.lit(1).alias(COPIES))
-    return stack([records, counts])
-
-
-def first_of_new_ids(batch: DataFrame) -> DataFrame:
-    """From a micro-batch of `with_id_counts`, the first record by arrival of each new id."""
-    columns = [name for name in batch.columns if name != COPIES]
-    record = F.struct(*ARRIVAL, *(name for name in columns if name not in ("id", *ARRIVAL)))
-    is_record = F.isnull(COPIES)
-    per_id = batch.groupBy("id").agg(
-        F.min(F.when(is_record, record)).alias("first"), (F.max(COPIES) <= F.count_if(is_record)).alias("is_new")
-    )
-    return per_id.where("is_new").select("id", "first.*").select(*columns)
+
+def _first_of_new_ids(batch: DataFrame) -> DataFrame:
+    columns = [name for name in batch.columns if name not in ("verdict", STEP, CLOCK, _FIRST_STEP, _ERA)]
+    record = F.struct(STEP, *ARRIVAL, *(name for name in columns if name not in ("id", *ARRIVAL)))
+    is_record = F.isnull(_FIRST_STEP)
+    per_id = batch.where(~is_record | (F.col("verdict") == VALID)).groupBy("id", _ERA)
+    per_id = per_id.agg(F.min(F.when(is_record, record)).alias("first"), F.min(_FIRST_STEP).alias(_FIRST_STEP))
+    return per_id.where(F.col("first")[STEP] == F.col(_FIRST_STEP)).select("id", "first.*").select(*columns)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from roadlake.operators.frames import cached
 from roadlake.session import default_settings
 from roadlake.sources import files
 from roadlake.sources.topics import Broker
@@ -17,6 +18,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 _log = logging.getLogger(__name__)
 _POLL_SECONDS = 0.5
+_ANY_NUMBER = 2**31 - 1
 _STATE = "spark.sql.streaming.stateStore"
 
 
@@ -71,12 +73,10 @@ class Flow:
 
     def _handle_cached(self, batch: DataFrame, batch_id: int) -> None:
         """Compute the batch exactly once, so that state is committed however often the handler reads it."""
-        batch.persist()
-        try:
-            save_state(batch)
-            self.handle(batch, batch_id)
-        finally:
-            batch.unpersist()
+        # This merges no partitions. It sheds the batch's sort order, on which Spark's cache can fail.
+        with cached(batch.coalesce(_ANY_NUMBER)) as rows:
+            save_state(rows)
+            self.handle(rows, batch_id)
 
 
 def save_state(batch: DataFrame) -> None:

@@ -14,15 +14,18 @@ from roadlake.functions.clock import utc_date
 from roadlake.functions.columns import ColumnLike
 from roadlake.functions.payloads import payload_text
 from roadlake.operators.decoding import conform, ingest
-from roadlake.operators.validation import VALID, inspect, rejects
+from roadlake.operators.frames import no_rows, stack
+from roadlake.operators.validation import inspect, rejects
 from roadlake.sources.lake import Lake
 from roadlake.sources.tables import BatchTable
 from roadlake.sources.topics import Broker
-from roadlake.streaming.dedupe import COPIES, first_of_new_ids, with_id_counts
+from roadlake.streaming.dedupe import FirstCopies, run_first_copies
 from roadlake.streaming.flows import Flow, run
+from roadlake.streaming.intake import Intake
 
+_DATE = "event_date"
 _QUARANTINE_SCHEMA = (
-    "broker_time timestamp, msg_partition int, msg_offset bigint, verdict string, payload binary, topic string"
+    "topic string, broker_time timestamp, msg_partition int, msg_offset bigint, verdict string, payload binary"
 )
 
 
@@ -35,7 +38,6 @@ def land_feeds(
     lossless: bool = False,
     by_day: bool = False,
     lineage: Sequence[ColumnLike] = (),
-    source_tz: str = "UTC",
 ) -> dict[Feed, DataFrame]:
     """Append every message of each feed's topic to the feed's table, exactly once; return the tables.
 
@@ -45,17 +47,16 @@ def land_feeds(
     Args:
         broker: Where the topics are.
         lake: Where tables and checkpoints go.
-        feeds: What to land.
+        feeds: What to land, from which topics, and the zone of its times.
         every: The trigger interval of a job that keeps running. By default it catches up and returns.
         lossless: Keep every sent field instead of the basic table layout.
         by_day: Partition the tables by `event_date`, the UTC date of the event time.
         lineage: Message columns, or expressions over them, to store before the record's own.
-        source_tz: The zone of event times that carry no offset.
     """
     typed = conform if lossless else ingest
     flows = {}
     for feed in feeds:
-        records = typed(broker.stream(lake.spark, feed.topic), feed, lineage, source_tz)
+        records = typed(broker.stream(lake.spark, feed.topic), feed, lineage)
         flows[feed] = table_flow(records, lake, feed.table, by_day)
     run(list(flows.values()), every=every)
     return {feed: lake.read(feed.table, flow.rows.schema) for feed, flow in flows.items()}
@@ -63,9 +64,18 @@ def land_feeds(
 
 def table_flow(rows: DataFrame, lake: Lake, table: str, by_day: bool = False) -> Flow:
     """The flow that appends a stream to a lake table as Parquet."""
-    if by_day:
-        rows = rows.withColumn("event_date", utc_date("timestamp"))
-    return Flow(rows, lake.data(table), lake.checkpoint(table), partition_by=["event_date"] if by_day else [])
+    rows, layout = (dated(rows), [_DATE]) if by_day else (rows, [])
+    return Flow(rows, lake.data(table), lake.checkpoint(table), partition_by=layout)
+
+
+def dated(rows: DataFrame) -> DataFrame:
+    """Add `event_date`, the UTC date of the event time."""
+    return rows.withColumn(_DATE, utc_date("timestamp"))
+
+
+def dated_table(lake: Lake, feed: Feed) -> BatchTable:
+    """A feed's table for `dated` rows, with a folder per date."""
+    return lake.batches(lake.data(feed.table), [_DATE])
 
 
 def land_stream(rows: DataFrame, lake: Lake, table: str, every: str | None = None) -> DataFrame:
@@ -89,33 +99,36 @@ def land_validated(
     feeds: Sequence[Feed] = FEEDS,
     *,
     every: str | None = None,
+    drain: bool = False,
     forget_ids_after: int | None = None,
-    source_tz: str = "UTC",
 ) -> dict[Feed, DataFrame]:
     """Land each record once with all its fields, and quarantine what fails validation; return the tables.
 
-    The first valid message of an id lands, however late its event time. Ids are remembered for
-    good unless `forget_ids_after` bounds that. A restart lands and quarantines nothing twice.
+    The first valid message of an id lands, however late its event time, in a table partitioned by
+    `event_date`. Each message is fetched and parsed once. A restart lands and quarantines nothing twice.
+
+    Args:
+        every: The trigger interval of a job that keeps running. By default it catches up and returns.
+        drain: Also land the records that wait for a partition which the broker cannot tell to be idle.
+        forget_ids_after: How long record ids are remembered at least. By default for good.
     """
-    inspected = {feed: inspect(broker.stream(lake.spark, feed.topic), feed, source_tz) for feed in feeds}
-    run([_validated_flow(rows, lake, feed, forget_ids_after) for feed, rows in inspected.items()], every=every)
+    run_first_copies([_validated(broker, lake, feed, forget_ids_after) for feed in feeds], every=every, drain=drain)
     return {feed: lake.records(feed) for feed in feeds}
 
 
 def read_quarantine(lake: Lake) -> DataFrame:
     """The rejected messages of all topics, with their place in the log, reason and original bytes."""
-    return BatchTable(lake.spark, lake.quarantine).read(StructType.fromDDL(_QUARANTINE_SCHEMA))
+    schema = StructType.fromDDL(_QUARANTINE_SCHEMA)
+    return stack([no_rows(lake.spark, schema), *(table.read(schema) for table in lake.quarantined())])
 
 
-def _validated_flow(inspected: DataFrame, lake: Lake, feed: Feed, forget_ids_after: int | None) -> Flow:
-    table = BatchTable(lake.spark, lake.data(feed.table))
-    quarantine = BatchTable(lake.spark, f"{lake.quarantine}/topic={feed.topic}")
-    is_valid = F.col("verdict") == VALID
+def _validated(broker: Broker, lake: Lake, feed: Feed, forget_ids_after: int | None) -> FirstCopies:
+    def stored(firsts: DataFrame) -> DataFrame:
+        return dated(firsts.select(*(field.name for field in feed.fields)))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        records = first_of_new_ids(batch.where(is_valid | F.isnotnull(COPIES)).drop("topic", "verdict", "payload"))
-        table.append(records.select(*(field.name for field in feed.fields)), batch_id)
-        quarantine.append(rejects(batch).drop("topic"), batch_id)
+    def quarantine(batch: DataFrame, _: DataFrame, batch_id: int) -> None:
+        lake.quarantine(feed.topic).append(rejects(batch), batch_id)
 
-    counted = with_id_counts(inspected, forget_ids_after, is_valid)
-    return Flow(counted, table.path, lake.checkpoint(feed.table), handle, mode="update")
+    inspected = inspect(broker.stream(lake.spark, feed.topic), feed)
+    intake = Intake(broker, lake, feed.table, feed.topic, inspected, keeps_rejects=True)
+    return FirstCopies(intake, dated_table(lake, feed), stored, forget_ids_after, quarantine)

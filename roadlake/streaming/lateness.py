@@ -6,45 +6,63 @@ stream happened to be cut. Here a record is judged against those before it in it
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.feeds import Feed
+from roadlake.feeds import FEEDS, Feed
+from roadlake.functions.columns import look_up
 from roadlake.operators.decoding import decode
-from roadlake.operators.frames import require, stack
-from roadlake.operators.lag import HIGH_WATER, with_lag
+from roadlake.operators.lag import with_lag
+from roadlake.operators.validation import ORIGIN, VALID
 from roadlake.sources.lake import Lake
-from roadlake.sources.tables import BatchTable
-from roadlake.sources.topics import ARRIVAL, PARTITION, Broker
-from roadlake.streaming.dedupe import first_copies_flow
-from roadlake.streaming.flows import Flow, run
+from roadlake.sources.topics import Broker, Position
+from roadlake.streaming.dedupe import FirstCopies, run_first_copies
+from roadlake.streaming.intake import Intake
+from roadlake.streaming.landing import dated, dated_table
+
+LATE = "late"
 
 
-def land_in_time(
-    broker: Broker, lake: Lake, feed: Feed, *, every: str | None = None, forget_ids_after: int | None = None
-) -> DataFrame:
-    """Land the first in-time message of each record id in the feed's table, and return the table.
+def land_feeds_in_time(
+    broker: Broker,
+    lake: Lake,
+    feeds: Sequence[Feed] = FEEDS,
+    *,
+    every: str | None = None,
+    drain: bool = False,
+    forget_ids_after: int | None = None,
+) -> dict[Feed, DataFrame]:
+    """Land the first in-time message of each record id in each feed's table, and return the tables.
 
     A record is late if its event time is more than the feed's delay behind the newest at a lower
-    offset of its partition. Messages without id or readable time are ignored. Rows keep their
-    place in the log. Event-time progress and seen ids survive a restart.
+    offset of its partition. Messages without id or readable time are ignored. Both kinds are counted
+    in the log. Rows keep their place in the log. Event-time progress and seen ids survive a restart.
+    The options are those of `land_validated`.
     """
-    spark = lake.spark
-    marks = BatchTable(spark, lake.staging(f"{feed.table}_high_water"))
-    in_time = BatchTable(spark, lake.staging(f"{feed.table}_in_time"))
-    table = BatchTable(spark, lake.data(feed.table))
-
-    def drop_late(batch: DataFrame, batch_id: int) -> None:
-        earlier = marks.read_batch(batch_id - 1)
-        in_time.append(with_lag(batch, earlier).where(F.col("lag") <= feed.delay).drop("lag"), batch_id)
-        times = batch.select(*PARTITION, F.col("timestamp").alias(HIGH_WATER))
-        seen = times if earlier is None else stack([times, earlier])
-        marks.append(seen.groupBy(*PARTITION).agg(F.max(HIGH_WATER).alias(HIGH_WATER)), batch_id)
-
-    records = require(decode(broker.stream(spark, feed.topic), feed.fields, ["topic", *ARRIVAL]), "id", "timestamp")
-    run(
-        [Flow(records, in_time.path, lake.checkpoint(f"{feed.table}_in_time"), drop_late)],
-        [first_copies_flow(in_time.stream(records.schema), table, lake.checkpoint(feed.table), forget_ids_after)],
-        every=every,
-    )
-    return table.read(records.schema)
+    jobs = {
+        feed: FirstCopies(_intake(broker, lake, feed), dated_table(lake, feed), dated, forget_ids_after)
+        for feed in feeds
+    }
+    run_first_copies(list(jobs.values()), every=every, drain=drain)
+    return {feed: job.table.read(job.intake.rows.drop("verdict").schema) for feed, job in jobs.items()}
+
+
+def land_in_time(broker: Broker, lake: Lake, feed: Feed, **options: str | int | None) -> DataFrame:
+    """`land_feeds_in_time` for one feed."""
+    return land_feeds_in_time(broker, lake, [feed], **options)[feed]
+
+
+def _intake(broker: Broker, lake: Lake, feed: Feed) -> Intake:
+    def judge(batch: DataFrame, positions: Mapping[int, Position]) -> DataFrame:
+        marks = {str(partition): at.event_time for partition, at in positions.items() if at.event_time is not None}
+        high_water = F.timestamp_micros(look_up(marks, F.col("msg_partition").cast("string"))) if marks else None
+        is_record = F.col("verdict") == VALID
+        verdict = F.when(F.col("lag") > feed.delay, LATE).otherwise(VALID)
+        judged = with_lag(batch.where(is_record), high_water).withColumn("verdict", verdict)
+        return judged.drop("lag").unionByName(batch.where(~is_record))
+
+    records = decode(broker.stream(lake.spark, feed.topic), feed.fields, ORIGIN, feed.source_tz)
+    readable = F.when(F.isnull("id") | F.isnull("timestamp"), "unreadable").otherwise(VALID)
+    return Intake(broker, lake, feed.table, feed.topic, records.withColumn("verdict", readable), judge)

@@ -1,31 +1,33 @@
 """The common frame of the jobs that work in event time.
 
-Such a job has two stages. The first turns each topic into clean records: timely, and one per id.
-The second reads those records under a watermark. Since a timely record is never far from broker
-time, a wrong clock cannot push the watermark ahead and make good records look late.
+Such a job first turns each topic into clean records: timely, one per id, and in the order of broker
+time. It then reads those records under a watermark. Since a timely record is never far from broker
+time, neither a wrong clock nor a partition that is read ahead can make a good record look late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.feeds import HEADER, Feed, Field
-from roadlake.functions.clock import MINUTE, elapsed
+from roadlake.feeds import FEEDS, HEADER, Feed, Field, declared
+from roadlake.functions.clock import SECOND, elapsed
+from roadlake.functions.columns import any_of
 from roadlake.operators.decoding import decode, with_event_time
-from roadlake.operators.frames import require
+from roadlake.operators.validation import VALID
+from roadlake.sources import files
 from roadlake.sources.lake import Lake
 from roadlake.sources.tables import BatchTable
-from roadlake.sources.topics import ARRIVAL, Broker
-from roadlake.streaming.dedupe import first_copies_flow
+from roadlake.sources.topics import ARRIVAL, Broker, Position
+from roadlake.streaming.dedupe import FirstCopies, run_first_copies
 from roadlake.streaming.flows import BatchHandler, Flow, run
+from roadlake.streaming.intake import Intake
 
 END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
-_LAST_BATCH = 2**62
 
 
 @dataclass(frozen=True)
@@ -37,23 +39,22 @@ class LiveSettings:
             returns, and whatever is still open stays in the checkpoint for the next run.
         drain: Declare that the topics have ended, and emit everything that is still open. This is
             for finite logs and for retiring a job: it refuses messages that come afterwards.
-        disorder: How far one partition may be read behind another, in broker time. Results wait
-            that much longer, and do not depend on batch sizes as long as it holds.
         forget_ids_after: How long record ids are remembered. By default for good.
+        feeds: The feeds with their topics and the zone of their times, such as those of a `Site`.
     """
 
     every: str | None = None
     drain: bool = False
-    disorder: int = 5 * MINUTE
     forget_ids_after: int | None = None
+    feeds: Sequence[Feed] = FEEDS
 
     def __post_init__(self) -> None:
         if self.every and self.drain:
             raise ValueError("a job that keeps running cannot be drained")
 
     def patience(self, feed: Feed) -> int:
-        """How far a timely record can be behind the newest: one clock is ahead, the other behind."""
-        return 2 * feed.delay + self.disorder
+        """More than a timely record can be behind the newest: one clock is ahead, the other behind."""
+        return 2 * declared(self.feeds, feed).delay + SECOND
 
 
 def is_record() -> Column:
@@ -61,6 +62,17 @@ def is_record() -> Column:
     return F.col("timestamp") < F.lit(END_OF_TIME)
 
 
+def judge_timeliness(messages: DataFrame, feed: Feed, fields: Sequence[Field]) -> DataFrame:
+    """Each message's place in the log, header and `fields`, and its `verdict`.
+
+    It is `unreadable` without id, device or event time, and `untimely` if that time is more than the
+    feed's delay before or after its broker time.
+    """
+    unreadable = F.when(any_of(F.isnull(each.name) for each in HEADER), "unreadable")
+    verdict = unreadable.when(F.abs(elapsed("timestamp", "broker_time")) > feed.delay, "untimely").otherwise(VALID)
+    return decode(messages, [*HEADER, *fields], ARRIVAL, feed.source_tz).withColumn("verdict", verdict)
+
+
 @dataclass
 class LiveJob:
     """An event-time job that writes the lake table `table`."""
@@ -69,45 +81,51 @@ class LiveJob:
     lake: Lake
     table: str
     settings: LiveSettings
-    _cleaning: list[Flow] = field(default_factory=list, init=False)
+    _inputs: list[FirstCopies] = field(default_factory=list, init=False)
 
     def records(
         self, feed: Feed, fields: Sequence[Field], prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
         """Subscribe to a feed and return its clean records as a watermarked stream.
 
-        A record has an id, a device and an event time within the feed's delay of its broker time.
-        The first of each id goes through `prepare`, which may filter and must keep `timestamp`.
-        If the job is drained, the stream ends with one row for which `is_record` is false.
+        The first timely record of each id goes through `prepare`, which may filter and must keep
+        `timestamp`. If the job is drained, the stream ends with one row for which `is_record` is false.
         """
-        name = f"{self.table}_{feed.name}"
-        staged = BatchTable(self.lake.spark, self.lake.staging(name))
-        decoded = decode(self.broker.stream(self.lake.spark, feed.topic), [*HEADER, *fields], keep=ARRIVAL)
-        timely = require(decoded, "id", "device_id").where(F.abs(elapsed("timestamp", "broker_time")) <= feed.delay)
+        spark, feed, name = self.lake.spark, declared(self.settings.feeds, feed), f"{self.table}_{feed.name}"
+        is_drained = files.exists(spark, self._drained_mark)
 
-        def admit(firsts: DataFrame) -> DataFrame:
-            if staged.has(_LAST_BATCH) and not firsts.isEmpty():
+        def refuse_after_the_end(batch: DataFrame, _: Mapping[int, Position]) -> DataFrame:
+            if is_drained and not batch.isEmpty():
                 raise RuntimeError(f"{self.table} was drained, but {feed.topic} has new messages")
-            return prepare(firsts.drop(*ARRIVAL))
+            return batch
+
+        def clean(firsts: DataFrame) -> DataFrame:
+            return prepare(firsts.drop("verdict", *ARRIVAL))
 
-        checkpoint = self.lake.checkpoint(name)
-        self._cleaning.append(first_copies_flow(timely, staged, checkpoint, self.settings.forget_ids_after, admit))
-        schema = prepare(timely.drop(*ARRIVAL)).schema
-        return with_event_time(staged.stream(schema), self.settings.patience(feed))
+        rows = judge_timeliness(self.broker.stream(spark, feed.topic), feed, fields)
+        intake = Intake(self.broker, self.lake, name, feed.topic, rows, refuse_after_the_end)
+        staged = BatchTable(spark, self.lake.staging(name))
+        self._inputs.append(FirstCopies(intake, staged, clean, self.settings.forget_ids_after))
+        return with_event_time(staged.stream(clean(rows).schema), self.settings.patience(feed))
 
     def run(self, results: DataFrame, handle: BatchHandler | None = None, mode: str = "append") -> None:
-        """Run both stages. Without `handle`, `results` are appended to the job's table."""
+        """Run all stages. Without `handle`, `results` are appended to the job's table."""
         output = [Flow(results, self.lake.data(self.table), self.lake.checkpoint(self.table), handle, mode)]
         if self.settings.drain:
-            run(self._cleaning)
+            run_first_copies(self._inputs, drain=True)
             self._mark_end()
             run(output)
         else:
-            run(self._cleaning, output, every=self.settings.every)
+            run_first_copies(self._inputs, output, every=self.settings.every)
+
+    @property
+    def _drained_mark(self) -> str:
+        return self.lake.staging(f"{self.table}_drained")
 
     def _mark_end(self) -> None:
         """The mark's time lifts the watermark past everything; its device gets it through null filters."""
         spark = self.lake.spark
+        files.write_text(spark, self._drained_mark, "")
         mark = spark.range(1, numPartitions=1).select(F.lit(""), F.lit(END_OF_TIME)).toDF("device_id", "timestamp")
-        for flow in self._cleaning:
-            BatchTable(spark, flow.output).append(mark, _LAST_BATCH)
+        for each in self._inputs:
+            each.table.append(mark, each.table.next_batch())

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadlake.functions.clock import MINUTE, slot
-from roadlake.operators.frames import require, stack
+from roadlake.operators.frames import cached, no_rows, require, stack
 from roadlake.sources.lake import Lake
-from roadlake.sources.tables import REMOVED, BatchTable
+from roadlake.sources.tables import BATCH, REMOVED, BatchTable, Handover, KeyedTable
 from roadlake.sources.topics import Broker
 from roadlake.streaming.flows import Flow, run
 
 _SILENCES = StructType().add("sender", "string").add("last_heard", "timestamp").add("heard_again", "timestamp")
+# A sender's first and last message, and when its last silence ended.
+_LIFETIMES = StructType().add("sender", "string").add("start", "timestamp").add("end", "timestamp")
+_LIFETIMES.add("resumed", "timestamp")
 
 
 def silent_senders(broker: Broker, lake: Lake, every: str | None = None, after: int = 5 * MINUTE) -> DataFrame:
@@ -22,44 +25,65 @@ def silent_senders(broker: Broker, lake: Lake, every: str | None = None, after:
     A silence is recorded as soon as the newest broker time is that far past a sender's last
     message, and gets its `heard_again` when the sender returns. The wall clock plays no part, nor
     does the order of batches: a message from inside a recorded silence shortens, splits or removes it.
+
+    A batch hands on the senders that are active, and writes only those that fall quiet or wake up.
+    It reads past silences only if it has a message from before the end of its sender's last one.
     """
-    silences = lake.keyed("silences", ["sender", "last_heard"], _SILENCES)
-    lifetimes = BatchTable(lake.spark, lake.staging("sender_lifetimes"))
+    spark = lake.spark
+    silences = lake.keyed("silences", ["sender", "last_heard"], _SILENCES, grows=True)
+    quiet = KeyedTable(BatchTable(spark, lake.staging("quiet_senders"), [BATCH]), ["sender"], _LIFETIMES)
+    active = Handover(spark, lake.staging("active_senders"), _LIFETIMES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        messages = batch.selectExpr("sender", "broker_time AS start", "broker_time AS end")
-        known = lifetimes.read_batch(batch_id - 1) if batch_id else messages.limit(0)
-        # Messages without a sender move the clock too, so they have a lifetime of their own.
-        lifetimes.append(_span(stack([messages, known])), batch_id)
-        times = stack([messages, known.drop("start")])
-        earliest, now = times.agg(F.min(F.unix_micros("start")), F.max(F.unix_micros("end"))).first()
-        if earliest is None:
+        if quiet.changes.has(batch_id):
             return
-        can_change = F.isnull("heard_again") | (F.unix_micros("heard_again") > earliest)
-        in_doubt = silences.read().where(can_change)
         # No silence fits inside a slot, so a slot's first and last message stand for all of them.
-        heard = _span(messages, slot("start", after))
-        found = _silences(require(stack([heard, _known_edges(known, in_doubt)]), "sender"), now, after)
-        silences.upsert(_changes(in_doubt, found), batch_id)
-
-    signs = broker.stream(lake.spark).select("sender", "broker_time")
-    run([Flow(signs, silences.path, lake.checkpoint("silences"), handle)], every=every)
+        slots = batch.groupBy("sender", slot("broker_time", after))
+        spans = slots.agg(F.min("broker_time").alias("start"), F.max("broker_time").alias("end"))
+        with cached(spans.select("sender", "start", "end")) as heard:
+            woken = quiet.read().join(heard, "sender", "left_semi").withColumn("was_quiet", F.lit(True))
+            with cached(stack([active.left_for(batch_id), woken])) as known:
+                update(heard, known, batch_id)
+
+    def update(heard: DataFrame, known: DataFrame, batch_id: int) -> None:
+        # Messages without a sender move the clock too, so they have a lifetime of their own.
+        reach = _lifetimes(stack([heard, known.drop("start")]))
+        backdated = F.unix_micros(F.when(F.col("start") < F.col("resumed"), F.col("start")))
+        earliest, now = reach.agg(F.min(backdated), F.coalesce(F.max(F.unix_micros("end")), F.lit(0))).first()
+
+        def found(ended: DataFrame) -> DataFrame:
+            return _silences(require(stack([heard, _known_edges(known, ended)]), "sender"), now, after)
+
+        ended = none = no_rows(spark, _SILENCES)
+        if earliest is not None:
+            recent = silences.read().where(F.col("heard_again") > F.timestamp_micros(F.lit(earliest)))
+            ended = recent.join(known, "sender", "left_semi")
+        in_doubt = stack([ended, known.where("was_quiet").selectExpr("sender", "end AS last_heard")])
+        silences.upsert(_changes(in_doubt, found(ended)), batch_id)
+
+        returns = found(none).selectExpr("sender", "heard_again AS resumed")
+        is_quiet = F.isnotnull("sender") & (now - F.unix_micros("end") > after)
+        with cached(_lifetimes(stack([heard, known, returns]))) as senders:
+            active.leave(senders.where(~is_quiet), batch_id)
+            quiet.upsert(senders.where(is_quiet | F.col("was_quiet")).withColumn(REMOVED, ~is_quiet), batch_id)
+
+    signs = broker.stream(spark).select("sender", "broker_time")
+    run([Flow(signs, lake.data("silences"), lake.checkpoint("silences"), handle, reads_once=True)], every=every)
     return silences.read()
 
 
-def _span(spans: DataFrame, *by: Column) -> DataFrame:
-    merged = spans.groupBy("sender", *by).agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return merged.select("sender", "start", "end")
+def _lifetimes(spans: DataFrame) -> DataFrame:
+    latest = (F.max(name).alias(name) for name in ("end", "resumed", "was_quiet"))
+    return spans.groupBy("sender").agg(F.min("start").alias("start"), *latest)
 
 
-def _known_edges(lifetimes: DataFrame, silences: DataFrame) -> DataFrame:
+def _known_edges(lifetimes: DataFrame, ended: DataFrame) -> DataFrame:
     """The instants at which stretches known to be free of silence begin (+1) and end (-1)."""
 
     def edges(rows: DataFrame, begins: str, ends: str) -> DataFrame:
         marks = rows.selectExpr("sender", f"stack(2, {begins}, 1, {ends}, -1) AS (start, turn)")
         return marks.withColumn("end", F.col("start"))
 
-    ended = require(silences, "heard_again")
     return stack([edges(lifetimes, "start", "end"), edges(ended, "heard_again", "last_heard")])
 
 

@@ -14,10 +14,10 @@ from pyspark.sql.types import DoubleType
 from roadlake.feeds import VEHICLE, Field
 from roadlake.functions.clock import MINUTE, elapsed
 from roadlake.functions.measures import is_possible
-from roadlake.operators.frames import stack
+from roadlake.operators.frames import cached, stack
 from roadlake.operators.sequences import Ordering, PairFunction, highest, runs, total
 from roadlake.sources.lake import Lake
-from roadlake.sources.tables import BatchTable
+from roadlake.sources.tables import Handover
 from roadlake.sources.topics import Broker
 from roadlake.streaming.live import LiveJob, LiveSettings
 
@@ -38,32 +38,28 @@ def speeding_alerts(
     without a pause of more than `gap`. Impossible speeds are ignored.
     """
     job = LiveJob(broker, lake, "speeding_alerts", settings)
-    alerts = BatchTable(lake.spark, lake.data(job.table))
-    pending = BatchTable(lake.spark, lake.staging(f"{job.table}_pending"))
+    records = job.records(VEHICLE, [Field("speed", DoubleType())], lambda rows: rows.where(is_possible("speed")))
+    singles = records.select("device_id", "id", "timestamp", "timestamp", F.lit(1).cast("long"), "speed")
+    singles = singles.toDF("device_id", "first_id", "started_at", "ended_at", "records", "max_speed")
+    alerts = lake.batches(lake.data(job.table))
+    pending = Handover(lake.spark, lake.staging(f"{job.table}_pending"), singles.schema)
 
     def continues(before: Column, after: Column) -> Column:
         same_side = (before["max_speed"] > limit_kph) == (after["max_speed"] > limit_kph)
         return same_side & (elapsed(before["ended_at"], after["started_at"]) <= gap)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = pending.read_batch(batch_id - 1)
-        stretches = batch if earlier is None else stack([batch, earlier])
+        stretches = stack([batch, pending.left_for(batch_id)])
         # The newest record is always still pending, so this is the watermark of the whole stream.
         newest = stretches.agg(F.max(F.unix_micros("ended_at"))).first()[0] or 0
         watermark = newest - settings.patience(VEHICLE)
         is_settled = F.unix_micros("ended_at") < watermark
         is_over = F.unix_micros("ended_at") < watermark - gap
-        merged = _merge(stretches.where(is_settled), continues).persist()
-        try:
-            is_alert = (F.col("max_speed") > limit_kph) & (F.col("records") >= min_records)
+        is_alert = (F.col("max_speed") > limit_kph) & (F.col("records") >= min_records)
+        with cached(_merge(stretches.where(is_settled), continues)) as merged:
             alerts.append(merged.where(is_over & is_alert), batch_id)
-            pending.append(stack([merged.where(~is_over), stretches.where(~is_settled)]), batch_id)
-        finally:
-            merged.unpersist()
+            pending.leave(stack([merged.where(~is_over), stretches.where(~is_settled)]), batch_id)
 
-    records = job.records(VEHICLE, [Field("speed", DoubleType())], lambda rows: rows.where(is_possible("speed")))
-    singles = records.select("device_id", "id", "timestamp", "timestamp", F.lit(1).cast("long"), "speed")
-    singles = singles.toDF("device_id", "first_id", "started_at", "ended_at", "records", "max_speed")
     job.run(singles, handle)
     return alerts.read(singles.schema)
 

@@ -51,7 +51,7 @@ def speed_windows(
         )
         .transform(_by_window_start)
     )
-    table = lake.keyed(job.table, ["window_start", *CELL], figures.schema)
+    table = lake.keyed(job.table, ["window_start", *CELL], figures.schema, grows=True)
     job.run(figures, table.upsert, mode="update")
     return table.read()
 

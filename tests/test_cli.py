@@ -41,6 +41,28 @@ def test_a_feed_can_come_from_another_topic_and_zone(log, lake):
     assert tuples(lake.read("positions_archive"), "payload") == [("no JSON",)]
 
 
+def test_every_job_takes_a_sites_topics_and_zone(log, lake, caplog, tmp_path):
+    def local(name, seconds, arrives):
+        return message("site.vehicle", record(name, 8 * 3600 + seconds, location=[1, 1], speed=50), arrives)
+
+    log.send(local("a", 0, 0), local("b", 60, 60), local("stale", -600, 70))
+    places = ["--topics", str(log.folder), "--feeds", "vehicle=site.vehicle", "--in-order"]
+    site = [*places, "--lake", lake.root, "--source-tz", "+08:00"]
+    for command in (["live", "speed_windows"], ["live", "device_states"], ["drop-late"], ["merge"]):
+        main([*command, *site])
+    main(["lag", *site, "--output", str(tmp_path / "lag")])
+    assert tuples(lake.read("speed_windows"), "window_start", "records") == [(at(0), 2)]
+    assert tuples(lake.read("device_states"), "timestamp") == [(at(60),)]
+    assert sorted(tuples(lake.read("vehicle_data"), "id", "timestamp")) == [("a", at(0)), ("b", at(60))]
+    assert ("stale", at(-600)) in tuples(lake.read("vehicle_data_merged"), "id", "timestamp")
+    assert tuples(lake.spark.read.parquet(str(tmp_path / "lag")), "landed_offset", "pending_messages") == [(2, 0)]
+    assert "2 valid, 1 untimely" in caplog.text and "2 valid, 1 late" in caplog.text
+
+    main(["land-timely", *places, "--lake", str(tmp_path / "wrong-zone"), "--output", str(tmp_path / "hours")])
+    assert tuples(lake.spark.read.parquet(str(tmp_path / "hours")), "local_hour", "landed", "untimely") == [(8, 0, 3)]
+    assert any(entry.levelname == "WARNING" and "3 untimely" in entry.message for entry in caplog.records)
+
+
 def test_slips_of_form_are_salvaged_from_the_quarantine(log, lake):
     shouted = {key.upper(): value for key, value in record("shouted", speed=1).items()}
     quoted = record("quoted", speed="2.5", year=2020.0, location="[1,2]")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -85,6 +87,9 @@ def test_event_times_must_be_real_iso_times(spark):
         "2025-03-17T25:00:00": None,
         "17/03/2025 08:00": None,
         "2025": None,
+        "20250317T080000Z": at(0),
+        "20250317T1000+0200": at(0),
+        "2025-03-17T08:00:00,5": at(0.5),
         "now": None,
         1742198400: None,
     }
@@ -93,7 +98,7 @@ def test_event_times_must_be_real_iso_times(spark):
 
 def test_a_source_zone_applies_only_to_times_without_offset(spark):
     messages = topic(spark, GPS.topic, [record(), record(timestamp="2025-03-17T08:00:00Z")])
-    times = tuples(ingest(messages, GPS, source_tz="Asia/Tokyo"), "timestamp")
+    times = tuples(ingest(messages, replace(GPS, source_tz="Asia/Tokyo")), "timestamp")
     assert times == [(at(0) - timedelta(hours=9),), (at(0),)]
 
 
@@ -151,3 +156,16 @@ def test_only_a_pair_of_numbers_on_the_globe_is_a_location(spark):
     parsed = parse_location(frame(spark, "location string", [(text,) for text in (*valid, *invalid)]))
     found = {row["location"]: (row["latitude"], row["longitude"]) for row in records(parsed)}
     assert found == valid | dict.fromkeys(invalid, (None, None))
+
+
+def test_unknown_keys_neither_spoil_a_record_nor_hide_what_follows_it(spark):
+    # Made-up payloads that try to mislead the validator.
+    start = json.dumps(record(make="7"))[:-1]
+    cases = {
+        f'{start}, "x": {{"a": 1, "a": 2}}}}': "valid",
+        f'{start}, "model": {{"a": 1, "a": 2}}}}': "type_mismatch",
+        f'{start}, "__end_of_payload__": "x", "__parse_error__": "x"}}': "valid",
+        f'{start}, "__end_of_payload__": true}} garbage': "malformed",
+    }
+    judged = inspect(topic(spark, VEHICLE.topic, cases), VEHICLE).orderBy("msg_offset")
+    assert [verdict for (verdict,) in tuples(judged, "verdict")] == list(cases.values())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -11,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from roadlake.analytics.consumer_lag import consumer_lag
 from roadlake.feeds import EMERGENCY, GPS, VEHICLE
 from roadlake.functions.clock import HOUR
 from roadlake.operators.decoding import ingest
@@ -19,6 +21,7 @@ from roadlake.streaming.flows import run
 from roadlake.streaming.landing import archive_topic, land_feeds, land_validated, read_quarantine, table_flow
 from roadlake.streaming.lateness import land_in_time
 from tests.builders import at, bag, forget_last_commit, message, record, tuples
+from tests.comparison import physical_plan
 
 
 def gps(record_id, seconds=0, arrives=0, partition=0, **fields):
@@ -97,6 +100,30 @@ def test_validated_landing_keeps_first_valid_copies_and_repeats_nothing(log, lak
     assert rejected == {(GPS.topic, 0, "type_mismatch"): 1, (GPS.topic, 5, "empty"): 1}
 
 
+def test_validated_landing_reads_each_message_once_and_can_be_pruned_by_date(log, lake, caplog):
+    log.send(gps("today"), gps("yesterday", -86400), message(GPS.topic, "no JSON"))
+    with caplog.at_level(logging.INFO, "roadlake"):
+        land_validated(log.broker, lake, [GPS])
+    assert "gps_data_intake/released: batch 0 read 3 rows" in caplog.text and "2 valid, 1 malformed" in caplog.text
+    crawl(lake, "pruned")
+    one_day = lake.spark.sql("SELECT * FROM pruned.gps_data WHERE event_date = '2025-03-16'")
+    assert one_day.columns == [*(field.name for field in GPS.fields), "event_date"] and ids(one_day) == {"yesterday": 1}
+    assert "PartitionFilters: [isnotnull(event_date" in physical_plan(one_day)
+    assert tuples(lake.spark.table("pruned.quarantine"), "topic", "payload") == [(GPS.topic, b"no JSON")]
+
+
+def test_lag_counts_only_what_committed_batches_cover(log, lake):
+    log.send(gps("a"), gps("b", partition=1))
+    log.send(message(GPS.topic, "four", 10), message(GPS.topic, None, 20), message("unlanded", "xy", 70))
+    land_feeds(log.broker, lake, [GPS])
+    forget_last_commit(lake.checkpoint(GPS.table))
+    assert sorted(tuples(consumer_lag(log.broker, lake))) == [
+        (GPS.topic, 0, 0, 3, 2, 4, at(10), 60_000_000),
+        (GPS.topic, 1, 1, 1, 0, 0, None, 0),
+        ("unlanded", 0, None, 4, 1, 2, at(70), 0),
+    ]
+
+
 def test_lateness_is_judged_per_partition_and_across_a_restart(log, lake):
     log.send(gps("newest", 1000), gps("on the limit", 880), gps("late", 879.999999))
     land_in_time(log.broker, lake, GPS)

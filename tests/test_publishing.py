@@ -6,8 +6,11 @@ import hashlib
 import json
 import math
 from collections import Counter
+from dataclasses import replace
 from datetime import UTC, datetime
+from itertools import pairwise
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 from uuid import UUID
 
 import numpy as np
@@ -23,14 +26,17 @@ from roadlake.operators.encoding import encode
 from roadlake.operators.fanout import fan_out, split_feeds
 from roadlake.operators.frames import require
 from roadlake.operators.locations import parse_location
-from roadlake.operators.snapshots import PLACEHOLDER, bucket_url
-from roadlake.plans.publishing.queries import lake_republish
+from roadlake.operators.snapshots import PLACEHOLDER, bucket_url, referred_frame
+from roadlake.plans.definitions import sql_definitions
+from roadlake.plans.publishing.queries import lake_republish, ticks_to_lake
 from roadlake.plans.steps.queries import json_encode
 from roadlake.sources.datasets import read_feeds, read_plans, read_table
 from roadlake.sources.topics import FolderBroker
 from tests.builders import bag, frame, records, tuples
+from tests.comparison import run_sql
 from tests.odd_tables import write_with_odd_rows
 
+POSITION = ("feed", "msg_partition", "msg_offset")
 FRAMES = "frame_id string, tick_id long, primary_image binary, secondary_image binary"
 VEHICLES = "id string, device_id string, timestamp timestamp, location string, speed float, make string, year int"
 VEHICLE_ROWS = st.tuples(
@@ -46,7 +52,7 @@ VEHICLE_ROWS = st.tuples(
 
 @pytest.fixture
 def store(lake):
-    return ImageStore(f"{lake.root}/images", bucket_url("frames", "zone-1"), lake.versioned("manifest"))
+    return ImageStore(f"{lake.root}/images", bucket_url("frames", "zone-1"), lake)
 
 
 @pytest.fixture(scope="module")
@@ -122,6 +128,23 @@ def test_a_frame_id_cannot_leave_the_image_folder(spark, store):
     assert [path.parent for path in Path(store.folder).parent.rglob("*.jpg")] == [Path(store.folder)]
 
 
+def test_an_odd_frame_id_is_stored_listed_and_served_under_one_name(spark, store):
+    odd_ids = ["cam:1 a", "a/b", "a~2Fb", "50% + ü?#"]
+    manifest = store_snapshots(frame(spark, FRAMES, [(name, 1, name.encode(), None) for name in odd_ids]), store)
+    for row in records(manifest.withColumn("referred", referred_frame())):
+        assert Path(store.folder, row["object_name"]).read_bytes().decode() == row["frame_id"] == row["referred"]
+        assert unquote(urlsplit(row["snapshot"]).path) == f"/{row['object_name']}"
+    assert len(list(Path(store.folder).iterdir())) == len(odd_ids)
+
+
+def test_a_cluster_refuses_a_local_image_folder_unless_it_is_shared(spark, store, monkeypatch):
+    frames = frame(spark, FRAMES, [("a", 1, b"one", None)])
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="declared to be shared"):
+        store_snapshots(frames, store)
+    assert store_snapshots(frames, replace(store, is_shared=True)).count() == 1
+
+
 def test_the_placeholder_is_one_grey_pixel(spark):
     image = spark._jvm.javax.imageio.ImageIO.read(spark._jvm.java.io.ByteArrayInputStream(PLACEHOLDER))
     assert (image.getWidth(), image.getHeight(), image.getRGB(0, 0) & 0xFFFFFF) == (1, 1, 0x808080)
@@ -143,6 +166,23 @@ def test_exactly_the_images_that_messages_refer_to_are_stored(spark, odd_dir, st
         assert set(sent) == {field.keys[-1] for field in feed.fields}
 
 
+def test_ticks_are_published_in_time_order_so_that_none_lands_late(spark, odd_dir):
+    landed = ticks_to_lake(spark, odd_dir).toArrow().sort_by([(name, "ascending") for name in POSITION]).to_pylist()
+    sent = run_sql(odd_dir, sql_definitions()["publish_feeds"]).to_pylist()
+    expected = Counter((row["topic"], row["msg_key"], row["device_id"], row["timestamp"]) for row in sent)
+    assert Counter((f"{row['feed']}_topic", row["id"], row["device_id"], row["timestamp"]) for row in landed) == expected
+    assert len({row["msg_partition"] for row in landed}) > 1
+    for one, other in pairwise(landed):
+        if all(one[name] == other[name] for name in POSITION[:2]):
+            assert one["msg_offset"] < other["msg_offset"] and one["timestamp"] <= other["timestamp"]
+
+
+def test_times_survive_the_wire_of_a_site_with_a_local_clock(spark):
+    local = replace(VEHICLE, source_tz="Asia/Tokyo")
+    sent = frame(spark, VEHICLES, [("a", "unit-1", datetime(2025, 3, 1, tzinfo=UTC))])
+    assert tuples(conform(encode(sent, local), local), "timestamp") == tuples(sent, "timestamp")
+
+
 def test_no_message_goes_out_if_its_image_cannot_be_stored(spark, odd_dir, store, tmp_path):
     Path(store.folder).parent.mkdir()
     Path(store.folder).write_text("a file where the folder should be")

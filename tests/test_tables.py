@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadlake.sources import catalog
 from roadlake.sources.scratch import CHECKPOINT_DIR, materialize, shared_folder
-from roadlake.sources.tables import REMOVED, BatchTable, KeyedTable
+from roadlake.sources.tables import REMOVED, BatchTable
 from tests.builders import bag, frame, tuples
 
 
@@ -28,6 +30,33 @@ def test_a_replayed_batch_is_not_appended_again(spark, tmp_path):
     assert bag(table.read(spark.range(0).schema)) == {(0,): 2, (1,): 2}
 
 
+def test_a_half_written_batch_is_neither_read_nor_skipped(spark, lake, database):
+    table, rows = lake.batches(lake.data("days"), ["day"]), spark.range(4).selectExpr("id", "int(id % 2) AS day")
+    table.append(rows.where("id = 0"), 0)
+    catalog.crawl(lake, database)
+    rows.where("id = 1").write.mode("append").partitionBy("day").parquet(table.path)
+    Path(table.path, "day=0/cut-short.parquet").write_bytes(b"PAR1")
+    assert tuples(spark.table(f"{database}.days")) == tuples(table.read(rows.schema)) == [(0, 0)]
+    table.append(rows.where("id > 0"), 1)
+    assert bag(spark.table(f"{database}.days")) == bag(rows)
+
+
+def test_batches_are_still_known_once_the_log_is_compacted(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "table"))
+    for batch_id in range(10):
+        table.append(spark.range(1, numPartitions=1), batch_id)
+    assert (table.next_batch(), table.has(9), table.has(10)) == (10, True, False)
+    assert spark.read.parquet(table.path).count() == 10
+
+
+def test_a_version_without_its_marker_is_not_read(spark, lake, database):
+    spark.range(5).write.parquet(f"{lake.data('numbers')}/version-1")
+    assert lake.read("numbers", spark.range(0).schema).isEmpty() and not catalog.crawl(lake, database)
+    lake.versioned("numbers").replace(spark.range(2))
+    spark.range(5).write.parquet(f"{lake.data('numbers')}/version-3")
+    assert lake.read("numbers").count() == 2
+
+
 def test_a_failed_replacement_leaves_the_old_version_whole(spark, lake):
     table = lake.versioned("numbers")
     table.replace(spark.range(3))
@@ -46,9 +75,10 @@ def test_appends_and_versions_cannot_hide_each_other(spark, lake):
         lake.append("versioned", spark.range(1))
 
 
-def test_upserts_and_removals_hold_across_compactions_and_replays(spark, tmp_path):
+@pytest.mark.parametrize("grows", [False, True])
+def test_upserts_and_removals_show_by_name_across_compactions_and_replays(spark, lake, database, grows):
     columns = f"key string, value int, {REMOVED} boolean"
-    table = KeyedTable(spark, str(tmp_path), ["key"], frame(spark, columns, []).drop(REMOVED).schema, compact_every=3)
+    table = replace(lake.keyed("board", ["key"], frame(spark, columns, []).drop(REMOVED).schema, grows), compact_every=2)
     batches = [{"a": 1, "b": 1}, {"a": 2, "c": 2}, {"b": None}, {}, {"b": 4, "c": None}, {"a": 5}, {"c": 6}]
     expected = {}
     for batch_id, changes in enumerate(batches):
@@ -56,7 +86,12 @@ def test_upserts_and_removals_hold_across_compactions_and_replays(spark, tmp_pat
         table.upsert(rows, batch_id)
         table.upsert(rows, batch_id)
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
-        assert sorted(tuples(table.read())) == sorted(expected.items())
+        if not batch_id:
+            catalog.crawl(lake, database)
+        assert sorted(tuples(table.read())) == sorted(tuples(spark.table(f"{database}.board"))) == sorted(expected.items())
+    for superseded in range(4 if grows else 6):
+        shutil.rmtree(f"{lake.data('board')}/batch={superseded}", ignore_errors=True)
+    assert dict(tuples(table.read())) == expected
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections import namedtuple
+from itertools import starmap
+from unittest.mock import Mock
+
 from pyspark.sql import functions as F
 
-from roadlake.sources.topics import MESSAGE_COLUMNS, FolderBroker, KafkaBroker, from_kafka, to_kafka
+from roadlake.sources.topics import MESSAGE_COLUMNS, NEVER, FolderBroker, KafkaBroker, Position, from_kafka, to_kafka
 from tests.builders import at, frame, tuples
 
 OUTGOING = "topic string, sender string, msg_key binary, msg_value binary"
@@ -35,6 +39,31 @@ def test_messages_survive_the_kafka_row_layout(spark):
     assert tuples(received) == [("a", 1, 7, at(0), "unit-1", b"k", b"v"), ("a", 1, 7, at(0), None, None, None)]
 
 
+def test_kafka_waits_only_for_partitions_with_a_backlog(monkeypatch):
+    # A made-up cluster. Partition 2 has lost its only messages to retention.
+    topic_partition = namedtuple("Named", "topic number")
+    topic_partition.partition = lambda named: named.number
+    first, last = ({topic_partition("a", n): at for n, at in enumerate(offsets)} for offsets in ((0, 0, 7), (10, 20, 7)))
+    consumer = Mock(partitionsFor=lambda _: list(last), beginningOffsets=lambda _: first, endOffsets=lambda _: last)
+    monkeypatch.setattr(KafkaBroker, "consumer", lambda *_: consumer)
+    spark = Mock(**{"_jvm.org.apache.kafka.common.TopicPartition": topic_partition})
+
+    def oldest_unread(*positions):
+        return KafkaBroker("broker.example:9092").oldest_unread(spark, "a", dict(enumerate(starmap(Position, positions))))
+
+    assert oldest_unread((9, 100)) == -NEVER
+    assert oldest_unread((8, 100), (18, 500)) == 100
+    assert oldest_unread((9, 100), (18, 500)) == 500
+    assert oldest_unread((9, 100), (19, 500)) == NEVER
+
+
+def test_kafka_progress_is_read_from_a_checkpoint(spark, tmp_path):
+    (tmp_path / "offsets").mkdir()
+    (tmp_path / "offsets/3").write_text('v1\n{"batchWatermarkMs":0}\n{"a":{"0":12,"1":0}}')
+    covered = KafkaBroker("broker.example:9092").covered_offsets(spark, "a", str(tmp_path), 3)
+    assert tuples(covered) == [("a", 0, 11)]
+
+
 def test_a_folder_keeps_topics_apart_and_offsets_rising(spark, tmp_path):
     broker = FolderBroker(str(tmp_path))
     for values in ([b"1", b"2"], [b"3"]):
