@@ -46,6 +46,18 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def as_active(spark: SparkSession) -> Iterator[None]:
+    """Make a session this thread's active one for the length of the block, as Spark does around its own actions."""
+    sessions = spark._jvm.org.apache.spark.sql.SparkSession
+    before = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield
+    finally:
+        sessions.setActiveSession(before.get() if before.isDefined() else None)
+
+
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
     """Do `work` for each of a few items at once, so that their Spark jobs share the cluster.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadlake.operators.frames import no_rows, stack
+from roadlake.session import as_active
 from roadlake.sources import files
 from roadlake.sources.datasets import stream_parquet
 
@@ -50,12 +51,13 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Commit a batch, unless an earlier attempt did."""
-        jvm = self.spark._jvm
+        session, jvm = rows.sparkSession, self.spark._jvm
         execution = jvm.org.apache.spark.sql.execution
         layout = jvm.PythonUtils.toSeq(list(self.partition_by)), jvm.PythonUtils.toScalaMap({})
         parquet = execution.datasources.parquet.ParquetFileFormat()
-        sink = execution.streaming.sinks.FileStreamSink(rows.sparkSession._jsparkSession, self.path, parquet, *layout)
-        sink.addBatch(batch_id, rows._jdf)
+        with as_active(session):
+            sink = execution.streaming.sinks.FileStreamSink(session._jsparkSession, self.path, parquet, *layout)
+            sink.addBatch(batch_id, rows._jdf)
 
     def read(self, schema: StructType) -> DataFrame:
         """All committed rows; none before the first batch."""
