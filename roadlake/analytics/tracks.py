@@ -62,7 +62,8 @@ def trace_legs(legs: DataFrame, per_degree: int) -> DataFrame:
     A leg across the date line takes the short way.
     """
     north, east, count = F.col("_north"), F.col("_east"), F.col("_strides")
-    extents = {"_north": F.expr("latitude - previous.latitude"), "_east": wrapped(F.expr("longitude - previous.longitude"))}
+    rise, run = (F.col(axis) - F.col(f"previous.{axis}") for axis in AXES)
+    extents = {"_north": rise, "_east": wrapped(run)}
 
     def before_end(strides: float) -> Column:
         share = (F.col("_stride") - strides) / count

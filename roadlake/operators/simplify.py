@@ -50,11 +50,12 @@ def simplify_lines(vertices: DataFrame, line: Sequence[str], tolerance: float, p
             break
         measured = within(stretches.where(is_long)).withColumn("_distance", _distance_from_chord())
         merit = F.struct("_distance", -off_centre) if depth < _DEEPEST_EXACT_CUT else -off_centre
-        cuts = measured.groupBy(*line, "_a", "_b")
-        cuts = materialize(cuts.agg((F.max("_distance") > tolerance).alias("bent"), F.max_by(vertex, merit).alias("cut")))
+        bent = (F.max("_distance") > tolerance).alias("bent")
+        cuts = materialize(measured.groupBy(*line, "_a", "_b").agg(bent, F.max_by(vertex, merit).alias("cut")))
         pieces.append(cuts.where("NOT bent").drop("bent", "cut"))
         stretches = cuts.where("bent").selectExpr(*line, "stack(2, _a, cut, cut, _b) AS (_a, _b)")
-    needed = within(materialize(stack(pieces))).where(~is_long | F.col("place").isin(F.col("_a.place"), F.col("_b.place")))
+    # A piece that is still long is straight, so only its ends are needed.
+    needed = within(materialize(stack(pieces))).where(~is_long | F.expr("place IN (_a.place, _b.place)"))
     columns = [name for name in vertices.columns if name != "_lot"]
     kept = _simplify_pieces(needed.select(*columns, F.col("_a.place").alias("_piece")), [*line, "_piece"], tolerance)
     return kept.drop("_piece").distinct()

@@ -53,7 +53,7 @@ class Position(NamedTuple):
 
     def merged(self, other: Position) -> Position:
         """The position after reading both."""
-        return Position(*(max((value for value in pair if value is not None), default=None) for pair in zip(self, other)))
+        return Position(*(max({*pair} - {None}, default=None) for pair in zip(self, other)))
 
 
 class Broker(ABC):
@@ -127,7 +127,8 @@ class KafkaBroker(Broker):
             partitions = [topic_partition(topic, each.partition()) for each in consumer.partitionsFor(topic)]
             starts, ends = consumer.beginningOffsets(partitions), consumer.endOffsets(partitions)
         reached = ((each, positions.get(each.partition(), Position(-1, -NEVER))) for each in partitions)
-        return min((at.broker_time for each, at in reached if ends[each] > max(starts[each], at.offset + 1)), default=NEVER)
+        behind = (at.broker_time for each, at in reached if ends[each] > max(starts[each], at.offset + 1))
+        return min(behind, default=NEVER)
 
     def covered_offsets(self, spark: SparkSession, topic: str, checkpoint: str, batch_id: int) -> DataFrame:
         ends = json.loads(files.read_text(spark, f"{checkpoint}/offsets/{batch_id}").splitlines()[-1]).get(topic, {})

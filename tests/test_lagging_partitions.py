@@ -19,8 +19,8 @@ from tests.parallel import started_ahead
 def sent(partition, *readings):
     """For each (id, seconds, value), a timely record on every feed with that speed and air quality."""
     return [
-        message(feed.topic, record(name, seconds, location=[1, 1], speed=value, air_quality_index=value), seconds, partition)
-        for name, seconds, value in readings
+        message(feed.topic, record(name, time, location=[1, 1], speed=value, air_quality_index=value), time, partition)
+        for name, time, value in readings
         for feed in (VEHICLE, GPS, WEATHER)
     ]
 
@@ -39,9 +39,17 @@ JOBS = {
         ("id", "speed"),
         FIRST_COPIES,
     ),
-    "in_time": (lambda broker, lake, drain: land_in_time(broker, lake, GPS, drain=drain), ("id", "speed"), FIRST_COPIES),
+    "in_time": (
+        lambda broker, lake, drain: land_in_time(broker, lake, GPS, drain=drain),
+        ("id", "speed"),
+        FIRST_COPIES,
+    ),
     "ticks": (live(windows.correlated_ticks), ("vehicle_id", "gps_speed"), FIRST_COPIES),
-    "windows": (live(windows.speed_windows), ("window_start", "records", "mean_speed"), [(at(0), 5, 120), (at(7200), 1, 30)]),
+    "windows": (
+        live(windows.speed_windows),
+        ("window_start", "records", "mean_speed"),
+        [(at(0), 5, 120), (at(7200), 1, 30)],
+    ),
     "air": (
         live(windows.air_quality_alerts),
         ("window_start", "records", "mean_aqi"),

@@ -170,7 +170,8 @@ def test_ticks_are_published_in_time_order_so_that_none_lands_late(spark, odd_di
     landed = ticks_to_lake(spark, odd_dir).toArrow().sort_by([(name, "ascending") for name in POSITION]).to_pylist()
     sent = run_sql(odd_dir, sql_definitions()["publish_feeds"]).to_pylist()
     expected = Counter((row["topic"], row["msg_key"], row["device_id"], row["timestamp"]) for row in sent)
-    assert Counter((f"{row['feed']}_topic", row["id"], row["device_id"], row["timestamp"]) for row in landed) == expected
+    found = Counter((f"{row['feed']}_topic", row["id"], row["device_id"], row["timestamp"]) for row in landed)
+    assert found == expected
     assert len({row["msg_partition"] for row in landed}) > 1
     for one, other in pairwise(landed):
         if all(one[name] == other[name] for name in POSITION[:2]):

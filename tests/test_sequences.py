@@ -131,7 +131,8 @@ def test_the_parallel_kalman_filter_equals_the_sequential_one(session):
 
 
 def test_an_overfull_period_is_cut_even_if_all_its_rows_share_key_and_time(spark):
-    rows = spark.range(400_000).selectExpr("id", "if(id % 2 = 0, -1, id % 1000) AS key").withColumn("timestamp", F.lit(at(0)))
+    rows = spark.range(400_000).selectExpr("id", "if(id % 2 = 0, -1, id % 1000) AS key")
+    rows = rows.withColumn("timestamp", F.lit(at(0)))
     slices = Ordering(("key",), ("timestamp", "id")).sliced(rows).groupBy("key", SLICE)
     spans = tuples(slices.agg(F.min("id"), F.max("id"), F.count("*")).orderBy("key", SLICE))
     hot = [span[2:] for span in spans if span[0] == -1]

@@ -78,7 +78,8 @@ def test_appends_and_versions_cannot_hide_each_other(spark, lake):
 @pytest.mark.parametrize("grows", [False, True])
 def test_upserts_and_removals_show_by_name_across_compactions_and_replays(spark, lake, database, grows):
     columns = f"key string, value int, {REMOVED} boolean"
-    table = replace(lake.keyed("board", ["key"], frame(spark, columns, []).drop(REMOVED).schema, grows), compact_every=2)
+    schema = frame(spark, columns, []).drop(REMOVED).schema
+    table = replace(lake.keyed("board", ["key"], schema, grows), compact_every=2)
     batches = [{"a": 1, "b": 1}, {"a": 2, "c": 2}, {"b": None}, {}, {"b": 4, "c": None}, {"a": 5}, {"c": 6}]
     expected = {}
     for batch_id, changes in enumerate(batches):
@@ -88,7 +89,7 @@ def test_upserts_and_removals_show_by_name_across_compactions_and_replays(spark,
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         if not batch_id:
             catalog.crawl(lake, database)
-        assert sorted(tuples(table.read())) == sorted(tuples(spark.table(f"{database}.board"))) == sorted(expected.items())
+        assert bag(table.read()) == bag(spark.table(f"{database}.board")) == dict.fromkeys(expected.items(), 1)
     for superseded in range(4 if grows else 6):
         shutil.rmtree(f"{lake.data('board')}/batch={superseded}", ignore_errors=True)
     assert dict(tuples(table.read())) == expected

@@ -43,13 +43,15 @@ def test_kafka_waits_only_for_partitions_with_a_backlog(monkeypatch):
     # A made-up cluster. Partition 2 has lost its only messages to retention.
     topic_partition = namedtuple("Named", "topic number")
     topic_partition.partition = lambda named: named.number
-    first, last = ({topic_partition("a", n): at for n, at in enumerate(offsets)} for offsets in ((0, 0, 7), (10, 20, 7)))
+    partitions = [topic_partition("a", number) for number in range(3)]
+    first, last = dict(zip(partitions, (0, 0, 7))), dict(zip(partitions, (10, 20, 7)))
     consumer = Mock(partitionsFor=lambda _: list(last), beginningOffsets=lambda _: first, endOffsets=lambda _: last)
     monkeypatch.setattr(KafkaBroker, "consumer", lambda *_: consumer)
     spark = Mock(**{"_jvm.org.apache.kafka.common.TopicPartition": topic_partition})
 
     def oldest_unread(*positions):
-        return KafkaBroker("broker.example:9092").oldest_unread(spark, "a", dict(enumerate(starmap(Position, positions))))
+        reached = dict(enumerate(starmap(Position, positions)))
+        return KafkaBroker("broker.example:9092").oldest_unread(spark, "a", reached)
 
     assert oldest_unread((9, 100)) == -NEVER
     assert oldest_unread((8, 100), (18, 500)) == 100

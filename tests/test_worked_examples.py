@@ -37,7 +37,8 @@ def messages(spark):
 
 def test_the_clock_adds_each_distinct_step_to_the_start(spark):
     steps = [(1, 20_000, -10), (1, 1, 30), (1, 1, 30), (1, 2, None), (1, 4, 45), (1, 5, 0), (2, 1, 5), (3, 1, 5)]
-    journeys = frame(spark, "journey_id long, device_id string, start_time timestamp", [(1, "u", at(0)), (2, "v", None)])
+    starts = [(1, "u", at(0)), (2, "v", None)]
+    journeys = frame(spark, "journey_id long, device_id string, start_time timestamp", starts)
     timed = accumulate_time(frame(spark, "journey_id long, step_no int, elapsed_s int", steps), journeys)
     assert sorted(tuples(timed)) == [
         *((1, step, "u", at(seconds)) for step, seconds in {1: 30, 2: 30, 4: 75, 5: 75, 20_000: 65}.items()),
@@ -65,7 +66,8 @@ def test_a_journey_ends_before_the_first_tick_that_has_reached_both_axes(spark):
     plans = frame(spark, PLANS, [(1, 0, 0, 1, -1), (2, 0, 5, 1, 5), (3, 0, 0, None, None)])
     stays = [(1, 1, at(0), 1, 0), (2, 1, at(1), 999, -1), (3, 1, at(2), None, -1), (4999, 1, at(3), 0.5, -2)]
     stays += [(20, 2, at(0), 0.9, 5), (30, 3, at(0), 9, -9), (40, 4, at(0), 9, -9), (50, None, at(0), 9, -9)]
-    goes = [(5000, 1, at(3), 1, -1), (5001, 1, at(3), 0, 0), (4, 1, at(4), 0, 0), (5, 1, None, 0, 0), (21, 2, at(1), 1, -70)]
+    goes = [(5000, 1, at(3), 1, -1), (5001, 1, at(3), 0, 0), (4, 1, at(4), 0, 0)]
+    goes += [(5, 1, None, 0, 0), (21, 2, at(1), 1, -70)]
     columns = "tick_id long, journey_id long, timestamp timestamp, latitude double, longitude double"
     assert sorted(tuples(until_arrival(frame(spark, columns, goes + stays * 2), plans))) == sorted(stays)
 
@@ -133,8 +135,9 @@ def test_a_transit_runs_from_the_start_of_one_pass_to_the_start_of_the_next(spar
 
 
 def test_an_episode_runs_from_the_first_active_report_to_the_next_resolved_one(spark):
-    reports = [(0, "Resolved"), (10, " ACTIVE"), (10, "Active"), (20, "Active"), (30, "Pending"), (90_000.9, "Resolved")]
-    reports += [(90_001, "Resolved"), (90_002, "Resolved"), (90_002, "Active"), (90_003, "Active")]
+    reports = [(0, "Resolved"), (10, " ACTIVE"), (10, "Active"), (20, "Active"), (30, "Pending")]
+    reports += [(90_000.9, "Resolved"), (90_001, "Resolved")]
+    reports += [(90_002, "Resolved"), (90_002, "Active"), (90_003, "Active")]
     rows = [*(("u", at(seconds), "Fire ", status) for seconds, status in reports), ("u", at(0), " ", "Active")]
     assert sorted(tuples(episodes(frame(spark, f"{TICK}, type string, status string", rows)))) == [
         ("u", "fire", at(10), at(90_000.9), 2, 89_990),
