@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 from roadlake.functions.columns import salt
 from roadlake.llm.documents import seniority, single_spaced, text_hash
 from roadlake.operators.frames import spread_lookup, stack
-from roadlake.sources import files
 from roadlake.sources.datasets import stream_parquet
 from roadlake.sources.scratch import materialize, new_folder
 from roadlake.sources.tables import BatchTable
@@ -80,18 +79,17 @@ class Deduplicator:
         `options` go to the file source, such as `maxBytesPerTrigger`. Texts are read and digested
         once, into a narrow log. Only that passes through the state.
         """
-        log = f"{self.folder}/digests"
+        log, checkpoints = BatchTable(self.spark, f"{self.folder}/digests"), f"{self.folder}/checkpoints"
         digests = self._digested(stream_parquet(self.spark, self.source, self.schema, options))
-        files.make_folder(self.spark, f"{log}/_spark_metadata")
-        logged = stream_parquet(self.spark, log, digests.schema)
+        logged = log.stream(digests.schema)
         # The batch's time comes first, so the document that a digest was first seen with stays for good.
         arrival = F.struct(F.current_timestamp().alias("time"), seniority("locator").alias("document"))
         state = logged.withColumn("arrival", arrival).groupBy("digest")
         state = state.agg(F.min("arrival")["document"].alias("first"), F.count("*").alias("seen"))
-        judged = stack([logged, state])
+        both = stack([logged, state])
         run(
-            [Flow(digests, log, f"{self.folder}/checkpoints/digests")],
-            [Flow(judged, self._table.path, f"{self.folder}/checkpoints/state", self._judge, "update", reads_once=True)],
+            [Flow(digests, log.path, f"{checkpoints}/digests")],
+            [Flow(both, self._table.path, f"{checkpoints}/state", self._judge, "update", reads_once=True)],
             every=every,
         )
 
@@ -114,9 +112,9 @@ class Deduplicator:
         verdicts, text = self.verdicts(), ["digest", "variant"]
         keeper = F.min(seniority("text_hash", "locator")).alias("keeper")
         groups = verdicts.groupBy(text).agg(keeper, F.count("*").alias("group_size"))
-        return spread_lookup(verdicts, groups, text, salt("locator")).selectExpr(
-            "doc_id", "keeper.doc_id AS keep_id", "group_size", "locator = keeper.locator AS kept", "digest", "text_hash"
-        )
+        outcome = ("keeper.doc_id AS keep_id", "group_size", "locator = keeper.locator AS kept")
+        grouped = spread_lookup(verdicts, groups, text, salt("locator"))
+        return grouped.selectExpr("doc_id", *outcome, "digest", "text_hash")
 
     @property
     def _table(self) -> BatchTable:
@@ -151,7 +149,8 @@ class Deduplicator:
     def _compared(self, hits: DataFrame) -> DataFrame:
         """`locator` and `variant` of each hit. A digest seen n times is checked in √n lanes of √n hits."""
         lane = F.pmod(F.xxhash64("locator"), F.floor(F.sqrt("seen"))).alias("lane")
-        wanted = hits.select("digest", lane, F.posexplode(F.array("first.locator", "locator")).alias("is_hit", "locator"))
+        sides = F.posexplode(F.array("first.locator", "locator")).alias("is_hit", "locator")
+        wanted = hits.select("digest", lane, sides)
         # The names of files are no more than the scan has to list anyway, and spare it all other files.
         names = [row.file for row in wanted.select("locator.file").distinct().collect()]
         stored = self._documents().where(F.col("_metadata.file_path").isin(names)).select(_locator(), "text")
@@ -164,4 +163,4 @@ class Deduplicator:
 
 
 def _locator() -> Column:
-    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("locator")
+    return F.expr("struct(_metadata.file_path AS file, _metadata.row_index AS row)").alias("locator")

@@ -85,7 +85,8 @@ def learn_languages(
     likely = labelled.where(F.col("chance") * look_up(counts, "lang") < docs_per_language * 1.2 + 20)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("chance"))
     sample = likely.withColumn("place", place).where(F.col("place") <= docs_per_language)
-    found = sample.select("lang", text_bytes().alias("text")).distinct().mapInArrow(_words_of, "lang string, word binary")
+    texts = sample.select("lang", text_bytes().alias("text")).distinct()
+    found = texts.mapInArrow(_words_of, "lang string, word binary")
     by_spread = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"), "word")
     placed = found.groupBy("lang", "word").count().withColumn("end", F.sum(F.length("word") + 1).over(by_spread))
     listed = F.sort_array(F.collect_list(F.struct("end", "word")), asc=False)["word"]

@@ -31,7 +31,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pools: int) -> DataFrame:
 
     A piece's `length` must be from 1 to `capacity`. The pieces of a sequence follow each other
     without gaps from 0. Ties go by a hash of the pieces, so reruns agree however the input is
-    partitioned. Repeated rows are each placed, and an empty table gives no rows.
+    partitioned. Repeated rows are each placed, in the same pool, and an empty table gives no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])

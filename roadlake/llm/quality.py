@@ -55,7 +55,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
                 for total, values in zip(totals, (heed * (encoded @ model.classifier), heed, None)):
                     total += np.bincount(text, values, len(batch))
             scores = _sigmoid(totals[0] / totals[1] + model.classifier_bias)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "n_passages": totals[2].astype(np.int64)})
+            counts = totals[2].astype(np.int64)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "n_passages": counts})
 
     texts = docs.select("doc_id", text_bytes().alias("text"))
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL("score double, n_passages long")])
@@ -75,7 +76,8 @@ def learn_quality(
     present = known.join(docs.select("doc_id").distinct(), "doc_id")
     chosen = present.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")).orderBy("draw", "doc_id").limit(max_docs)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = sample.select(F.xxhash64("draw", text_hash()).alias("draw"), "label", text_bytes().alias("text")).distinct()
+    draw = F.xxhash64("draw", text_hash()).alias("draw")
+    sample = sample.select(draw, "label", text_bytes().alias("text")).distinct()
 
     sizes = sample.select("draw", (F.length("text") / PASSAGE_BYTES + 1).cast("long").alias("passages"))
     sizes = sizes.where(F.col("passages") <= max_passages).orderBy("draw").limit(max_docs)

@@ -137,7 +137,8 @@ def spanning_links(prints: DataFrame, max_distance: int, key_blocks: int, tile_s
 
 def _key_masks(blocks: int, chosen: int) -> list[int]:
     """A signed mask for each choice of blocks. Blocks interleave, so strangers in a bucket differ early."""
-    unsigned = (sum(1 << bit for bit in range(64) if bit % blocks in key) for key in combinations(range(blocks), chosen))
+    keys = combinations(range(blocks), chosen)
+    unsigned = (sum(1 << bit for bit in range(64) if bit % blocks in key) for key in keys)
     return [mask - (mask >> 63 << 64) for mask in unsigned]
 
 

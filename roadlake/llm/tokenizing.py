@@ -93,7 +93,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offsets in them."""
-        found = [each.ids for each in self.tokenizer.encode_batch_fast(as_list(strings(texts)), False, False)]
+        encoded = self.tokenizer.encode_batch_fast(as_list(strings(texts)), add_special_tokens=False)
+        found = [each.ids for each in encoded]
         return np.fromiter(chain.from_iterable(found), self.id_type), offsets_of(np.array(list(map(len, found))))
 
 
@@ -141,8 +142,8 @@ class ChunkEncoder(Encoder):
         """Many chunks go into one call. Tokens cover the bytes exactly, which tells where each chunk's ids end."""
         texts, offsets = as_list(strings(chunks)), raw(chunks)[1]
         lots = (texts[low:high] for low, high in spans(np.diff(offsets), _ENCODED_AT_ONCE))
-        found = (self.tokenizer.encode_batch_fast([lot], True, False)[0].ids for lot in lots)
-        ids = np.fromiter(chain.from_iterable(found), self.id_type)
+        encode = partial(self.tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode([lot])[0].ids for lot in lots), self.id_type)
         return binaries(ids.view(np.uint8), np.searchsorted(offsets_of(self.token_bytes[ids]), offsets) * ids.itemsize)
 
 
@@ -163,7 +164,8 @@ def make_encoder(definition: str, id_type: str) -> Encoder:
 
 
 def _is_plain_token(token: dict) -> bool:
-    return not any(map(token.get, ("single_word", "lstrip", "rstrip"))) and token["content"].split() == [token["content"]]
+    looks_around = any(map(token.get, ("single_word", "lstrip", "rstrip")))
+    return not looks_around and token["content"].split() == [token["content"]]
 
 
 def _cut_rules(marks: set[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -63,8 +63,9 @@ def top_inner_products(
     queries = materialize(_measured(queries).withColumn("query", F.monotonically_increasing_id()))
     candidates = materialize(_measured(candidates))
     count, width = candidates.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
-    block_count = max(-(-count * width // block_terms), min(count, queries.sparkSession.sparkContext.defaultParallelism))
-    by_length = candidates.repartitionByRange(max(block_count, 1), F.desc("length"), "vec_id")
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    block_count = max(-(-count * width // block_terms), min(count, cores), 1)
+    by_length = candidates.repartitionByRange(block_count, F.desc("length"), "vec_id")
     blocks = materialize(by_length.withColumn("block", F.spark_partition_id()))
     search = partial(_search_block, _Search(k, skip_own_id, *_singular_directions(candidates, width)))
 
@@ -163,7 +164,8 @@ def _search_block(search: _Search, visits: pa.Table, block: pa.Table) -> pa.Tabl
             best, floor[last[0]] = best[:, rank < search.k], last[2]
         start += len(tile)
     query, vec_id, score = best
-    return pa.table({"query": visits["query"].take(query), "query_id": queries.ids[query], "vec_id": vec_id, "score": score})
+    asked = {"query": visits["query"].take(query), "query_id": queries.ids[query]}
+    return pa.table(asked | {"vec_id": vec_id, "score": score})
 
 
 def _unpruned(

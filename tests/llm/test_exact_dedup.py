@@ -84,7 +84,8 @@ def test_no_documents_give_no_rows(spark):
 
 def test_a_filter_on_a_stored_table_is_respected(spark, tmp_path):
     deliver(tmp_path, "all", [(1, "a"), (2, "a"), (3, "a")])
-    check_groups(exact_duplicates(spark.read.parquet(str(tmp_path)).where("doc_id > 1")).collect(), [(2, "a"), (3, "a")])
+    some = spark.read.parquet(str(tmp_path)).where("doc_id > 1")
+    check_groups(exact_duplicates(some).collect(), [(2, "a"), (3, "a")])
 
 
 def test_the_query_matches_its_sql(spark, samples):

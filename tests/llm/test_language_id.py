@@ -52,7 +52,8 @@ def test_one_language_or_none(spark):
         (3, "und", True),
     }
     nothing = learn_languages(table(spark, [], ["lang"]))
-    assert set(bag(identify_languages(docs, nothing))) == {(1, "und", 0, False), (2, "und", 0, False), (3, "und", 0, True)}
+    found = set(bag(identify_languages(docs, nothing)))
+    assert found == {(1, "und", 0, False), (2, "und", 0, False), (3, "und", 0, True)}
 
 
 def test_the_model_is_bounded_and_repeatable(spark):

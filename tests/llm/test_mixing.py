@@ -57,7 +57,8 @@ def test_odd_rows_and_sources_and_reruns(spark):
     mix = standard_mix(docs)
     found = mix.allocation().collect()
     check_allocation(found, rows)
-    assert bag(standard_mix(table(spark, reversed(rows), ["source"], parts=5)).allocation()) == Counter(map(tuple, found))
+    rerun = standard_mix(table(spark, reversed(rows), ["source"], parts=5))
+    assert bag(rerun.allocation()) == Counter(map(tuple, found))
 
     taken = mix.documents()
     assert taken.dtypes == docs.dtypes

@@ -39,7 +39,8 @@ def expected_groups(rows) -> Counter:
     prints = [simhash(text) for _, text in rows]
     group = components(prints, all_pairs(set(prints)))
     members = {each: [row[0] for row, own in zip(rows, prints) if own in each] for each in set(group.values())}
-    return Counter((row[0], own, least(members[group[own]]), len(members[group[own]])) for row, own in zip(rows, prints))
+    fellows = (members[group[own]] for own in prints)
+    return Counter((row[0], own, least(ids), len(ids)) for row, own, ids in zip(rows, prints, fellows))
 
 
 def cloud(seed: int, centres: int, size: int, flips: int) -> list[int]:
@@ -82,7 +83,8 @@ def test_odd_rows_edits_and_a_large_group_of_copies(spark):
     edits = [(n, f"{long} {prose(n, 3 * n)}") for n in range(30)]
     rows = [*ODD, *edits, *((100 + n, "The same text\tagain and again") for n in range(200))]
     found = near_duplicates(table(spark, rows)).collect()
-    assert Counter((r.doc_id, r.fingerprint % 2**64, r.component_id, r.group_size) for r in found) == expected_groups(rows)
+    groups = Counter((row.doc_id, row.fingerprint % 2**64, row.component_id, row.group_size) for row in found)
+    assert groups == expected_groups(rows)
     assert all(row.doc_id == row.component_id for row in found if row.kept)
     assert sum(row.group_size for row in found if row.kept) == len(rows)
 

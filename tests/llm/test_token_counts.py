@@ -49,7 +49,8 @@ def test_odd_rows_and_a_vocabulary_file(spark, tmp_path):
 
 def test_the_query_agrees_with_a_word_piece_tokenizer(spark, samples):
     vocabulary = ["[UNK]", *read_vocabulary(tokenizer_file("piece_bpe_32k.model"))]
-    model = WordPiece({piece: n for n, piece in enumerate(vocabulary)}, unk_token="[UNK]", max_input_chars_per_word=10**6)
+    ids = {piece: n for n, piece in enumerate(vocabulary)}
+    model = WordPiece(ids, unk_token="[UNK]", max_input_chars_per_word=10**6)
     rows = spark.read.parquet(str(samples / "sf0.001/documents.parquet")).collect()
     expected = {(row.doc_id, sum(len(model.tokenize(word)) for word in words_of(row.text))): 1 for row in rows}
     assert bag(word_piece_counts(spark, str(samples / "sf0.001")), "doc_id", "n_tokens") == expected

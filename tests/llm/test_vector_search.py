@@ -68,7 +68,7 @@ def test_bounds_spare_nearly_all_exact_products(monkeypatch):
     matrix, multiplied, exact = uneven(5000), [], vector_search._exact_scores
     rows = pa.table({"vec_id": range(5000), "vector": matrix.tolist(), "length": np.linalg.norm(matrix, axis=1)})
     visits = rows[:50].append_column("query", [range(50)]).append_column("floor", [[-np.inf] * 50])
-    monkeypatch.setattr(vector_search, "_exact_scores", lambda *given: multiplied.append(len(given[2])) or exact(*given))
+    monkeypatch.setattr(vector_search, "_exact_scores", lambda *args: multiplied.append(len(args[2])) or exact(*args))
     search = vector_search._Search(5, True, np.linalg.svd(matrix.T @ matrix)[0], [0, 2, 5])
     assert len(vector_search._search_block(search, visits, rows)) == 50 * 5
     assert sum(multiplied) < 0.01 * 50 * 5000
