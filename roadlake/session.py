@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,16 +34,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those `settings` that the user has not chosen."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Apply, for the length of the block, those `settings` that the user has not chosen."""
+    return temporary_settings(spark, {key: settings[key] for key in settings if spark.conf.get(key, None) is None})
 
 
 @contextmanager

@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlake.operators.frames import cached
-from roadlake.session import default_settings
+from roadlake.session import default_settings, temporary_settings
 from roadlake.sources import files
 from roadlake.sources.topics import Broker
 
@@ -19,6 +20,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 _log = logging.getLogger(__name__)
 _POLL_SECONDS = 0.5
 _ANY_NUMBER = 2**31 - 1
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE = "spark.sql.streaming.stateStore"
 
 
@@ -49,14 +51,18 @@ class Flow:
     partition_by: Sequence[str] = ()
     reads_once: bool = False
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop or, given an interval such as "10 seconds", keep going."""
+    def start(self, every: str | None = None, sharing: int = 1) -> StreamingQuery:
+        """Process what has arrived and stop or, given an interval such as "10 seconds", keep going.
+
+        The flow gets its part of the session's shuffle partitions, as one of `sharing` that run side by side.
+        """
         spark = self.rows.sparkSession
         self._check_folders(spark)
         writer = self.rows.writeStream.queryName(self.output).outputMode(self.mode)
         writer = writer.option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with default_settings(spark, _stream_settings(spark)):
+        settings = _stream_settings(files.qualified(spark, self.checkpoint))
+        with default_settings(spark, settings), temporary_settings(spark, _partition_share(spark, sharing)):
             if self.handle is None:
                 return writer.format("parquet").partitionBy(*self.partition_by).start(self.output)
             return writer.foreachBatch(self.handle if self.reads_once else self._handle_cached).start()
@@ -90,11 +96,12 @@ def run(*stages: Sequence[Flow], every: str | None = None) -> None:
     Without `every`, the stages catch up one after the other and the call returns. With it, all run
     until one is stopped. If any flow fails, the others are stopped and its error is raised.
     """
-    for flows in [[flow for stage in stages for flow in stage]] if every else stages:
+    entries = [[(flow, len(stage)) for flow in stage] for stage in stages]
+    for together in [chain(*entries)] if every else entries:
         queries: list[StreamingQuery] = []
         try:
-            for flow in flows:
-                queries.append(flow.start(every))
+            for flow, sharing in together:
+                queries.append(flow.start(every, sharing))
             _await(queries, until=any if every else all)
         finally:
             for query in queries:
@@ -126,12 +133,20 @@ def _report_progress(query: StreamingQuery, reported: dict[str, int]) -> None:
                 _log.warning("%s: batch %d dropped %d rows as too late", query.name, batch_id, dropped)
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """State goes to RocksDB, off the heap. A checkpoint fixes its number of partitions for good."""
+def _partition_share(spark: SparkSession, sharing: int) -> dict[str, str]:
+    """A checkpoint fixes its number of partitions for good."""
     context = spark.sparkContext
     cores = context.defaultParallelism
+    total = spark.conf.get(_PARTITIONS, None) or (cores if context.master.startswith("local") else max(cores, 200))
+    return {_PARTITIONS: str(-(-int(total) // sharing))}
+
+
+def _stream_settings(checkpoint: str) -> dict[str, str]:
+    """State goes to RocksDB, off the heap."""
+    # On a local or mounted disk, the default manager starts several processes for each file that it commits.
+    manager = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     return {
-        "spark.sql.shuffle.partitions": str(cores if context.master.startswith("local") else max(cores, 200)),
+        **({"spark.sql.streaming.checkpointFileManagerClass": manager} if checkpoint.startswith("file:") else {}),
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
