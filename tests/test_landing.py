@@ -57,11 +57,12 @@ def test_a_failing_feed_fails_the_job_and_stops_the_others(log, lake):
     assert not lake.spark.streams.active
 
 
-def test_a_job_with_an_interval_keeps_landing_until_it_is_stopped(log, lake):
+@pytest.mark.parametrize("land", [land_feeds, land_validated])
+def test_a_job_with_an_interval_keeps_landing_until_it_is_stopped(log, lake, land):
     schema = ingest(log.broker.stream(lake.spark), GPS).schema
     deadline = time.monotonic() + 120
     with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(land_feeds, log.broker, lake, [GPS], every="200 milliseconds")
+        job = pool.submit(land, log.broker, lake, [GPS], every="200 milliseconds")
         try:
             for record_id in "ab":
                 log.send(gps(record_id))
