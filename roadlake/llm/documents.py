@@ -10,6 +10,7 @@ from roadlake.sources.scratch import materialize
 
 _SPACES = r"\x20\x09-\x0D"
 _FRACTION_BITS = 52
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def or_empty(text: ColumnLike = "text") -> Column:
@@ -22,6 +23,17 @@ def text_bytes(text: ColumnLike = "text") -> Column:
     return F.make_valid_utf8(or_empty(text)).cast("binary")
 
 
+def texts_for_python(docs: DataFrame, *columns: ColumnLike) -> DataFrame:
+    """`columns` and then `text` as `text_bytes`, to be sent to Python tasks.
+
+    Spark sizes Arrow batches for narrow rows, and holds several copies of each outside the heap. So
+    unless the session has a limit on their bytes of its own, this sets one of 4 MiB.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, "4m"))
+    return docs.select(*columns, text_bytes().alias("text"))
+
+
 def word_count(text: ColumnLike = "text") -> Column:
     """How many runs of characters other than ASCII white space the text has; 0 for null."""
     return F.regexp_count(or_empty(text), F.lit(f"[^{_SPACES}]+")).cast("long")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.columns import ColumnLike, look_up
 from roadlake.llm.batches import as_list, binaries, passages, raw, slices, strings, sums, words
-from roadlake.llm.documents import text_bytes, text_hash, uniform
+from roadlake.llm.documents import text_bytes, text_hash, texts_for_python, uniform
 from roadlake.operators.frames import flatten
 
 UNDETERMINED = "und"
@@ -85,7 +85,7 @@ def learn_languages(
     likely = labelled.where(F.col("chance") * look_up(counts, "lang") < docs_per_language * 1.2 + 20)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("chance"))
     sample = likely.withColumn("place", place).where(F.col("place") <= docs_per_language)
-    texts = sample.select("lang", text_bytes().alias("text")).distinct()
+    texts = texts_for_python(sample, "lang").distinct()
     found = texts.mapInArrow(_words_of, "lang string, word binary")
     by_spread = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"), "word")
     placed = found.groupBy("lang", "word").count().withColumn("end", F.sum(F.length("word") + 1).over(by_spread))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadlake.llm.batches import binaries, offsets_of, owners, places, raw, slices, sums
-from roadlake.llm.documents import text_bytes, text_hash
+from roadlake.llm.documents import text_hash, texts_for_python
 from roadlake.llm.passage_features import FEATURES, PASSAGE_BYTES, passage_features
 
 _HIDDEN, _ATTENTION = 32, 16
@@ -58,7 +58,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             counts = totals[2].astype(np.int64)
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "n_passages": counts})
 
-    texts = docs.select("doc_id", text_bytes().alias("text"))
+    texts = texts_for_python(docs, "doc_id")
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL("score double, n_passages long")])
     return texts.mapInArrow(score, schema)
 
@@ -77,7 +77,7 @@ def learn_quality(
     chosen = present.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")).orderBy("draw", "doc_id").limit(max_docs)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     draw = F.xxhash64("draw", text_hash()).alias("draw")
-    sample = sample.select(draw, "label", text_bytes().alias("text")).distinct()
+    sample = texts_for_python(sample, draw, "label").distinct()
 
     sizes = sample.select("draw", (F.length("text") / PASSAGE_BYTES + 1).cast("long").alias("passages"))
     sizes = sizes.where(F.col("passages") <= max_passages).orderBy("draw").limit(max_docs)

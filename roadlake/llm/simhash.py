@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from roadlake.functions.columns import salt
 from roadlake.llm.batches import as_list, offsets_of, owners, places, slices, sums, words
 from roadlake.llm.bit_slices import close_pairs
-from roadlake.llm.documents import seniority, text_bytes, text_hash
+from roadlake.llm.documents import seniority, text_hash, texts_for_python
 from roadlake.operators.frames import spread_lookup, stored_lookup
 from roadlake.operators.graphs import connected_components
 from roadlake.sources.scratch import materialize
@@ -76,7 +76,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    texts = docs.select("doc_id", text_hash().alias("text_hash"), text_bytes().alias("text"))
+    texts = texts_for_python(docs, "doc_id", text_hash().alias("text_hash"))
     schema = StructType([*texts.schema[:2], StructField("fingerprint", LongType())])
     return texts.mapInArrow(partial(_fingerprint_batches, width=shingle_words), schema)
 

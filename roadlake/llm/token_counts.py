@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from roadlake.llm.batches import as_list, slices, strings, sums, words
-from roadlake.llm.documents import text_bytes
+from roadlake.llm.documents import texts_for_python
 
 CONTINUATION = "##"
 _WORD_START = "▁"
@@ -35,7 +35,7 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     so is unknown and counts as one token. No word is too long. A null or empty text counts 0,
     repeated rows and null ids each get their row, and an empty table gives none.
     """
-    texts = docs.select("doc_id", text_bytes().alias("text"))
+    texts = texts_for_python(docs, "doc_id")
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL("n_words long, n_tokens long, n_unknown long")])
     return texts.mapInArrow(partial(_count_batches, automaton=PieceAutomaton(vocabulary)), schema)
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from roadlake.llm.batches import as_list, binaries, offsets_of, owners, places, raw, slices, spans, strings
-from roadlake.llm.documents import text_bytes
+from roadlake.llm.documents import texts_for_python
 
 _PIECE_COLUMNS = "piece int, start long, length long, ids binary"
 _CACHE_BYTES = 96 << 20
@@ -53,7 +53,7 @@ def cut_pieces(docs: DataFrame, encoding: Encoding, max_length: int) -> DataFram
     highest_id = max(encoding.end_id, *Tokenizer.from_str(definition).get_vocab().values())
     if max_length < 1 or highest_id > np.iinfo(encoding.id_type).max:
         raise ValueError(f"max_length must be positive, and id {highest_id} must fit {encoding.id_type}")
-    texts = docs.select("doc_id", text_bytes().alias("text"))
+    texts = texts_for_python(docs, "doc_id")
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECE_COLUMNS)])
     return texts.mapInArrow(partial(_cut_batches, definition=definition, encoding=encoding, limit=max_length), schema)
 
