@@ -24,6 +24,8 @@ from roadlake.llm.passage_features import FEATURES, PASSAGE_BYTES, passage_featu
 
 _HIDDEN, _ATTENTION = 32, 16
 _STEPS, _DOCS_PER_STEP = 1200, 48
+# Very long documents make each step longer, so fewer are taken.
+_PASSAGES_IN_ALL_STEPS = 1_000_000
 _LEARNING_RATE, _WEIGHT_DECAY = 0.01, 1e-4
 
 
@@ -108,12 +110,13 @@ def fit(features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, seed: int
     attending = (noise(_HIDDEN, _ATTENTION), noise(_HIDDEN, _ATTENTION), noise(_ATTENTION))
     model = QualityModel(noise(FEATURES, _HIDDEN), np.zeros(_HIDDEN), *attending, np.zeros(_HIDDEN), np.zeros(1))
     means, squares = ([np.zeros_like(weights) for weights in model] for _ in range(2))
-    sizes = np.diff(offsets)
-    for step in range(1, _STEPS + 1 if len(labels) else 0):
-        bags = random.integers(len(labels), size=_DOCS_PER_STEP)
+    sizes, per_step = np.diff(offsets), min(len(labels), _DOCS_PER_STEP)
+    steps = min(int(_PASSAGES_IN_ALL_STEPS / (per_step * sizes.mean())) + 1, _STEPS) if per_step else 0
+    for step in range(1, steps + 1):
+        bags = random.choice(len(labels), per_step, replace=False)
         rows = np.repeat(offsets[bags], sizes[bags]) + places(sizes[bags])
         slopes = gradient(model, features[rows].astype(np.float64), offsets_of(sizes[bags]), labels[bags])
-        rate = _LEARNING_RATE * (1 - step / (_STEPS + 1)) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        rate = _LEARNING_RATE * (1 - step / (steps + 1)) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for weights, slope, mean, square in zip(model, slopes, means, squares):
             slope += _WEIGHT_DECAY * weights
             mean += 0.1 * (slope - mean)
