@@ -114,10 +114,12 @@ def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     return count_tokens(_documents(spark, data_dir), vocabulary)
 
 
-def token_shard_manifest(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write all documents as packed matrices of 16-bit ids to a new shared folder, and list the sequences."""
+def token_shard_manifest(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Write all documents as packed 16-bit ids to `folder`, by default a new shared one, and list the sequences."""
     encoding = Encoding(_tokenizer_file(_BYTE_BPE, tokenizer_dir), end_id=_END_OF_TEXT, id_type="<u2")
-    folder = new_folder(spark, "token-shards")
+    folder = folder or new_folder(spark, "token-shards")
     return write_token_shards(_documents(spark, data_dir), folder, encoding, SEQUENCE_LENGTH, pad_id=_END_OF_TEXT)
 
 

@@ -30,6 +30,7 @@ _SEED = 42
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 _EVERY_16TH_BIT = np.uint64(0x0001_0001_0001_0001)
 _TILE = ("bucket", "low", "high")
+_PARTS_OF_PLAIN_SIZE = 16
 
 
 def near_duplicates(
@@ -119,7 +120,10 @@ def spanning_links(prints: DataFrame, max_distance: int, key_blocks: int, tile_s
     masks = _key_masks(max_distance + key_blocks, key_blocks)
     buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(F.lit(mask))) for mask in masks))
     members = prints.select("fingerprint", F.explode(buckets).alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).cast("int").alias("parts"))
+    # Each member is sent once per part, so in a huge bucket the parts grow as well as multiply.
+    tiles_full = F.count("*") / tile_size
+    parts = F.ceil(F.least(tiles_full, F.sqrt(tiles_full * _PARTS_OF_PLAIN_SIZE))).cast("int")
+    crowded = members.groupBy("bucket").agg(parts.alias("parts"))
     members = stored_lookup(members, materialize(crowded.where("parts > 1")), ["bucket"], salt("fingerprint"))
     parts = F.coalesce("parts", F.lit(1))
     copies = members.select(
