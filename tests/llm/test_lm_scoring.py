@@ -43,7 +43,8 @@ def by_formula(rows, trains, order: int) -> list[tuple]:
 
 
 def assert_same_scores(found, expected) -> None:
-    for one, other in zip(*(sorted(rows, key=lambda row: repr(row[:3])) for rows in (found, expected)), strict=True):
+    in_order = (sorted(rows, key=lambda row: (repr(row[:3]), row[4])) for rows in (found, expected))
+    for one, other in zip(*in_order, strict=True):
         assert one[:4] == other[:4] and one[4:] == pytest.approx(other[4:], rel=1e-10)
 
 
