@@ -49,11 +49,12 @@ class FirstCopies:
         if (memory := self.forget_after) is None:
             both = stack([rows, ids.groupBy("id").agg(first_step)]).withColumn(_ERA, F.lit(0))
         else:
-            # A record is held against the copies of its own era and of the era before.
-            two_eras = F.window(CLOCK, interval(2 * memory), interval(memory))
-            state = ids.withWatermark(CLOCK, interval(0)).groupBy("id", two_eras).agg(first_step)
-            state = state.select("id", _FIRST_STEP, (slot("window.start", memory) + 1).alias(_ERA))
-            both = stack([rows.withColumn(_ERA, slot(CLOCK, memory)), state])
+            # Windows span two eras. An id can be new in the second only if it had no copy in the first.
+            two_eras, era = F.window(CLOCK, interval(2 * memory), interval(memory)), slot(CLOCK, memory)
+            windows = ids.withWatermark(CLOCK, interval(0)).groupBy("id", two_eras)
+            state = windows.agg(first_step, F.min(era).alias(_ERA))
+            state = state.where(F.col(_ERA) > slot("window.start", memory)).drop("window")
+            both = stack([rows.withColumn(_ERA, era), state])
         checkpoint = self.intake.lake.checkpoint(self.intake.name)
         return Flow(both, self.table.path, checkpoint, self._handle, "update", reads_once=True)
 

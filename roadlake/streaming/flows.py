@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import chain
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,8 @@ from roadlake.sources.topics import Broker
 BatchHandler = Callable[[DataFrame, int], None]
 
 _log = logging.getLogger(__name__)
+# A stream copies its settings from the session as it starts, so only one may start at a time.
+_starting = Lock()
 _POLL_SECONDS = 0.5
 _ANY_NUMBER = 2**31 - 1
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -62,7 +65,7 @@ class Flow:
         writer = writer.option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         settings = _stream_settings(files.qualified(spark, self.checkpoint))
-        with default_settings(spark, settings), temporary_settings(spark, _partition_share(spark, sharing)):
+        with _starting, default_settings(spark, settings), temporary_settings(spark, _partition_share(spark, sharing)):
             if self.handle is None:
                 return writer.format("parquet").partitionBy(*self.partition_by).start(self.output)
             return writer.foreachBatch(self.handle if self.reads_once else self._handle_cached).start()

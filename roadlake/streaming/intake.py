@@ -61,7 +61,10 @@ class Progress:
 
 
 def released(lake: Lake, name: str) -> BatchTable:
-    """The rows that the intake of this name has passed on, each with its `STEP` and a `CLOCK` that never falls."""
+    """The rows that the intake of this name has passed on, each with its `STEP` and `CLOCK`.
+
+    The clock is the broker time, raised where need be so that a valid row is never behind an earlier step.
+    """
     return BatchTable(lake.spark, lake.staging(f"{name}_intake/released"))
 
 
@@ -160,7 +163,8 @@ class Intake:
         newest = max((position.broker_time for position in reached.positions.values()), default=0)
         after = replace(reached, steps=reached.steps + 1, held=held, clock=max(reached.clock, min(newest, horizon)))
         files.write_text(spark, self.lake.staging(f"{self.name}_intake/notes/{after.steps}"), json.dumps(asdict(after)))
-        stamps = {STEP: F.lit(reached.steps).cast("long"), CLOCK: F.timestamp_micros(F.lit(after.clock))}
+        clock = F.greatest("broker_time", F.timestamp_micros(F.lit(reached.clock)))
+        stamps = {STEP: F.lit(reached.steps).cast("long"), CLOCK: clock}
         released(self.lake, self.name).append(stack(ready).withColumns(stamps), reached.steps)
         self._progress = after
         if held:

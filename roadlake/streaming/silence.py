@@ -15,8 +15,9 @@ from roadlake.streaming.flows import Flow, run
 
 _SILENCES = StructType().add("sender", "string").add("last_heard", "timestamp").add("heard_again", "timestamp")
 # A sender's first and last message, and when its last silence ended.
-_LIFETIMES = StructType().add("sender", "string").add("start", "timestamp").add("end", "timestamp")
-_LIFETIMES.add("resumed", "timestamp")
+_LIFETIMES = (
+    StructType().add("sender", "string").add("start", "timestamp").add("end", "timestamp").add("resumed", "timestamp")
+)
 
 
 def silent_senders(broker: Broker, lake: Lake, every: str | None = None, after: int = 5 * MINUTE) -> DataFrame:

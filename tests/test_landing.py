@@ -101,6 +101,16 @@ def test_validated_landing_keeps_first_valid_copies_and_repeats_nothing(log, lak
     assert rejected == {(GPS.topic, 0, "type_mismatch"): 1, (GPS.topic, 5, "empty"): 1}
 
 
+def test_bounded_memory_drops_near_copies_and_loses_no_new_id_however_old(log, lake):
+    def land(*arrivals):
+        log.send(*(gps(record_id, arrives=hours * 3600) for record_id, hours in arrivals))
+        return ids(land_validated(log.broker, lake, [GPS], forget_ids_after=HOUR)[GPS])
+
+    assert land(("near", 0.9), ("near", 1.1), ("far", 0), ("far", 5), ("edge", 5.5)) == {"near": 1, "far": 2, "edge": 1}
+    assert land(("edge", 6.5), ("newest", 50))["edge"] == 1
+    assert land(("backdated", 0))["backdated"] == 1
+
+
 def test_validated_landing_reads_each_message_once_and_can_be_pruned_by_date(log, lake, caplog):
     log.send(gps("today"), gps("yesterday", -86400), message(GPS.topic, "no JSON"))
     with caplog.at_level(logging.INFO, "roadlake"):
