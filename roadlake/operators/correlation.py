@@ -19,7 +19,11 @@ _MOST_PARTS = 1_024
 
 
 def correlate(
-    records: Mapping[Feed, DataFrame], how: str = "inner", distinct: bool = False, rows_per_part: int = 2_000
+    records: Mapping[Feed, DataFrame],
+    how: str = "inner",
+    distinct: bool = False,
+    rows_per_part: int = 2_000,
+    stream_parts: int = 1,
 ) -> DataFrame:
     """One row per combination of records that share device and time; other columns become `<feed>_<column>`.
 
@@ -28,7 +32,8 @@ def correlate(
 
     Each feed is shuffled once, by tick, and since time is part of that, a busy device does not skew
     it. A tick of which a table has more than about `rows_per_part` rows, as after a mass clock reset,
-    is found by a sample and joined in parts.
+    is found by a sample and joined in parts. A stream cannot be sampled ahead. With `stream_parts`,
+    every tick of its first feed is split that many ways, at the price of as many copies of the others.
     """
     feeds = [_prefixed(rows, feed.name) for feed, rows in records.items()]
     keyed, results = [require(rows, *TICK) for rows in feeds], []
@@ -40,11 +45,15 @@ def correlate(
     if hot is not None:
         results.append(_join_in_parts([once(rows.join(hot, list(TICK))) for rows in keyed], how))
         keyed = [rows.join(hot, list(TICK), "left_anti") for rows in keyed]
-    joined = _join([rows.repartition(*TICK).distinct() for rows in keyed] if distinct else keyed, TICK, how)
+    if feeds[0].isStreaming and stream_parts > 1:
+        split_first = {"_split": F.lit(0), "_parts": F.lit(stream_parts)}
+        results.append(_join_in_parts([once(rows).withColumns(split_first) for rows in keyed], how))
+    else:
+        results.append(_join([rows.repartition(*TICK).distinct() for rows in keyed] if distinct else keyed, TICK, how))
     if how == "left":
         # Records without a key match nothing, and in the join they would all crowd into one task.
         results.append(once(feeds[0].where(any_of(F.isnull(name) for name in TICK))))
-    return stack([joined, *results]).select(*joined.columns)
+    return stack(results).select(*dict.fromkeys(name for rows in feeds for name in rows.columns))
 
 
 def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:

@@ -17,15 +17,17 @@ from roadlake.sources.topics import Broker
 from roadlake.streaming.live import LiveJob, LiveSettings, is_record
 
 
-def correlated_ticks(broker: Broker, lake: Lake, settings: LiveSettings = LiveSettings()) -> DataFrame:
+def correlated_ticks(broker: Broker, lake: Lake, settings: LiveSettings = LiveSettings(), parts: int = 1) -> DataFrame:
     """Join each vehicle record with the GPS and weather records of its tick, into `correlated_ticks`.
 
-    A record without a partner comes out with nulls once the watermark has passed it.
+    A record without a partner comes out with nulls once the watermark has passed it. If one tick can hold
+    much of the vehicle topic, join in several `parts`; the checkpoint fixes their number.
     """
     job = LiveJob(broker, lake, "correlated_ticks", settings)
     speed = Field("speed", MEASURE)
     fields = {VEHICLE: [speed], GPS: [speed], WEATHER: [Field("condition")]}
-    joined = correlate({feed: job.records(feed, wanted).where(is_record()) for feed, wanted in fields.items()}, "left")
+    streams = {feed: job.records(feed, wanted).where(is_record()) for feed, wanted in fields.items()}
+    joined = correlate(streams, "left", stream_parts=parts)
     readings = [f"{feed.name}_{field.name}" for feed, wanted in fields.items() for field in wanted]
     ticks = joined.select(*TICK, *(f"{feed.name}_id" for feed in fields), *readings)
     job.run(ticks)

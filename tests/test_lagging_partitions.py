@@ -25,8 +25,8 @@ def sent(partition, *readings):
     ]
 
 
-def live(job):
-    return lambda broker, lake, drain: job(broker, lake, LiveSettings(drain=drain))
+def live(job, **options):
+    return lambda broker, lake, drain: job(broker, lake, LiveSettings(drain=drain), **options)
 
 
 # The second partition has the earlier copy of `twice`, and a slow record that breaks the run of fast ones.
@@ -45,6 +45,7 @@ JOBS = {
         FIRST_COPIES,
     ),
     "ticks": (live(windows.correlated_ticks), ("vehicle_id", "gps_speed"), FIRST_COPIES),
+    "ticks in parts": (live(windows.correlated_ticks, parts=3), ("vehicle_id", "gps_speed"), FIRST_COPIES),
     "windows": (
         live(windows.speed_windows),
         ("window_start", "records", "mean_speed"),
