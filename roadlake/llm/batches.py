@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# With more groups than this, a task works through several, one after the other.
+MOST_TASKS = 100_000
 _SLICE_BYTES = 2 << 20
 
 

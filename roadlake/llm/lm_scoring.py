@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadlake.llm.batches import sums
-from roadlake.llm.documents import text_bytes
+from roadlake.llm.documents import texts_for_python
 from roadlake.llm.ngram_counts import END, Ngrams, count_ngrams, open_block
 
 _SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -60,11 +60,11 @@ def score_texts(
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    texts = docs.select("doc_id", F.coalesce(trains, F.lit(False)).alias("trains"), text_bytes().alias("text"))
+    texts = texts_for_python(docs, "doc_id", F.coalesce(trains, F.lit(False)).alias("trains"))
     counted = count_ngrams(texts, order, block_bytes)
     score = partial(_score_block, order, smoothing, counted.tokens, counted.types)
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_SCORES)])
-    return counted.blocks.groupBy("block").cogroup(counted.answers.groupBy("block")).applyInArrow(score, schema)
+    return counted.blocks.applyInArrow(score, schema)
 
 
 def _score_block(

@@ -16,24 +16,24 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from roadlake.llm.batches import as_list, binaries, offsets_of, raw, slices, words
+from roadlake.llm.batches import MOST_TASKS, as_list, binaries, offsets_of, raw, slices, words
 from roadlake.sources.scratch import materialize
 
 END = 0
 _KEY_RANGE = 1 << 63
 _TOTALS = -1
-_ANSWERS = "block long, shard long, counts binary, tokens long, types long"
+_ANSWERS = "block long, shard int, counts binary, tokens long, types long"
 # A row of these tables takes up to megabytes, so row groups must be allowed to end after any row.
 _LARGE_ROWS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1", "compression": "zstd"}
 
 
 @dataclass(frozen=True)
 class CountedBlocks:
-    """Blocks of documents, the answers to their questions, and the number of all and of distinct training tokens."""
+    """Each block with the answers to its questions, and the number of all and of distinct training tokens."""
 
-    blocks: DataFrame
-    answers: DataFrame
+    blocks: PandasCogroupedOps
     tokens: int
     types: int
 
@@ -66,7 +66,8 @@ class Ngrams:
         for length in range(2, order + 1):
             before = np.roll(node if length == 2 else node * (self.tokens != END), 1)
             at = np.flatnonzero(before)
-            codes, number = np.unique(before[at].astype(np.int64) * self.vocabulary + self.tokens[at], return_inverse=True)
+            codes = before[at].astype(np.int64) * self.vocabulary + self.tokens[at]
+            codes, number = np.unique(codes, return_inverse=True)
             parent, word = (part.astype(np.int32) for part in np.divmod(codes, self.vocabulary))
             suffix = np.empty(len(codes), np.int32)
             suffix[number] = node[at]
@@ -104,14 +105,18 @@ def count_ngrams(texts: DataFrame, order: int, block_bytes: int) -> CountedBlock
     """
     packed = texts.mapInArrow(partial(_pack_blocks, limit=block_bytes), "size long, docs binary")
     blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()), _LARGE_ROWS)
-    size = blocks.agg(F.sum("size")).first()[0] or 0
-    shards = max(size * order // block_bytes, texts.sparkSession.sparkContext.defaultParallelism, 2)
+    size, block_count = blocks.agg(F.sum("size"), F.count("*")).first()
+    shards = max((size or 0) * order // block_bytes, texts.sparkSession.sparkContext.defaultParallelism, 2)
     ask = partial(_ask, order=order, keys_per_shard=-(-_KEY_RANGE // shards))
-    questions = blocks.mapInArrow(ask, "block long, shard long, gaps binary, counts binary")
-    answers = materialize(questions.groupBy("shard").applyInArrow(_answer, _ANSWERS), _LARGE_ROWS)
+    questions = blocks.mapInArrow(ask, "block long, shard int, gaps binary, counts binary")
+    by_shard = questions.repartitionById(min(shards, MOST_TASKS), "shard").groupBy("shard")
+    answers = materialize(by_shard.applyInArrow(_answer, _ANSWERS), _LARGE_ROWS)
     tokens, types = answers.agg(F.sum("tokens"), F.sum("types")).first()
     to_blocks = answers.where(F.col("block") != _TOTALS).select("block", "shard", "counts")
-    return CountedBlocks(blocks, to_blocks, tokens or 0, types or 0)
+    # The number of tasks follows that of the blocks, whatever the session's number of shuffle partitions.
+    tasks = min(2 * block_count + 1, MOST_TASKS)
+    asking, answered = (side.repartition(tasks, "block").groupBy("block") for side in (blocks, to_blocks))
+    return CountedBlocks(asking.cogroup(answered), tokens or 0, types or 0)
 
 
 def open_block(docs: pa.Scalar) -> pa.RecordBatch:
@@ -131,8 +136,8 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.R
 
 
 def _block(docs: pa.RecordBatch) -> pa.RecordBatch:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as writer:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
+    with pa.ipc.new_stream(sink, docs.schema, options=options) as writer:
         writer.write_batch(docs)
     return pa.record_batch({"size": [docs.nbytes], "docs": [sink.getvalue().to_pybytes()]})
 
@@ -150,7 +155,7 @@ def _ask(batches: Iterator[pa.RecordBatch], order: int, keys_per_shard: int) ->
             yield pa.record_batch(
                 {
                     "block": pa.repeat(block, len(starts)),
-                    "shard": keys[starts] // keys_per_shard,
+                    "shard": (keys[starts] // keys_per_shard).astype(np.int32),
                     "gaps": pack(gaps, offsets),
                     "counts": pack(counts, offsets),
                 }
