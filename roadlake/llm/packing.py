@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadlake.functions.columns import salt
+from roadlake.llm.batches import MOST_TASKS
 from roadlake.llm.documents import or_empty
 
 _ROW_BYTES = 256
@@ -41,7 +42,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pools: int) -> DataFrame:
 def pooled(pieces: DataFrame, pools: int) -> GroupedData:
     """The pieces grouped into pools, each of which `open_pool` unwraps."""
     wrapped = pieces.select(F.struct("*").alias("piece")).withColumn("tag", F.xxhash64("piece"))
-    return wrapped.withColumn("pool", salt("tag", count=pools)).repartition(pools, "pool").groupBy("pool")
+    dealt = wrapped.withColumn("pool", salt("tag", count=pools).cast("int"))
+    return dealt.repartitionById(min(pools, MOST_TASKS), "pool").groupBy("pool")
 
 
 def open_pool(rows: pa.Table) -> tuple[int, pa.Table, np.ndarray]:

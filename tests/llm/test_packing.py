@@ -20,6 +20,7 @@ from roadlake.llm.packing import best_fit_decreasing, pack_pieces, pool_count
 from roadlake.llm.queries import packed_pieces, token_shard_manifest
 from roadlake.llm.token_shards import read_shard, write_token_shards
 from roadlake.llm.tokenizing import ChunkEncoder, Encoding, cut_pieces, make_encoder
+from tests.comparison import physical_plan
 from tests.llm.corpora import ODD, bag, prose, table, tokenizer_file
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -107,6 +108,8 @@ def test_odd_rows_are_cut_without_loss_and_packed_alike_however_partitioned(spar
     loads = loads_of((row.sequence_id, row.offset, row.length) for row in found)
     assert max(loads) == 128 and len(loads) <= sum(loads) / 128 + 8
     assert bag(packed(5)) == Counter(map(tuple, found))
+    # One shuffle is the test table's own.
+    assert physical_plan(packed(5)).count(") Exchange") == 2
 
 
 def test_broken_utf8_reads_as_the_replacement_character(spark):
