@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 from roadlake.functions.columns import salt
 from roadlake.llm.documents import seniority, single_spaced, text_hash
 from roadlake.operators.frames import spread_lookup, stack
-from roadlake.session import default_settings
 from roadlake.sources.datasets import stream_parquet
 from roadlake.sources.scratch import materialize, new_folder
 from roadlake.sources.tables import BatchTable
@@ -38,9 +37,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     if source is None:
         texts.write.parquet(source := new_folder(spark, "documents"))
     deduplicator = Deduplicator(spark, source, new_folder(spark, "dedup"), texts.schema)
-    # There is only one batch, so the state need not stay open in the executors' memory afterwards.
-    with default_settings(spark, {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}):
-        deduplicator.run()
+    deduplicator.run()
     return deduplicator.groups()
 
 
