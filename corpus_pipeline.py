@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlake.llm.documents import kept_rows
 from roadlake.llm.exact_dedup import exact_duplicates
 from roadlake.llm.language_id import learn_languages
-from roadlake.llm.packing import pack_pieces, pool_count
+from roadlake.llm.packing import pack_pieces, plan_pools
 from roadlake.llm.queries import SEQUENCE_LENGTH, checksummed_pieces, standard_mix
 from roadlake.llm.simhash import near_duplicates
 from roadlake.sources.datasets import read_table
@@ -56,7 +56,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is the end id alone.
     """
-    packed = pack_pieces(checksummed_pieces(docs), SEQUENCE_LENGTH, pool_count(docs))
+    packed = pack_pieces(checksummed_pieces(docs), SEQUENCE_LENGTH, plan_pools(docs))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 

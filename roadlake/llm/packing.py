@@ -7,6 +7,8 @@ thousands of lengths, so it wastes hardly more than packing the whole corpus at
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
@@ -19,31 +21,53 @@ from roadlake.llm.documents import or_empty
 
 _ROW_BYTES = 256
 _SEQUENCES_PER_POOL = 1 << 32
+_COPIES_IN_ONE_POOL = 64
+
+
+@dataclass(frozen=True)
+class Pools:
+    """How pieces are dealt out to the tasks that pack them. `plan_pools` finds this for a table.
+
+    Attributes:
+        count: The number of pools.
+        spread_copies: Deal pieces by their place in the input. Otherwise they go by their content,
+            which spares a sort and does not depend on partitions, but sends equal ones to one pool.
+    """
+
+    count: int
+    spread_copies: bool = False
 
 
-def pool_count(docs: DataFrame, pool_bytes: int = 16 << 20) -> int:
-    """How many pools hold the pieces of these documents, at about `pool_bytes` of text each."""
-    total = docs.agg(F.sum(F.octet_length(or_empty()).cast("long") + _ROW_BYTES)).first()[0]
-    return -(-(total or 1) // pool_bytes)
+def plan_pools(docs: DataFrame, pool_bytes: int = 16 << 20) -> Pools:
+    """Pools of about `pool_bytes` of text each. Copies are spread if some id, or null, has more than 64 rows."""
+    size = F.sum(F.octet_length(or_empty()).cast("long") + _ROW_BYTES)
+    per_id = docs.groupBy("doc_id").agg(size.alias("bytes"), F.count("*").alias("rows"))
+    total, most_rows = per_id.agg(F.sum("bytes"), F.max("rows")).first()
+    return Pools(-(-(total or 1) // pool_bytes), (most_rows or 0) > _COPIES_IN_ONE_POOL)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, pools: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, pools: Pools) -> DataFrame:
     """Add to each piece its `sequence_id` and its `offset` there; columns of these names are replaced.
 
     A piece's `length` must be from 1 to `capacity`. The pieces of a sequence follow each other
-    without gaps from 0. Ties go by a hash of the pieces, so reruns agree however the input is
-    partitioned. Repeated rows are each placed, in the same pool, and an empty table gives no rows.
+    without gaps from 0. Ties go by a hash of the pieces, so reruns agree: however the input is
+    partitioned or, if copies are spread, when it is partitioned alike. Repeated rows are each
+    placed, and an empty table gives no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
     return pooled(pieces, pools).applyInArrow(lambda rows: _pack_pool(rows, capacity), schema)
 
 
-def pooled(pieces: DataFrame, pools: int) -> GroupedData:
+def pooled(pieces: DataFrame, pools: Pools) -> GroupedData:
     """The pieces grouped into pools, each of which `open_pool` unwraps."""
     wrapped = pieces.select(F.struct("*").alias("piece")).withColumn("tag", F.xxhash64("piece"))
-    dealt = wrapped.withColumn("pool", salt("tag", count=pools).cast("int"))
-    return dealt.repartitionById(min(pools, MOST_TASKS), "pool").groupBy("pool")
+    draw = F.col("tag")
+    if pools.spread_copies:
+        # Once sorted, a retried task has the same piece in every place, in whatever order its rows came.
+        wrapped, draw = wrapped.sortWithinPartitions("tag"), F.monotonically_increasing_id()
+    dealt = wrapped.withColumn("pool", salt(draw, count=pools.count).cast("int"))
+    return dealt.repartitionById(min(pools.count, MOST_TASKS), "pool").groupBy("pool")
 
 
 def open_pool(rows: pa.Table) -> tuple[int, pa.Table, np.ndarray]:

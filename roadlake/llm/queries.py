@@ -16,7 +16,7 @@ from roadlake.llm.exact_dedup import exact_duplicates
 from roadlake.llm.language_id import identify_languages, learn_languages
 from roadlake.llm.lm_scoring import score_texts
 from roadlake.llm.mixing import Mix, cycled_weights, draw_mix
-from roadlake.llm.packing import pack_pieces, pool_count
+from roadlake.llm.packing import pack_pieces, plan_pools
 from roadlake.llm.quality import learn_quality, score_quality
 from roadlake.llm.simhash import near_duplicates
 from roadlake.llm.token_counts import count_tokens, read_vocabulary
@@ -65,7 +65,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Where best-fit packing puts each piece of each document, with a checksum in place of its ids."""
     docs = _documents(spark, data_dir)
     pieces = checksummed_pieces(docs, tokenizer_dir).drop("ids")
-    return pack_pieces(pieces, SEQUENCE_LENGTH, pool_count(docs, pool_bytes=64 << 20))
+    return pack_pieces(pieces, SEQUENCE_LENGTH, plan_pools(docs, pool_bytes=64 << 20))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

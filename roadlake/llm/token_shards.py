@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from roadlake.llm.batches import offsets_of, raw
-from roadlake.llm.packing import best_fit_decreasing, open_pool, pool_count, pooled
+from roadlake.llm.packing import best_fit_decreasing, open_pool, plan_pools, pooled
 from roadlake.llm.tokenizing import Encoding, cut_pieces
 from roadlake.sources import files
 from roadlake.sources.objects import open_folder
@@ -65,7 +65,7 @@ def write_token_shards(
     def write(rows: pa.Table) -> pa.Table:
         return _write_shard(rows, uri, encoding.id_type, length, pad_id)
 
-    pooled(pieces, pool_count(docs, shard_bytes)).applyInArrow(write, schema).write.parquet(f"{folder}/manifest")
+    pooled(pieces, plan_pools(docs, shard_bytes)).applyInArrow(write, schema).write.parquet(f"{folder}/manifest")
     return spark.read.schema(schema).parquet(f"{folder}/manifest")
 
 

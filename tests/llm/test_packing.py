@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roadlake.llm.packing import best_fit_decreasing, pack_pieces, pool_count
+from roadlake.llm.packing import Pools, best_fit_decreasing, pack_pieces, plan_pools
 from roadlake.llm.queries import packed_pieces, token_shard_manifest
 from roadlake.llm.token_shards import read_shard, write_token_shards
 from roadlake.llm.tokenizing import ChunkEncoder, Encoding, cut_pieces, make_encoder
@@ -100,7 +100,7 @@ def test_what_cannot_fit_is_refused(spark):
 def test_odd_rows_are_cut_without_loss_and_packed_alike_however_partitioned(spark):
     def packed(parts: int):
         pieces = cut_pieces(table(spark, ROWS, parts=parts), Encoding(tokenizer_file(BYTE_BPE), end_id=0), 128)
-        return pack_pieces(pieces.withColumns(dict.fromkeys(["pool", "tag", "offset"], F.lit("clash"))), 128, pools=3)
+        return pack_pieces(pieces.withColumns(dict.fromkeys(["pool", "tag", "offset"], F.lit("clash"))), 128, Pools(3))
 
     found = packed(2).collect()
     pieces = Counter((row.doc_id, row.piece, row.start, tuple(np.frombuffer(row.ids, "<u4"))) for row in found)
@@ -112,6 +112,29 @@ def test_odd_rows_are_cut_without_loss_and_packed_alike_however_partitioned(spar
     assert physical_plan(packed(5)).count(") Exchange") == 2
 
 
+@pytest.mark.parametrize("hot_id", [-1, None])
+def test_a_third_of_all_rows_being_one_row_crowds_no_pool(spark, hot_id):
+    rows = [*((n, prose(n, n % 20)) for n in range(2000)), *[(hot_id, prose(0, 9))] * 1000]
+    docs = table(spark, rows)
+    pools = plan_pools(docs, pool_bytes=100_000)
+    found = pack_pieces(cut_pieces(docs, Encoding(tokenizer_file(BYTE_BPE), end_id=0), 128), 128, pools).collect()
+    pieces = Counter((row.doc_id, row.piece, row.start, tuple(np.frombuffer(row.ids, "<u4"))) for row in found)
+    assert pieces == Counter(expected_pieces(rows, 128))
+    assert max(loads_of((row.sequence_id, row.offset, row.length) for row in found)) == 128
+    per_pool = Counter(row.sequence_id >> 32 for row in found)
+    assert len(per_pool) == pools.count > 8 and max(per_pool.values()) < 1.3 * len(found) / pools.count
+    assert not plan_pools(table(spark, ROWS)).spread_copies
+
+
+def test_spread_copies_are_packed_alike_in_whatever_order_a_task_gets_them(spark):
+    pieces = spark.range(600, numPartitions=2).selectExpr("id", "id % 7 AS doc_id", "id % 7 + 1 AS length")
+
+    def packed(order) -> Counter:
+        return bag(pack_pieces(pieces.sortWithinPartitions(order).drop("id").coalesce(2), 16, Pools(4, True)))
+
+    assert packed(F.asc("id")) == packed(F.xxhash64("id"))
+
+
 def test_broken_utf8_reads_as_the_replacement_character(spark):
     # Made-up bytes that are no valid text.
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xff b").cast("string").alias("text"))
@@ -142,7 +165,7 @@ def test_shards_give_back_every_document(spark, tmp_path):
 
 def test_no_documents_give_no_pieces_and_no_shards(spark, tmp_path):
     docs, encoding = table(spark, []), Encoding(tokenizer_file(BYTE_BPE), end_id=0)
-    assert pack_pieces(cut_pieces(docs, encoding, 8), 8, pool_count(docs)).collect() == []
+    assert pack_pieces(cut_pieces(docs, encoding, 8), 8, plan_pools(docs)).collect() == []
     assert write_token_shards(docs, str(tmp_path), encoding).collect() == []
     assert not list(tmp_path.glob("shard-*"))
 
