@@ -129,8 +129,12 @@ def standard_mix(docs: DataFrame) -> Mix:
 
 
 def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Documents as pieces of 32-bit byte-level ids, each document ending in id 0, with the CRC-32 of each piece."""
-    pieces = cut_pieces(docs, Encoding(_tokenizer_file(_BYTE_BPE, tokenizer_dir), end_id=0), SEQUENCE_LENGTH)
+    """Documents as pieces of 32-bit byte-level ids, each document ending in id 0, with the CRC-32 of each piece.
+
+    The ids are those of the tokenizer's default settings, which parse special tokens.
+    """
+    encoding = Encoding(_tokenizer_file(_BYTE_BPE, tokenizer_dir), end_id=0, parse_special=True)
+    pieces = cut_pieces(docs, encoding, SEQUENCE_LENGTH)
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids")
 
 

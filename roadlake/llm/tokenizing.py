@@ -35,11 +35,14 @@ class Encoding:
         tokenizer_path: A `tokenizers` JSON file. It is read where the job starts and sent along with it.
         end_id: The id that follows every document.
         id_type: The numpy type that ids are stored in.
+        parse_special: Give a special token's id where a text spells it out. By default that is
+            ordinary text, so that a document which quotes the end token does not seem to end there.
     """
 
     tokenizer_path: str
     end_id: int
     id_type: str = "<u4"
+    parse_special: bool = False
 
 
 def cut_pieces(docs: DataFrame, encoding: Encoding, max_length: int) -> DataFrame:
@@ -63,7 +66,7 @@ def _cut_batches(
 ) -> Iterator[pa.RecordBatch]:
     encoder = None
     for batch in slices(batches):
-        encoder = encoder or make_encoder(definition, encoding.id_type)
+        encoder = encoder or make_encoder(definition, encoding.id_type, encoding.parse_special)
         ids, offsets = encoder.encode(batch["text"])
         ids, sizes = np.insert(ids, offsets[1:], encoding.end_id), np.diff(offsets) + 1
         counts = -(-sizes // limit)
@@ -84,10 +87,11 @@ def _cut_batches(
 class Encoder:
     """Encodes whole texts, adding no special tokens. Spark supplies the parallelism, so it uses one thread."""
 
-    def __init__(self, definition: str, id_type: str) -> None:
+    def __init__(self, definition: str, id_type: str, parse_special: bool) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.id_type = np.dtype(id_type)
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = not parse_special
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
@@ -105,8 +109,8 @@ class ChunkEncoder(Encoder):
     texts are cut into chunks where that pattern is sure to split, and the chunks' ids are remembered.
     """
 
-    def __init__(self, definition: str, id_type: str) -> None:
-        super().__init__(definition, id_type)
+    def __init__(self, definition: str, id_type: str, parse_special: bool) -> None:
+        super().__init__(definition, id_type, parse_special)
         added = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -147,7 +151,7 @@ class ChunkEncoder(Encoder):
         return binaries(ids.view(np.uint8), np.searchsorted(offsets_of(self.token_bytes[ids]), offsets) * ids.itemsize)
 
 
-def make_encoder(definition: str, id_type: str) -> Encoder:
+def make_encoder(definition: str, id_type: str, parse_special: bool) -> Encoder:
     """The fastest encoder that gives exactly the ids of the tokenizer with this JSON definition."""
     parts = json.loads(definition)
     splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
@@ -160,7 +164,7 @@ def make_encoder(definition: str, id_type: str) -> Encoder:
         and sum(len(token) == 1 for token in model["vocab"]) >= 256
         and all(_is_plain_token(token) for token in parts["added_tokens"])
     )
-    return (ChunkEncoder if plain else Encoder)(definition, id_type)
+    return (ChunkEncoder if plain else Encoder)(definition, id_type, parse_special)
 
 
 def _is_plain_token(token: dict) -> bool:

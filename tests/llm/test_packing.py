@@ -30,17 +30,19 @@ ROWS = [*ODD, *((n, prose(n, n * 7 % 90)) for n in range(120))]
 
 
 @cache
-def tokenizer(name: str = BYTE_BPE) -> Tokenizer:
-    return Tokenizer.from_file(tokenizer_file(name))
+def tokenizer(name: str = BYTE_BPE, parse_special: bool = True) -> Tokenizer:
+    loaded = Tokenizer.from_file(tokenizer_file(name))
+    loaded.encode_special_tokens = not parse_special
+    return loaded
 
 
 @cache
-def encoder(name: str):
-    return make_encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"), "<u4")
+def encoder(name: str, parse_special: bool):
+    return make_encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"), "<u4", parse_special)
 
 
-def ids_of(text: str | None, name: str = BYTE_BPE) -> list[int]:
-    return tokenizer(name).encode(text or "", add_special_tokens=False).ids
+def ids_of(text: str | None, name: str = BYTE_BPE, parse_special: bool = True) -> list[int]:
+    return tokenizer(name, parse_special).encode(text or "", add_special_tokens=False).ids
 
 
 def expected_pieces(rows, limit: int, end_id: int = 0):
@@ -73,13 +75,15 @@ def loads_of(placed) -> list[int]:
     return sorted(sum(length for _, length in pieces) for pieces in sequences.values())
 
 
+@pytest.mark.parametrize("parse_special", [True, False])
 @pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(SCRAPS), max_size=25).map("".join) | st.text(), min_size=1, max_size=8))
-def test_encoders_give_the_tokenizers_own_ids(name, texts):
-    ids, offsets = encoder(name).encode(pa.array([text.encode() for text in texts]))
-    assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == [ids_of(text, name) for text in texts]
-    assert isinstance(encoder(name), ChunkEncoder) == (name == BYTE_BPE)
+def test_encoders_give_the_tokenizers_own_ids(name, parse_special, texts):
+    ids, offsets = encoder(name, parse_special).encode(pa.array([text.encode() for text in texts]))
+    expected = [ids_of(text, name, parse_special) for text in texts]
+    assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == expected
+    assert isinstance(encoder(name, parse_special), ChunkEncoder) == (name == BYTE_BPE)
 
 
 @settings(deadline=None)
@@ -163,6 +167,16 @@ def test_shards_give_back_every_document(spark, tmp_path):
         write_token_shards(table(spark, ROWS), str(tmp_path), encoding)
 
 
+def test_a_text_that_quotes_the_end_token_does_not_end_there_in_a_shard(spark, tmp_path):
+    text = "Models stop at <|endoftext|>, as a rule."
+    table(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = token_shard_manifest(spark, str(tmp_path), folder=str(tmp_path / "shards")).collect()
+    *ids, end = read_shard((tmp_path / "shards").as_uri(), row.shard).input_ids[0, : row.n_tokens].tolist()
+    assert end == 50256 and end not in ids and tokenizer().decode(ids) == text
+    (piece,) = packed_pieces(spark, str(tmp_path)).collect()
+    assert piece.ids_crc32 == zlib.crc32(np.array([*ids_of(text), 0], "<u4"))
+
+
 def test_no_documents_give_no_pieces_and_no_shards(spark, tmp_path):
     docs, encoding = table(spark, []), Encoding(tokenizer_file(BYTE_BPE), end_id=0)
     assert pack_pieces(cut_pieces(docs, encoding, 8), 8, plan_pools(docs)).collect() == []
