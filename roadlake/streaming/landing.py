@@ -15,6 +15,7 @@ from roadlake.functions.payloads import payload_text
 from roadlake.operators.decoding import conform, ingest
 from roadlake.operators.frames import no_rows, stack
 from roadlake.operators.validation import inspect, rejects
+from roadlake.session import side_by_side
 from roadlake.sources.lake import Lake
 from roadlake.sources.tables import BatchTable
 from roadlake.sources.topics import Broker
@@ -53,10 +54,11 @@ def land_feeds(
         lineage: Message columns, or expressions over them, to store before the record's own.
     """
     typed = conform if lossless else ingest
-    flows = {}
-    for feed in feeds:
-        records = typed(broker.stream(lake.spark, feed.topic), feed, lineage)
-        flows[feed] = table_flow(records, lake, feed.table, by_day)
+
+    def landing(feed: Feed) -> Flow:
+        return table_flow(typed(broker.stream(lake.spark, feed.topic), feed, lineage), lake, feed.table, by_day)
+
+    flows = dict(zip(feeds, side_by_side(lake.spark, landing, feeds)))
     run(list(flows.values()), every=every)
     return {feed: lake.read(feed.table, flow.rows.schema) for feed, flow in flows.items()}
 
@@ -111,7 +113,8 @@ def land_validated(
         drain: Also land the records that wait for a partition which the broker cannot tell to be idle.
         forget_ids_after: How long record ids are remembered at least. By default for good.
     """
-    run_first_copies([_validated(broker, lake, feed, forget_ids_after) for feed in feeds], every=every, drain=drain)
+    stages = side_by_side(lake.spark, lambda feed: _validated(broker, lake, feed, forget_ids_after), feeds)
+    run_first_copies(stages, every=every, drain=drain)
     return {feed: lake.records(feed) for feed in feeds}
 
 

@@ -12,6 +12,7 @@ from roadlake.feeds import Feed
 from roadlake.functions.clock import utc_date, utc_hour
 from roadlake.operators.frames import stack
 from roadlake.operators.validation import VALID
+from roadlake.session import side_by_side
 from roadlake.site import Site
 from roadlake.sources.tables import BatchTable
 from roadlake.sources.topics import ARRIVAL, Broker
@@ -57,7 +58,7 @@ def land_timely(
         job = FirstCopies(intake, dated_table(lake, feed), stored, forget_ids_after, account)
         return job, tallies.stream(_tally(rows, feed).schema)
 
-    jobs, tallies = zip(*map(landing, site.feeds))
+    jobs, tallies = zip(*side_by_side(spark, landing, site.feeds))
     times = F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
     figures = stack(tallies).groupBy(*_HOUR).agg(*(F.sum(name).alias(name) for name in _COUNTS), *times)
     table = lake.keyed(_FIGURES, _HOUR, figures.schema)
