@@ -99,7 +99,9 @@ def _live(args: Namespace) -> None:
         table = _BOARD_JOBS[args.table](_broker(args), _lake(args), args.every, _feeds(args))
     else:
         settings = LiveSettings(**_intake_settings(args), feeds=_feeds(args))
-        table = _EVENT_TIME_JOBS[args.table](_broker(args), _lake(args), settings)
+        job = _EVENT_TIME_JOBS[args.table]
+        options = {"parts": args.join_parts} if job is windows.correlated_ticks else {}
+        table = job(_broker(args), _lake(args), settings, **options)
     _deliver(table, args)
 
 
@@ -191,6 +193,8 @@ def _parser() -> ArgumentParser:
 
     live = add(_live, *streaming, _feed_options, _state_options, _output_options)
     live.add_argument("table", choices=[*_EVENT_TIME_JOBS, *_BOARD_JOBS])
+    parts = "for correlated_ticks: split each tick's vehicle records over N tasks; fixed by the first start"
+    live.add_argument("--join-parts", type=int, default=1, metavar="N", help=parts)
 
     publish = add(_publish, _data_options, _broker_options, _lake_options, _feed_options)
     publish.add_argument("--images", required=True, help="the folder for image objects")

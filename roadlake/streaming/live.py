@@ -108,6 +108,14 @@ class LiveJob:
         self._inputs.append(FirstCopies(intake, staged, clean, self.settings.forget_ids_after))
         return with_event_time(staged.stream(clean(rows).schema), self.settings.patience(feed))
 
+    def fix(self, name: str, value: int) -> None:
+        """Note a setting that shapes the job's state on its first start, and refuse another value later."""
+        spark, note = self.lake.spark, self.lake.staging(f"{self.table}_{name}")
+        if not files.has_entries(spark, f"{self.lake.checkpoint(self.table)}/offsets") or not files.exists(spark, note):
+            files.write_text(spark, note, str(value))
+        elif (first := files.read_text(spark, note)) != str(value):
+            raise ValueError(f"{self.table} was started with {name}={first} and cannot go on with {value}")
+
     def run(self, results: DataFrame, handle: BatchHandler | None = None, mode: str = "append") -> None:
         """Run all stages. Without `handle`, `results` are appended to the job's table."""
         output = [Flow(results, self.lake.data(self.table), self.lake.checkpoint(self.table), handle, mode)]

@@ -21,9 +21,11 @@ def correlated_ticks(broker: Broker, lake: Lake, settings: LiveSettings = LiveSe
     """Join each vehicle record with the GPS and weather records of its tick, into `correlated_ticks`.
 
     A record without a partner comes out with nulls once the watermark has passed it. If one tick can hold
-    much of the vehicle topic, join in several `parts`; the checkpoint fixes their number.
+    much of the vehicle topic, join in several `parts`. The first start fixes their number, since waiting
+    records are stored by part and would miss their partners under another.
     """
     job = LiveJob(broker, lake, "correlated_ticks", settings)
+    job.fix("parts", parts)
     speed = Field("speed", MEASURE)
     fields = {VEHICLE: [speed], GPS: [speed], WEATHER: [Field("condition")]}
     streams = {feed: job.records(feed, wanted).where(is_record()) for feed, wanted in fields.items()}

@@ -98,6 +98,15 @@ def test_ids_count_again_once_they_are_forgotten_and_progress_is_logged(log, lak
     assert "driving_sessions: batch 0 read" in caplog.text
 
 
+def test_the_live_join_splits_a_hot_tick_and_keeps_its_number_of_parts(log, lake):
+    log.send(*(message(VEHICLE.topic, record(f"v{n}")) for n in range(9)), message(GPS.topic, record("g")))
+    join = ["live", "correlated_ticks", "--topics", str(log.folder), "--lake", lake.root, "--drain", "--join-parts"]
+    main([*join, "3"])
+    assert sorted(tuples(lake.read("correlated_ticks"), "vehicle_id", "gps_id")) == [(f"v{n}", "g") for n in range(9)]
+    with pytest.raises(ValueError, match="started with parts=3"):
+        main([*join, "4"])
+
+
 def test_a_ready_made_query_writes_its_result(spark, samples, tmp_path):
     main(["query", "delivery_summary", "--data", str(samples / "sf0.001"), "--output", str(tmp_path / "result")])
     expected = run_sql(samples / "sf0.001", sql_definitions()["delivery_summary"])
