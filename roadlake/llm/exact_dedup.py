@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from roadlake.functions.columns import salt
 from roadlake.llm.documents import seniority, single_spaced, text_hash
+from roadlake.llm.locators import fetch, locator
 from roadlake.operators.frames import spread_lookup, stack
 from roadlake.sources.datasets import stream_parquet
 from roadlake.sources.scratch import materialize, new_folder
@@ -128,7 +129,7 @@ class Deduplicator:
 
     def _digested(self, docs: DataFrame) -> DataFrame:
         digest = self.digest(self._text()).alias("digest")
-        return docs.select("doc_id", text_hash().alias("text_hash"), digest, _locator())
+        return docs.select("doc_id", text_hash().alias("text_hash"), digest, locator())
 
     def _judge(self, batch: DataFrame, batch_id: int) -> None:
         """A batch holds the new documents and, apart from them, the state of their digests."""
@@ -151,16 +152,10 @@ class Deduplicator:
         lane = F.pmod(F.xxhash64("locator"), F.floor(F.sqrt("seen"))).alias("lane")
         sides = F.posexplode(F.array("first.locator", "locator")).alias("is_hit", "locator")
         wanted = hits.select("digest", lane, sides)
-        # The names of files are no more than the scan has to list anyway, and spare it all other files.
-        names = [row.file for row in wanted.select("locator.file").distinct().collect()]
-        stored = self._documents().where(F.col("_metadata.file_path").isin(names)).select(_locator(), "text")
+        stored = fetch(self._documents(), wanted).select("locator", "content.text")
         texts = wanted.distinct().join(stored, "locator").withColumn("text", self._text())
         in_lane = Window.partitionBy("digest", "lane").orderBy("is_hit").rowsBetween(Window.unboundedPreceding, 0)
         paired = texts.withColumn("original", F.first(F.when(F.col("is_hit") == 0, F.col("text"))).over(in_lane))
         same = F.col("text") == F.col("original")
         variant = F.when(same, "").when(~same, F.concat(F.lit("="), "text"))
         return paired.where("is_hit = 1").select("locator", variant.alias("variant"))
-
-
-def _locator() -> Column:
-    return F.expr("struct(_metadata.file_path AS file, _metadata.row_index AS row)").alias("locator")
