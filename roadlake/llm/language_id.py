@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.columns import ColumnLike, look_up
@@ -59,6 +59,16 @@ class LanguageModel:
 
         return judge(text_bytes(text))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new Parquet table with a row per language."""
+        rows = [(place, *entry) for place, entry in enumerate(self.dictionaries.items())]
+        spark.createDataFrame(rows, "place int, lang string, dictionary binary").coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that `save` wrote."""
+        return cls({row.lang: bytes(row.dictionary) for row in sorted(spark.read.parquet(path).collect())})
+
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float = 0.02) -> DataFrame:
     """`doc_id` and the fields of `LanguageModel.predict` for every row, be it repeated or without an id."""

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,7 +30,7 @@ _LEARNING_RATE, _WEIGHT_DECAY = 0.01, 1e-4
 
 
 class QualityModel(NamedTuple):
-    """The weights E, e, V, U, w, c and b. `np.savez(path, **model._asdict())` saves them."""
+    """The weights E, e, V, U, w, c and b."""
 
     encoder: np.ndarray
     encoder_bias: np.ndarray
@@ -40,6 +40,17 @@ class QualityModel(NamedTuple):
     classifier: np.ndarray
     classifier_bias: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new Parquet table with a row per array."""
+        rows = [(name, weights.shape, weights.ravel().tolist()) for name, weights in self._asdict().items()]
+        table = spark.createDataFrame(rows, "name string, shape array<int>, weights array<double>")
+        table.coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """The model that `save` wrote."""
+        return cls(**{row.name: np.reshape(row.weights, row.shape) for row in spark.read.parquet(path).collect()})
+
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """`doc_id`, `score` from 0 to 1 and `n_passages` for every whole text, without a shuffle.
