@@ -18,16 +18,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadlake.functions.columns import ColumnLike, finite, salt
 from roadlake.llm.batches import places
-from roadlake.operators.frames import require
+from roadlake.operators.frames import no_rows, require
 from roadlake.sources.scratch import materialize
 
 _MATCHES = "query long, query_id long, vec_id long, score long"
 # The bound is tested each time this much of the candidates' squared length has been summed.
 _CHECKS_AT = (0.5, 0.9)
 _TILE_ROWS = 512
+_WAVE_GROWTH = 8
 _TERMS_AT_ONCE = 1 << 20
 # Far above the rounding error of a bound, relative to the product of the lengths.
 _SLACK = 1e-9
@@ -55,8 +57,9 @@ def top_inner_products(
     A shorter vector is filled with zeros. Scores are exact, and stop at the limits of a long.
 
     Candidates are cut by length into blocks of about `block_terms` components, and a task holds one
-    block and about `batch_queries` queries. The longest block goes first. The scores found there
-    decide which other blocks a query is sent to at all.
+    block and about `batch_queries` queries. Blocks are visited from the longest down, in waves that grow
+    eightfold. A query's k-th match so far decides which blocks of a wave it is sent to at all, and only
+    matches that rank no lower come back, at most k from a block.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -64,9 +67,7 @@ def top_inner_products(
     candidates = materialize(_measured(candidates))
     count, width = candidates.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    block_count = max(-(-count * width // block_terms), min(count, cores), 1)
-    by_length = candidates.repartitionByRange(block_count, F.desc("length"), "vec_id")
-    blocks = materialize(by_length.withColumn("block", F.spark_partition_id()))
+    blocks = _blocks(candidates, max(-(-count * width // block_terms), min(count, cores), 1))
     search = partial(_search_block, _Search(k, skip_own_id, *_singular_directions(candidates, width)))
 
     def visit(visits: DataFrame) -> DataFrame:
@@ -75,15 +76,32 @@ def top_inner_products(
         return next(sides).cogroup(next(sides)).applyInArrow(search, _MATCHES)
 
     queries = queries.withColumn("batch", salt("query", count=max(-(-queries.count() // batch_queries), 1)))
-    first = materialize(visit(queries.withColumns({"block": F.lit(0), "floor": F.lit(float("-inf"))})))
-    floors = first.groupBy("query").agg(F.when(F.count("*") == k, F.min("score").cast("double")).alias("floor"))
     longest = blocks.groupBy("block").agg(F.max("length").alias("longest"))
-    numbers = F.sequence(F.lit(0), F.lit(blocks.agg(F.max("block")).first()[0] or 0))
-    visits = queries.join(floors, "query", "left").fillna({"floor": float("-inf")})
-    visits = visits.withColumn("block", F.explode(numbers)).where("block > 0").join(longest, "block")
-    rest = visit(visits.where(F.col("length") * F.col("longest") * (1 + _SLACK) >= F.col("floor")).drop("longest"))
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    return first.union(rest).select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = no_rows(queries.sparkSession, StructType.fromDDL(f"{_MATCHES}, rank int"))
+    for first, last in _waves(blocks.agg(F.max("block")).first()[0] or 0):
+        best = materialize(best) if first else best
+        floors = best.where(F.col("rank") == k).selectExpr("query", "score AS floor", "vec_id AS floor_id")
+        visits = queries.join(floors, "query", "left").fillna({"floor": _LONG.min, "floor_id": _LONG.max})
+        visits = visits.withColumn("block", F.explode(F.sequence(F.lit(first), F.lit(last)))).join(longest, "block")
+        hopeful = visits.where(F.col("length") * F.col("longest") * (1 + _SLACK) >= F.col("floor"))
+        best = best.drop("rank").union(visit(hopeful)).withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _blocks(candidates: DataFrame, count: int) -> DataFrame:
+    """Stored candidates with their `block`, the longest in block 0. Even copies of one row fill blocks evenly."""
+    numbered = candidates.withColumn("row", F.monotonically_increasing_id())
+    by_length = numbered.repartitionByRange(count, F.desc("length"), "vec_id", "row")
+    return materialize(by_length.withColumn("block", F.spark_partition_id()).drop("row"))
+
+
+def _waves(last_block: int) -> Iterator[tuple[int, int]]:
+    """The first and last block of each wave."""
+    start, stop = 0, 1
+    while start <= last_block:
+        yield start, min(stop - 1, last_block)
+        start, stop = stop, stop * _WAVE_GROWTH
 
 
 def _measured(rows: DataFrame) -> DataFrame:
@@ -142,12 +160,13 @@ class _Vectors:
 def _search_block(search: _Search, visits: pa.Table, block: pa.Table) -> pa.Table:
     queries = _Vectors(visits, search)
     candidates = _Vectors(block.sort_by([("length", "descending"), ("vec_id", "ascending")]), search)
-    floor = visits["floor"].to_numpy().copy()
+    floor, floor_id = (visits[name].to_numpy().copy() for name in ("floor", "floor_id"))
     best = np.empty((3, 0), np.int64)
     start = 0
     while start < len(block):
         reach = queries.length * candidates.length[start]
-        needed = floor - reach * _SLACK
+        # The least long bounds nothing, since all products below it tie with it.
+        needed = np.where(floor > _LONG.min, floor, -np.inf) - reach * _SLACK
         live = np.flatnonzero(reach >= needed)
         if not len(live):
             break
@@ -155,13 +174,15 @@ def _search_block(search: _Search, visits: pa.Table, block: pa.Table) -> pa.Tabl
         tile = np.arange(start, min(start + min(start + search.k, _TILE_ROWS), len(block)))
         query, candidate = _unpruned(queries, candidates, live, tile, needed, search.checks)
         score = _exact_scores(queries, candidates, query, candidate)
-        wanted = (score >= floor[query]) & ~(search.skip_own_id & (queries.ids[query] == candidates.ids[candidate]))
+        ids = candidates.ids[candidate]
+        wanted = (score > floor[query]) | ((score == floor[query]) & (ids <= floor_id[query]))
+        wanted &= ~(search.skip_own_id & (queries.ids[query] == ids))
         if wanted.any():
-            best = np.hstack([best, np.stack([query, candidates.ids[candidate], score])[:, wanted]])
+            best = np.hstack([best, np.stack([query, ids, score])[:, wanted]])
             best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
             rank = places(np.bincount(best[0]))
-            last = best[:, (rank == search.k - 1) & (best[2] > _LONG.min)]
-            best, floor[last[0]] = best[:, rank < search.k], last[2]
+            full, last_id, last_score = best[:, rank == search.k - 1]
+            best, floor[full], floor_id[full] = best[:, rank < search.k], last_score, last_id
         start += len(tile)
     query, vec_id, score = best
     asked = {"query": visits["query"].take(query), "query_id": queries.ids[query]}

@@ -46,6 +46,41 @@ def test_many_blocks_and_batches_with_a_hot_vector(spark, skip_own_id):
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin") if step in physical_plan(found)]
 
 
+def test_no_block_is_lost_between_waves(spark):
+    rows = list(enumerate(np.random.default_rng(5).choice([-9, 9], (700, 12)).tolist()))
+    found = top_inner_products(vectors(spark, rows[::50]), vectors(spark, rows), 15, block_terms=120)
+    assert bag(found) == every_pair(rows[::50], rows, 15)
+    assert list(vector_search._waves(69)) == [(0, 0), (1, 7), (8, 63), (64, 69)]
+
+
+def test_no_wave_takes_a_join_without_a_key(spark, monkeypatch):
+    plans, store = [], vector_search.materialize
+    monkeypatch.setattr(vector_search, "materialize", lambda rows: plans.append(physical_plan(rows)) or store(rows))
+    rows = vectors(spark, list(enumerate(uneven(40).tolist())))
+    plans.append(physical_plan(top_inner_products(rows, rows, 3, block_terms=120)))
+    assert sum("FlatMapCoGroupsInArrow" in plan for plan in plans) >= 2
+    assert not [plan for plan in plans if "CartesianProduct" in plan or "NestedLoopJoin" in plan]
+
+
+def test_a_block_returns_no_tie_that_ranks_below_the_matches_so_far():
+    block = pa.table({"vec_id": range(100, 200), "vector": [[3, 4]] * 100, "length": [5.0] * 100})
+    visits = pa.table({"vec_id": [0], "vector": [[3, 4]], "query": [0], "floor": [25], "floor_id": [101]})
+    found = vector_search._search_block(vector_search._Search(5, True, np.eye(2), [0, 1]), visits, block)
+    assert found["vec_id"].to_pylist() == [100, 101]
+
+
+def test_copies_of_one_row_do_not_crowd_a_block(spark):
+    rows = [*enumerate(uneven(400).tolist()), *[(7, [200] * 12)] * 400]
+    blocks = vector_search._blocks(vector_search._measured(vectors(spark, rows)), 8)
+    assert max(bag(blocks, "block").values()) < 200
+
+
+def test_scores_that_stop_at_the_least_long_tie_across_blocks(spark):
+    query, rows = [(0, [2**62])], [(9, [-100, 10**6]), (1, [-50])]
+    found = top_inner_products(vectors(spark, query), vectors(spark, rows), 1, block_terms=2)
+    assert bag(found) == every_pair(query, rows, 1)
+
+
 def test_odd_vectors_and_fewer_candidates_than_wanted(spark):
     rows = [(1, [1, 2]), (1, [1, 2]), (2, None), (3, [None, 1]), (None, [5, 5]), (4, []), (5, [0, 0]), (6, [-3, -1])]
     rows += [(7, [1, 1, 9]), (8, [2**62, 2**62]), (9, [-(2**62), 1]), (10, [2**53 + 1])]
@@ -67,7 +102,8 @@ def test_quantizing_rounds_down_and_refuses_what_is_not_finite(spark):
 def test_bounds_spare_nearly_all_exact_products(monkeypatch):
     matrix, multiplied, exact = uneven(5000), [], vector_search._exact_scores
     rows = pa.table({"vec_id": range(5000), "vector": matrix.tolist(), "length": np.linalg.norm(matrix, axis=1)})
-    visits = rows[:50].append_column("query", [range(50)]).append_column("floor", [[-np.inf] * 50])
+    visits = rows[:50].append_column("query", [range(50)]).append_column("floor", [[-(2**63)] * 50])
+    visits = visits.append_column("floor_id", [[2**63 - 1] * 50])
     monkeypatch.setattr(vector_search, "_exact_scores", lambda *args: multiplied.append(len(args[2])) or exact(*args))
     search = vector_search._Search(5, True, np.linalg.svd(matrix.T @ matrix)[0], [0, 2, 5])
     assert len(vector_search._search_block(search, visits, rows)) == 50 * 5
