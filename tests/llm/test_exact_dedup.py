@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from roadlake.llm.documents import kept_rows
+from roadlake.llm.documents import kept_rows, single_spaced
 from roadlake.llm.exact_dedup import Deduplicator, exact_duplicates
 from roadlake.llm.queries import EXACT_DUPLICATE_GROUPS_SQL, exact_duplicate_groups
 from tests.comparison import assert_same_table, run_sql
@@ -35,6 +36,12 @@ def deliver(folder, name: str, rows) -> None:
     pq.write_table(pa.table(list(map(list, zip(*rows))), ["doc_id", "text"]), folder / f"{name}.parquet")
 
 
+def test_every_short_run_of_white_space_becomes_one_space(spark):
+    texts = ["".join(run) for run in product("a \t\n\x0b\x0c\r\x1c\x85\xa0\u2003", repeat=4)]
+    found = table(spark, enumerate(texts)).select("doc_id", single_spaced())
+    assert dict(found.collect()) == dict(enumerate(map(normalized, texts)))
+
+
 def test_odd_rows_and_a_large_group_of_copies(spark):
     rows = [*ODD, (1, "Two WORDS"), (2, " one"), *((500 - n, f"copy{' ' * (1 + n % 3)}cat") for n in range(300))]
     docs = table(spark, rows)
