@@ -22,6 +22,7 @@ from roadlake.functions.columns import ColumnLike, look_up
 from roadlake.llm.batches import as_list, binaries, passages, raw, slices, strings, sums, words
 from roadlake.llm.documents import text_bytes, text_hash, texts_for_python, uniform
 from roadlake.operators.frames import flatten
+from roadlake.sources.scratch import materialize
 
 UNDETERMINED = "und"
 _PREDICTION = "lang_pred string, score double, rejected boolean"
@@ -83,7 +84,7 @@ def learn_languages(
     Rows without a language or without a letter teach nothing, and copies of a text count once. The
     model takes at most `max_languages` times `dictionary_bytes`; more languages are an error.
     """
-    labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    labelled = docs.where(F.isnotnull("lang"))
     labelled = labelled.select(F.col("lang").cast("string"), "text", uniform("doc_id", text_hash()).alias("chance"))
     counts = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1))
     if len(counts) > max_languages:
@@ -91,11 +92,7 @@ def learn_languages(
     if not counts:
         return LanguageModel({})
 
-    # Thinning first keeps all but a bounded number of texts out of the sort and the shuffle.
-    likely = labelled.where(F.col("chance") * look_up(counts, "lang") < docs_per_language * 1.2 + 20)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("chance"))
-    sample = likely.withColumn("place", place).where(F.col("place") <= docs_per_language)
-    texts = texts_for_python(sample, "lang").distinct()
+    texts = texts_for_python(_sample(labelled, counts, docs_per_language), "lang").distinct()
     found = texts.mapInArrow(_words_of, "lang string, word binary")
     by_spread = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"), "word")
     placed = found.groupBy("lang", "word").count().withColumn("end", F.sum(F.length("word") + 1).over(by_spread))
@@ -104,6 +101,27 @@ def learn_languages(
     return LanguageModel({lang: b" ".join([b"", *chosen[lang], b""]) for lang in counts if lang in chosen})
 
 
+def _sample(labelled: DataFrame, counts: Mapping[str, int], size: int) -> DataFrame:
+    """Of each language, the `size` texts with a letter that have the least `chance`.
+
+    Thinning first keeps all but a bounded number of texts out of the sort and the shuffle. It goes by
+    `counts` of all rows, which need no text. Only if that leaves too few are the usable texts counted.
+    """
+    usable, room = labelled.where(F.col("text").rlike(r"\p{L}")), size * 1.2 + 20
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("chance"))
+
+    def thinned(out_of: Mapping[str, int]) -> DataFrame:
+        likely = usable.where(F.col("chance") * look_up(out_of, "lang") < room)
+        return materialize(likely.withColumn("place", place).where(F.col("place") <= size))
+
+    def tally(rows: DataFrame) -> dict[str, int]:
+        return dict.fromkeys(counts, 0) | dict(rows.groupBy("lang").count().collect())
+
+    sample = thinned(counts)
+    is_short = any(drawn < size and counts[lang] > room for lang, drawn in tally(sample).items())
+    return thinned(tally(usable)) if is_short else sample
+
+
 def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         distinct = [list(set(_WORD.findall(text))) for text in as_list(_letters_only(batch["text"]))]

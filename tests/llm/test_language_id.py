@@ -66,6 +66,12 @@ def test_the_model_is_bounded_and_repeatable(spark):
         learn(2, max_languages=1)
 
 
+def test_a_flood_of_texts_without_letters_does_not_thin_the_sample(spark):
+    flood = [(1000 + n, str(n), "soft" if n % 9 else "digits") for n in range(9000)]
+    plain, flooded = (learn_languages(table(spark, rows, ["lang"]), 10) for rows in (LABELLED, [*LABELLED, *flood]))
+    assert flooded == plain
+
+
 def test_the_query_is_right_on_held_out_documents(spark, samples):
     truth = dict(spark.read.parquet(str(samples / "sf0.01/documents.parquet")).select("doc_id", "lang").collect())
     guesses = document_languages(spark, str(samples / "sf0.01"))
